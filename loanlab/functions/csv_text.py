@@ -9,11 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loanlab.functions.numbers import finite
-
 # The quantifiers are possessive, so matching takes linear time and constant stack however long a line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+_FIELD_CONTENT = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+,'
 _WHOLE_NUMERAL = r"\A[+-]?+[0-9]++\z"
 _DECIMAL_NUMERAL = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
@@ -26,33 +25,38 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_LINE)
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-quoted line, still in their quotes. Lines without a quote skip the pattern match."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
+def split_fields(line: Column) -> Column:
+    """The fields of a well-quoted line without their enclosing quotes; inner quotes are still doubled.
 
-def unquoted(field: Column) -> Column:
-    """The text of a raw field."""
-    inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inside).otherwise(field)
+    Lines without a quote skip the pattern match.
+    """
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field; null if it is empty, with or without quotes."""
-    return F.when(~field.isin("", '""'), unquoted(field))
+def unescaped(field: Column) -> Column:
+    """The text of a field from :func:`split_fields`."""
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def header_names(line: Column) -> Column:
     """The column names of a header line, without a byte-order mark; none if it is absent, empty or broken."""
     text = F.regexp_replace(line, "\\A\ufeff", "")
-    names = F.transform(raw_fields(text), unquoted)
+    names = F.transform(split_fields(text), unescaped)
     return F.when((text != "") & is_well_quoted(text), names).otherwise(F.array().cast("array<string>"))
 
 
-def number(text: Column) -> Column:
-    """The value of a finite decimal numeral, else null. A plain cast would also accept ``NaN``, ``1d`` or ``0x1p3``."""
-    return finite(F.when(text.rlike(_DECIMAL_NUMERAL), text.try_cast("double")))
+def text_value(field: Column) -> Column:
+    """The text of a field; null if it is empty."""
+    return F.when(field != "", unescaped(field))
+
+
+def numeral_value(field: Column) -> Column:
+    """The value of a decimal numeral, infinite if it overflows; else null.
+
+    A plain cast would also accept ``NaN``, ``1d`` or ``0x1p3``.
+    """
+    return F.when(field.rlike(_DECIMAL_NUMERAL), field.try_cast("double"))
 
 
 def narrowest_type(text: Column) -> Column:

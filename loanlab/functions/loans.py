@@ -24,20 +24,15 @@ def is_approved() -> Column:
     return F.col("loan_status").eqNullSafe(APPROVED)
 
 
-def combined_income() -> Column:
-    """Both incomes added; null if either is missing."""
-    return finite(F.col("applicant_income").cast("double") + F.col("coapplicant_income"))
+def combined_income(prefix: str = "") -> Column:
+    """Both incomes added; null if either is missing. ``prefix`` precedes the names of the input columns."""
+    return finite(F.col(f"{prefix}applicant_income").cast("double") + F.col(f"{prefix}coapplicant_income"))
 
 
-def income_loan_ratio() -> Column:
-    """Combined income per unit of loan; 0 unless the amount is positive."""
-    amount = finite("loan_amount")
-    return F.when(amount > 0, combined_income() / amount).otherwise(0.0)
-
-
-def income_features() -> dict[str, Column]:
-    """Both derived numbers, ready for ``withColumns``."""
-    return {"combined_income": combined_income(), "income_loan_ratio": income_loan_ratio()}
+def income_features(prefix: str = "") -> dict[str, Column]:
+    """``combined_income``, and ``income_loan_ratio``: that income per unit of loan, or 0 without a positive amount."""
+    income, amount = combined_income(prefix), finite(f"{prefix}loan_amount")
+    return {"combined_income": income, "income_loan_ratio": F.when(amount > 0, income / amount).otherwise(0.0)}
 
 
 def scorecard() -> dict[str, Column]:

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanlab.functions.literals import array_literal
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import number_rows
 from loanlab.sources.workspace import materialize
 
-# Up to this many values are looked up in a literal list, which is cheaper than one join per column.
+# Up to this many values, indexes and one-hot blocks are looked up in constants of the plan.
 INLINE_VALUES = 256
 
 # Every value takes a slot in every row's vector and a weight in every model. A column that exceeds this is free
@@ -62,10 +63,8 @@ def index_by_history(rows: DataFrame, history: DataFrame, columns: Sequence[str]
     """Add ``<column>_idx``: the value's number in ``history``, or the next free number for null and unseen ones."""
     few = _known_values(history, columns).take(INLINE_VALUES + 1)
     if len(few) <= INLINE_VALUES:
-        for name, values in commonest_first(few, columns, "n").items():
-            place = _place(F.col(name), values)
-            rows = rows.withColumn(f"{name}_idx", F.when(place > 0, place - 1).otherwise(len(values)))
-        return rows
+        known = commonest_first(few, columns, "n")
+        return rows.withColumns({f"{name}_idx": index_in(F.col(name), values) for name, values in known.items()})
 
     dictionary = materialize(index_dictionary(history, columns))
     sizes = dict(dictionary.groupBy("column_name").agg(F.max("unknown_idx")).collect())
@@ -110,22 +109,22 @@ def commonest_first(entries: Sequence[Row], columns: Sequence[str], count: str)
     return {name: [row.value for row in known if row.column_name == name] for name in columns}
 
 
-def one_hot(value: Column, values: Sequence[str], heights: Sequence[float] | None = None) -> Column:
-    """A slot per entry of ``values``: its height, by default 1, in the slot of ``value``, and 0 in all others.
-
-    Null and unknown values give all zeros. The expression is the same size however many values there are.
-    """
-    zeros = F.array_repeat(F.lit(0.0), len(values))
-    if not values:
-        return zeros
-    place = _place(value, values)
-    height = F.lit(1.0) if heights is None else F.element_at(F.lit(list(heights)), place)
-    return F.when(place > 0, F.array_insert(F.array_repeat(F.lit(0.0), len(values) - 1), place, height)).otherwise(zeros)
+def index_in(value: Column, values: Sequence[str]) -> Column:
+    """The position of ``value`` in ``values``; ``len(values)`` if it is null or not among them."""
+    # Counted from the end, "not found" is position 0 and needs no separate branch.
+    from_end = F.array_position(array_literal(reversed(values), "string"), value)
+    return (len(values) - F.coalesce(from_end, F.lit(0))).cast("int")
 
 
-def _place(value: Column, values: Sequence[str]) -> Column:
-    """The position of ``value`` in ``values`` from 1; 0 if it is unknown, null if it is null."""
-    return F.array_position(F.lit(list(values)).cast("array<string>"), value.cast("string")).cast("int")
+def one_hot(index: Column, heights: Sequence[float]) -> Column:
+    """A slot per entry of ``heights``: that height in the slot ``index``, and 0 in all others or past the last."""
+    size = len(heights)
+    if size <= INLINE_VALUES:
+        # Picking a ready-made block keeps the generated code small enough for the JVM to compile.
+        blocks = ([height if slot == hot else 0.0 for slot, height in enumerate(heights)] for hot in range(size + 1))
+        return F.get(array_literal(blocks, "array<double>"), index)
+    height = F.get(array_literal([*heights, 0.0], "double"), index)
+    return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), size), index + 1, height), 1, size)
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import COLUMN_OF_HEADER, FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions import csv_text
+from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.joins import lookup_join
 from loanlab.sources.workspace import materialize
 
@@ -39,9 +40,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     found = (
         lines.where(_is_record() & csv_text.is_well_quoted(text))
-        .select("file_id", F.posexplode(csv_text.raw_fields(text)).alias("place", "field"))
-        .select("file_id", "place", csv_text.field_value(F.col("field")).alias("value"))
-        .where(F.col("value").isNotNull())
+        .select("file_id", F.posexplode(csv_text.split_fields(text)).alias("place", "value"))
+        .where(F.col("value") != "")
         .groupBy("file_id", "place")
         .agg(F.max(csv_text.narrowest_type(F.col("value"))).alias("rung"), F.count("*").alias("n_values"))
     )
@@ -88,8 +88,12 @@ class CsvExports:
 
     def applications(self) -> DataFrame:
         """One typed row per readable line of an accepted file. Absent, empty and non-numeric fields are null."""
-        typed = (csv_text.number(F.col(name)).alias(name) if name in NUMBER_COLUMNS else name for name in LOADED_COLUMNS)
-        return _with_values(self._records.where(self._is_readable), LOADED_COLUMNS).select("file_id", "line_no", *typed)
+        typed = (
+            (csv_text.numeral_value if name in NUMBER_COLUMNS else csv_text.text_value)(F.col(name)).alias(name)
+            for name in LOADED_COLUMNS
+        )
+        fields = _with_fields(self._records.where(self._is_readable), LOADED_COLUMNS)
+        return fields.select("file_id", "line_no", *typed).withColumns(finite_columns(NUMBER_COLUMNS))
 
     def unreadable_lines(self) -> DataFrame:
         """The lines of accepted files that :meth:`applications` leaves out because their quoting is broken."""
@@ -97,17 +101,20 @@ class CsvExports:
 
     def damaged_lines(self) -> DataFrame:
         """The lines of accepted files that need repair, each with the first ``reason`` that applies."""
-        bad_numbers = (F.col(name).isNotNull() & csv_text.number(F.col(name)).isNull() for name in NUMBER_COLUMNS)
+        bad_numbers = ((F.col(name) != "") & finite(f"{name}_value").isNull() for name in NUMBER_COLUMNS)
         reason = (
             F.when(~self._is_readable, "quoting")
             .when(F.size("fields") < F.col("n_columns"), "too_few_fields")
             .when(F.size("fields") > F.col("n_columns"), "too_many_fields")
             .when(reduce(operator.or_, bad_numbers), "bad_number")
         )
-        # A filter would be pushed below the projections and split the line again for each field that it looks at.
-        return _with_values(self._records, NUMBER_COLUMNS).select(
-            "file_id", "line_no", F.explode(F.array(reason)).alias("reason"), "line_text"
-        ).where(F.col("reason").isNotNull())
+        # The generator holds the filter back. Pushed down, it would split the line anew for each field it looks at.
+        return (
+            _with_fields(self._records, NUMBER_COLUMNS)
+            .withColumns({f"{name}_value": csv_text.numeral_value(F.col(name)) for name in NUMBER_COLUMNS})
+            .select("file_id", "line_no", F.explode(F.array(reason)).alias("reason"), "line_text")
+            .where(F.col("reason").isNotNull())
+        )
 
 
 def _is_record() -> Column:
@@ -130,10 +137,7 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the raw ``fields`` of each line, and under each of ``columns`` the text of its field."""
-    return (
-        records.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
-        .withColumns({name: F.get("fields", F.col(f"{name}_at")) for name in columns})
-        .withColumns({name: csv_text.field_value(F.col(name)) for name in columns})
-    )
+def _with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add all ``fields`` of each line, and under each of ``columns`` its own field, if the line has one."""
+    split = records.withColumn("fields", csv_text.split_fields(F.col("line_text")))
+    return split.withColumns({name: F.get("fields", f"{name}_at") for name in columns})

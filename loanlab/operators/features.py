@@ -1,8 +1,8 @@
-"""From application forms to feature vectors: fill, derive, one-hot encode and scale.
+"""From application forms to feature vectors: fill, derive, one-hot encode, and scale or bin.
 
-:class:`FeaturePreparation` learns all it needs in two scans, whatever the number of columns, and the
-:class:`FeatureEncoder` it returns is a single projection of built-in expressions. Both are ordinary ``pyspark.ml``
-stages, so the encoder is saved and loaded in one ``PipelineModel`` with a classifier and also runs on streams.
+Fills and categories are learned in one scan and scales or bins in a second, whatever the number of columns.
+Encoding is a projection without shuffles or Python. Estimator and encoder are ordinary ``pyspark.ml`` stages, so the
+encoder is saved and loaded in one ``PipelineModel`` with a classifier, and it also runs on streams.
 """
 
 from __future__ import annotations
@@ -21,33 +21,65 @@ from pyspark.sql import functions as F
 from loanlab.columns import DERIVED_FROM
 from loanlab.functions.loans import income_features
 from loanlab.functions.numbers import finite, finite_columns, is_finite
-from loanlab.operators.categories import commonest_first, fetch_encodable, one_hot
-from loanlab.operators.imputation import apply_fills, mean_of_entry, tally
+from loanlab.operators.binning import bin_edges, to_bins
+from loanlab.operators.categories import commonest_first, fetch_encodable, index_in, one_hot
+from loanlab.operators.imputation import mean_of_entry, tally
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.tables import literal_table, require_columns
 
+# Prefix of the columns that FeatureEncoder.prepare adds.
+PREPARED = "_prepared_"
+_FILLED = "_filled_"
+
 
 class Slot(NamedTuple):
     """One position of the vector: a number, or one ``value`` of a category; with its statistics before scaling."""
 
     feature: str
-    value: str | None
-    mean: float
-    std: float
+    value: str | None = None
+    mean: float | None = None
+    std: float | None = None
 
     @property
     def name(self) -> str:
         """For example ``loan_amount`` or ``property_area=Rural``."""
         return self.feature if self.value is None else f"{self.feature}={self.value}"
 
-    def scale(self, value):
+    def scale(self, value: float | Column) -> float | Column:
         """A number or column in units of the slot's deviation; 0 if the slot is constant."""
         return value / self.std if self.std else 0.0
 
 
+class Encoding(NamedTuple):
+    """What an encoder has learned from ``n_rows`` rows. A mode of None leaves that category unfilled."""
+
+    n_rows: int
+    means: Mapping[str, float]
+    modes: Mapping[str, str | None]
+    slots: Sequence[Slot]
+    scaled: bool = False
+    edges: Mapping[str, Sequence[float]] | None = None
+
+    @property
+    def inputs(self) -> list[str]:
+        """The columns that a row must have to be encoded."""
+        return [*self.means, *self.modes]
+
+    @property
+    def numbers(self) -> list[str]:
+        """The features that take the first slots, one each."""
+        return [slot.feature for slot in self.slots if slot.value is None]
+
+    @property
+    def features(self) -> list[str]:
+        """The numbers and categories that the slots belong to."""
+        return [*self.numbers, *self.modes]
+
+
 def number_inputs(settings: Settings) -> list[str]:
     """The form's number columns that the number features are made of."""
-    return list(dict.fromkeys(name for feature in settings.number_features for name in DERIVED_FROM.get(feature, [feature])))
+    sources = (name for feature in settings.number_features for name in DERIVED_FROM.get(feature, [feature]))
+    return list(dict.fromkeys(sources))
 
 
 def form_inputs(settings: Settings) -> list[str]:
@@ -56,57 +88,64 @@ def form_inputs(settings: Settings) -> list[str]:
 
 
 class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted fills, categories and scales. ``transform`` fills the form and adds the vector ``features``."""
+    """Applies an :class:`Encoding`. ``transform`` adds the vector ``features`` and leaves all else unchanged."""
 
-    fitted = Param(Params._dummy(), "fitted", "row count, fill values, slots, and whether the slots are scaled")
+    state = Param(Params._dummy(), "state", "the fields of the encoding")
 
     @classmethod
-    def of(
-        cls, n_rows: int, means: Mapping[str, float], modes: Mapping[str, str | None], slots: Sequence[Slot], scaled: bool
-    ) -> FeatureEncoder:
-        """An encoder with these statistics. A mode of None leaves that category unfilled."""
+    def of(cls, encoding: Encoding) -> FeatureEncoder:
+        """An encoder that applies ``encoding``."""
         encoder = cls()
-        fitted = {"n_rows": n_rows, "means": dict(means), "modes": dict(modes), "slots": list(slots), "scaled": scaled}
-        encoder.set(encoder.fitted, fitted)
+        encoder.set(encoder.state, encoding._asdict())
         return encoder
 
-    def n_rows(self) -> int:
-        """The number of rows that the encoder was fitted on."""
-        return self._fitted("n_rows")
-
-    def slots(self) -> list[Slot]:
-        """The vector's positions in order: the numbers, then each category's values."""
-        return [Slot(*fields) for fields in self._fitted("slots")]
-
-    def features(self) -> list[str]:
-        """The numbers and categories that the slots belong to."""
-        return [*self._numbers(), *self._fitted("modes")]
-
-    def inputs(self) -> list[str]:
-        """The columns that a row must have to be encoded."""
-        return [*self._fitted("means"), *self._fitted("modes")]
+    @property
+    def encoding(self) -> Encoding:
+        """What was learned."""
+        state = self.getOrDefault(self.state)
+        return Encoding(**state)._replace(slots=[Slot(*fields) for fields in state["slots"]])
+
+    def with_scales(self, rows: DataFrame) -> FeatureEncoder:
+        """An encoder that divides each slot by its deviation, given the rows that this one was fitted on."""
+        plain = self.encoding._replace(scaled=False, edges=None)
+        numbers = _number_slots(self._plain_numbers(rows), plain.numbers)
+        return self.of(plain._replace(slots=[*numbers, *plain.slots[len(numbers) :]], scaled=True))
+
+    def with_bins(self, rows: DataFrame, bins: int) -> FeatureEncoder:
+        """An encoder that gives each number's bin in ``rows`` instead of its value, which is all that a tree uses."""
+        edges = bin_edges(self._plain_numbers(rows), self.encoding.numbers, bins)
+        return self.of(self.encoding._replace(scaled=False, edges=edges))
+
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Add a ``PREPARED`` column per feature: the content of a number's slot, or a category's index."""
+        encoding = self.encoding
+        require_columns(rows, encoding.inputs)
+        indexes = {}
+        for category, mode in encoding.modes.items():
+            values = [slot.value for slot in encoding.slots if slot.feature == category]
+            indexes[PREPARED + category] = index_in(F.coalesce(F.col(category).cast("string"), F.lit(mode)), values)
+        return _with_prepared_numbers(rows, encoding).withColumns(indexes)
+
+    def slot_array(self) -> Column:
+        """The vector of a prepared row, as an ``array<double>``."""
+        encoding = self.encoding
+        parts = [F.array(*(PREPARED + name for name in encoding.numbers))]
+        for category in encoding.modes:
+            heights = [slot.scale(1.0) if encoding.scaled else 1.0 for slot in encoding.slots if slot.feature == category]
+            parts.append(one_hot(F.col(PREPARED + category), heights))
+        return F.concat(*parts)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like ``transform``, but ``features`` is a plain ``array<double>``."""
-        require_columns(rows, self.inputs())
-        slots = self.slots()
-        scale = Slot.scale if self._fitted("scaled") else lambda slot, value: value
-        numbers = [F.lit(scale(slot, F.col(slot.feature))) for slot in slots if slot.value is None]
-        parts = [F.array(*numbers).cast("array<double>")]
-        for category in self._fitted("modes"):
-            block = [slot for slot in slots if slot.feature == category]
-            parts.append(one_hot(F.col(category), [slot.value for slot in block], [scale(slot, 1.0) for slot in block]))
-        filled = _fill_and_derive(rows, self._fitted("means"), self._fitted("modes"), self._numbers())
-        return filled.withColumn("features", F.concat(*parts))
+        encoded = self.prepare(rows).withColumn("features", self.slot_array())
+        return encoded.drop(*(PREPARED + name for name in self.encoding.features))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encode(dataset).withColumn("features", array_to_vector("features"))
 
-    def _numbers(self) -> list[str]:
-        return [slot.feature for slot in self.slots() if slot.value is None]
-
-    def _fitted(self, key: str):
-        return self.getOrDefault(self.fitted)[key]
+    def _plain_numbers(self, rows: DataFrame) -> DataFrame:
+        plain = self.encoding._replace(scaled=False, edges=None)
+        return _with_prepared_numbers(rows, plain).select([PREPARED + name for name in plain.numbers]).toDF(*plain.numbers)
 
 
 class FeaturePreparation(Estimator):
@@ -133,14 +172,14 @@ class FeaturePreparation(Estimator):
         values = commonest_first(entries, categories, "n_values")
         modes = {name: found[0] if found and name in settings.mode_filled else None for name, found in values.items()}
 
-        filled = _fill_and_derive(dataset, means, {}, settings.number_features)
-        slots = _number_slots(filled, settings.number_features) + _value_slots(entries, values, modes, n_rows)
-        return FeatureEncoder.of(n_rows, means, modes, slots, self.scaled)
+        slots = [*map(Slot, settings.number_features), *_value_slots(entries, values, modes, n_rows)]
+        encoder = FeatureEncoder.of(Encoding(n_rows, means, modes, slots))
+        return encoder.with_scales(dataset) if self.scaled else encoder
 
 
 def slot_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
-    """The encoder's slots in order, with their names and their statistics before scaling."""
-    rows = [(place, slot.name, slot.mean, slot.std) for place, slot in enumerate(encoder.slots())]
+    """A scaling encoder's slots in order, with their names and their statistics before scaling."""
+    rows = [(place, slot.name, slot.mean, slot.std) for place, slot in enumerate(encoder.encoding.slots)]
     return literal_table(spark, rows, "slot int, feature string, mean double, std double")
 
 
@@ -148,7 +187,7 @@ def scale_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Divide columns by their own sample standard deviation. Gaps stay gaps, and a constant column becomes 0."""
     rows = rows.withColumns(finite_columns(numbers))
     slots = _number_slots(rows, numbers)
-    return rows.withColumns({slot.feature: F.when(F.isnotnull(slot.feature), slot.scale(F.col(slot.feature))) for slot in slots})
+    return rows.withColumns({slot.name: F.when(F.isnotnull(slot.name), slot.scale(F.col(slot.name))) for slot in slots})
 
 
 def checked_features() -> Column:
@@ -160,23 +199,23 @@ def checked_features() -> Column:
     return F.when(extremes_finite & no_nulls, F.col("features")).otherwise(failure)
 
 
-def _fill_and_derive(
-    rows: DataFrame, means: Mapping[str, float], modes: Mapping[str, str | None], numbers: Sequence[str]
-) -> DataFrame:
-    # Filled inputs are finite, but their sum or ratio can still overflow.
-    derived = {name: F.coalesce(finite(value), F.lit(0.0)) for name, value in income_features().items() if name in numbers}
-    return apply_fills(rows, means, modes).withColumns(derived)
+def _with_prepared_numbers(rows: DataFrame, encoding: Encoding) -> DataFrame:
+    filled = {_FILLED + name: F.coalesce(finite(name), F.lit(mean)) for name, mean in encoding.means.items()}
+    derived = {_FILLED + name: value for name, value in income_features(_FILLED).items() if name in encoding.numbers}
+    prepared = {}
+    for slot in encoding.slots[: len(encoding.numbers)]:
+        source = _FILLED + slot.feature
+        # Filled inputs are finite, but their sum or ratio can still overflow.
+        value = F.coalesce(finite(source), F.lit(0.0)) if source in derived else F.col(source)
+        prepared[PREPARED + slot.feature] = F.lit(slot.scale(value)) if encoding.scaled else value
+    rows = rows.withColumns(filled).withColumns(derived).withColumns(prepared).drop(*filled, *derived)
+    return to_bins(rows, {PREPARED + name: cuts for name, cuts in encoding.edges.items()}) if encoding.edges else rows
 
 
 def _number_slots(rows: DataFrame, numbers: Sequence[str]) -> list[Slot]:
-    def moments(name: str) -> Column:
-        # Rounding can leave a constant with a tiny deviation, and dividing by that would blow it up.
-        std = F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0.0)
-        return F.array(F.coalesce(F.avg(name), F.lit(0.0)), std).alias(name)
-
-    if not numbers:
-        return []
-    found = rows.agg(*map(moments, numbers)).first()
+    # Rounding can leave a constant with a tiny deviation, and dividing by that would blow it up.
+    moments = "array(coalesce(avg({0}), 0), if(min({0}) < max({0}), stddev_samp({0}), 0)) AS {0}"
+    found = rows.selectExpr(*(moments.format(f"`{name}`") for name in numbers)).first()
     if overflowing := [name for name in numbers if not all(map(math.isfinite, found[name]))]:
         raise ValueError(f"values are too large to scale in: {', '.join(overflowing)}")
     return [Slot(name, None, *found[name]) for name in numbers]

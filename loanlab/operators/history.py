@@ -29,7 +29,7 @@ def decided_applications(feed: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def one_per_loan(applications: DataFrame) -> DataFrame:
     """Applications as history rows, with rows that were loaded more than once collapsed."""
-    return _as_history(applications).dropDuplicates(["loan_id"])
+    return _as_history(applications).distinct()
 
 
 def upsert(history: DataFrame, changes: DataFrame) -> DataFrame:

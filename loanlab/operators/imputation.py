@@ -26,30 +26,22 @@ TALLY_SCHEMA = (
 
 def tally(rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The tally of ``rows``, one for each group of ``by``."""
-    # Categories combine in few ways, so grouping by all of them first leaves little to turn into one row per column.
-    summaries = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-    combinations = (
-        rows.withColumns(finite_columns(numbers))
-        .groupBy(*by, *categories)
-        .agg(
-            F.count("*").alias("_rows"),
-            *(summary(name).alias(f"_{kind}_{name}") for name in numbers for kind, summary in summaries.items()),
-        )
-    )
-    no_text, no_number = F.lit(None).cast("string"), F.lit(None).cast("double")
-
-    def entry(name: str, value: Column, n_values: Column, *measures: Column | str) -> Column:
-        fields = F.struct(F.lit(name), value, n_values, F.col("_rows") - n_values, *measures)
-        return fields.cast(f"struct<{TALLY_SCHEMA}>")
-
+    summaries = [
+        F.expr(f"{summary}(`{name}`) AS `_{summary}_{name}`")
+        for name in numbers
+        for summary in ("count", "sum", "min", "max")
+    ]
     entries = [
-        entry(name, no_text, F.col(f"_count_{name}"), f"_sum_{name}", f"_min_{name}", f"_max_{name}")
+        f"('{name}', NULL, `_count_{name}`, _rows - `_count_{name}`, `_sum_{name}`, `_min_{name}`, `_max_{name}`)"
         for name in numbers
     ] + [
-        entry(name, F.col(name), F.when(F.isnull(name), 0).otherwise(F.col("_rows")), no_number, no_number, no_number)
+        f"('{name}', `{name}`, nvl2(`{name}`, _rows, 0), nvl2(`{name}`, 0, _rows), NULL, NULL, NULL)"
         for name in categories
     ]
-    return add_tallies(combinations.select(*by, F.inline(F.array(*entries))), by)
+    typed_entries = F.array(*(F.expr(f"CAST({entry} AS struct<{TALLY_SCHEMA}>)") for entry in entries))
+    # Categories combine in few ways, so grouping by all of them first leaves little to turn into one row per column.
+    grouped = rows.withColumns(finite_columns(numbers)).groupBy(*by, *categories)
+    return add_tallies(grouped.agg(F.count("*").alias("_rows"), *summaries).select(*by, F.inline(typed_entries)), by)
 
 
 def add_tallies(tallies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -102,21 +94,18 @@ def out_of_fold_fill_statistics(rows: DataFrame, means: Sequence[str], modes: Se
     return fill_values(add_tallies(with_empty_entries(lent, [*means, *modes], folds), ["fold"]), ["fold"])
 
 
-def apply_fills(rows: DataFrame, means: Mapping[str, float | None], modes: Mapping[str, str | None]) -> DataFrame:
-    """Put the given values in the gaps. Numbers become doubles first, so a mean is never cut to a whole number."""
-    present = finite_columns(means) | {name: F.col(name).cast("string") for name in modes}
-    fills = {**means, **modes}
-    return rows.withColumns({name: F.coalesce(value, F.lit(fills[name])) for name, value in present.items()})
-
-
 def fill_missing(rows: DataFrame, means: Sequence[str] = (), modes: Sequence[str] = ()) -> DataFrame:
-    """Fill columns with their own mean or mode. Columns that are absent or have no value are left as they are."""
+    """Fill columns with their own mean or mode. Columns that are absent or have no value are not filled.
+
+    Numbers become doubles first, so a mean is never cut to a whole number.
+    """
     means, modes = ([name for name in names if name in rows.columns] for names in (means, modes))
     if not means and not modes:
         return rows
-    found = {row.column_name: row for row in fill_statistics(rows, means, modes).collect()}
-    for name, row in found.items():
-        log.info("%s: %d gaps filled with %r", name, row.n_missing, row.mean_value if name in means else row.mode_value)
-    return apply_fills(
-        rows, {name: found[name].mean_value for name in means}, {name: found[name].mode_value for name in modes}
-    )
+    present = finite_columns(means) | {name: F.col(name).cast("string") for name in modes}
+    filled = {}
+    for column in fill_statistics(rows, means, modes).collect():
+        fill = column.mean_value if column.column_name in means else column.mode_value
+        log.info("%s: filling %d gaps with %r", column.column_name, column.n_missing, fill)
+        filled[column.column_name] = F.coalesce(present[column.column_name], F.lit(fill))
+    return rows.withColumns(filled)

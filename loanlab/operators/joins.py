@@ -58,14 +58,15 @@ def skew_safe_join(
     """Inner, left, semi or anti join to a table of any size with one row per key.
 
     Rows with a hot key stay where they are and get their at most ``MAX_HOT_KEYS`` partners by broadcast. All other
-    rows are joined by an ordinary shuffle.
+    rows are joined by a shuffle, which is asked for explicitly because Spark would go by the compressed size and
+    broadcast many millions of rows.
     """
     hot = hot_fingerprints(rows, keys)
     if not hot:
-        return _join(rows, lookup, keys, how, match_nulls)
+        return _join(rows, lookup.hint("merge"), keys, how, match_nulls)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     in_place = _join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how, match_nulls)
-    return in_place.unionByName(_join(rows.where(~is_hot), lookup, keys, how, match_nulls))
+    return in_place.unionByName(_join(rows.where(~is_hot), lookup.hint("merge"), keys, how, match_nulls))
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

@@ -5,59 +5,62 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import log_loss
-from loanlab.operators.features import Slot
-from loanlab.operators.training import TrainedModels
+from loanlab.operators.features import PREPARED, Slot
+from loanlab.operators.training import Fit
 from loanlab.sources.tables import literal_table
 
 # Fitted on one class only, the intercept is infinite. At these log-odds a double's probability is already 1.
 _CERTAIN = 40.0
 
 
-def coefficients(trained: TrainedModels, fitted_on: DataFrame) -> DataFrame:
+def coefficients(fit: Fit, fitted_on: DataFrame) -> DataFrame:
     """The ``weight`` of each scaled slot and of the intercept (slot -1), and their mean loss on the decided rows."""
-    intercept, weights = _parameters(trained)
-    log_odds = sum(_terms(trained).values(), F.lit(intercept))
-    loss = trained.encoder.encode(fitted_on.where(is_labelled())).agg(F.avg(log_loss(label(), log_odds)))
-    rows = [(-1, "intercept", intercept), *((i, slot.name, weight) for i, (slot, weight) in enumerate(weights))]
-    table = literal_table(fitted_on.sparkSession, rows, "slot int, feature string, weight double")
+    log_odds = sum(_terms(fit).values(), F.lit(_intercept(fit)))
+    decided = fit.encoder.prepare(fitted_on.where(is_labelled())).withColumn("log_odds", log_odds)
+    loss = decided.agg(F.avg(log_loss(label(), F.col("log_odds"))))
+    rows = [(place, slot.name, weight) for place, (slot, weight) in enumerate(_weights(fit))]
+    table = literal_table(
+        fitted_on.sparkSession, [(-1, "intercept", _intercept(fit)), *rows], "slot int, feature string, weight double"
+    )
     return table.withColumn("train_loss", loss.scalar())
 
 
-def contributions(trained: TrainedModels, loans: DataFrame) -> DataFrame:
+def contributions(fit: Fit, loans: DataFrame) -> DataFrame:
     """Per ``loan_id`` and ``feature``: how far it moves the ``log_odds`` from ``base``, those of the mean applicant.
 
     For a linear model these are its Shapley values.
     """
-    intercept, weights = _parameters(trained)
-    typical = dict.fromkeys(trained.encoder.features(), 0.0)
-    for slot, weight in weights:
+    typical = dict.fromkeys(fit.encoder.encoding.features, 0.0)
+    for slot, weight in _weights(fit):
         typical[slot.feature] += weight * slot.scale(slot.mean)
-    base = F.lit(intercept + sum(typical.values()))
+    base = F.lit(_intercept(fit) + sum(typical.values()))
 
-    shifts = ((term - typical[feature]).alias(feature) for feature, term in _terms(trained).items())
-    parts = (F.struct(F.lit(feature).alias("feature"), F.col(feature).alias("contribution")) for feature in typical)
+    shifts = ((term - typical[feature]).alias(feature) for feature, term in _terms(fit).items())
     return (
-        trained.encoder.encode(loans)
+        fit.encoder.prepare(loans)
         .select("loan_id", *shifts)
         .withColumn("log_odds", sum(map(F.col, typical), base))
-        .select("loan_id", F.inline(F.array(*parts)), base.alias("base"), "log_odds")
+        .unpivot(["loan_id", "log_odds"], list(typical), "feature", "contribution")
+        .select("loan_id", "feature", "contribution", base.alias("base"), "log_odds")
     )
 
 
-def _parameters(trained: TrainedModels) -> tuple[float, list[tuple[Slot, float]]]:
-    model = trained.classifiers["logistic_regression"]
-    weights = zip(trained.encoder.slots(), model.coefficients.toArray().tolist(), strict=True)
-    return max(-_CERTAIN, min(_CERTAIN, model.intercept)), list(weights)
+def _intercept(fit: Fit) -> float:
+    return max(-_CERTAIN, min(_CERTAIN, fit.classifier.intercept))
+
+
+def _weights(fit: Fit) -> list[tuple[Slot, float]]:
+    return list(zip(fit.encoder.encoding.slots, fit.classifier.coefficients.toArray().tolist(), strict=True))
 
 
-def _terms(trained: TrainedModels) -> dict[str, Column]:
-    """Per feature, weight times scaled value summed over its slots, as an expression over the filled form."""
-    _, weights = _parameters(trained)
-    terms = {slot.feature: F.lit(weight * slot.scale(F.col(slot.feature))) for slot, weight in weights if slot.value is None}
-    for category in (feature for feature in trained.encoder.features() if feature not in terms):
-        by_value = {slot.value: weight * slot.scale(1.0) for slot, weight in weights if slot.feature == category}
-        lookup = F.map_from_arrays(F.lit(list(by_value)), F.lit(list(by_value.values()))).cast("map<string,double>")
-        terms[category] = F.coalesce(F.try_element_at(lookup, F.col(category)), F.lit(0.0))
+def _terms(fit: Fit) -> dict[str, Column]:
+    """Per feature, weight times slot summed over its slots, as an expression over prepared rows."""
+    weights = _weights(fit)
+    terms = {slot.feature: weight * F.col(PREPARED + slot.feature) for slot, weight in weights if slot.value is None}
+    for category in fit.encoder.encoding.modes:
+        by_index = [weight * slot.scale(1.0) for slot, weight in weights if slot.feature == category]
+        terms[category] = F.get(array_literal([*by_index, 0.0], "double"), PREPARED + category)
     return terms

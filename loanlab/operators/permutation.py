@@ -20,7 +20,7 @@ def importance(trained: TrainedModels, applications: DataFrame, seed: int) -> Da
     Every row is paired with a donor by one random permutation of the whole table. Each variant of the row takes one
     column from the donor, and all variants are scored and measured in one plan.
     """
-    columns = trained.encoder.inputs()
+    columns = trained.encoding.inputs
     paired = with_donors(applications.where(is_labelled()).select(*columns, "loan_status"), seed)
     shuffled = F.col("column_name")
     variants = paired.withColumn("column_name", F.explode(F.lit([_UNSHUFFLED, *columns]))).withColumns(

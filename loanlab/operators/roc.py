@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlab.functions.literals import array_literal
 from loanlab.operators.ordering import POSITION, block, in_order, running_totals
 from loanlab.operators.quantiles import SKETCH_ACCURACY
 from loanlab.sources.workspace import materialize
@@ -122,6 +123,6 @@ def _with_area(groups: DataFrame) -> DataFrame:
 
 def _sketches(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and label: ``n``, and the ``points`` that stand in for its scores, highest first."""
-    middles = F.expr(f"array({', '.join(f'{(i + 0.5) / SKETCH_POINTS}D' for i in range(SKETCH_POINTS))})")
+    middles = array_literal(((i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS)), "double")
     points = F.sort_array(F.percentile_approx("score", middles, SKETCH_ACCURACY), asc=False)
     return cases.groupBy(*by, "label").agg(F.count("*").alias("n"), points.alias("points"))

@@ -29,10 +29,11 @@ def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
     is the one in which the model's trees add up: log-odds for boosting, otherwise probability. Loans are explained
     where they lie; nothing is shuffled.
     """
-    features = trained.encoder.features()
-    feature_of_slot = [features.index(slot.feature) for slot in trained.encoder.slots()]
-    names = [name for name in trained.classifiers if name in TREE_MODELS]
-    forests = map_concurrently(loans.sparkSession, lambda name: roots(loans.sparkSession, trained.classifiers[name]), names)
+    spark, features = loans.sparkSession, trained.encoding.features
+    feature_of_slot = [features.index(slot.feature) for slot in trained.encoding.slots]
+    names = [name for name in trained.fits if name in TREE_MODELS]
+    (encoder,) = {trained.fits[name].encoder for name in names}
+    forests = map_concurrently(spark, lambda name: roots(spark, trained.fits[name].classifier), names)
 
     explanations = []
     for name, trees in zip(names, forests, strict=True):
@@ -47,7 +48,7 @@ def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
             )
         )
     return (
-        trained.encoder.encode(loans)
+        encoder.encode(loans)
         .select("loan_id", F.inline(F.array(*explanations)))
         .withColumn("output", sum((F.col("parts")[i] for i in range(len(features))), F.col("base")))
         .select("*", F.posexplode("parts").alias("place", "contribution"))

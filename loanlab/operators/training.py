@@ -1,4 +1,9 @@
-"""Fitting the five classifiers and scoring applications with them."""
+"""Fitting the five classifiers and scoring applications with them.
+
+A fit passes over its input up to hundreds of times, so that input is made as small as it can be without losing
+anything: rows that a model cannot tell apart are counted and fitted once, with their count as weight. A tree sees
+only which of a few bins a number lies in, so the trees' input stops growing however many applications there are.
+"""
 
 from __future__ import annotations
 
@@ -7,20 +12,19 @@ import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
-from pyspark import StorageLevel
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml import classification as ml
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
 from loanlab.functions.loans import is_labelled, label
-from loanlab.operators.features import FeatureEncoder, FeaturePreparation
-from loanlab.operators.joins import hot_fingerprints
+from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.settings import Settings
 from loanlab.sources.tables import require_columns
 from loanlab.sources.workspace import shared_folder
@@ -36,8 +40,8 @@ MODEL_TYPES = {
 }
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
-# A fit passes over its rows up to hundreds of times, so a task should have enough of them to outweigh its start-up
-# and few enough to stay in memory. A pass of a linear model does far less per row than one of a tree.
+# A task should have enough rows to outweigh its start-up in every pass, and few enough to stay in memory. A pass of
+# a linear model does far less per row than one of a tree.
 _MIN_TREE_ROWS_PER_TASK = 5_000
 _MIN_LINEAR_ROWS_PER_TASK = 50_000
 _MAX_SLOTS_PER_TASK = 20_000_000
@@ -50,37 +54,50 @@ class TrainingError(RuntimeError):
     """No model could be fitted."""
 
 
+class Fit(NamedTuple):
+    """A fitted classifier and the encoder that feeds it."""
+
+    encoder: FeatureEncoder
+    classifier: Model
+
+
 @dataclass(frozen=True)
 class TrainedModels:
-    """Classifiers by name, the encoder they share, and the error of each model that failed to fit."""
+    """Models fitted on the same rows, by name, and the error of each model that failed to fit."""
 
-    encoder: FeatureEncoder
-    classifiers: Mapping[str, Model]
+    fits: Mapping[str, Fit]
     failures: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_pipeline(cls, pipeline: PipelineModel) -> TrainedModels:
         """The inverse of :meth:`pipeline`."""
-        encoder, model = pipeline.stages
-        return cls(encoder, {name: model for name, kind in MODEL_TYPES.items() if isinstance(model, kind)})
+        fit = Fit(*pipeline.stages)
+        return cls({name: fit for name, kind in MODEL_TYPES.items() if isinstance(fit.classifier, kind)})
+
+    @property
+    def encoding(self) -> Encoding:
+        """Row count, inputs and slot names, in which the encodings of all the models agree."""
+        return next(iter(self.fits.values())).encoder.encoding
 
     def pipeline(self, name: str) -> PipelineModel:
-        """One classifier with the encoder, ready to be saved."""
-        return PipelineModel([self.encoder, self.classifiers[name]])
+        """One classifier with its encoder, ready to be saved."""
+        return PipelineModel(list(self.fits[name]))
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """``model``, the columns ``keep``, ``score`` and ``prediction`` per row and model, from one scan or stream.
 
         The score is the probability of approval, or the signed margin for the support vector machine.
         """
-        scored = self.encoder.transform(rows).select(*keep, "features")
         verdicts = []
-        for name, model in self.classifiers.items():
-            output, limit = ("rawPrediction", 0.0) if name == "linear_svm" else ("probability", 0.5)
-            scored = model.transform(scored).select(*scored.columns, vector_to_array(F.col(output))[1].alias(name))
-            prediction = (F.col(name) > limit).cast("int").alias("prediction")
-            verdicts.append(F.struct(F.lit(name).alias("model"), F.col(name).alias("score"), prediction))
-        return scored.select(*keep, F.inline(F.array(*verdicts))).select("model", *keep, "score", "prediction")
+        for encoder in dict.fromkeys(fit.encoder for fit in self.fits.values()):
+            rows = encoder.transform(rows)
+            for name in (name for name, fit in self.fits.items() if fit.encoder is encoder):
+                output, limit = ("rawPrediction", 0.0) if name == "linear_svm" else ("probability", 0.5)
+                score = vector_to_array(F.col(output))[1].alias(name)
+                rows = self.fits[name].classifier.transform(rows).select(rows["*"], score)
+                verdicts.append(f"('{name}' AS model, {name} AS score, int({name} > {limit}) AS prediction)")
+        long = rows.select(*keep, F.inline(F.array(*map(F.expr, verdicts))))
+        return long.select("model", *keep, "score", "prediction")
 
     def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
@@ -88,85 +105,92 @@ class TrainedModels:
 
 
 def classifier(name: str, settings: Settings) -> Estimator:
-    """The unfitted classifier of that name."""
-    tree = {"maxDepth": settings.tree_depth, "seed": settings.seed}
+    """The unfitted classifier of that name, for the rows of :func:`training_vectors`."""
+    weighted = {"weightCol": "weight"}
+    tree = {"maxDepth": settings.tree_depth, "maxBins": settings.tree_bins, "seed": settings.seed, **weighted}
     match name:
         case "logistic_regression":
-            return ml.LogisticRegression(maxIter=settings.logistic_iterations)
+            return ml.LogisticRegression(maxIter=settings.logistic_iterations, **weighted)
         case "decision_tree":
             return ml.DecisionTreeClassifier(**tree)
         case "random_forest":
             return ml.RandomForestClassifier(numTrees=settings.forest_trees, **tree)
         case "linear_svm":
-            return ml.LinearSVC(maxIter=settings.svm_iterations)
+            return ml.LinearSVC(maxIter=settings.svm_iterations, **weighted)
         case "boosted_trees":
             return ml.GBTClassifier(maxIter=settings.boosting_rounds, stepSize=settings.boosting_step, **tree)
     raise ValueError(f"unknown model {name}")
 
 
-def train(applications: DataFrame, settings: Settings, scaled: bool = True) -> TrainedModels:
+def train(applications: DataFrame, settings: Settings) -> TrainedModels:
     """Fit the preparation and ``settings.models`` on the decided rows of ``applications``.
 
-    The models share one cached table of vectors and are fitted side by side. One that fails is logged and listed
-    in ``failures`` while the others finish.
+    The models are fitted side by side. One that fails is logged and listed in ``failures`` while the others finish.
     """
-    with training_vectors(applications, settings, scaled) as (encoder, vectors):
-
-        def fit(name: str) -> Model | Exception:
-            tasks = math.ceil(encoder.n_rows() / _MIN_LINEAR_ROWS_PER_TASK)
-            try:
-                return classifier(name, settings).fit(vectors if name in TREE_MODELS else vectors.coalesce(tasks))
-            except (Py4JJavaError, PySparkException) as error:
-                log.error("%s failed to fit: %s", name, error)
-                return error
-
-        outcomes = dict(zip(settings.models, map_concurrently(vectors.sparkSession, fit, settings.models), strict=True))
-
+    decided, plain = fit_preparation(applications, settings)
+    spark = applications.sparkSession
+
+    def fit_family(are_trees: bool) -> dict[str, Fit | Exception]:
+        names = [name for name in settings.models if (name in TREE_MODELS) == are_trees]
+        encoder = plain.with_bins(decided, settings.tree_bins) if are_trees else plain.with_scales(decided)
+        with training_vectors(decided, encoder) as vectors:
+            fits = map_concurrently(spark, lambda name: _try_fit(name, encoder, vectors, settings), names)
+        return dict(zip(names, fits, strict=True))
+
+    families = map_concurrently(spark, fit_family, {name in TREE_MODELS for name in settings.models})
+    outcomes = {name: outcome for family in families for name, outcome in family.items()}
     errors = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
     if len(errors) == len(outcomes):
         raise TrainingError(f"failed to fit {', '.join(errors)}") from next(iter(errors.values()))
-    fitted = {name: outcome for name, outcome in outcomes.items() if name not in errors}
-    return TrainedModels(encoder, fitted, {name: str(error) for name, error in errors.items()})
+    fits = {name: outcomes[name] for name in settings.models if name not in errors}
+    return TrainedModels(fits, {name: str(error) for name, error in errors.items()})
 
 
-@contextmanager
-def training_vectors(
-    applications: DataFrame, settings: Settings, scaled: bool = True
-) -> Iterator[tuple[FeatureEncoder, DataFrame]]:
-    """The encoder fitted on the decided rows, and their ``features`` and ``label``, cached for the ``with`` block."""
+def fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureEncoder]:
+    """The decided rows, and an encoder with their fills and categories that neither scales nor bins yet."""
     decided = require_columns(applications, ["loan_status"]).where(is_labelled())
-    encoder = FeaturePreparation(settings, scaled).fit(decided)
-    if encoder.n_rows() == 0:
+    encoder = FeaturePreparation(settings, scaled=False).fit(decided)
+    if encoder.encoding.n_rows == 0:
         raise TrainingError("there are no decided applications to train on")
-    # With a checkpoint folder in place, boosting cuts its own lineage as it goes.
-    shared_folder(applications.sparkSession)
+    return decided, encoder
+
+
+@contextmanager
+def training_vectors(decided: DataFrame, encoder: FeatureEncoder) -> Iterator[DataFrame]:
+    """Each distinct ``features`` and ``label`` with its count as ``weight``, cached for the ``with`` block.
 
-    forms = decided.select(*encoder.inputs(), label().cast("double").alias("label", metadata=_TWO_CLASSES))
-    vectors = encoder.transform(_deal(forms, _task_count(forms, encoder))).select("features", "label")
-    vectors.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    Bagging and boosting address rows by position. Here a row's partition and place follow from its content, so a
+    model does not depend on the file layout, and a partition that is rebuilt after losing an executor comes back
+    as it was.
+    """
+    spark, encoding = decided.sparkSession, encoder.encoding
+    # With a checkpoint folder in place, boosting cuts its own lineage as it goes.
+    shared_folder(spark)
+    content = ["label", *(PREPARED + name for name in encoding.features)]
+    vectors = (
+        encoder.prepare(decided.withColumn("label", label()))
+        .groupBy(*content)
+        .count()
+        .sortWithinPartitions(F.xxhash64(*content))
+        .select(
+            array_to_vector(encoder.slot_array()).alias("features"),
+            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+            F.col("count").cast("double").alias("weight"),
+        )
+        .persist()
+    )
     try:
-        vectors.count()
-        yield encoder, vectors
+        size = vectors.count()
+        worthwhile = size / (_MIN_LINEAR_ROWS_PER_TASK if encoding.edges is None else _MIN_TREE_ROWS_PER_TASK)
+        needed = size * len(encoding.slots) / _MAX_SLOTS_PER_TASK
+        yield vectors.coalesce(math.ceil(max(min(worthwhile, spark.sparkContext.defaultParallelism), needed)))
     finally:
         vectors.unpersist()
 
 
-def _task_count(forms: DataFrame, encoder: FeatureEncoder) -> int:
-    cores = forms.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(encoder.n_rows() / _MIN_TREE_ROWS_PER_TASK))
-    return max(worthwhile, math.ceil(encoder.n_rows() * len(encoder.slots()) / _MAX_SLOTS_PER_TASK))
-
-
-def _deal(forms: DataFrame, tasks: int) -> DataFrame:
-    """Spread rows evenly, in a place and order that follow from their content.
-
-    Bagging and boosting address rows by position. With positions fixed like this, a model does not depend on the
-    file layout, and a partition that is rebuilt after losing an executor comes back as it was. Copies of one form
-    that are too many for a task are salted.
-    """
-    fingerprint = F.xxhash64(*forms.columns)
-    keys = [fingerprint]
-    if tasks > 1 and (hot := hot_fingerprints(forms, forms.columns)):
-        forms = forms.withColumn("_salt", F.when(fingerprint.isin(hot), F.monotonically_increasing_id()))
-        keys.append(F.col("_salt"))
-    return forms.repartition(tasks, *keys).sortWithinPartitions(fingerprint).drop("_salt")
+def _try_fit(name: str, encoder: FeatureEncoder, vectors: DataFrame, settings: Settings) -> Fit | Exception:
+    try:
+        return Fit(encoder, classifier(name, settings).fit(vectors))
+    except (Py4JJavaError, PySparkException) as error:
+        log.error("%s failed to fit: %s", name, error)
+        return error

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
+from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
-from loanlab.operators.training import TREE_MODELS, TrainedModels
+from loanlab.operators.training import TREE_MODELS, Fit, TrainedModels
 from loanlab.sources.tables import literal_table
 from loanlab.sources.workspace import new_folder
 
@@ -64,48 +65,53 @@ def roots(spark: SparkSession, model: Model) -> list[Node]:
     return [node(tree, 0) for tree in sorted(trees)]
 
 
-def rules(spark: SparkSession, trained: TrainedModels) -> DataFrame:
-    """The decision tree's nodes, numbered so that node k has the children 2k and 2k + 1.
+def rules(spark: SparkSession, fit: Fit) -> DataFrame:
+    """A decision tree's nodes, numbered so that node k has the children 2k and 2k + 1.
 
-    Thresholds are in the encoder's units, which are those of the form if it does not scale.
+    Thresholds are in the units of the filled form; a category's slot is 0 or 1.
     """
-    slots = trained.encoder.slots()
+    encoding = fit.encoder.encoding
+
+    def question(node: Node) -> tuple[str | None, float | None]:
+        if not node.children:
+            return None, None
+        slot = encoding.slots[node.slot]
+        return slot.name, encoding.edges[slot.feature][int(node.threshold)] if slot.value is None else node.threshold
 
     def describe(node: Node, node_id: int) -> Iterator[tuple]:
         n_rows, n_approved = round(node.cover), round(node.cover * node.output)
-        feature = slots[node.slot].name if node.children else None
-        yield node_id, feature, node.threshold, n_rows, n_approved, int(2 * n_approved > n_rows)
+        yield node_id, *question(node), n_rows, n_approved, int(2 * n_approved > n_rows)
         for side, child in enumerate(node.children):
             yield from describe(child, 2 * node_id + side)
 
-    (root,) = roots(spark, trained.classifiers["decision_tree"])
+    (root,) = roots(spark, fit.classifier)
     schema = "node_id int, feature string, threshold double, n_rows bigint, n_approved bigint, prediction int"
     return literal_table(spark, sorted(describe(root, 1)), schema)
 
 
 def top_importances(spark: SparkSession, trained: TrainedModels, top: int) -> DataFrame:
     """For each tree model, the ``top`` slots by their share of the impurity reduction, under their names."""
-    names = [slot.name for slot in trained.encoder.slots()]
+    names = [slot.name for slot in trained.encoding.slots]
     rows = []
-    for model in (name for name in TREE_MODELS if name in trained.classifiers):
-        shares = dict(zip(names, trained.classifiers[model].featureImportances.toArray().tolist(), strict=True))
-        ranked = sorted(shares.items(), key=lambda share: (-share[1], share[0]))[:top]
+    for model in (name for name in TREE_MODELS if name in trained.fits):
+        shares = trained.fits[model].classifier.featureImportances.toArray().tolist()
+        ranked = sorted(zip(names, shares, strict=True), key=lambda share: (-share[1], share[0]))[:top]
         rows += [(model, rank, name, share) for rank, (name, share) in enumerate(ranked, 1)]
     return literal_table(spark, rows, "model string, rank int, feature string, importance double")
 
 
-def loss_curve(trained: TrainedModels, training: DataFrame, test: DataFrame) -> DataFrame:
+def loss_curve(fit: Fit, training: DataFrame, test: DataFrame) -> DataFrame:
     """The boosted trees' mean log loss on the decided rows of both sides after each of its ``rounds``.
 
     ``is_best`` marks the first with the lowest test loss.
     """
-    spark, model = training.sparkSession, trained.classifiers["boosted_trees"]
+    spark, model = training.sparkSession, fit.classifier
 
     def measure(rows: DataFrame) -> tuple[int, list[float | None]]:
         decided = rows.where(is_labelled())
         if (size := decided.count()) == 0:
             return 0, [None] * model.getNumTrees
-        vectors = trained.encoder.transform(decided).select("features", label().alias("label"))
+        vectors = fit.encoder.transform(decided).select("features", label().alias("label"), F.lit(1.0).alias("weight"))
         # Spark reports the deviance, which is twice the log loss.
         return size, [deviance / 2 for deviance in model.evaluateEachIteration(vectors)]
 
@@ -119,18 +125,20 @@ def loss_curve(trained: TrainedModels, training: DataFrame, test: DataFrame) ->
     return literal_table(spark, rows, schema)
 
 
-def staged_log_odds(trained: TrainedModels, rows: DataFrame, stages: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
+def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
     """Per decided row and number of ``rounds`` in ``stages``: its ``label`` and the boosted ``log_odds`` so far.
 
     Boosting only ever adds trees, so the first k trees are the model that a run of k rounds would have fitted.
     """
-    model = trained.classifiers["boosted_trees"]
-    vectors = trained.encoder.transform(rows.where(is_labelled())).select(*keep, label().alias("label"), "features")
-    reached = model.transform(vectors, {model.leafCol: "leaves"}).withColumn("leaves", vector_to_array(F.col("leaves")))
+    encoder, model = fit
     outputs = [[leaf.output for leaf in root.leaves()] for root in roots(rows.sparkSession, model)]
-    steps = F.array(*(F.get(F.lit(leaves), F.col("leaves")[tree].cast("int")) for tree, leaves in enumerate(outputs)))
-    return reached.select(*keep, "label", steps.alias("steps")).select(
-        "*", F.explode(F.lit(list(stages))).alias("rounds")
-    ).select(
-        *keep, "label", "rounds", F.aggregate(F.slice("steps", 1, "rounds"), F.lit(0.0), lambda a, b: a + b).alias("log_odds")
+    vectors = encoder.transform(rows.where(is_labelled())).select(*keep, label().alias("label"), "features")
+    leaves = vector_to_array(F.col("leaves"))
+    steps = F.zip_with(array_literal(outputs, "array<double>"), leaves, lambda tree, leaf: F.get(tree, leaf.cast("int")))
+    so_far = F.aggregate(F.slice("steps", 1, "rounds"), F.lit(0.0), lambda total, step: total + step)
+    return (
+        model.transform(vectors, {model.leafCol: "leaves"})
+        .select(*keep, "label", steps.alias("steps"))
+        .withColumn("rounds", F.explode(array_literal(stages, "int")))
+        .select(*keep, "label", "rounds", so_far.alias("log_odds"))
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.operators import metrics
 from loanlab.operators.joins import union_all
-from loanlab.operators.training import TrainedModels, classifier, train, training_vectors
+from loanlab.operators.training import Fit, classifier, fit_preparation, train, training_vectors
 from loanlab.operators.trees import staged_log_odds
 from loanlab.settings import Settings
 from loanlab.sources.tables import literal_table
@@ -28,7 +28,7 @@ def cross_validate(applications: DataFrame, settings: Settings) -> DataFrame:
     cases = union_all(trained[held].cases(applications.where(fold == held), ["fold"]) for held in folds)
     fits = literal_table(
         spark,
-        [(name, held, trained[held].encoder.n_rows()) for held in folds for name in trained[held].classifiers],
+        [(name, held, trained[held].encoding.n_rows) for held in folds for name in trained[held].fits],
         "model string, fold int, n_fit bigint",
     )
     same_model = Window.partitionBy("model")
@@ -52,12 +52,14 @@ def search_boosting_grid(applications: DataFrame, settings: Settings) -> DataFra
     lengths, depths = sorted(set(settings.grid_rounds)), sorted(set(settings.grid_depths))
 
     def held_out_log_odds(held: int) -> DataFrame:
-        with training_vectors(applications.where(fold != held), settings) as (encoder, vectors):
+        decided, plain = fit_preparation(applications.where(fold != held), settings)
+        encoder = plain.with_bins(decided, settings.tree_bins)
+        with training_vectors(decided, encoder) as vectors:
 
             def at_depth(depth: int) -> DataFrame:
                 longest = replace(settings, boosting_rounds=lengths[-1], tree_depth=depth)
-                trained = TrainedModels(encoder, {"boosted_trees": classifier("boosted_trees", longest).fit(vectors)})
-                staged = staged_log_odds(trained, applications.where(fold == held), lengths, ["fold"])
+                fit = Fit(encoder, classifier("boosted_trees", longest).fit(vectors))
+                staged = staged_log_odds(fit, applications.where(fold == held), lengths, ["fold"])
                 return staged.withColumn("max_depth", F.lit(depth))
 
             return union_all(map_concurrently(spark, at_depth, depths))

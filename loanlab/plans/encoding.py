@@ -27,7 +27,10 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each application's categories into one-hot vectors; a missing value gives all zeros."""
     applications = read_table(spark, data_dir, APPLICATIONS)
     known = categories.vocabulary(applications, CATEGORY_COLUMNS)
-    vectors = (categories.one_hot(F.col(name), values).alias(f"{name}_vec") for name, values in known.items())
+    vectors = (
+        categories.one_hot(categories.index_in(F.col(name), values), [1.0] * len(values)).alias(f"{name}_vec")
+        for name, values in known.items()
+    )
     return applications.select("loan_id", *vectors)
 
 

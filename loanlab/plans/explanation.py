@@ -7,7 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlab.operators import linear, permutation, shapley, trees
-from loanlab.operators.training import TREE_MODELS, TrainedModels, train
+from loanlab.operators.features import form_inputs
+from loanlab.operators.training import TREE_MODELS, Fit, train
 from loanlab.plans.modelling import train_on_history
 from loanlab.plans.splitting import read_split
 from loanlab.settings import DEFAULTS, Settings
@@ -24,36 +25,33 @@ def tree_feature_importance(
 
 
 def decision_tree_rules(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
-    """Export the decision tree as rules, with the training applications behind each node.
-
-    Scaling does not change what a tree learns, so it is left out and the thresholds are in the form's own units.
-    """
+    """Export the decision tree as rules in the form's own units, with the training applications behind each node."""
     training, _ = read_split(spark, data_dir, settings)
-    return trees.rules(spark, train(training, replace(settings, models=("decision_tree",)), scaled=False))
+    return trees.rules(spark, _fit("decision_tree", training, settings))
 
 
 def boosting_rounds_curve(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Track training and held-out loss as boosting adds trees, to judge how many are worth fitting."""
     training, test = read_split(spark, data_dir, settings)
-    return trees.loss_curve(train(training, replace(settings, models=("boosted_trees",))), training, test)
+    return trees.loss_curve(_fit("boosted_trees", training, settings), training, test)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Report the logistic regression's weight for every named slot, and its training loss."""
     training, _ = read_split(spark, data_dir, settings)
-    return linear.coefficients(train(training, replace(settings, models=("logistic_regression",))), training)
+    return linear.coefficients(_fit("logistic_regression", training, settings), training)
 
 
 def linear_contributions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each held-out loan's log-odds under the logistic regression, feature by feature."""
-    trained, test = train_on_history(spark, data_dir, settings, "logistic_regression")
-    return linear.contributions(trained, _distinct_loans(test, trained))
+    training, test = read_split(spark, data_dir, settings)
+    return linear.contributions(_fit("logistic_regression", training, settings), _distinct_loans(test, settings))
 
 
 def tree_shapley_values(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each held-out loan's score under the forest and the boosted trees by exact Shapley values."""
     trained, test = train_on_history(spark, data_dir, settings, "random_forest", "boosted_trees")
-    return shapley.shapley_values(trained, _distinct_loans(test, trained))
+    return shapley.shapley_values(trained, _distinct_loans(test, settings))
 
 
 def permutation_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,5 +60,9 @@ def permutation_importance(spark: SparkSession, data_dir: str, *, settings: Sett
     return permutation.importance(trained, test, settings.seed).drop("model")
 
 
-def _distinct_loans(applications: DataFrame, trained: TrainedModels) -> DataFrame:
-    return applications.select("loan_id", *trained.encoder.inputs()).distinct()
+def _fit(model: str, training: DataFrame, settings: Settings) -> Fit:
+    return train(training, replace(settings, models=(model,))).fits[model]
+
+
+def _distinct_loans(applications: DataFrame, settings: Settings) -> DataFrame:
+    return applications.select("loan_id", *form_inputs(settings)).distinct()

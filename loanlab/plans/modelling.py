@@ -110,7 +110,7 @@ def grid_search(spark: SparkSession, data_dir: str, *, settings: Settings = DEFA
     return grid.select(
         "rounds",
         "max_depth",
-        F.lit(refitted.encoder.n_rows()).cast("long").alias("n_train"),
+        F.lit(refitted.encoding.n_rows).cast("long").alias("n_train"),
         "cv_f1",
         "is_best",
         F.when(F.col("is_best"), test_f1).alias("test_f1"),
@@ -138,7 +138,7 @@ def failed_models(spark: SparkSession, trained: TrainedModels) -> DataFrame:
 
 
 def _fitted_models(spark: SparkSession, trained: TrainedModels) -> DataFrame:
-    rows = [(name, place, trained.encoder.n_rows()) for place, name in enumerate(trained.classifiers)]
+    rows = [(name, place, trained.encoding.n_rows) for place, name in enumerate(trained.fits)]
     return literal_table(spark, rows, "model string, listed int, n_train bigint")
 
 

@@ -88,7 +88,7 @@ def retrain_with_new_decisions(spark: SparkSession, data_dir: str, *, settings:
 
     versions = literal_table(
         spark,
-        [(version, place, fit.encoder.n_rows()) for place, (version, fit) in enumerate(fits.items())],
+        [(version, place, fit.encoding.n_rows) for place, (version, fit) in enumerate(fits.items())],
         "version string, listed int, n_train bigint",
     )
     cases = union_all(fit.cases(test).withColumn("version", F.lit(version)) for version, fit in fits.items())

@@ -42,6 +42,7 @@ class Settings:
     boosting_rounds: int = 20
     boosting_step: float = 0.1
     tree_depth: int = 5
+    tree_bins: int = 32
     grid_rounds: tuple[int, ...] = (10, 20)
     grid_depths: tuple[int, ...] = (3, 5)
     top_features: int = 15
