@@ -97,7 +97,7 @@ def index_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_new_applications(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each message in the feed a vector with the slots, fills and scales of the past applications."""
     encoder = FeaturePreparation(settings).fit(read_table(spark, data_dir, APPLICATIONS))
-    messages = read_messages(spark, data_dir, ["loan_id", *encoder.inputs()])
+    messages = read_messages(spark, data_dir, ["loan_id", *encoder.encoding.inputs])
     return encoder.encode(messages).select("event_id", "loan_id", "features")
 
 

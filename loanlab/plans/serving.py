@@ -55,7 +55,7 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, *, output_dir: st
     """
     results = Results(spark, output_dir)
     saved = TrainedModels.from_pipeline(results.load_model(BEST_MODEL))
-    messages = read_messages(spark, data_dir, ["loan_id", *saved.encoder.inputs()])
+    messages = read_messages(spark, data_dir, ["loan_id", *saved.encoding.inputs])
     scored = saved.score(messages, ["event_id", "loan_id"])
     return results.write("new_predictions", scored.select("event_id", "loan_id", "model", "score", "prediction"))
 
