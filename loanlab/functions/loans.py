@@ -9,14 +9,15 @@ from loanlab.columns import APPROVED, REJECTED
 from loanlab.functions.numbers import finite
 
 
-def label(status: str = "loan_status") -> Column:
+def label() -> Column:
     """1 for an approval and 0 for a rejection, whichever is commoner; null for any other status."""
-    return F.when(F.col(status) == APPROVED, 1).when(F.col(status) == REJECTED, 0)
+    status = F.col("loan_status")
+    return F.when(status == APPROVED, 1).when(status == REJECTED, 0)
 
 
-def is_labelled(status: str = "loan_status") -> Column:
+def is_labelled() -> Column:
     """Whether the status is a decision, in a form that reaches the Parquet scan."""
-    return F.col(status).isin(APPROVED, REJECTED)
+    return F.col("loan_status").isin(APPROVED, REJECTED)
 
 
 def is_approved() -> Column:
@@ -41,7 +42,7 @@ def scorecard() -> dict[str, Column]:
     A good credit history earns 2 points and a semiurban property half a point; every 250 borrowed costs one.
     One point is enough for approval.
     """
-    history, amount = (F.coalesce(finite(name), F.lit(0.0)) for name in ("credit_history", "loan_amount"))
+    history, amount = finite("credit_history", 0.0), finite("loan_amount", 0.0)
     area_bonus = F.when(F.col("property_area") == "Semiurban", 0.5).otherwise(0.0)
     score = F.round(2 * history - amount / 250 + area_bonus, 6)
     return {"score": score, "prediction": (score >= 1).cast("int")}

@@ -14,11 +14,10 @@ def is_finite(value: Column | str) -> Column:
     return F.abs(value) < math.inf
 
 
-def finite(value: Column | str) -> Column:
-    """Null in place of NaN and the infinities. A column given by name is also widened to a double."""
-    if isinstance(value, str):
-        return F.expr(f"CASE WHEN abs(double(`{value}`)) < double('Infinity') THEN double(`{value}`) END")
-    return F.when(is_finite(value), value)
+def finite(value: Column | str, otherwise: float | None = None) -> Column:
+    """The value as a double, with ``otherwise`` in place of null, NaN and the infinities."""
+    number = (F.col(value) if isinstance(value, str) else value).cast("double")
+    return F.when(is_finite(number), number).otherwise(otherwise)
 
 
 def finite_columns(names: Iterable[str]) -> dict[str, Column]:

@@ -26,8 +26,8 @@ MAX_ONE_HOT_VALUES = 100_000
 
 def column_values(columns: Sequence[str]) -> Column:
     """A generator that turns a row into one ``column_name`` and ``value`` per column."""
-    entries = (F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")) for name in columns)
-    return F.inline(F.array(*entries))
+    texts = {name: F.col(name).cast("string").alias("value") for name in columns}
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("column_name"), text) for name, text in texts.items())))
 
 
 def sum_by_value(counts: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -50,29 +50,25 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def index_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``idx`` per ``column_name`` and non-null ``value``, and ``unknown_idx``, the column's next free number."""
-    numbered = number_rows(_known_values(rows, columns), ["column_name"], [F.desc("n"), "value"])
-    return numbered.select(
-        "column_name",
-        "value",
-        F.col("row_index").cast("int").alias("idx"),
-        F.col("group_size").cast("int").alias("unknown_idx"),
-    )
+    return _numbered(_known_values(rows, columns))
 
 
 def index_by_history(rows: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_idx``: the value's number in ``history``, or the next free number for null and unseen ones."""
-    few = _known_values(history, columns).take(INLINE_VALUES + 1)
-    if len(few) <= INLINE_VALUES:
-        known = commonest_first(few, columns, "n")
-        return rows.withColumns({f"{name}_idx": index_in(F.col(name), values) for name, values in known.items()})
+    """Add ``<column>_idx``: the value's number in ``history``, or the next free number for null and unseen ones.
+
+    A column with few values is looked up in the plan itself. One with many is joined to its dictionary.
+    """
+    known = materialize(_known_values(history, columns))
+    sizes = known.groupBy("column_name").count()
+    wide = dict(sizes.where(F.col("count") > INLINE_VALUES).collect())
+    for name, size in wide.items():
+        dictionary = _numbered(known.where(F.col("column_name") == name)).select(F.col("value").alias(name), "idx")
+        joined = lookup_join(materialize(rows), materialize(dictionary), [name], "left")
+        rows = joined.withColumn(f"{name}_idx", F.coalesce("idx", F.lit(size))).drop("idx")
 
-    dictionary = materialize(index_dictionary(history, columns))
-    sizes = dict(dictionary.groupBy("column_name").agg(F.max("unknown_idx")).collect())
-    for name in columns:
-        entries = dictionary.where(F.col("column_name") == name).select(F.col("value").alias(name), "idx")
-        rows = lookup_join(rows, entries, [name], "left")
-        rows = materialize(rows.withColumn(f"{name}_idx", F.coalesce("idx", F.lit(sizes.get(name, 0)))).drop("idx"))
-    return rows
+    narrow = [name for name in columns if name not in wide]
+    listed = commonest_first(known.where(F.col("column_name").isin(narrow)).collect(), narrow, "n")
+    return rows.withColumns({f"{name}_idx": index_in(F.col(name), values) for name, values in listed.items()})
 
 
 def unseen_values(messages: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -111,9 +107,9 @@ def commonest_first(entries: Sequence[Row], columns: Sequence[str], count: str)
 
 def index_in(value: Column, values: Sequence[str]) -> Column:
     """The position of ``value`` in ``values``; ``len(values)`` if it is null or not among them."""
-    # Counted from the end, "not found" is position 0 and needs no separate branch.
-    from_end = F.array_position(array_literal(reversed(values), "string"), value)
-    return (len(values) - F.coalesce(from_end, F.lit(0))).cast("int")
+    position = F.coalesce(F.array_position(array_literal(values, "string"), value).cast("int"), F.lit(0))
+    # Positions count from 1, and "not found" is 0, which wraps around to the end.
+    return F.pmod(position - 1, F.lit(len(values) + 1))
 
 
 def one_hot(index: Column, heights: Sequence[float]) -> Column:
@@ -129,3 +125,12 @@ def one_hot(index: Column, heights: Sequence[float]) -> Column:
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return value_counts(rows, columns).where(F.col("value").isNotNull())
+
+
+def _numbered(known: DataFrame) -> DataFrame:
+    return number_rows(known, ["column_name"], [F.desc("n"), "value"]).select(
+        "column_name",
+        "value",
+        F.col("row_index").cast("int").alias("idx"),
+        F.col("group_size").cast("int").alias("unknown_idx"),
+    )

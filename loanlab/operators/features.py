@@ -51,7 +51,11 @@ class Slot(NamedTuple):
 
 
 class Encoding(NamedTuple):
-    """What an encoder has learned from ``n_rows`` rows. A mode of None leaves that category unfilled."""
+    """What an encoder has learned from ``n_rows`` rows.
+
+    ``means`` and ``modes`` fill the gaps in its inputs; a mode of None leaves that category unfilled. The slots are
+    divided by their deviation if ``scaled``, and numbers are replaced by their bin if there are ``edges``.
+    """
 
     n_rows: int
     means: Mapping[str, float]
@@ -75,6 +79,10 @@ class Encoding(NamedTuple):
         """The numbers and categories that the slots belong to."""
         return [*self.numbers, *self.modes]
 
+    def slots_of(self, feature: str) -> list[Slot]:
+        """The slots of one feature, in order."""
+        return [slot for slot in self.slots if slot.feature == feature]
+
 
 def number_inputs(settings: Settings) -> list[str]:
     """The form's number columns that the number features are made of."""
@@ -122,7 +130,7 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         require_columns(rows, encoding.inputs)
         indexes = {}
         for category, mode in encoding.modes.items():
-            values = [slot.value for slot in encoding.slots if slot.feature == category]
+            values = [slot.value for slot in encoding.slots_of(category)]
             indexes[PREPARED + category] = index_in(F.coalesce(F.col(category).cast("string"), F.lit(mode)), values)
         return _with_prepared_numbers(rows, encoding).withColumns(indexes)
 
@@ -131,7 +139,7 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         encoding = self.encoding
         parts = [F.array(*(PREPARED + name for name in encoding.numbers))]
         for category in encoding.modes:
-            heights = [slot.scale(1.0) if encoding.scaled else 1.0 for slot in encoding.slots if slot.feature == category]
+            heights = [slot.scale(1.0) if encoding.scaled else 1.0 for slot in encoding.slots_of(category)]
             parts.append(one_hot(F.col(PREPARED + category), heights))
         return F.concat(*parts)
 
@@ -145,7 +153,8 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _plain_numbers(self, rows: DataFrame) -> DataFrame:
         plain = self.encoding._replace(scaled=False, edges=None)
-        return _with_prepared_numbers(rows, plain).select([PREPARED + name for name in plain.numbers]).toDF(*plain.numbers)
+        numbers = (F.col(PREPARED + name).alias(name) for name in plain.numbers)
+        return _with_prepared_numbers(rows, plain).select(*numbers)
 
 
 class FeaturePreparation(Estimator):
@@ -200,13 +209,13 @@ def checked_features() -> Column:
 
 
 def _with_prepared_numbers(rows: DataFrame, encoding: Encoding) -> DataFrame:
-    filled = {_FILLED + name: F.coalesce(finite(name), F.lit(mean)) for name, mean in encoding.means.items()}
+    filled = {_FILLED + name: finite(name, mean) for name, mean in encoding.means.items()}
     derived = {_FILLED + name: value for name, value in income_features(_FILLED).items() if name in encoding.numbers}
     prepared = {}
     for slot in encoding.slots[: len(encoding.numbers)]:
         source = _FILLED + slot.feature
         # Filled inputs are finite, but their sum or ratio can still overflow.
-        value = F.coalesce(finite(source), F.lit(0.0)) if source in derived else F.col(source)
+        value = finite(source, 0.0) if source in derived else F.col(source)
         prepared[PREPARED + slot.feature] = F.lit(slot.scale(value)) if encoding.scaled else value
     rows = rows.withColumns(filled).withColumns(derived).withColumns(prepared).drop(*filled, *derived)
     return to_bins(rows, {PREPARED + name: cuts for name, cuts in encoding.edges.items()}) if encoding.edges else rows

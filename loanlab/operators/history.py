@@ -1,4 +1,8 @@
-"""Turning decided applications from the feed into training history."""
+"""Turning decided applications from the feed into training history.
+
+Messages, decisions and past applications are each reduced to one row per loan before they are shuffled, so no loan
+is a hot key. That leaves all three partitioned by loan, and the joins between them need no further shuffle.
+"""
 
 from __future__ import annotations
 
@@ -10,8 +14,6 @@ from pyspark.sql import functions as F
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions.loans import is_labelled
 from loanlab.functions.numbers import finite_columns
-from loanlab.operators.joins import fits_broadcast
-from loanlab.sources.workspace import materialize
 
 HISTORY_COLUMNS = ("loan_id", "branch_id", *FORM_COLUMNS, "loan_status")
 
@@ -29,22 +31,16 @@ def decided_applications(feed: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def one_per_loan(applications: DataFrame) -> DataFrame:
     """Applications as history rows, with rows that were loaded more than once collapsed."""
-    return _as_history(applications).distinct()
+    return _as_history(applications).dropDuplicates(["loan_id"])
 
 
 def upsert(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """``history`` with ``changes`` put in by ``loan_id``; ``merge_action`` is kept, updated or inserted.
-
-    Both sides have one row per loan, so no key is hot. While the changed ids fit a broadcast, only the history's
-    ids are shuffled and not its rows.
-    """
-    changes = materialize(changes.select(*HISTORY_COLUMNS))
-    changed_ids = changes.select("loan_id")
-    if fits_broadcast(changed_ids):
-        changed_ids = F.broadcast(changed_ids)
-    kept = history.join(changed_ids, "loan_id", "left_anti").select(*HISTORY_COLUMNS, F.lit("kept").alias("merge_action"))
-    present = history.join(changed_ids, "loan_id", "left_semi").select("loan_id", F.lit("updated").alias("merge_action"))
-    return kept.unionByName(changes.join(present, "loan_id", "left").fillna({"merge_action": "inserted"}))
+    """``history`` with ``changes`` put in, both with one row per loan. ``merge_action`` says what became of it."""
+    fields = F.struct(*(name for name in HISTORY_COLUMNS if name != "loan_id"))
+    old, new = history.select("loan_id", fields.alias("old")), changes.select("loan_id", fields.alias("new"))
+    action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
+    merged = old.join(new, "loan_id", "full").withColumn("row", F.coalesce("new", "old"))
+    return merged.select("loan_id", "row.*", action.alias("merge_action"))
 
 
 def _latest(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:

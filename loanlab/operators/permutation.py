@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import roc
-from loanlab.operators.ordering import number_rows
 from loanlab.operators.training import TrainedModels
 from loanlab.sources.workspace import materialize
 
 _UNSHUFFLED = ""
+_ROWS_PER_RING = 1000
 
 
 def importance(trained: TrainedModels, applications: DataFrame, seed: int) -> DataFrame:
@@ -45,11 +45,11 @@ def importance(trained: TrainedModels, applications: DataFrame, seed: int) -> Da
 def with_donors(rows: DataFrame, seed: int) -> DataFrame:
     """Add the struct ``donor``: another row, drawn so that every row is a donor exactly once.
 
-    The pairs depend on the rows and the seed only. Which of several equal rows comes first makes no difference, so
-    they are told apart by a serial number that lets the sort spread them over tasks.
+    The rows are dealt at random into small rings, and each takes from its neighbour. Any row of the table is equally
+    likely to be that neighbour, and copies of a row are dealt out like any others.
     """
-    keyed = rows.withColumns({"_content": F.xxhash64(*rows.columns), "_serial": F.monotonically_increasing_id()})
-    seated = materialize(number_rows(keyed, [], ["_content", "_serial"]).select(*rows.columns, "row_index"))
-    drawn = seated.select(F.struct(*rows.columns).alias("donor"), F.xxhash64(F.lit(seed), "row_index").alias("_draw"))
-    donors = number_rows(drawn, [], ["_draw"]).select("row_index", "donor")
-    return seated.join(donors, "row_index").drop("row_index")
+    drawn = materialize(rows.withColumn("_draw", F.rand(seed)))
+    rings = 1 + drawn.count() // _ROWS_PER_RING
+    ring = Window.partitionBy(F.floor(F.col("_draw") * rings)).orderBy("_draw")
+    neighbour = F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring))
+    return drawn.withColumn("donor", F.struct(*rows.columns)).withColumn("donor", neighbour).drop("_draw")

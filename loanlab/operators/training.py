@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.functions.loans import is_labelled, label
 from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
+from loanlab.operators.joins import union_all
 from loanlab.settings import Settings
 from loanlab.sources.tables import require_columns
-from loanlab.sources.workspace import shared_folder
+from loanlab.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -40,11 +41,17 @@ MODEL_TYPES = {
 }
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
-# A task should have enough rows to outweigh its start-up in every pass, and few enough to stay in memory. A pass of
-# a linear model does far less per row than one of a tree.
-_MIN_TREE_ROWS_PER_TASK = 5_000
-_MIN_LINEAR_ROWS_PER_TASK = 50_000
-_MAX_SLOTS_PER_TASK = 20_000_000
+# The number of rows from which a second task pays for its start-up in every pass. It is higher the less a model does
+# per row and pass.
+_WORTHWHILE_ROWS = {
+    "logistic_regression": 80_000,
+    "decision_tree": 40_000,
+    "random_forest": 5_000,
+    "linear_svm": 120_000,
+    "boosted_trees": 40_000,
+}
+_FIRST_PARTITION_ROWS = 4_000
+_MAX_PARTITION_SLOTS = 20_000_000
 
 # Declaring two classes saves each fit a scan, and keeps its output two wide when only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -84,28 +91,56 @@ class TrainedModels:
         return PipelineModel(list(self.fits[name]))
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """``model``, the columns ``keep``, ``score`` and ``prediction`` per row and model, from one scan or stream.
+        """``model``, the columns ``keep``, ``score`` and ``prediction`` per model and row of a table or stream.
 
         The score is the probability of approval, or the signed margin for the support vector machine.
         """
-        verdicts = []
-        for encoder in dict.fromkeys(fit.encoder for fit in self.fits.values()):
-            rows = encoder.transform(rows)
-            for name in (name for name, fit in self.fits.items() if fit.encoder is encoder):
-                output, limit = ("rawPrediction", 0.0) if name == "linear_svm" else ("probability", 0.5)
-                score = vector_to_array(F.col(output))[1].alias(name)
-                rows = self.fits[name].classifier.transform(rows).select(rows["*"], score)
-                verdicts.append(f"('{name}' AS model, {name} AS score, int({name} > {limit}) AS prediction)")
-        long = rows.select(*keep, F.inline(F.array(*map(F.expr, verdicts))))
-        return long.select("model", *keep, "score", "prediction")
+        # Models with the same encoder share a pass. One pass for all would be more code than the JVM will compile.
+        by_encoder = defaultdict(dict)
+        for name, (encoder, model) in self.fits.items():
+            by_encoder[encoder][name] = model
+        return union_all(_score(encoder.transform(rows), models, keep) for encoder, models in by_encoder.items())
 
     def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
         return self.score(rows.where(is_labelled()).withColumn("label", label()), [*keep, "label"])
 
 
+class TrainingSet:
+    """Each distinct ``features`` and ``label`` of the decided rows, with its count as ``weight``.
+
+    Bagging and boosting address rows by position. Here a row's partition and place follow from the rows alone, so a
+    model depends on neither the file layout nor the size of the cluster. The set lies in the shared folder, from
+    which a lost executor's part comes back as it was.
+    """
+
+    def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
+        content = ["label", *(PREPARED + name for name in encoder.encoding.features)]
+        counted = materialize(encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count())
+        self.encoder = encoder
+        self.size = counted.count()
+        self._fewest_tasks = math.ceil(self.size * len(encoder.encoding.slots) / _MAX_PARTITION_SLOTS)
+        # Until they are full, partitions grow in number as fast as in size.
+        partitions = max(_power_of_two(math.sqrt(self.size / _FIRST_PARTITION_ROWS)), self._fewest_tasks)
+        place = F.xxhash64(*content)
+        self.vectors = materialize(
+            counted.repartition(partitions, place)
+            .sortWithinPartitions(place)
+            .select(
+                array_to_vector(encoder.slot_array()).alias("features"),
+                F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+                F.col("count").cast("double").alias("weight"),
+            )
+        )
+
+    def fit(self, name: str, settings: Settings) -> Fit:
+        """The classifier ``name``, fitted on these rows."""
+        tasks = max(_power_of_two(self.size / _WORTHWHILE_ROWS[name]), self._fewest_tasks)
+        return Fit(self.encoder, classifier(name, settings).fit(self.vectors.coalesce(tasks)))
+
+
 def classifier(name: str, settings: Settings) -> Estimator:
-    """The unfitted classifier of that name, for the rows of :func:`training_vectors`."""
+    """The unfitted classifier of that name, for the rows of a :class:`TrainingSet`."""
     weighted = {"weightCol": "weight"}
     tree = {"maxDepth": settings.tree_depth, "maxBins": settings.tree_bins, "seed": settings.seed, **weighted}
     match name:
@@ -133,8 +168,8 @@ def train(applications: DataFrame, settings: Settings) -> TrainedModels:
     def fit_family(are_trees: bool) -> dict[str, Fit | Exception]:
         names = [name for name in settings.models if (name in TREE_MODELS) == are_trees]
         encoder = plain.with_bins(decided, settings.tree_bins) if are_trees else plain.with_scales(decided)
-        with training_vectors(decided, encoder) as vectors:
-            fits = map_concurrently(spark, lambda name: _try_fit(name, encoder, vectors, settings), names)
+        rows = TrainingSet(decided, encoder)
+        fits = map_concurrently(spark, lambda name: _try_fit(rows, name, settings), names)
         return dict(zip(names, fits, strict=True))
 
     families = map_concurrently(spark, fit_family, {name in TREE_MODELS for name in settings.models})
@@ -155,42 +190,24 @@ def fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFr
     return decided, encoder
 
 
-@contextmanager
-def training_vectors(decided: DataFrame, encoder: FeatureEncoder) -> Iterator[DataFrame]:
-    """Each distinct ``features`` and ``label`` with its count as ``weight``, cached for the ``with`` block.
+def _score(vectors: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
+    rows, verdicts = vectors.select(*keep, "features"), []
+    for name, model in models.items():
+        output, limit = ("rawPrediction", 0.0) if name == "linear_svm" else ("probability", 0.5)
+        rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col(output))[1].alias(name))
+        prediction = (F.col(name) > limit).cast("int").alias("prediction")
+        verdicts.append(F.struct(F.lit(name).alias("model"), F.col(name).alias("score"), prediction))
+    return rows.select(*keep, F.inline(F.array(*verdicts))).select("model", *keep, "score", "prediction")
 
-    Bagging and boosting address rows by position. Here a row's partition and place follow from its content, so a
-    model does not depend on the file layout, and a partition that is rebuilt after losing an executor comes back
-    as it was.
-    """
-    spark, encoding = decided.sparkSession, encoder.encoding
-    # With a checkpoint folder in place, boosting cuts its own lineage as it goes.
-    shared_folder(spark)
-    content = ["label", *(PREPARED + name for name in encoding.features)]
-    vectors = (
-        encoder.prepare(decided.withColumn("label", label()))
-        .groupBy(*content)
-        .count()
-        .sortWithinPartitions(F.xxhash64(*content))
-        .select(
-            array_to_vector(encoder.slot_array()).alias("features"),
-            F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
-            F.col("count").cast("double").alias("weight"),
-        )
-        .persist()
-    )
-    try:
-        size = vectors.count()
-        worthwhile = size / (_MIN_LINEAR_ROWS_PER_TASK if encoding.edges is None else _MIN_TREE_ROWS_PER_TASK)
-        needed = size * len(encoding.slots) / _MAX_SLOTS_PER_TASK
-        yield vectors.coalesce(math.ceil(max(min(worthwhile, spark.sparkContext.defaultParallelism), needed)))
-    finally:
-        vectors.unpersist()
 
-
-def _try_fit(name: str, encoder: FeatureEncoder, vectors: DataFrame, settings: Settings) -> Fit | Exception:
+def _try_fit(rows: TrainingSet, name: str, settings: Settings) -> Fit | Exception:
     try:
-        return Fit(encoder, classifier(name, settings).fit(vectors))
+        return rows.fit(name, settings)
     except (Py4JJavaError, PySparkException) as error:
         log.error("%s failed to fit: %s", name, error)
         return error
+
+
+def _power_of_two(at_most: float) -> int:
+    """Task counts of this kind merge partitions evenly."""
+    return 2 ** int(math.log2(max(at_most, 1)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.operators import metrics
 from loanlab.operators.joins import union_all
-from loanlab.operators.training import Fit, classifier, fit_preparation, train, training_vectors
+from loanlab.operators.training import TrainingSet, fit_preparation, train
 from loanlab.operators.trees import staged_log_odds
 from loanlab.settings import Settings
 from loanlab.sources.tables import literal_table
@@ -53,16 +53,14 @@ def search_boosting_grid(applications: DataFrame, settings: Settings) -> DataFra
 
     def held_out_log_odds(held: int) -> DataFrame:
         decided, plain = fit_preparation(applications.where(fold != held), settings)
-        encoder = plain.with_bins(decided, settings.tree_bins)
-        with training_vectors(decided, encoder) as vectors:
+        rows = TrainingSet(decided, plain.with_bins(decided, settings.tree_bins))
 
-            def at_depth(depth: int) -> DataFrame:
-                longest = replace(settings, boosting_rounds=lengths[-1], tree_depth=depth)
-                fit = Fit(encoder, classifier("boosted_trees", longest).fit(vectors))
-                staged = staged_log_odds(fit, applications.where(fold == held), lengths, ["fold"])
-                return staged.withColumn("max_depth", F.lit(depth))
+        def at_depth(depth: int) -> DataFrame:
+            fit = rows.fit("boosted_trees", replace(settings, boosting_rounds=lengths[-1], tree_depth=depth))
+            staged = staged_log_odds(fit, applications.where(fold == held), lengths, ["fold"])
+            return staged.withColumn("max_depth", F.lit(depth))
 
-            return union_all(map_concurrently(spark, at_depth, depths))
+        return union_all(map_concurrently(spark, at_depth, depths))
 
     setting = ["rounds", "max_depth"]
     cases = union_all(map_concurrently(spark, held_out_log_odds, range(settings.folds)))

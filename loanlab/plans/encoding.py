@@ -15,7 +15,7 @@ from loanlab.operators.joins import union_all
 from loanlab.plans.splitting import split_by_loan
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table, require_columns
+from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table, require_columns, spread
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def prepare_feature_table(
     """
     applications = _checked_applications(spark, data_dir, settings)
     encoder = FeaturePreparation(settings).fit(applications)
-    vectors = encoder.encode(applications).select("loan_id", label().alias("label"), "features")
+    vectors = encoder.encode(spread(applications)).select("loan_id", label().alias("label"), "features")
     return Results(spark, output_dir).write_all({"features": vectors, "slots": slot_table(spark, encoder)})["features"]
 
 
@@ -76,7 +76,7 @@ def model_ready_features(
     encoder = FeaturePreparation(settings).fit(train.where(is_labelled()))
 
     def vectors(rows: DataFrame, side: str) -> DataFrame:
-        return encoder.encode(rows).select(
+        return encoder.encode(spread(rows)).select(
             "loan_id", F.lit(side).alias("split"), label().alias("label"), checked_features().alias("features")
         )
 

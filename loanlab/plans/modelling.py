@@ -14,7 +14,7 @@ from loanlab.operators.training import TrainedModels, train
 from loanlab.plans.splitting import read_split, split_sizes, with_folds
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import literal_table
+from loanlab.sources.tables import literal_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -122,7 +122,7 @@ def train_on_history(
 ) -> tuple[TrainedModels, DataFrame]:
     """``models``, by default those of the settings, fitted on the training side; and the test side."""
     training, test = read_split(spark, data_dir, settings)
-    return train(training, replace(settings, models=models or settings.models)), test
+    return train(training, replace(settings, models=models or settings.models)), spread(test)
 
 
 def compare_models(trained: TrainedModels, cases: DataFrame) -> DataFrame:
