@@ -24,3 +24,8 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
     with ThreadPoolExecutor(MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, **actions: Callable[[], Result]) -> dict[str, Result]:
+    """The result of each of several different actions, under its name."""
+    return dict(zip(actions, map_concurrently(spark, lambda action: action(), actions.values()), strict=True))

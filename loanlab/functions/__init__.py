@@ -1 +1,5 @@
-"""Column expressions. Nothing here starts a Spark job."""
+"""Column expressions. Nothing here starts a Spark job.
+
+Longer formulas are written as SQL text, which reaches the JVM in one call instead of a dozen per operator. Only
+column names and numbers go into that text, never strings from the data.
+"""

@@ -6,34 +6,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loanlab.columns import APPROVED, REJECTED
-from loanlab.functions.numbers import finite
+from loanlab.functions.numbers import finite_sql
 
 
 def label() -> Column:
     """1 for an approval and 0 for a rejection, whichever is commoner; null for any other status."""
-    status = F.col("loan_status")
-    return F.when(status == APPROVED, 1).when(status == REJECTED, 0)
+    return F.expr(f"CASE loan_status WHEN '{APPROVED}' THEN 1 WHEN '{REJECTED}' THEN 0 END")
 
 
 def is_labelled() -> Column:
     """Whether the status is a decision, in a form that reaches the Parquet scan."""
-    return F.col("loan_status").isin(APPROVED, REJECTED)
+    return F.expr(f"loan_status IN ('{APPROVED}', '{REJECTED}')")
 
 
 def is_approved() -> Column:
     """Whether the status is an approval; never null."""
-    return F.col("loan_status").eqNullSafe(APPROVED)
+    return F.expr(f"loan_status <=> '{APPROVED}'")
 
 
-def combined_income(prefix: str = "") -> Column:
-    """Both incomes added; null if either is missing. ``prefix`` precedes the names of the input columns."""
-    return finite(F.col(f"{prefix}applicant_income").cast("double") + F.col(f"{prefix}coapplicant_income"))
+def combined_income() -> Column:
+    """Both incomes added; null if either is missing."""
+    return income_features()["combined_income"]
 
 
 def income_features(prefix: str = "") -> dict[str, Column]:
-    """``combined_income``, and ``income_loan_ratio``: that income per unit of loan, or 0 without a positive amount."""
-    income, amount = combined_income(prefix), finite(f"{prefix}loan_amount")
-    return {"combined_income": income, "income_loan_ratio": F.when(amount > 0, income / amount).otherwise(0.0)}
+    """``combined_income``, and ``income_loan_ratio``: that income per unit of loan, or 0 without a positive amount.
+
+    ``prefix`` precedes the names of the input columns.
+    """
+    income = finite_sql(f"double({prefix}applicant_income) + {prefix}coapplicant_income")
+    amount = finite_sql(f"{prefix}loan_amount")
+    return {"combined_income": F.expr(income), "income_loan_ratio": F.expr(f"if({amount} > 0, {income} / {amount}, 0)")}
 
 
 def scorecard() -> dict[str, Column]:
@@ -42,7 +45,6 @@ def scorecard() -> dict[str, Column]:
     A good credit history earns 2 points and a semiurban property half a point; every 250 borrowed costs one.
     One point is enough for approval.
     """
-    history, amount = finite("credit_history", 0.0), finite("loan_amount", 0.0)
-    area_bonus = F.when(F.col("property_area") == "Semiurban", 0.5).otherwise(0.0)
-    score = F.round(2 * history - amount / 250 + area_bonus, 6)
+    history, amount = finite_sql("credit_history", 0), finite_sql("loan_amount", 0)
+    score = F.expr(f"round(2 * {history} - {amount} / 250 + if(property_area = 'Semiurban', 0.5D, 0D), 6)")
     return {"score": score, "prediction": (score >= 1).cast("int")}

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark orders NaN above infinity, so this one comparison rules out both.
+_IS_FINITE = "abs({}) < double('infinity')"
 
-def is_finite(value: Column | str) -> Column:
-    """True for an ordinary number. Spark orders NaN above infinity, so one comparison rules out both."""
-    return F.abs(value) < math.inf
 
+def is_finite(name: str) -> Column:
+    """True where the column holds an ordinary number."""
+    return F.expr(_IS_FINITE.format(f"`{name}`"))
 
-def finite(value: Column | str, otherwise: float | None = None) -> Column:
-    """The value as a double, with ``otherwise`` in place of null, NaN and the infinities."""
-    number = (F.col(value) if isinstance(value, str) else value).cast("double")
-    return F.when(is_finite(number), number).otherwise(otherwise)
+
+def finite(name: str, otherwise: float | None = None) -> Column:
+    """The column as a double, with ``otherwise`` in place of null, NaN and the infinities."""
+    return F.expr(finite_sql(f"`{name}`", otherwise))
+
+
+def finite_sql(expression: str, otherwise: float | None = None) -> str:
+    """:func:`finite` of a SQL expression, for use inside a larger formula."""
+    number, fallback = f"double({expression})", "NULL" if otherwise is None else f"double('{float(otherwise)!r}')"
+    return f"if({_IS_FINITE.format(number)}, {number}, {fallback})"
 
 
 def finite_columns(names: Iterable[str]) -> dict[str, Column]:

@@ -20,6 +20,8 @@ def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, l
 
     They are read off a fine histogram, which unlike a quantile sketch does not depend on the order of the rows.
     """
+    if not columns:
+        return {}
     steps = (
         rows.select(F.posexplode(F.array(*columns)).alias("column", "x"))
         .groupBy("column", F.floor(F.asinh("x") * _STEPS_PER_E_FOLD))

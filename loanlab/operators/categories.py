@@ -11,7 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanlab.errors import EncodingError
 from loanlab.functions.literals import array_literal
+from loanlab.functions.reshaping import long_form
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import number_rows
 from loanlab.sources.workspace import materialize
@@ -26,8 +28,7 @@ MAX_ONE_HOT_VALUES = 100_000
 
 def column_values(columns: Sequence[str]) -> Column:
     """A generator that turns a row into one ``column_name`` and ``value`` per column."""
-    texts = {name: F.col(name).cast("string").alias("value") for name in columns}
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("column_name"), text) for name, text in texts.items())))
+    return long_form(columns, "column_name", "string")
 
 
 def sum_by_value(counts: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -68,7 +69,7 @@ def index_by_history(rows: DataFrame, history: DataFrame, columns: Sequence[str]
 
     narrow = [name for name in columns if name not in wide]
     listed = commonest_first(known.where(F.col("column_name").isin(narrow)).collect(), narrow, "n")
-    return rows.withColumns({f"{name}_idx": index_in(F.col(name), values) for name, values in listed.items()})
+    return rows.withColumns({f"{name}_idx": index_in(name, values) for name, values in listed.items()})
 
 
 def unseen_values(messages: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,7 +93,7 @@ def fetch_encodable(entries: DataFrame) -> list[Row]:
     fetched = entries.take(MAX_ONE_HOT_VALUES + 1)
     if len(fetched) > MAX_ONE_HOT_VALUES:
         widest = entries.groupBy("column_name").count().orderBy(F.desc("count")).first()
-        raise ValueError(
+        raise EncodingError(
             f"too many category values to one-hot encode: {widest.column_name} alone has {widest['count']}; "
             "clean that column or leave it out of category_features"
         )
@@ -105,22 +106,26 @@ def commonest_first(entries: Sequence[Row], columns: Sequence[str], count: str)
     return {name: [row.value for row in known if row.column_name == name] for name in columns}
 
 
-def index_in(value: Column, values: Sequence[str]) -> Column:
-    """The position of ``value`` in ``values``; ``len(values)`` if it is null or not among them."""
-    position = F.coalesce(F.array_position(array_literal(values, "string"), value).cast("int"), F.lit(0))
+def index_in(column: str, values: Sequence[str], if_null: str | None = None) -> Column:
+    """The position of a column's value in ``values``, or ``len(values)`` if it is not among them.
+
+    Null stands for the value ``if_null``, by default for an unknown one.
+    """
+    position = F.array_position(array_literal(values, "string"), F.expr(f"string(`{column}`)"))
     # Positions count from 1, and "not found" is 0, which wraps around to the end.
-    return F.pmod(position - 1, F.lit(len(values) + 1))
+    index = F.pmod(position - 1, len(values) + 1).cast("int")
+    return F.coalesce(index, F.lit([*values, None].index(if_null)))
 
 
-def one_hot(index: Column, heights: Sequence[float]) -> Column:
-    """A slot per entry of ``heights``: that height in the slot ``index``, and 0 in all others or past the last."""
+def one_hot(index: Column, heights: Sequence[float], unset: float = 0.0) -> Column:
+    """A slot per entry of ``heights``: that height in the slot ``index``, if there is one, and else ``unset``."""
     size = len(heights)
     if size <= INLINE_VALUES:
         # Picking a ready-made block keeps the generated code small enough for the JVM to compile.
-        blocks = ([height if slot == hot else 0.0 for slot, height in enumerate(heights)] for hot in range(size + 1))
+        blocks = ([height if slot == hot else unset for slot, height in enumerate(heights)] for hot in range(size + 1))
         return F.get(array_literal(blocks, "array<double>"), index)
-    height = F.get(array_literal([*heights, 0.0], "double"), index)
-    return F.slice(F.array_insert(F.array_repeat(F.lit(0.0), size), index + 1, height), 1, size)
+    height = F.get(array_literal([*heights, unset], "double"), index)
+    return F.slice(F.array_insert(F.array_repeat(F.lit(unset), size), index + 1, height), 1, size)
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

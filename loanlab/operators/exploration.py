@@ -49,7 +49,8 @@ def status_distribution(applications: DataFrame) -> DataFrame:
 
 def approval_by_credit_history(applications: DataFrame) -> DataFrame:
     """The approval rate per ``credit_history``. A missing history is its own group, not a filled-in mean."""
-    return _with_rate(_approval_counts(applications.withColumns(finite_columns(["credit_history"])), ["credit_history"]))
+    by = ["credit_history"]
+    return _with_rate(_approval_counts(applications.withColumns(finite_columns(by)), by))
 
 
 def approval_by_category(applications: DataFrame, columns: Sequence[str]) -> DataFrame:

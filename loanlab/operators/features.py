@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.columns import DERIVED_FROM
+from loanlab.errors import EncodingError
 from loanlab.functions.loans import income_features
-from loanlab.functions.numbers import finite, finite_columns, is_finite
+from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.binning import bin_edges, to_bins
 from loanlab.operators.categories import commonest_first, fetch_encodable, index_in, one_hot
 from loanlab.operators.imputation import mean_of_entry, tally
@@ -31,6 +32,10 @@ from loanlab.sources.tables import literal_table, require_columns
 PREPARED = "_prepared_"
 _FILLED = "_filled_"
 
+# Added to every slot of a binned vector. MLlib's search for split points infers the weight of a slot's zeros from a
+# sample of its other values. With weighted rows it can conclude that there are no zeros, and then misses their split.
+BINNED_OFFSET = 1.0
+
 
 class Slot(NamedTuple):
     """One position of the vector: a number, or one ``value`` of a category; with its statistics before scaling."""
@@ -54,7 +59,8 @@ class Encoding(NamedTuple):
     """What an encoder has learned from ``n_rows`` rows.
 
     ``means`` and ``modes`` fill the gaps in its inputs; a mode of None leaves that category unfilled. The slots are
-    divided by their deviation if ``scaled``, and numbers are replaced by their bin if there are ``edges``.
+    divided by their deviation if ``scaled``. If there are ``edges``, numbers are replaced by their bin and all slots
+    are raised by ``BINNED_OFFSET``.
     """
 
     n_rows: int
@@ -131,16 +137,18 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         indexes = {}
         for category, mode in encoding.modes.items():
             values = [slot.value for slot in encoding.slots_of(category)]
-            indexes[PREPARED + category] = index_in(F.coalesce(F.col(category).cast("string"), F.lit(mode)), values)
+            indexes[PREPARED + category] = index_in(category, values, if_null=mode)
         return _with_prepared_numbers(rows, encoding).withColumns(indexes)
 
     def slot_array(self) -> Column:
         """The vector of a prepared row, as an ``array<double>``."""
         encoding = self.encoding
-        parts = [F.array(*(PREPARED + name for name in encoding.numbers))]
+        offset = 0.0 if encoding.edges is None else BINNED_OFFSET
+        numbers = (f"`{PREPARED}{name}` + {offset}" for name in encoding.numbers)
+        parts = [F.expr(f"array({', '.join(numbers)})")]
         for category in encoding.modes:
-            heights = [slot.scale(1.0) if encoding.scaled else 1.0 for slot in encoding.slots_of(category)]
-            parts.append(one_hot(F.col(PREPARED + category), heights))
+            heights = [slot.scale(1.0) if encoding.scaled else 1.0 + offset for slot in encoding.slots_of(category)]
+            parts.append(one_hot(F.col(PREPARED + category), heights, unset=offset))
         return F.concat(*parts)
 
     def encode(self, rows: DataFrame) -> DataFrame:
@@ -195,13 +203,13 @@ def slot_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
 def scale_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
     """Divide columns by their own sample standard deviation. Gaps stay gaps, and a constant column becomes 0."""
     rows = rows.withColumns(finite_columns(numbers))
-    slots = _number_slots(rows, numbers)
-    return rows.withColumns({slot.name: F.when(F.isnotnull(slot.name), slot.scale(F.col(slot.name))) for slot in slots})
+    scaled = {slot.name: slot.scale(F.col(slot.name)) for slot in _number_slots(rows, numbers)}
+    return rows.withColumns({name: F.when(F.isnotnull(name), value) for name, value in scaled.items()})
 
 
 def checked_features() -> Column:
     """The array ``features``, failing the job if it holds a null, a NaN or an infinity."""
-    extremes_finite = is_finite(F.array_min("features")) & is_finite(F.array_max("features"))
+    extremes_finite = (F.array_min("features") > -math.inf) & (F.array_max("features") < math.inf)
     # Searching an array for a value that it lacks gives null, not false, if the array holds a null.
     no_nulls = ~F.array_contains("features", math.inf)
     failure = F.raise_error("a feature vector holds a null or a non-finite number")
@@ -226,7 +234,7 @@ def _number_slots(rows: DataFrame, numbers: Sequence[str]) -> list[Slot]:
     moments = "array(coalesce(avg({0}), 0), if(min({0}) < max({0}), stddev_samp({0}), 0)) AS {0}"
     found = rows.selectExpr(*(moments.format(f"`{name}`") for name in numbers)).first()
     if overflowing := [name for name in numbers if not all(map(math.isfinite, found[name]))]:
-        raise ValueError(f"values are too large to scale in: {', '.join(overflowing)}")
+        raise EncodingError(f"values are too large to scale in: {', '.join(overflowing)}")
     return [Slot(name, None, *found[name]) for name in numbers]
 
 

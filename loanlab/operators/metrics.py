@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import is_finite
+from loanlab.functions.reshaping import long_form
 from loanlab.operators import roc
 from loanlab.operators.categories import sum_by_value
 from loanlab.operators.joins import lookup_join, skew_safe_join
@@ -22,6 +23,7 @@ CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 CLASS_METRICS = ("accuracy", "precision", "recall", "f1")
 ALL_METRICS = (*CLASS_METRICS, "roc_auc")
 REPORTED_PLACES = 4
+CALIBRATION_BANDS = 10
 
 
 def scorer_cases(
@@ -59,46 +61,47 @@ def with_class_metrics(counts: DataFrame) -> DataFrame:
 
     A class's undefined value counts as 0. Weighted recall equals accuracy by definition.
     """
-    tn, fp, fn, tp = map(F.col, CELLS)
-    n = tn + fp + fn + tp
-    accuracy = F.try_divide(tn + tp, n)
-    precision = F.try_divide((tp + fn) * _ratio(tp, tp + fp) + (tn + fp) * _ratio(tn, tn + fn), n)
-    return counts.withColumns({"n": n, "accuracy": accuracy, "precision": precision, "recall": accuracy, "f1": _f1()})
+    n = "(tn + fp + fn + tp)"
+    accuracy = F.expr(f"try_divide(tn + tp, {n})")
+    precisions = "(tp + fn) * (tp / greatest(tp + fp, 1)) + (tn + fp) * (tn / greatest(tn + fn, 1))"
+    return counts.withColumns(
+        {
+            "n": F.expr(n),
+            "accuracy": accuracy,
+            "precision": F.expr(f"try_divide({precisions}, {n})"),
+            "recall": accuracy,
+            "f1": _f1(),
+        }
+    )
 
 
 def confusion_cells(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Four rows per group: ``n`` for each true ``label`` and ``prediction``, and ``n_label``, the label's size."""
-    label_sizes = (F.col("tn") + F.col("fp"), F.col("fn") + F.col("tp"))
-    cells = (
-        F.struct(
-            F.lit(truth).alias("label"),
-            F.lit(prediction).alias("prediction"),
-            F.col(cell).alias("n"),
-            label_sizes[truth].alias("n_label"),
-        )
-        for cell, (truth, prediction) in CELLS.items()
-    )
-    return counts.select(*by, F.inline(F.array(*cells)))
+    cells = """stack(4,
+        0, 0, tn, tn + fp,
+        0, 1, fp, tn + fp,
+        1, 0, fn, fn + tp,
+        1, 1, tp, fn + tp
+    ) AS (label, prediction, n, n_label)"""
+    return counts.select(*by, F.expr(cells))
 
 
 def per_class(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Two rows per group: sizes, precision, recall and F1 of rejections and of approvals."""
-    tn, fp, fn, tp = map(F.col, CELLS)
-    names = ("label", "support", "n_predicted", "n_correct")
-    classes = F.stack(F.lit(2), F.lit(0), tn + fp, tn + fn, tn, F.lit(1), tp + fn, tp + fp, tp).alias(*names)
-    _, support, predicted, correct = map(F.col, names)
-    return counts.select(*by, classes).withColumns(
-        {
-            "precision": _ratio(correct, predicted),
-            "recall": _ratio(correct, support),
-            "f1": _ratio(2 * correct, support + predicted),
-        }
+    classes = """stack(2,
+        0, tn + fp, tn + fn, tn,
+        1, tp + fn, tp + fp, tp
+    ) AS (label, support, n_predicted, n_correct)"""
+    return counts.select(*by, F.expr(classes)).selectExpr(
+        "*",
+        "n_correct / greatest(n_predicted, 1) AS precision",
+        "n_correct / greatest(support, 1) AS recall",
+        "2 * n_correct / greatest(support + n_predicted, 1) AS f1",
     )
 
 
 def rates_by_value(cases: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group, ``column_name`` and ``value``: accuracy, and how often cases of either label are approved."""
-    tn, fp, fn, tp = map(F.col, CELLS)
     return with_class_metrics(sum_by_value(confusion_counts(cases, [*by, *columns]), columns, by)).select(
         *by,
         "column_name",
@@ -106,8 +109,8 @@ def rates_by_value(cases: DataFrame, columns: Sequence[str], by: Sequence[str])
         "n",
         "accuracy",
         _approval_rate(),
-        F.try_divide(tp, tp + fn).alias("tpr"),
-        F.try_divide(fp, fp + tn).alias("fpr"),
+        F.expr("try_divide(tp, tp + fn) AS tpr"),
+        F.expr("try_divide(fp, fp + tn) AS fpr"),
     )
 
 
@@ -118,9 +121,24 @@ def best_thresholds(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_class_metrics(counts).select(*by, "threshold", "f1", "accuracy", _approval_rate())
 
 
+def calibration(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group and ``band`` of probabilities: the mean score, the share really approved, and their Brier score.
+
+    Band k starts at ``k / CALIBRATION_BANDS``. A score outside 0 to 1 counts in the nearest band.
+    """
+    within_range = F.greatest(F.lit(0), F.least(F.col("score") * CALIBRATION_BANDS, F.lit(CALIBRATION_BANDS - 1)))
+    return cases.groupBy(*by, within_range.cast("int").alias("band")).agg(
+        F.count("*").alias("n"),
+        F.avg("score").alias("mean_score"),
+        F.avg("label").alias("approved_share"),
+        F.avg((F.col("score") - F.col("label")) ** 2).alias("brier"),
+    )
+
+
 def rounded(measured: DataFrame) -> DataFrame:
     """The metrics at the precision at which they are reported and compared."""
-    return measured.withColumns({name: F.round(name, REPORTED_PLACES) for name in ALL_METRICS if name in measured.columns})
+    present = (name for name in ALL_METRICS if name in measured.columns)
+    return measured.withColumns({name: F.round(name, REPORTED_PLACES) for name in present})
 
 
 def comparison(measured: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -128,12 +146,6 @@ def comparison(measured: DataFrame, by: Sequence[str]) -> DataFrame:
     return rounded(measured).select(*by, long_form(CLASS_METRICS, "metric"))
 
 
-def long_form(columns: Sequence[str], name: str) -> Column:
-    """A generator of one row per column: its name under ``name``, and its ``value`` as a double."""
-    rows = (F.struct(F.lit(column).alias(name), F.col(column).cast("double").alias("value")) for column in columns)
-    return F.inline(F.array(*rows))
-
-
 def mark_best(measured: DataFrame, tie_breakers: Sequence[str], metric: str = "f1") -> DataFrame:
     """Compute ``measured`` and add ``is_best``: true for the highest rounded metric, then the lowest tie-breakers."""
     measured = materialize(measured)
@@ -152,23 +164,15 @@ def report_tables(cases: DataFrame, measured: DataFrame, key: str, details: Sequ
 
 
 def _cell_conditions() -> dict[str, Column]:
-    return {
-        cell: (F.col("label") == truth) & (F.col("prediction") == prediction)
-        for cell, (truth, prediction) in CELLS.items()
-    }
-
-
-def _ratio(part: Column, whole: Column) -> Column:
-    return part / F.greatest(whole, F.lit(1))
+    return {cell: F.expr(f"label = {truth} AND prediction = {answer}") for cell, (truth, answer) in CELLS.items()}
 
 
 def _approval_rate() -> Column:
-    return ((F.col("tp") + F.col("fp")) / F.col("n")).alias("approval_rate")
+    return F.expr("(tp + fp) / n AS approval_rate")
 
 
 def _f1() -> Column:
     """Weighted F1 as a single fraction, so that rounding does not tell equal values apart."""
-    tn, fp, fn, tp = (F.col(cell).cast("double") for cell in CELLS)
-    approved_divisor, rejected_divisor = (F.greatest(2 * correct + fp + fn, F.lit(1.0)) for correct in (tp, tn))
-    weighted = (tp + fn) * 2 * tp * rejected_divisor + (tn + fp) * 2 * tn * approved_divisor
-    return F.try_divide(weighted / (approved_divisor * rejected_divisor), tn + fp + fn + tp)
+    approved_divisor, rejected_divisor = (f"greatest(2D * {correct} + fp + fn, 1)" for correct in ("tp", "tn"))
+    weighted = f"2D * tp * (tp + fn) * {rejected_divisor} + 2D * tn * (tn + fp) * {approved_divisor}"
+    return F.expr(f"try_divide(({weighted}) / ({approved_divisor} * {rejected_divisor}), tn + fp + fn + tp)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import roc
 from loanlab.operators.training import TrainedModels
-from loanlab.sources.workspace import materialize
+from loanlab.sources.workspace import materialize, materialize_and_count
 
 _UNSHUFFLED = ""
 _ROWS_PER_RING = 1000
@@ -48,8 +48,8 @@ def with_donors(rows: DataFrame, seed: int) -> DataFrame:
     The rows are dealt at random into small rings, and each takes from its neighbour. Any row of the table is equally
     likely to be that neighbour, and copies of a row are dealt out like any others.
     """
-    drawn = materialize(rows.withColumn("_draw", F.rand(seed)))
-    rings = 1 + drawn.count() // _ROWS_PER_RING
+    drawn, size = materialize_and_count(rows.withColumn("_draw", F.rand(seed)))
+    rings = 1 + size // _ROWS_PER_RING
     ring = Window.partitionBy(F.floor(F.col("_draw") * rings)).orderBy("_draw")
     neighbour = F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring))
     return drawn.withColumn("donor", F.struct(*rows.columns)).withColumn("donor", neighbour).drop("_draw")

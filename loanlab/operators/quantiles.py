@@ -75,13 +75,10 @@ def _sorted_counts(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def _quartiles(sorted_counts: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    def value_at(rank: Column) -> Column:
-        return F.min(F.when(F.col("copies_upto") > rank, F.col(value)))
-
     def quantile(share: float) -> Column:
-        position = (F.col("n") - 1) * share
-        below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-        return below + (above - below) * (position - F.floor(position))
+        position = f"(n - 1) * {share}D"
+        below, above = (f"min(`{value}`) FILTER (WHERE copies_upto > {side}({position}))" for side in ("floor", "ceil"))
+        return F.expr(f"{below} + ({above} - {below}) * ({position} % 1)")
 
     return (
         running_totals(sorted_counts, by, ["copies"])

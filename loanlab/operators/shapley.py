@@ -11,13 +11,16 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
+from loanlab.functions.literals import array_literal
 from loanlab.operators.training import TREE_MODELS, TrainedModels
 from loanlab.operators.trees import Node, roots
 
+_LOG_ODDS, _PROBABILITY = "log_odds", "probability"
+
 # Rows are explained in portions whose largest intermediate array has about this many entries.
 _PORTION_ENTRIES = 2_000_000
 
@@ -29,32 +32,73 @@ def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
     is the one in which the model's trees add up: log-odds for boosting, otherwise probability. Loans are explained
     where they lie; nothing is shuffled.
     """
-    spark, features = loans.sparkSession, trained.encoding.features
+    return (
+        _explained(trained, loans, ["loan_id"])
+        .select("*", F.posexplode("parts").alias("place", "contribution"))
+        .withColumn("feature", F.get(array_literal(trained.encoding.features, "string"), "place"))
+        .select("model", "loan_id", "feature", "contribution", "base", "output", "unit")
+    )
+
+
+def importance(trained: TrainedModels, loans: DataFrame) -> DataFrame:
+    """Per tree ``model``, its features by ``rank`` of their mean absolute contribution, with its two extremes."""
+    ranking = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
+    return (
+        shapley_values(trained, loans)
+        .groupBy("model", "feature", "unit")
+        .agg(
+            F.avg(F.abs("contribution")).alias("importance"),
+            F.min("contribution").alias("lowest"),
+            F.max("contribution").alias("highest"),
+        )
+        .withColumn("rank", F.row_number().over(ranking))
+        .select("model", "rank", "feature", "importance", "lowest", "highest", "unit")
+    )
+
+
+def rejection_reasons(trained: TrainedModels, rows: DataFrame, keep: Sequence[str], top: int) -> DataFrame:
+    """For each row that a tree ``model`` rejects: its ``score``, and by ``rank`` the ``top`` features against it."""
+    output = F.col("output")
+    score = F.when(F.col("unit") == _LOG_ODDS, 1 / (1 + F.exp(-output))).otherwise(output)
+    worst_first = F.sort_array(F.arrays_zip("parts", "names"))
+    return (
+        _explained(trained, rows, keep)
+        .withColumns({"score": score, "names": array_literal(trained.encoding.features, "string")})
+        .where(F.col("score") <= 0.5)
+        .select("model", *keep, "score", F.posexplode(F.slice(worst_first, 1, top)).alias("place", "reason"))
+        .where(F.col("reason.parts") < 0)
+        .select(
+            "model",
+            *keep,
+            "score",
+            (F.col("place") + 1).alias("rank"),
+            F.col("reason.names").alias("feature"),
+            F.col("reason.parts").alias("contribution"),
+        )
+    )
+
+
+def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Per tree model and row: ``unit``, ``base``, ``output``, and the array ``parts`` in the order of the features."""
+    spark, features = rows.sparkSession, trained.encoding.features
     feature_of_slot = [features.index(slot.feature) for slot in trained.encoding.slots]
     names = [name for name in trained.fits if name in TREE_MODELS]
     (encoder,) = {trained.fits[name].encoder for name in names}
-    forests = map_concurrently(spark, lambda name: roots(spark, trained.fits[name].classifier), names)
 
-    explanations = []
-    for name, trees in zip(names, forests, strict=True):
+    def explanation(name: str) -> Column:
+        trees = roots(spark, trained.fits[name].classifier)
         base = sum(leaf.output * leaf.cover / root.cover for root in trees if root.cover for leaf in root.leaves())
-        explain = _explainer([_tabulate(root, feature_of_slot, len(features)) for root in trees if root.children], len(features))
-        explanations.append(
-            F.struct(
-                F.lit(name).alias("model"),
-                F.lit("log_odds" if name == "boosted_trees" else "probability").alias("unit"),
-                F.lit(float(base)).alias("base"),
-                explain("features").alias("parts"),
-            )
+        tables = [_tabulate(root, feature_of_slot, len(features)) for root in trees if root.children]
+        return F.struct(
+            F.lit(name).alias("model"),
+            F.lit(_LOG_ODDS if name == "boosted_trees" else _PROBABILITY).alias("unit"),
+            F.lit(float(base)).alias("base"),
+            _explainer(tables, len(features))("features").alias("parts"),
         )
-    return (
-        encoder.encode(loans)
-        .select("loan_id", F.inline(F.array(*explanations)))
-        .withColumn("output", sum((F.col("parts")[i] for i in range(len(features))), F.col("base")))
-        .select("*", F.posexplode("parts").alias("place", "contribution"))
-        .withColumn("feature", F.get(F.lit(features), F.col("place")))
-        .select("model", "loan_id", "feature", "contribution", "base", "output", "unit")
-    )
+
+    explanations = F.array(*map_concurrently(spark, explanation, names))
+    output = sum((F.col("parts")[place] for place in range(len(features))), F.col("base"))
+    return encoder.encode(rows).select(*keep, F.inline(explanations)).withColumn("output", output)
 
 
 def _tabulate(root: Node, feature_of_slot: Sequence[int], n_features: int) -> dict[str, np.ndarray]:
@@ -108,7 +152,8 @@ def _explainer(trees: Sequence[dict[str, np.ndarray]], n_features: int):
             # Rows that turn the same way at every split share their explanation, and there are few such ways.
             goes_left = values[:, tree["slots"]] <= tree["thresholds"]
             packed = np.ascontiguousarray(np.packbits(goes_left, axis=1))
-            _, first, way = np.unique(packed.view(f"V{packed.shape[1]}").ravel(), return_index=True, return_inverse=True)
+            patterns = packed.view(f"V{packed.shape[1]}").ravel()
+            _, first, way = np.unique(patterns, return_index=True, return_inverse=True)
             turns = np.where(goes_left[first], np.float32(1), np.float32(-1))
             portions = np.array_split(turns, 1 + len(turns) * tree["shares"].size // portion_entries)
             parts += np.concatenate([of_turns(portion, tree) for portion in portions])[way]

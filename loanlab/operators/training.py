@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
+from loanlab.errors import TrainingError
 from loanlab.functions.loans import is_labelled, label
 from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.operators.joins import union_all
 from loanlab.settings import Settings
 from loanlab.sources.tables import require_columns
-from loanlab.sources.workspace import materialize
+from loanlab.sources.workspace import materialize, materialize_and_count
 
 log = logging.getLogger(__name__)
 
@@ -41,26 +42,21 @@ MODEL_TYPES = {
 }
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
-# The number of rows from which a second task pays for its start-up in every pass. It is higher the less a model does
-# per row and pass.
-_WORTHWHILE_ROWS = {
-    "logistic_regression": 80_000,
-    "decision_tree": 40_000,
-    "random_forest": 5_000,
-    "linear_svm": 120_000,
-    "boosted_trees": 40_000,
+# Every task adds to the cost of a pass, so a fit uses sqrt(rows / N) of them, where N is about the number of rows that
+# the model gets through in the time that one more task costs. No task holds more than _MAX_TASK_SLOTS.
+_ROWS_WORTH_A_TASK = {
+    "logistic_regression": 25_000,
+    "decision_tree": 10_000,
+    "random_forest": 1_500,
+    "linear_svm": 25_000,
+    "boosted_trees": 10_000,
 }
-_FIRST_PARTITION_ROWS = 4_000
-_MAX_PARTITION_SLOTS = 20_000_000
+_MAX_TASK_SLOTS = 20_000_000
 
 # Declaring two classes saves each fit a scan, and keeps its output two wide when only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
-class TrainingError(RuntimeError):
-    """No model could be fitted."""
-
-
 class Fit(NamedTuple):
     """A fitted classifier and the encoder that feeds it."""
 
@@ -76,10 +72,15 @@ class TrainedModels:
     failures: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def from_pipeline(cls, pipeline: PipelineModel) -> TrainedModels:
-        """The inverse of :meth:`pipeline`."""
-        fit = Fit(*pipeline.stages)
-        return cls({name: fit for name, kind in MODEL_TYPES.items() if isinstance(fit.classifier, kind)})
+    def from_pipelines(cls, *pipelines: PipelineModel) -> TrainedModels:
+        """The inverse of :meth:`pipeline`. Models that shared an encoder do so again."""
+        fits = {}
+        for pipeline in pipelines:
+            encoder, model = pipeline.stages
+            shared = next((fit.encoder for fit in fits.values() if fit.encoder.encoding == encoder.encoding), encoder)
+            (name,) = (name for name, kind in MODEL_TYPES.items() if isinstance(model, kind))
+            fits[name] = Fit(shared, model)
+        return cls(fits)
 
     @property
     def encoding(self) -> Encoding:
@@ -116,12 +117,11 @@ class TrainingSet:
 
     def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
         content = ["label", *(PREPARED + name for name in encoder.encoding.features)]
-        counted = materialize(encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count())
+        counted, self.size = materialize_and_count(
+            encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count()
+        )
         self.encoder = encoder
-        self.size = counted.count()
-        self._fewest_tasks = math.ceil(self.size * len(encoder.encoding.slots) / _MAX_PARTITION_SLOTS)
-        # Until they are full, partitions grow in number as fast as in size.
-        partitions = max(_power_of_two(math.sqrt(self.size / _FIRST_PARTITION_ROWS)), self._fewest_tasks)
+        partitions = max(map(self._tasks, MODEL_TYPES))
         place = F.xxhash64(*content)
         self.vectors = materialize(
             counted.repartition(partitions, place)
@@ -135,14 +135,20 @@ class TrainingSet:
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
-        tasks = max(_power_of_two(self.size / _WORTHWHILE_ROWS[name]), self._fewest_tasks)
-        return Fit(self.encoder, classifier(name, settings).fit(self.vectors.coalesce(tasks)))
+        return Fit(self.encoder, classifier(name, settings).fit(self.vectors.coalesce(self._tasks(name))))
+
+    def _tasks(self, name: str) -> int:
+        """A power of two, so that partitions merge evenly into tasks."""
+        worthwhile = math.sqrt(self.size / _ROWS_WORTH_A_TASK[name])
+        needed = self.size * len(self.encoder.encoding.slots) / _MAX_TASK_SLOTS
+        return 2 ** int(math.log2(max(worthwhile, 2 * needed, 1)))
 
 
 def classifier(name: str, settings: Settings) -> Estimator:
     """The unfitted classifier of that name, for the rows of a :class:`TrainingSet`."""
     weighted = {"weightCol": "weight"}
-    tree = {"maxDepth": settings.tree_depth, "maxBins": settings.tree_bins, "seed": settings.seed, **weighted}
+    # MLlib may set a bin aside for zeros although there are none.
+    tree = {"maxDepth": settings.tree_depth, "maxBins": settings.tree_bins + 1, "seed": settings.seed, **weighted}
     match name:
         case "logistic_regression":
             return ml.LogisticRegression(maxIter=settings.logistic_iterations, **weighted)
@@ -206,8 +212,3 @@ def _try_fit(rows: TrainingSet, name: str, settings: Settings) -> Fit | Exceptio
     except (Py4JJavaError, PySparkException) as error:
         log.error("%s failed to fit: %s", name, error)
         return error
-
-
-def _power_of_two(at_most: float) -> int:
-    """Task counts of this kind merge partitions evenly."""
-    return 2 ** int(math.log2(max(at_most, 1)))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
+from loanlab.operators.features import BINNED_OFFSET
 from loanlab.operators.training import TREE_MODELS, Fit, TrainedModels
 from loanlab.sources.tables import literal_table
 from loanlab.sources.workspace import new_folder
@@ -75,8 +76,8 @@ def rules(spark: SparkSession, fit: Fit) -> DataFrame:
     def question(node: Node) -> tuple[str | None, float | None]:
         if not node.children:
             return None, None
-        slot = encoding.slots[node.slot]
-        return slot.name, encoding.edges[slot.feature][int(node.threshold)] if slot.value is None else node.threshold
+        slot, threshold = encoding.slots[node.slot], node.threshold - BINNED_OFFSET
+        return slot.name, encoding.edges[slot.feature][int(threshold)] if slot.value is None else threshold
 
     def describe(node: Node, node_id: int) -> Iterator[tuple]:
         n_rows, n_approved = round(node.cover), round(node.cover * node.output)
@@ -131,10 +132,10 @@ def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int], keep: Sequ
     Boosting only ever adds trees, so the first k trees are the model that a run of k rounds would have fitted.
     """
     encoder, model = fit
-    outputs = [[leaf.output for leaf in root.leaves()] for root in roots(rows.sparkSession, model)]
+    trees = roots(rows.sparkSession, model)
+    outputs = array_literal(([leaf.output for leaf in root.leaves()] for root in trees), "array<double>")
     vectors = encoder.transform(rows.where(is_labelled())).select(*keep, label().alias("label"), "features")
-    leaves = vector_to_array(F.col("leaves"))
-    steps = F.zip_with(array_literal(outputs, "array<double>"), leaves, lambda tree, leaf: F.get(tree, leaf.cast("int")))
+    steps = F.zip_with(outputs, vector_to_array(F.col("leaves")), lambda tree, leaf: F.get(tree, leaf.cast("int")))
     so_far = F.aggregate(F.slice("steps", 1, "rounds"), F.lit(0.0), lambda total, step: total + step)
     return (
         model.transform(vectors, {model.leafCol: "leaves"})

@@ -63,8 +63,9 @@ def search_boosting_grid(applications: DataFrame, settings: Settings) -> DataFra
         return union_all(map_concurrently(spark, at_depth, depths))
 
     setting = ["rounds", "max_depth"]
-    cases = union_all(map_concurrently(spark, held_out_log_odds, range(settings.folds)))
-    counts = metrics.confusion_counts(cases.withColumn("prediction", (F.col("log_odds") > 0).cast("int")), [*setting, "fold"])
+    scored = union_all(map_concurrently(spark, held_out_log_odds, range(settings.folds)))
+    cases = scored.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
+    counts = metrics.confusion_counts(cases, [*setting, "fold"])
     mean_f1 = metrics.with_class_metrics(counts).groupBy(*setting).agg(F.avg("f1").alias("cv_f1"))
     grid = literal_table(spark, product(lengths, depths), "rounds int, max_depth int")
     return metrics.mark_best(grid.join(mean_f1, setting, "left"), setting, metric="cv_f1")

@@ -46,6 +46,7 @@ def clean_applications(
     A column that the settings list but the table lacks is skipped, and so is a feature that would need it.
     """
     kept = with_finite_numbers(read_table(spark, data_dir, APPLICATIONS).drop(*settings.dropped_columns))
-    derivable = {name: value for name, value in income_features().items() if set(DERIVED_FROM[name]) <= set(kept.columns)}
+    present = set(kept.columns)
+    derivable = {name: value for name, value in income_features().items() if present.issuperset(DERIVED_FROM[name])}
     cleaned = fill_missing(kept, settings.mean_filled, settings.mode_filled).withColumns(derivable)
     return Results(spark, output_dir).write("cleaned_applications", cleaned)

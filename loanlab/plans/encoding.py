@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS
+from loanlab.concurrency import run_concurrently
 from loanlab.functions.loans import income_features, is_labelled, label
 from loanlab.operators import categories
 from loanlab.operators.exploration import with_share
@@ -28,7 +29,7 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     applications = read_table(spark, data_dir, APPLICATIONS)
     known = categories.vocabulary(applications, CATEGORY_COLUMNS)
     vectors = (
-        categories.one_hot(categories.index_in(F.col(name), values), [1.0] * len(values)).alias(f"{name}_vec")
+        categories.one_hot(categories.index_in(name, values), [1.0] * len(values)).alias(f"{name}_vec")
         for name, values in known.items()
     )
     return applications.select("loan_id", *vectors)
@@ -74,17 +75,21 @@ def model_ready_features(
     """
     train, test = split_by_loan(_checked_applications(spark, data_dir, settings), settings)
     encoder = FeaturePreparation(settings).fit(train.where(is_labelled()))
+    results = Results(spark, output_dir)
 
     def vectors(rows: DataFrame, side: str) -> DataFrame:
         return encoder.encode(spread(rows)).select(
             "loan_id", F.lit(side).alias("split"), label().alias("label"), checked_features().alias("features")
         )
 
-    results = Results(spark, output_dir)
-    results.save_model("preparation", PipelineModel([encoder]))
-    sides = {"train_features": vectors(train, "train"), "test_features": vectors(test, "test")}
-    written = results.write_all(sides | {"slots": slot_table(spark, encoder)})
-    return union_all(written[name] for name in sides)
+    def write_tables() -> DataFrame:
+        sides = {"train_features": vectors(train, "train"), "test_features": vectors(test, "test")}
+        written = results.write_all(sides | {"slots": slot_table(spark, encoder)})
+        return union_all(written[name] for name in sides)
+
+    return run_concurrently(
+        spark, features=write_tables, encoder=lambda: results.save_model("preparation", PipelineModel([encoder]))
+    )["features"]
 
 
 def index_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,4 +114,5 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _checked_applications(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return require_columns(read_table(spark, data_dir, APPLICATIONS), ["loan_id", *form_inputs(settings), "loan_status"])
+    needed = ["loan_id", *form_inputs(settings), "loan_status"]
+    return require_columns(read_table(spark, data_dir, APPLICATIONS), needed)

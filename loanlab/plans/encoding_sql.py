@@ -32,7 +32,8 @@ def _vectors(fitted_on: str, applied_to: str) -> str:
     vocabulary AS {_vocabulary("fitted")},
     slots AS (
         SELECT place, avg(x) AS mean, if(min(x) < max(x), stddev_samp(x), 0) AS std
-        FROM (SELECT generate_subscripts(raw_features, 1) AS place, unnest(raw_features) AS x FROM {assembled("fitted")})
+        FROM (
+            SELECT generate_subscripts(raw_features, 1) AS place, unnest(raw_features) AS x FROM {assembled("fitted")})
         GROUP BY 1),
     vectors AS (
         SELECT *, [if(stds[i] > 0, raw_features[i] / stds[i], 0) FOR i IN range(1, len(raw_features) + 1)] AS features
@@ -63,7 +64,8 @@ ASSEMBLE_FEATURES = f"WITH {_vectors('applications', 'applications')} SELECT loa
 _VALUE_NAMES = each("['{0}=' || known FOR known IN {0}_values]", CATEGORY_COLUMNS)
 FEATURE_SLOT_STATISTICS = f"""
 WITH {_vectors("applications", "applications")}
-SELECT (place - 1)::INT AS slot, flatten([{list(DEFAULTS.number_features)}, {_VALUE_NAMES}])[place] AS feature, mean, std
+SELECT (place - 1)::INT AS slot, flatten([{list(DEFAULTS.number_features)}, {_VALUE_NAMES}])[place] AS feature,
+    mean, std
 FROM slots, vocabulary
 """
 

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS
 from loanlab.functions.loans import is_labelled, label, scorecard
@@ -82,6 +83,13 @@ def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rates_by_value(cases, CATEGORY_COLUMNS, _SCORER)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check whether the scorers that give probabilities can be taken at their word, in ten bands of their scores."""
+    scores, scorers, applications = _tables(spark, data_dir)
+    cases = metrics.scorer_cases(scores, scorers.where(F.col("score_kind") == "probability"), applications)
+    return metrics.calibration(cases, _SCORER)
+
+
 def evaluation_report(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Evaluate all scorers and name the best by F1.
 
@@ -99,12 +107,23 @@ def evaluation_report(spark: SparkSession, data_dir: str, *, output_dir: str | N
 
 def scorecard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Evaluate the fixed-weight scorecard on all decided applications, as the mark for trained models to beat."""
-    decided = read_table(spark, data_dir, APPLICATIONS).where(is_labelled())
-    cases = decided.withColumns({"label": label(), **scorecard()})
-    return metrics.evaluate(cases, []).select(*metrics.CELLS, *metrics.ALL_METRICS)
+    return metrics.evaluate(_scorecard_cases(spark, data_dir), []).select(*metrics.CELLS, *metrics.ALL_METRICS)
+
+
+def scorecard_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute the scorecard's full ROC curve, to see what a pass mark other than one point would do."""
+    return roc.curve(_scorecard_cases(spark, data_dir), [])
+
+
+def _scorecard_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, APPLICATIONS).where(is_labelled()).withColumns({"label": label(), **scorecard()})
+
+
+def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [read_table(spark, data_dir, name) for name in (SCORES, SCORERS, APPLICATIONS)]
 
 
 def _read(spark: SparkSession, data_dir: str, attributes: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """The scorers' ids and names, and their cases."""
-    scores, scorers, applications = (read_table(spark, data_dir, name) for name in (SCORES, SCORERS, APPLICATIONS))
+    scores, scorers, applications = _tables(spark, data_dir)
     return scorers.select("scorer_id", "scorer_name"), metrics.scorer_cases(scores, scorers, applications, attributes)

@@ -60,12 +60,13 @@ SELECT scorer_id, unnest(['accuracy', 'precision', 'recall', 'f1']) AS metric, s
 FROM weighted JOIN scorers USING (scorer_id)
 """
 
-ROC_CURVES = f"""
-WITH {_CASES}, {_POINTS}
+_CURVES = """
 SELECT scorer_id, threshold, tp, fp, tp / nullif(approved, 0) AS tpr, fp / nullif(rejected, 0) AS fpr
 FROM (FROM points UNION SELECT scorer_id, NULL, 0, 0, approved, rejected FROM points)
 """
 
+ROC_CURVES = f"WITH {_CASES}, {_POINTS} {_CURVES}"
+
 ROC_AUC = f"""
 WITH {_CASES}
 SELECT scorer_id, count(*) FILTER (label = 1) AS n_approved, count(*) FILTER (label = 0) AS n_rejected,
@@ -97,6 +98,13 @@ FROM {stacked("SELECT scorer_id, '{0}' AS column_name, {0} AS value, label, pred
 GROUP BY 1, 2, 3
 """
 
+SCORE_CALIBRATION = f"""
+WITH {_CASES}
+SELECT scorer_id, greatest(0, least(floor(score * 10), 9))::INT AS band, count(*) AS n, avg(score) AS mean_score,
+    avg(label) AS approved_share, avg((score - label) * (score - label)) AS brier
+FROM cases WHERE score_kind = 'probability' GROUP BY 1, 2
+"""
+
 EVALUATION_REPORT = f"""
 WITH {_CASES}, {_CLASSES}
 SELECT scorer_id, scorer_name, n, accuracy, "precision", recall, f1, roc_auc,
@@ -106,14 +114,17 @@ JOIN scorers USING (scorer_id)
 JOIN (SELECT scorer_id, {_AREA} AS roc_auc FROM {_ranked("scorer_id")} GROUP BY 1) USING (scorer_id)
 """
 
-SCORECARD_METRICS = f"""
-WITH cases AS (
+_SCORECARD_CASES = f"""cases AS (
     SELECT 0 AS scorer_id, score, prediction, {LABEL} AS label
-    FROM {with_scorecard("loan_applications")} WHERE label IS NOT NULL),
-{_CLASSES}
+    FROM {with_scorecard("loan_applications")} WHERE label IS NOT NULL)"""
+
+SCORECARD_METRICS = f"""
+WITH {_SCORECARD_CASES}, {_CLASSES}
 SELECT count(*) FILTER (label = 0 AND prediction = 0) AS tn, count(*) FILTER (label = 0 AND prediction = 1) AS fp,
     count(*) FILTER (label = 1 AND prediction = 0) AS fn, count(*) FILTER (label = 1 AND prediction = 1) AS tp,
     max(accuracy) AS accuracy, max("precision") AS "precision", max(recall) AS recall, max(f1) AS f1,
     {_AREA} AS roc_auc
 FROM {_ranked("scorer_id")} JOIN weighted USING (scorer_id)
 """
+
+SCORECARD_ROC_CURVE = f"WITH {_SCORECARD_CASES}, {_POINTS} SELECT * EXCLUDE (scorer_id) FROM ({_CURVES})"

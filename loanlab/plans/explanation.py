@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from loanlab.operators import linear, permutation, shapley, trees
 from loanlab.operators.features import form_inputs
-from loanlab.operators.training import TREE_MODELS, Fit, train
-from loanlab.plans.modelling import train_on_history
+from loanlab.operators.training import TREE_MODELS, Fit
+from loanlab.plans.modelling import fit_or_load, train_on_history
 from loanlab.plans.splitting import read_split
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
+from loanlab.sources.tables import read_messages
+
+_ENSEMBLES = ("random_forest", "boosted_trees")
 
 
 def tree_feature_importance(
@@ -50,10 +51,23 @@ def linear_contributions(spark: SparkSession, data_dir: str, *, settings: Settin
 
 def tree_shapley_values(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Explain each held-out loan's score under the forest and the boosted trees by exact Shapley values."""
-    trained, test = train_on_history(spark, data_dir, settings, "random_forest", "boosted_trees")
+    trained, test = train_on_history(spark, data_dir, settings, *_ENSEMBLES)
     return shapley.shapley_values(trained, _distinct_loans(test, settings))
 
 
+def shapley_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Rank the features of the forest and the boosted trees by how far they move a held-out loan's score."""
+    trained, test = train_on_history(spark, data_dir, settings, *_ENSEMBLES)
+    return shapley.importance(trained, _distinct_loans(test, settings))
+
+
+def rejection_reasons(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
+    """Name what counted most against each message in the feed that the boosted trees would reject."""
+    trained, _ = train_on_history(spark, data_dir, settings, "boosted_trees")
+    messages = read_messages(spark, data_dir, ["loan_id", *trained.encoding.inputs])
+    return shapley.rejection_reasons(trained, messages, ["event_id", "loan_id"], settings.top_reasons).drop("model")
+
+
 def permutation_importance(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure how much the boosted trees rely on each form field by shuffling it among held-out applications."""
     trained, test = train_on_history(spark, data_dir, settings, "boosted_trees")
@@ -61,7 +75,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, *, settings: Sett
 
 
 def _fit(model: str, training: DataFrame, settings: Settings) -> Fit:
-    return train(training, replace(settings, models=(model,))).fits[model]
+    return fit_or_load(training, settings, model).fits[model]
 
 
 def _distinct_loans(applications: DataFrame, settings: Settings) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS
 from loanlab.functions.loans import combined_income
+from loanlab.functions.reshaping import long_form
 from loanlab.operators import exploration, quantiles
 from loanlab.operators.categories import value_counts
-from loanlab.operators.metrics import long_form
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
 from loanlab.sources.tables import APPLICATIONS, read_table

@@ -7,7 +7,8 @@ _COLUMNS = ["loan_id", "row_no", "branch_id", *FORM_COLUMNS, "loan_status"]
 _VALUES = stacked("SELECT '{0}' AS column_name, {0} AS value, loan_status FROM loan_applications", CATEGORY_COLUMNS)
 _SHARE = "count(*) / (SELECT count(*) FROM loan_applications) AS share"
 _RATE = f"avg({APPROVED}) AS rate, 1.96 * stddev_samp({APPROVED}) / sqrt(count(*)) AS half_width"
-_QUARTILES = "quantile_cont(income, 0.25) AS q1, quantile_cont(income, 0.5) AS median, quantile_cont(income, 0.75) AS q3"
+_QUARTILES = """quantile_cont(income, 0.25) AS q1, quantile_cont(income, 0.5) AS median,
+    quantile_cont(income, 0.75) AS q3"""
 _FENCED_INCOMES = f"""{APPLICATIONS},
 incomes AS (
     SELECT loan_id, loan_status, applicant_income + coapplicant_income AS income

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import logging
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.concurrency import run_concurrently
+from loanlab.errors import NoInputError
 from loanlab.functions.splits import is_train, seeded_bucket
 from loanlab.operators import metrics
 from loanlab.operators.exploration import chart_tables
@@ -27,10 +30,6 @@ _LINE_KEY = ("file_id", "line_no")
 _REFUSALS_IN_LOG = 20
 
 
-class NoInputError(ValueError):
-    """The exports hold no application that could be loaded."""
-
-
 def full_training_run(
     spark: SparkSession, exports: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -44,19 +43,11 @@ def full_training_run(
     """
     results = Results(spark, output_dir)
     applications = _load(read_export_lines(spark, exports), results, settings)
-    results.write_all(chart_tables(applications))
-
-    training = is_train(seeded_bucket(settings.seed, *_LINE_KEY), settings.train_ratio)
-    trained = train(applications.where(training), settings)
-    cases = materialize(trained.cases(applications.where(~training)))
-    measured = compare_models(trained, cases).withColumn("n_rows", F.col("n_train") + F.col("n_test"))
-
-    tables = metrics.report_tables(cases, measured, "model", ["n_rows", "n_test"])
-    tables["feature_importance"] = top_importances(spark, trained, settings.top_features)
-    tables["failed_models"] = failed_models(spark, trained)
-    reported = results.write_all(tables)["metrics"]
-    save_best(results, trained, reported)
-    return reported
+    return run_concurrently(
+        spark,
+        charts=lambda: _explore(applications, results),
+        metrics=lambda: _train_and_report(applications, results, settings),
+    )["metrics"]
 
 
 def _load(lines: DataFrame, results: Results, settings: Settings) -> DataFrame:
@@ -72,6 +63,27 @@ def _load(lines: DataFrame, results: Results, settings: Settings) -> DataFrame:
     applications = loaded["applications"]
     if (n_rows := applications.count()) == 0:
         raise NoInputError(f"no application could be loaded: {refusals or 'the exports hold no readable line'}")
-    preview = applications.orderBy(*_LINE_KEY).limit(PREVIEW_ROWS).toPandas().to_string(index=False)
-    log.info("loaded %d applications\n%s%s", n_rows, applications.schema.treeString(), preview)
+    log.info("loaded %d applications\n%s", n_rows, applications.schema.treeString())
     return applications
+
+
+def _explore(applications: DataFrame, results: Results) -> None:
+    first = applications.orderBy(*_LINE_KEY).take(PREVIEW_ROWS)
+    log.info("first rows\n%s", pd.DataFrame(first, columns=applications.columns).to_string(index=False))
+    results.write_all(chart_tables(applications))
+
+
+def _train_and_report(applications: DataFrame, results: Results, settings: Settings) -> DataFrame:
+    spark = applications.sparkSession
+    training = is_train(seeded_bucket(settings.seed, *_LINE_KEY), settings.train_ratio)
+    trained = train(applications.where(training), settings)
+    cases = materialize(trained.cases(applications.where(~training)))
+    measured = compare_models(trained, cases).withColumn("n_rows", F.col("n_train") + F.col("n_test"))
+
+    def write_tables() -> DataFrame:
+        tables = metrics.report_tables(cases, measured, "model", ["n_rows", "n_test"])
+        tables["feature_importance"] = top_importances(spark, trained, settings.top_features)
+        tables["failed_models"] = failed_models(spark, trained)
+        return results.write_all(tables)["metrics"]
+
+    return run_concurrently(spark, metrics=write_tables, model=lambda: save_best(results, trained, measured))["metrics"]

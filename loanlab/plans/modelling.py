@@ -64,6 +64,20 @@ def train_and_score_all_models(
     return written["predictions"]
 
 
+def save_trained_models(
+    spark: SparkSession, data_dir: str, *, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Train every model and save it under its name, so that later jobs can take it through ``saved_models``.
+
+    Writes ``saved_models`` and ``failed_models``.
+    """
+    trained = train(read_split(spark, data_dir, settings)[0], settings)
+    results = Results(spark, output_dir)
+    map_concurrently(spark, lambda name: results.save_model(name, trained.pipeline(name)), trained.fits)
+    saved = _fitted_models(spark, trained).drop("listed")
+    return results.write_all({"saved_models": saved, "failed_models": failed_models(spark, trained)})["saved_models"]
+
+
 def trained_model_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -120,9 +134,18 @@ def grid_search(spark: SparkSession, data_dir: str, *, settings: Settings = DEFA
 def train_on_history(
     spark: SparkSession, data_dir: str, settings: Settings, *models: str
 ) -> tuple[TrainedModels, DataFrame]:
-    """``models``, by default those of the settings, fitted on the training side; and the test side."""
+    """:func:`fit_or_load` for the training side of the past applications; and the test side."""
     training, test = read_split(spark, data_dir, settings)
-    return train(training, replace(settings, models=models or settings.models)), spread(test)
+    return fit_or_load(training, settings, *models), spread(test)
+
+
+def fit_or_load(training: DataFrame, settings: Settings, *models: str) -> TrainedModels:
+    """``models``, by default those of the settings: the ``saved_models`` if any are named, else fitted now."""
+    spark, names = training.sparkSession, models or settings.models
+    if settings.saved_models is None:
+        return train(training, replace(settings, models=names))
+    saved = Results(spark, settings.saved_models)
+    return TrainedModels.from_pipelines(*map_concurrently(spark, saved.load_model, names))
 
 
 def compare_models(trained: TrainedModels, cases: DataFrame) -> DataFrame:

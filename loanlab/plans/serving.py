@@ -8,13 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.concurrency import map_concurrently
+from loanlab.columns import FORM_COLUMNS
+from loanlab.concurrency import run_concurrently
 from loanlab.functions.loans import is_labelled
-from loanlab.operators import history, metrics
+from loanlab.operators import drift, history, metrics
 from loanlab.operators.features import form_inputs
 from loanlab.operators.joins import union_all
 from loanlab.operators.training import TrainedModels, train
-from loanlab.plans.modelling import compare_models, train_on_history
+from loanlab.plans.modelling import compare_models, fit_or_load, train_on_history
 from loanlab.plans.splitting import split_by_loan
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
@@ -54,12 +55,17 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, *, output_dir: st
     Writes ``new_predictions``.
     """
     results = Results(spark, output_dir)
-    saved = TrainedModels.from_pipeline(results.load_model(BEST_MODEL))
+    saved = TrainedModels.from_pipelines(results.load_model(BEST_MODEL))
     messages = read_messages(spark, data_dir, ["loan_id", *saved.encoding.inputs])
     scored = saved.score(messages, ["event_id", "loan_id"])
     return results.write("new_predictions", scored.select("event_id", "loan_id", "model", "score", "prediction"))
 
 
+def application_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each form field in the feed has moved from the past applications, to tell when to retrain."""
+    return drift.stability(read_table(spark, data_dir, APPLICATIONS), read_messages(spark, data_dir, FORM_COLUMNS))
+
+
 def merge_decided_into_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Upsert the feed's decided loans by ``loan_id`` into ``history``, a written copy of the past applications.
 
@@ -82,9 +88,12 @@ def retrain_with_new_decisions(spark: SparkSession, data_dir: str, *, settings:
     applications = read_table(spark, data_dir, APPLICATIONS)
     merged = history.upsert(history.one_per_loan(applications), _decided(spark, data_dir))
     grown, test = split_by_loan(materialize(merged.where(is_labelled()).drop("branch_id", "merge_action")), settings)
-    training = {"current": split_by_loan(applications, settings)[0], "retrained": grown}
     boosting = replace(settings, models=("boosted_trees",))
-    fits = dict(zip(training, map_concurrently(spark, lambda rows: train(rows, boosting), training.values()), strict=True))
+    fits = run_concurrently(
+        spark,
+        current=lambda: fit_or_load(split_by_loan(applications, settings)[0], boosting),
+        retrained=lambda: train(grown, boosting),
+    )
 
     versions = literal_table(
         spark,

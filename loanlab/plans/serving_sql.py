@@ -1,7 +1,7 @@
-"""What the merge in :mod:`loanlab.plans.serving` returns, in DuckDB SQL."""
+"""What the jobs in :mod:`loanlab.plans.serving` that fit no model return, in DuckDB SQL."""
 
-from loanlab.columns import FORM_COLUMNS
-from loanlab.plans.shared_sql import APPLICATIONS, each, finite
+from loanlab.columns import CATEGORY_COLUMNS, FORM_COLUMNS, NUMBER_COLUMNS
+from loanlab.plans.shared_sql import APPLICATIONS, each, finite, stacked
 
 LATEST_MESSAGES = f"""(
     FROM {finite("application_feed")}
@@ -21,3 +21,25 @@ SELECT *, if(loan_id IN (SELECT loan_id FROM applications), 'updated', 'inserted
 UNION ALL
 SELECT DISTINCT * EXCLUDE (row_no), 'kept' FROM applications ANTI JOIN decided USING (loan_id)
 """
+
+APPLICATION_DRIFT = f"""
+WITH {APPLICATIONS},
+forms AS (
+    SELECT * REPLACE ({each("floor(asinh({0}) * 4)::BIGINT AS {0}", NUMBER_COLUMNS)})
+    FROM (
+        SELECT {each("{0}", FORM_COLUMNS)}, false AS is_new FROM applications
+        UNION ALL
+        SELECT {each("{0}", FORM_COLUMNS)}, true FROM {finite("(SELECT DISTINCT * FROM application_feed)")})),
+bands AS (
+    SELECT column_name, count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows
+    FROM {stacked("SELECT '{0}' AS column_name, {0}::VARCHAR AS band, is_new FROM forms", FORM_COLUMNS)}
+    GROUP BY column_name, band),
+shares AS (
+    SELECT *, greatest(old_rows / sum(old_rows) OVER field, 1e-4) AS old_share,
+        greatest(new_rows / sum(new_rows) OVER field, 1e-4) AS new_share
+    FROM bands WINDOW field AS (PARTITION BY column_name))
+SELECT column_name, sum(old_rows)::BIGINT AS n_history, sum(new_rows)::BIGINT AS n_new,
+    CASE WHEN n_history > 0 AND n_new > 0 THEN sum((new_share - old_share) * ln(new_share / old_share)) END AS psi,
+    CASE WHEN psi >= 0.25 THEN 'large' WHEN psi >= 0.1 THEN 'moderate' WHEN psi >= 0 THEN 'none' END AS shift
+FROM shares GROUP BY 1
+"""

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field, fields
 from pathlib import Path
+from typing import Any
 
 from loanlab.columns import CATEGORY_COLUMNS
 
@@ -14,43 +15,53 @@ MODEL_NAMES = ("logistic_regression", "decision_tree", "random_forest", "linear_
 NEVER_FEATURES = frozenset({"loan_id", "loan_ref", "row_no", "branch_id", "file_id", "line_no", "loan_status"})
 
 
+def _setting(default: Any, meaning: str) -> Any:
+    return field(default=default, metadata={"meaning": meaning})
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Columns, split, model sizes and stream pacing."""
-
-    required_headers: tuple[str, ...] = ("LoanAmount", "Loan_Status", "ApplicantIncome")
-    dropped_columns: tuple[str, ...] = ("loan_id", "row_no")
-    mean_filled: tuple[str, ...] = ("loan_amount", "loan_amount_term", "credit_history")
-    mode_filled: tuple[str, ...] = ("gender", "married", "dependents", "self_employed")
-    number_features: tuple[str, ...] = (
-        "loan_amount",
-        "loan_amount_term",
-        "credit_history",
-        "combined_income",
-        "income_loan_ratio",
+    """Columns, split, model sizes and stream pacing. Each field is also an option of the command line."""
+
+    required_headers: tuple[str, ...] = _setting(
+        ("LoanAmount", "Loan_Status", "ApplicantIncome"), "headers without which a CSV export is refused"
+    )
+    dropped_columns: tuple[str, ...] = _setting(("loan_id", "row_no"), "columns that cleaning removes")
+    mean_filled: tuple[str, ...] = _setting(
+        ("loan_amount", "loan_amount_term", "credit_history"), "columns that cleaning fills with their mean"
+    )
+    mode_filled: tuple[str, ...] = _setting(
+        ("gender", "married", "dependents", "self_employed"), "columns that are filled with their commonest value"
+    )
+    number_features: tuple[str, ...] = _setting(
+        ("loan_amount", "loan_amount_term", "credit_history", "combined_income", "income_loan_ratio"),
+        "numbers that the models see",
+    )
+    category_features: tuple[str, ...] = _setting(CATEGORY_COLUMNS, "categories that the models see")
+
+    train_ratio: float = _setting(0.8, "share of the applications on the training side")
+    seed: int = _setting(42, "seed of the split of CSV lines, the tree models, the bootstrap and the shuffles")
+    folds: int = _setting(3, "folds of a cross-validation")
+
+    models: tuple[str, ...] = _setting(MODEL_NAMES, "classifiers to fit; on a tie the earlier one is best")
+    logistic_iterations: int = _setting(100, "most iterations of the logistic regression")
+    svm_iterations: int = _setting(100, "most iterations of the support vector machine")
+    forest_trees: int = _setting(100, "trees in the random forest")
+    boosting_rounds: int = _setting(20, "trees that boosting adds")
+    boosting_step: float = _setting(0.1, "weight of each boosted tree after the first")
+    tree_depth: int = _setting(5, "greatest depth of any tree")
+    tree_bins: int = _setting(32, "bins into which a number is cut for the trees")
+    grid_rounds: tuple[int, ...] = _setting((10, 20), "boosting rounds that the grid search tries")
+    grid_depths: tuple[int, ...] = _setting((3, 5), "tree depths that the grid search tries")
+    saved_models: str | None = _setting(None, "output folder of save_trained_models, to use instead of fitting anew")
+
+    top_features: int = _setting(15, "slots per model in the importance ranking")
+    top_reasons: int = _setting(3, "reasons given for a predicted rejection")
+
+    files_per_batch: int | None = _setting(None, "most new files that a stream reads at once; all if not given")
+    trigger_interval: str | None = _setting(
+        None, "such as '30 seconds', to keep a stream running instead of stopping once it has caught up"
     )
-    category_features: tuple[str, ...] = CATEGORY_COLUMNS
-
-    train_ratio: float = 0.8
-    seed: int = 42
-    folds: int = 3
-
-    models: tuple[str, ...] = MODEL_NAMES
-    logistic_iterations: int = 100
-    svm_iterations: int = 100
-    forest_trees: int = 100
-    boosting_rounds: int = 20
-    boosting_step: float = 0.1
-    tree_depth: int = 5
-    tree_bins: int = 32
-    grid_rounds: tuple[int, ...] = (10, 20)
-    grid_depths: tuple[int, ...] = (3, 5)
-    top_features: int = 15
-
-    # A stream reads all new files in one batch unless limited, and stops once it has caught up unless it is
-    # given an interval such as "30 seconds".
-    files_per_batch: int | None = None
-    trigger_interval: str | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.train_ratio < 1:
@@ -59,13 +70,19 @@ class Settings:
             raise ValueError(f"folds must be at least 2, not {self.folds}")
         if not self.models or not set(self.models) <= set(MODEL_NAMES):
             raise ValueError(f"models must be some of {', '.join(MODEL_NAMES)}, not {self.models}")
-        if leaking := NEVER_FEATURES.intersection(self.number_features + self.category_features):
+        if not self.grid_rounds or not self.grid_depths:
+            raise ValueError("grid_rounds and grid_depths each need a value")
+        if not self.number_features and not self.category_features:
+            raise ValueError("the models need at least one feature")
+        if leaking := NEVER_FEATURES.intersection([*self.number_features, *self.category_features]):
             raise ValueError(f"these columns cannot be model inputs: {', '.join(sorted(leaking))}")
 
     @classmethod
     def from_json(cls, path: str | Path) -> Settings:
         """The defaults, overridden by the keys of a JSON object in a local file."""
         overrides = json.loads(Path(path).read_text(encoding="utf-8"))
+        if unknown := set(overrides) - {setting.name for setting in fields(cls)}:
+            raise ValueError(f"{path} has unknown settings: {', '.join(sorted(unknown))}")
         return cls(**{key: tuple(value) if isinstance(value, list) else value for key, value in overrides.items()})
 
 

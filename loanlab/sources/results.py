@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlab.concurrency import map_concurrently
+from loanlab.errors import MissingResultError
 from loanlab.sources import filesystem
 from loanlab.sources.workspace import new_folder
 
@@ -89,7 +90,7 @@ class Table:
         if self.schema is not None:
             return self.spark.read.schema(self.schema).parquet(*paths)
         if not paths:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
+            raise MissingResultError(f"no table has been written to {self.path}")
         return self.spark.read.parquet(*paths)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
@@ -164,5 +165,5 @@ class Results:
         """The newest complete version of the model ``name``."""
         newest = next(_versions(self.spark, self.path(name)), None)
         if newest is None:
-            raise FileNotFoundError(f"no model has been saved to {self.path(name)}")
+            raise MissingResultError(f"no model has been saved to {self.path(name)}")
         return PipelineModel.load(newest.path)

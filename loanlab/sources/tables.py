@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
+from loanlab.errors import MissingColumnsError
 
 APPLICATIONS = "loan_applications"
 CSV_LINES = "loan_csv_lines"
@@ -28,14 +29,6 @@ STREAM_SCHEMAS = {
 }
 
 
-class MissingColumnsError(ValueError):
-    """An input lacks columns that a job cannot do without."""
-
-    def __init__(self, missing: Sequence[str]):
-        super().__init__(f"the input lacks these columns: {', '.join(missing)}")
-        self.missing = list(missing)
-
-
 def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
     """``rows``, after checking before any work starts that it has all ``needed`` columns."""
     if missing := [name for name in dict.fromkeys(needed) if name not in rows.columns]:

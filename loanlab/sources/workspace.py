@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,3 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Later reads see the same rows in the same partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, and the number of rows, which are counted as they are written."""
+    written = Observation()
+    return materialize(rows.observe(written, F.count("*").alias("n"))), written.get["n"]

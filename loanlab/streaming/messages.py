@@ -22,11 +22,11 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     many. An aggregation collapses them before the shuffle. It also notes the earliest and latest batch time at which
     the message was seen; they agree only for a new one. A replayed batch keeps its time.
     """
-    content = [name for name in messages.columns if name != "event_id"]
+    content = (F.first(name).alias(name) for name in messages.columns if name != "event_id")
     return (
         messages.withColumn("_batch_time", F.current_timestamp())
         .groupBy("event_id")
-        .agg(*(F.first(name).alias(name) for name in content), (F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .agg(*content, F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
         .where("_is_new")
         .select(*messages.columns)
     )

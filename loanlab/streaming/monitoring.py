@@ -60,7 +60,7 @@ def stream_daily_approvals(
 def stream_imputation_statistics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Keep the means and modes of all deliveries so far in ``fill_values``, and their running sums in ``fill_tally``."""
+    """Keep the means and modes of all deliveries so far in ``fill_values``, and their sums in ``fill_tally``."""
     results = Results(spark, output_dir)
     tally = results.table("fill_tally", imputation.TALLY_SCHEMA)
     fills = results.table("fill_values", _FILLS_SCHEMA)

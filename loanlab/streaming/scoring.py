@@ -9,13 +9,17 @@ from loanlab.operators.history import MESSAGE_ORDER
 from loanlab.operators.training import TrainedModels
 from loanlab.plans.modelling import train_on_history
 from loanlab.settings import DEFAULTS, Settings
-from loanlab.sources.results import Results
+from loanlab.sources.results import Results, Table
 from loanlab.sources.tables import FEED, stream_table
 from loanlab.streaming.messages import first_deliveries, scored_feed
 from loanlab.streaming.runner import run_batches
 
 STREAM_MODEL = "stream_model"
 
+_CURRENT_SCHEMA = (
+    "loan_id bigint, submitted_at timestamp_ntz, event_id bigint, score double, prediction int, n_versions bigint"
+)
+
 
 def stream_predictions(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -28,7 +32,7 @@ def stream_predictions(
     if not results.has(STREAM_MODEL):
         trained, _ = train_on_history(spark, data_dir, settings, "boosted_trees")
         results.save_model(STREAM_MODEL, trained.pipeline("boosted_trees"))
-    saved = TrainedModels.from_pipeline(results.load_model(STREAM_MODEL))
+    saved = TrainedModels.from_pipelines(results.load_model(STREAM_MODEL))
 
     feed = stream_table(spark, data_dir, FEED, settings.files_per_batch)
     scored = saved.score(feed, ["event_id", "loan_id"]).drop("model")
@@ -42,7 +46,8 @@ def stream_scorecard(
 ) -> DataFrame:
     """Answer each message once with the fixed-weight scorecard, appending to ``scorecard_answers``."""
     results = Results(spark, output_dir)
-    messages = first_deliveries(scored_feed(spark, data_dir, settings).select("event_id", "loan_id", "score", "prediction"))
+    scored = scored_feed(spark, data_dir, settings).select("event_id", "loan_id", "score", "prediction")
+    messages = first_deliveries(scored)
     answers = results.table("scorecard_answers", messages.schema)
     run_batches(messages, answers.add, results, "scorecard_answers", settings)
     return answers.read()
@@ -58,17 +63,26 @@ def stream_current_predictions(
     results = Results(spark, output_dir)
     scored = scored_feed(spark, data_dir, settings).select("loan_id", *MESSAGE_ORDER, "score", "prediction")
     versions = first_deliveries(scored).withColumn("n_versions", F.lit(1).cast("long"))
-    current = results.table("current_predictions", versions.schema, merge=latest_versions)
+    current = _current_table(results)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current.add(latest_versions(batch), batch_id)
+        current.add(_latest_versions(batch), batch_id)
 
     run_batches(versions, upsert, results, "current_predictions", settings)
-    return current.read().select("loan_id", "event_id", "n_versions", "score", "prediction")
+    return read_current_predictions(results)
+
+
+def read_current_predictions(results: Results) -> DataFrame:
+    """The table of :func:`stream_current_predictions` with all upserts applied; safe while the stream is running."""
+    return _current_table(results).read().select("loan_id", "event_id", "n_versions", "score", "prediction")
+
+
+def _current_table(results: Results) -> Table:
+    return results.table("current_predictions", _CURRENT_SCHEMA, merge=_latest_versions)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
-    """One row per loan of ``current_predictions``: the latest version, and all versions counted."""
+def _latest_versions(versions: DataFrame) -> DataFrame:
+    """One row per loan: the latest version, and all versions counted."""
     latest = F.max(F.struct(*MESSAGE_ORDER, "score", "prediction")).alias("latest")
     counted = versions.groupBy("loan_id").agg(latest, F.sum("n_versions").alias("n_versions"))
     return counted.select("loan_id", "latest.*", "n_versions")

@@ -1,4 +1,7 @@
-"""Small tables full of gaps, ties, copies and hot keys. All content, the corrupted CSV too, is made up for the tests."""
+"""Small tables full of gaps, ties, copies and hot keys.
+
+All content, the corrupted CSV too, is made up for the tests.
+"""
 
 from __future__ import annotations
 
@@ -34,18 +37,18 @@ EXPORTS = {
         'A12,st"ray",1,2,Y',
         'A13,"closed"early,1,2,Y',
         ",,,,",
-        "﻿A14,Male,1,2,Y",
+        "\ufeffA14,Male,1,2,Y",
         'A15,"' + 'long, ""quoted"" remark ' * 2000 + '",1,2,Y',
         *(f"B{i},Male,{i},{i % 7},{'YN'[i % 2]}" for i in range(60)),
     ],
-    2: ['﻿"Loan_Status","LoanAmount","Re""mark","ApplicantIncome","Loan_Status"', 'N,9,"x,y",2147483648,Y'],
+    2: ['\ufeff"Loan_Status","LoanAmount","Re""mark","ApplicantIncome","Loan_Status"', 'N,9,"x,y",2147483648,Y'],
     3: [HEADER.lower(), "C1,Male,1,2,Y"],
     4: [HEADER.replace(",", ";"), "C2;Male;1;2;Y"],
     5: [HEADER],
     6: ["", "C3,Male,1,2,Y"],
     7: [HEADER + ',"broken', "C4,Male,1,2,Y"],
     8: [None, HEADER, "C5,Male,1,2,Y"],
-    9: ["﻿"],
+    9: ["\ufeff"],
     10: ["a,b,c,d,e,,f", "-2147483648,-2147483649,9223372036854775808, 1,+007,,1.0", "2147483647,1,1,1,1,,1,extra"],
 }
 
@@ -56,13 +59,14 @@ def export_lines(file_id: int) -> list[dict]:
 
 
 def random_form(draw: random.Random) -> dict:
+    incomes = [*GAPS, 0.0, -90000.0, 250000.0, *(draw.randrange(40) * 125.25 for _ in range(30))]
     return {
         "gender": draw.choice(["Male", "Female", "male", "", None, None, None]),
         "married": None,
         "dependents": draw.choice(["0", "1", "3+", "3", None]),
         "education": "Graduate",
         "self_employed": draw.choice(["No", "No", "Yes", "it's {0}\\", None]),
-        "applicant_income": draw.choice([*GAPS, 0.0, -90000.0, 250000.0, *(draw.randrange(40) * 125.25 for _ in range(30))]),
+        "applicant_income": draw.choice(incomes),
         "coapplicant_income": draw.choice([*GAPS, *[0.0] * 12, 800.0, 1500.5]),
         "loan_amount": draw.choice([*GAPS, 0.0, -1.0, 125.0, 250.0, 375.0, 90.0, 141.0]),
         "loan_amount_term": draw.choice([None, 360.0]),
@@ -84,14 +88,15 @@ def write_awkward_tables(folder: Path) -> str:
 
     loans = [*range(-20, 180), 2**63 - 1, -(2**63), 2147483647]
     applications = [
-        {"loan_id": loan, "row_no": 0, "branch_id": draw.choice([1, 1, 1, 2, 3, None]), "loan_status": draw.choice(STATUSES)}
+        {"loan_id": loan, "row_no": 0, "branch_id": draw.choice([1, 1, 1, 2, 3, None])}
+        | {"loan_status": draw.choice(STATUSES)}
         | random_form(draw)
         for loan in loans
     ]
     # The two areas tie on frequency, and their order by code point is the reverse of their order in UTF-16.
     applications += [
         {"loan_id": 500, "branch_id": 4, "property_area": "\U0001f3e0", "credit_history": 0.5, "loan_status": "Lost"},
-        {"loan_id": 501, "property_area": "Ｕ", "applicant_income": 1.0, "coapplicant_income": 2.0, "loan_status": "?"},
+        {"loan_id": 501, "property_area": "Ｕ", "applicant_income": 1, "coapplicant_income": 2, "loan_status": "?"},
     ]
     hot = applications[loans.index(HOT_LOAN)]
     hot["loan_status"] = "N"
@@ -108,7 +113,8 @@ def write_awkward_tables(folder: Path) -> str:
     spread("application_feed", feed + feed[:20] + [feed[30]] * 80)
 
     decisions = [
-        {"decision_id": decision, "loan_id": draw.choice([HOT_LOAN, draw.randrange(160, 230), draw.randrange(160, 230)])}
+        {"decision_id": decision}
+        | {"loan_id": draw.choice([HOT_LOAN, draw.randrange(160, 230), draw.randrange(160, 230)])}
         | {"decided_at": draw.choice([None, moment(), moment()]), "loan_status": draw.choice(STATUSES)}
         for decision in range(150)
     ]
@@ -121,7 +127,8 @@ def write_awkward_tables(folder: Path) -> str:
         99: draw.random,
     }
     scores = [
-        {"loan_id": draw.choice([HOT_LOAN, draw.choice(loans), draw.randrange(250)]), "scorer_id": scorer, "score": score()}
+        {"loan_id": draw.choice([HOT_LOAN, draw.choice(loans), draw.randrange(250)])}
+        | {"scorer_id": scorer, "score": score()}
         for scorer, score in ranges.items()
         for _ in range(200)
     ]

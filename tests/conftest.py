@@ -4,10 +4,13 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
 from loanlab.operators import categories, joins, ordering
+from loanlab.plans.modelling import save_trained_models, train_and_score_all_models
+from loanlab.settings import Settings
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -41,6 +44,20 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def saved(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Settings:
+    """Settings under which jobs use one set of full-size models, fitted on ``data_dir``."""
+    folder = str(tmp_path_factory.mktemp("models"))
+    save_trained_models(spark, data_dir, output_dir=folder)
+    return Settings(saved_models=folder)
+
+
+@pytest.fixture(scope="session")
+def predictions(spark: SparkSession, data_dir: str, saved: Settings) -> dict[str, pd.DataFrame]:
+    """What each of the saved models says about the test side."""
+    return dict(list(train_and_score_all_models(spark, data_dir, settings=saved).toPandas().groupby("model")))
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Send small tables down the routes that large ones take: no broadcast, hot keys, many partitions and blocks."""

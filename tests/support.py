@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import importlib.util
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
+from loanlab.jobs import Job
+from loanlab.settings import Settings
+
+QUICK = Settings(forest_trees=4, boosting_rounds=3, tree_depth=3, logistic_iterations=10, svm_iterations=5)
 
 _ID, _TEXT, _NUMBER, _TIME = pa.int64(), pa.string(), pa.float64(), pa.timestamp("us")
 _FORM = {name: _NUMBER if name in NUMBER_COLUMNS else _TEXT for name in FORM_COLUMNS}
@@ -47,6 +53,26 @@ def stored_rows(data_dir: str | Path, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def bucket_of(loan_id: int) -> int:
+    return (48271 * loan_id + 7) * 16807 % 2147483647 % 1000
+
+
+def stored_sides(data_dir: str | Path) -> tuple[list[dict], list[dict]]:
+    """The training and the test rows of the past applications."""
+    rows = stored_rows(data_dir, "loan_applications")
+    return tuple([row for row in rows if (bucket_of(row["loan_id"]) < 800) == side] for side in (True, False))
+
+
+def decided(rows: Iterable[dict]) -> list[dict]:
+    return [row for row in rows if row["loan_status"] in ("Y", "N")]
+
+
+def sql_of(job: Job) -> str | None:
+    """The constant named after a job in the ``_sql`` module beside it."""
+    module = f"{job.__module__}_sql"
+    return importlib.util.find_spec(module) and getattr(importlib.import_module(module), job.__name__.upper(), None)
+
+
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     with duckdb.connect() as database:
         for table in SCHEMAS:
@@ -76,6 +102,15 @@ def pairwise_auc(labels: Iterable[int], scores: Iterable[float]) -> float:
     return float(np.mean(np.sign(scores[labels == 1][:, None] - scores[labels == 0]))) / 2 + 0.5
 
 
+def weighted_f1(cases: pd.DataFrame) -> float:
+    """Each class's F1 over ``label`` and ``prediction``, weighted by its true size."""
+    total = 0.0
+    for truth in cases.label.unique():
+        actual, predicted = cases.label == truth, cases.prediction == truth
+        total += actual.sum() * 2 * (actual & predicted).sum() / (actual.sum() + predicted.sum())
+    return total / len(cases)
+
+
 def _sort_key(value):
     if isinstance(value, (list, tuple)):
         return 2, [_sort_key(item) for item in value]

@@ -2,46 +2,44 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 
-import loanlab
-from tests.support import assert_matches_sql
+from loanlab.jobs import all_jobs
+from tests.support import SCHEMAS, assert_matches_sql, deliver, sql_of
 
+JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
-def jobs_with_sql() -> list:
-    names = {module.name for module in pkgutil.walk_packages(loanlab.__path__, "loanlab.")}
-    found = []
-    for name in sorted(name for name in names if f"{name}_sql" in names):
-        jobs, statements = (vars(importlib.import_module(module)) for module in (name, f"{name}_sql"))
-        found += [
-            pytest.param(jobs[key.lower()], sql, id=key.lower())
-            for key, sql in statements.items()
-            if key.isupper() and getattr(jobs.get(key.lower()), "__module__", None) == name
-        ]
-    return found
+each_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
 
 
-each_job = pytest.mark.parametrize(("job", "sql"), jobs_with_sql())
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        deliver(folder, table, [])
+    return str(folder)
 
 
 def test_all_statements_are_found():
-    assert len(jobs_with_sql()) == 49
+    assert len(JOBS) == 52
 
 
 @each_job
-def test_on_the_lender_tables(spark, data_dir, job, sql):
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_on_the_lender_tables(spark, data_dir, job):
+    assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
 
 
 @each_job
-def test_on_awkward_tables(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+def test_on_awkward_tables(spark, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
 
 
 @each_job
 @pytest.mark.usefixtures("as_if_huge")
-def test_on_the_routes_for_large_tables(spark, awkward_dir, job, sql):
-    assert_matches_sql(job(spark, awkward_dir), sql, awkward_dir)
+def test_on_the_routes_for_large_tables(spark, awkward_dir, job):
+    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
+
+
+@each_job
+def test_on_empty_tables(spark, empty_dir, job):
+    assert_matches_sql(job(spark, empty_dir), sql_of(job), empty_dir)
