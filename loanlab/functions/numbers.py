@@ -32,6 +32,11 @@ def finite_columns(names: Iterable[str]) -> dict[str, Column]:
     return {name: finite(name) for name in names}
 
 
+def probability(log_odds: Column) -> Column:
+    """The probability that has these log-odds."""
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def log_loss(label: Column, log_odds: Column) -> Column:
     """Minus the natural logarithm of the probability given to the true 0/1 label, safe from overflow."""
     against = F.when(label == 1, -log_odds).otherwise(log_odds)

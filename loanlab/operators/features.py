@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import DERIVED_FROM
 from loanlab.errors import EncodingError
+from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import income_features
 from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.binning import bin_edges, to_bins
@@ -151,6 +153,16 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
             parts.append(one_hot(F.col(PREPARED + category), heights, unset=offset))
         return F.concat(*parts)
 
+    def weighted_terms(self, weights: Vector) -> dict[str, Column]:
+        """Per feature, weight times scaled slot summed over its slots, as an expression over prepared rows."""
+        encoding = self.encoding
+        pairs = list(zip(encoding.slots, weights.toArray().tolist(), strict=True))
+        terms = {slot.feature: weight * F.col(PREPARED + slot.feature) for slot, weight in pairs if slot.value is None}
+        for category in encoding.modes:
+            by_index = [weight * slot.scale(1.0) for slot, weight in pairs if slot.feature == category]
+            terms[category] = F.get(array_literal([*by_index, 0.0], "double"), PREPARED + category)
+        return terms
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like ``transform``, but ``features`` is a plain ``array<double>``."""
         encoded = self.prepare(rows).withColumn("features", self.slot_array())

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import log_loss
-from loanlab.operators.features import PREPARED, Slot
+from loanlab.operators.features import Slot
 from loanlab.operators.training import Fit
 from loanlab.sources.tables import literal_table
 
@@ -57,10 +56,4 @@ def _weights(fit: Fit) -> list[tuple[Slot, float]]:
 
 
 def _terms(fit: Fit) -> dict[str, Column]:
-    """Per feature, weight times slot summed over its slots, as an expression over prepared rows."""
-    weights = _weights(fit)
-    terms = {slot.feature: weight * F.col(PREPARED + slot.feature) for slot, weight in weights if slot.value is None}
-    for category in fit.encoder.encoding.modes:
-        by_index = [weight * slot.scale(1.0) for slot, weight in weights if slot.feature == category]
-        terms[category] = F.get(array_literal([*by_index, 0.0], "double"), PREPARED + category)
-    return terms
+    return fit.encoder.weighted_terms(fit.classifier.coefficients)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
 from loanlab.functions.literals import array_literal
+from loanlab.functions.numbers import probability
 from loanlab.operators.training import TREE_MODELS, TrainedModels
 from loanlab.operators.trees import Node, roots
 
@@ -59,7 +60,7 @@ def importance(trained: TrainedModels, loans: DataFrame) -> DataFrame:
 def rejection_reasons(trained: TrainedModels, rows: DataFrame, keep: Sequence[str], top: int) -> DataFrame:
     """For each row that a tree ``model`` rejects: its ``score``, and by ``rank`` the ``top`` features against it."""
     output = F.col("output")
-    score = F.when(F.col("unit") == _LOG_ODDS, 1 / (1 + F.exp(-output))).otherwise(output)
+    score = F.when(F.col("unit") == _LOG_ODDS, probability(output)).otherwise(output)
     worst_first = F.sort_array(F.arrays_zip("parts", "names"))
     return (
         _explained(trained, rows, keep)

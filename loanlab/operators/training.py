@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.errors import TrainingError
 from loanlab.functions.loans import is_labelled, label
+from loanlab.functions.numbers import probability
 from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.operators.joins import union_all
 from loanlab.settings import Settings
 from loanlab.sources.tables import require_columns
-from loanlab.sources.workspace import materialize, materialize_and_count
+from loanlab.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -42,6 +43,9 @@ MODEL_TYPES = {
 }
 TREE_MODELS = ("decision_tree", "random_forest", "boosted_trees")
 
+# The score above which a model approves.
+APPROVAL_LIMITS = dict.fromkeys(MODEL_TYPES, 0.5) | {"linear_svm": 0.0}
+
 # Every task adds to the cost of a pass, so a fit uses sqrt(rows / N) of them, where N is about the number of rows that
 # the model gets through in the time that one more task costs. No task holds more than _MAX_TASK_SLOTS.
 _ROWS_WORTH_A_TASK = {
@@ -100,7 +104,7 @@ class TrainedModels:
         by_encoder = defaultdict(dict)
         for name, (encoder, model) in self.fits.items():
             by_encoder[encoder][name] = model
-        return union_all(_score(encoder.transform(rows), models, keep) for encoder, models in by_encoder.items())
+        return union_all(_score(rows, encoder, models, keep) for encoder, models in by_encoder.items())
 
     def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
@@ -117,10 +121,9 @@ class TrainingSet:
 
     def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
         content = ["label", *(PREPARED + name for name in encoder.encoding.features)]
-        counted, self.size = materialize_and_count(
-            encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count()
-        )
+        counted = materialize(encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count())
         self.encoder = encoder
+        self.size = counted.count()
         partitions = max(map(self._tasks, MODEL_TYPES))
         place = F.xxhash64(*content)
         self.vectors = materialize(
@@ -128,14 +131,23 @@ class TrainingSet:
             .sortWithinPartitions(place)
             .select(
                 array_to_vector(encoder.slot_array()).alias("features"),
-                F.col("label").cast("double").alias("label", metadata=_TWO_CLASSES),
+                F.col("label").cast("double"),
                 F.col("count").cast("double").alias("weight"),
             )
         )
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
-        return Fit(self.encoder, classifier(name, settings).fit(self.vectors.coalesce(self._tasks(name))))
+        vectors = self.vectors.coalesce(self._tasks(name))
+        # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
+        if name != "logistic_regression":
+            vectors = vectors.withMetadata("label", _TWO_CLASSES)
+        model = classifier(name, settings).fit(vectors)
+        if getattr(model, "hasSummary", False):
+            # The summary would travel to every scoring task with its session, which Spark 4.1 cannot serialize
+            # once anything in it has observed metrics.
+            model._java_obj.setSummary(self.vectors.sparkSession._jvm.scala.Option.empty())
+        return Fit(self.encoder, model)
 
     def _tasks(self, name: str) -> int:
         """A power of two, so that partitions merge evenly into tasks."""
@@ -196,14 +208,20 @@ def fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFr
     return decided, encoder
 
 
-def _score(vectors: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
-    rows, verdicts = vectors.select(*keep, "features"), []
+def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
+    rows = encoder.prepare(rows)
+    if any(name in TREE_MODELS for name in models):
+        rows = rows.withColumn("features", array_to_vector(encoder.slot_array()))
     for name, model in models.items():
-        output, limit = ("rawPrediction", 0.0) if name == "linear_svm" else ("probability", 0.5)
-        rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col(output))[1].alias(name))
-        prediction = (F.col(name) > limit).cast("int").alias("prediction")
-        verdicts.append(F.struct(F.lit(name).alias("model"), F.col(name).alias("score"), prediction))
-    return rows.select(*keep, F.inline(F.array(*verdicts))).select("model", *keep, "score", "prediction")
+        if name in TREE_MODELS:
+            rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        else:
+            # A weighted sum needs no vector and stays in generated code.
+            margin = sum(encoder.weighted_terms(model.coefficients).values(), F.lit(model.intercept))
+            rows = rows.withColumn(name, margin if name == "linear_svm" else probability(margin))
+    verdicts = ", ".join(f"'{name}', {name}, int({name} > {APPROVAL_LIMITS[name]})" for name in models)
+    scored = rows.select(*keep, F.expr(f"stack({len(models)}, {verdicts}) AS (model, score, prediction)"))
+    return scored.select("model", *keep, "score", "prediction")
 
 
 def _try_fit(rows: TrainingSet, name: str, settings: Settings) -> Fit | Exception:

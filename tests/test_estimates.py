@@ -60,7 +60,8 @@ def test_the_sketched_area_holds_for_a_rare_label_wild_ranges_and_ties(spark):
     labels = (draw.random(60_000) < 0.005).astype(int)
     scores = np.where(draw.random(60_000) < 0.4, 1.0, np.exp(40 * draw.normal(labels, 1)))
     cases = spark.createDataFrame(pd.DataFrame({"scorer": 1, "label": labels, "score": scores}))
-    assert roc.sketched_area(cases, ["scorer"]).first().roc_auc == pytest.approx(pairwise_auc(labels, scores), abs=0.0015)
+    (sketched,) = roc.sketched_area(cases, ["scorer"]).collect()
+    assert sketched.roc_auc == pytest.approx(pairwise_auc(labels, scores), abs=0.0015)
 
 
 def test_chart_points_follow_the_full_curve(spark, folder):

@@ -129,8 +129,9 @@ def test_shapley_values_add_up_to_the_prediction(spark, data_dir, saved, predict
 
 @pytest.mark.parametrize("model", ["random_forest", "boosted_trees"])
 def test_shapley_values_equal_the_average_over_all_orders(spark, small_dir, model):
-    features = ("credit_history", "income_loan_ratio", "loan_amount", "property_area", "dependents")
-    settings = replace(QUICK, models=(model,), tree_depth=5, number_features=features[:3], category_features=features[3:])
+    numbers, categories = ("credit_history", "income_loan_ratio", "loan_amount"), ("property_area", "dependents")
+    features = numbers + categories
+    settings = replace(QUICK, models=(model,), tree_depth=5, number_features=numbers, category_features=categories)
     applications = read_table(spark, small_dir, APPLICATIONS)
     trained = train(applications, settings)
     encoder, classifier = trained.fits[model]
@@ -172,7 +173,8 @@ def test_every_predicted_rejection_gets_its_strongest_reasons(spark, data_dir, s
 
 
 def test_shuffling_shows_which_fields_matter(spark, data_dir, saved, predictions):
-    columns = {row.column_name: row for row in explanation.permutation_importance(spark, data_dir, settings=saved).collect()}
+    measured = explanation.permutation_importance(spark, data_dir, settings=saved).collect()
+    columns = {row.column_name: row for row in measured}
     cases = predictions["boosted_trees"].dropna()
 
     assert len(columns) == 11
@@ -183,7 +185,7 @@ def test_shuffling_shows_which_fields_matter(spark, data_dir, saved, predictions
 
 
 def test_donors_are_a_permutation_of_the_whole_table(spark):
-    paired = permutation.with_donors(spark.range(20_000, numPartitions=8), seed=42).selectExpr("id", "donor.id AS donor")
-    pairs = paired.toPandas()
+    paired = permutation.with_donors(spark.range(20_000, numPartitions=8), seed=42)
+    pairs = paired.selectExpr("id", "donor.id AS donor").toPandas()
     assert sorted(pairs.id) == sorted(pairs.donor) == list(range(20_000))
     assert abs(pairs.id.corr(pairs.donor)) < 0.03

@@ -72,7 +72,8 @@ def test_both_sides_are_written_with_all_their_columns(spark, small_dir, tmp_pat
 
 
 def test_vectors_equal_those_of_the_standard_mllib_stages(spark, small_dir):
-    applications = read_table(spark, small_dir, APPLICATIONS)
+    # MLlib's encoder fails on the empty string as a value.
+    applications = read_table(spark, small_dir, APPLICATIONS).replace("", "(empty)")
     indexes, blocks = ([f"{name}_{ending}" for name in CATEGORY_COLUMNS] for ending in ("idx", "vec"))
     stages = [
         StringIndexer(inputCols=CATEGORY_COLUMNS, outputCols=indexes, handleInvalid="keep"),

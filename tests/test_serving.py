@@ -74,7 +74,8 @@ def test_merging_again_changes_only_what_was_newly_decided(spark, awkward_dir, t
 
 
 def test_both_versions_are_measured_on_the_merged_test_side(spark, data_dir, saved):
-    current, retrained = serving.retrain_with_new_decisions(spark, data_dir, settings=saved).orderBy("version").collect()
+    versions = serving.retrain_with_new_decisions(spark, data_dir, settings=saved)
+    current, retrained = versions.orderBy("version").collect()
     merged = decided(run_sql(serving_sql.MERGE_DECIDED_INTO_HISTORY, data_dir).to_pylist())
     n_test = sum(bucket_of(row["loan_id"]) >= 800 for row in merged)
 

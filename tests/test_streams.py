@@ -114,7 +114,8 @@ def test_csv_files_are_picked_up_as_they_are_dropped_into_a_folder(spark, tmp_pa
 
     log = intake.stream_csv_intake(spark, str(inbox), output_dir=output).collect()
 
-    assert {Path(entry.file_id).name: entry[1:] for entry in log} == {"a.csv": (True, 3, 1, 1), "b.csv": (False, 0, 0, 0)}
+    by_file = {Path(entry.file_id).name: entry[1:] for entry in log}
+    assert by_file == {"a.csv": (True, 3, 1, 1), "b.csv": (False, 0, 0, 0)}
     assert Results(spark, output).read("intake_applications").count() == 3
 
 

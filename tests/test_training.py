@@ -6,8 +6,10 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import LinearSVC
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loanlab.errors import TrainingError
@@ -82,16 +84,44 @@ def test_neither_test_rows_nor_file_layout_affect_a_fit(spark, small_dir, tmp_pa
     assert_same_rows(scores(str(tmp_path)), scores(small_dir))
 
 
-@pytest.mark.parametrize("model", ["logistic_regression", "decision_tree", "boosted_trees"])
-def test_counting_equal_rows_gives_the_model_of_all_rows(spark, small_dir, model):
-    once = read_table(spark, small_dir, APPLICATIONS).where(is_labelled())
+def counted_and_uncounted_scores(spark, data_dir: str, model: str, settings: Settings) -> list[pd.Series]:
+    """Scores of a model fitted on counted copies, and of one that MLlib fits on the same rows one by one."""
+    once = read_table(spark, data_dir, APPLICATIONS).where(is_labelled())
     rows = once.withColumn("copy", F.explode(F.expr("sequence(0, pmod(loan_id, 3))")))
-    trained = train(rows, replace(QUICK, models=(model,)))
-    encoder = trained.fits[model].encoder
-    one_by_one = classifier(model, QUICK).fit(encoder.transform(rows).withColumns({"label": label(), "weight": F.lit(1)}))
+    counted = train(rows, replace(settings, models=(model,)))
+    encoder = counted.fits[model].encoder
+    vectors = encoder.transform(rows).withColumns({"label": label(), "weight": F.lit(1)})
+    uncounted = TrainedModels({model: Fit(encoder, classifier(model, settings).fit(vectors))})
+    return [trained.score(once, ["loan_id"]).orderBy("loan_id").toPandas().score for trained in (counted, uncounted)]
 
-    expected = TrainedModels({model: Fit(encoder, one_by_one)}).score(once, ["loan_id"])
-    assert_same_rows(trained.score(once, ["loan_id"]).collect(), expected.collect())
+
+@pytest.mark.parametrize("model", ["decision_tree", "boosted_trees"])
+def test_counting_equal_rows_gives_the_same_trees(spark, small_dir, model):
+    np.testing.assert_allclose(*counted_and_uncounted_scores(spark, small_dir, model, QUICK), rtol=1e-9)
+
+
+def test_counting_equal_rows_leads_to_the_same_regression(spark, small_dir):
+    # The optimizer takes another path to the same optimum, and stops near it.
+    scores = counted_and_uncounted_scores(spark, small_dir, "logistic_regression", Settings())
+    np.testing.assert_allclose(*scores, atol=1e-4)
+
+
+def test_linear_scores_equal_those_of_mllib(spark, awkward_dir):
+    rows = read_table(spark, awkward_dir, APPLICATIONS)
+    outputs = {"logistic_regression": "probability", "linear_svm": "rawPrediction"}
+    trained = train(rows, replace(QUICK, models=tuple(outputs)))
+    expected = [
+        (model, row.loan_id, float(row[output][1]), int(row.prediction))
+        for model, output in outputs.items()
+        for row in trained.pipeline(model).transform(rows).collect()
+    ]
+    assert_same_rows(trained.score(rows, ["loan_id"]).collect(), expected)
+
+
+def test_models_score_in_a_session_that_observes_metrics(spark, small_dir):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    assert modelling.random_forest_predictions(session, small_dir, settings=QUICK).collect()
 
 
 def test_many_copies_of_some_rows_do_not_hide_a_split(spark):
