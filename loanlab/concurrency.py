@@ -1,4 +1,4 @@
-"""Overlapping independent Spark actions."""
+"""Keeping the executors busy: overlapping independent actions, and spreading costly work over enough tasks."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -29,3 +29,14 @@ def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], item
 def run_concurrently(spark: SparkSession, **actions: Callable[[], Result]) -> dict[str, Result]:
     """The result of each of several different actions, under its name."""
     return dict(zip(actions, map_concurrently(spark, lambda action: action(), actions.values()), strict=True))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """A scan ahead of costly work per row, dealt out to all cores if it has too few splits for even half of them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
+def costly_tasks(spark: SparkSession) -> int:
+    """The partitions for a shuffle ahead of costly work per row. Adaptive execution would merge them by bytes alone."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

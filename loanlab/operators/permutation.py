@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlab.concurrency import costly_tasks
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import roc
 from loanlab.operators.training import TrainedModels
@@ -50,6 +51,10 @@ def with_donors(rows: DataFrame, seed: int) -> DataFrame:
     """
     drawn = materialize(rows.withColumn("_draw", F.rand(seed)))
     rings = 1 + drawn.count() // _ROWS_PER_RING
-    ring = Window.partitionBy(F.floor(F.col("_draw") * rings)).orderBy("_draw")
-    neighbour = F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring))
-    return drawn.withColumn("donor", F.struct(*rows.columns)).withColumn("donor", neighbour).drop("_draw")
+    dealt = drawn.withColumns({"_ring": F.floor(F.col("_draw") * rings), "donor": F.struct(*rows.columns)})
+    ring = Window.partitionBy("_ring").orderBy("_draw")
+    return (
+        dealt.repartition(costly_tasks(rows.sparkSession), "_ring")
+        .withColumn("donor", F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring)))
+        .drop("_ring", "_draw")
+    )

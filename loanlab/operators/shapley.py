@@ -3,18 +3,19 @@
 The game is that of path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018): a feature that is left out sends the
 row down both sides of a split, in proportion to the training rows. For one leaf that game is a product over the
 features, whose Shapley values are integrals of polynomials (Owen, 1972); a few Gauss points give them exactly.
+They depend only on the features in which a row strays from the leaf's path, so each leaf is a small lookup table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.concurrency import map_concurrently
+from loanlab.concurrency import costly_tasks, map_concurrently
 from loanlab.functions.literals import array_literal
 from loanlab.functions.numbers import probability
 from loanlab.operators.training import TREE_MODELS, TrainedModels
@@ -22,16 +23,12 @@ from loanlab.operators.trees import Node, roots
 
 _LOG_ODDS, _PROBABILITY = "log_odds", "probability"
 
-# Rows are explained in portions whose largest intermediate array has about this many entries.
-_PORTION_ENTRIES = 2_000_000
-
 
 def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
     """Per tree ``model``, ``loan_id`` and ``feature``: its ``contribution`` to the model's ``output`` for the loan.
 
     ``base`` is the mean output in training, and with a loan's contributions it adds up to ``output``. The ``unit``
-    is the one in which the model's trees add up: log-odds for boosting, otherwise probability. Loans are explained
-    where they lie; nothing is shuffled.
+    is the one in which the model's trees add up: log-odds for boosting, otherwise probability.
     """
     return (
         _explained(trained, loans, ["loan_id"])
@@ -80,7 +77,10 @@ def rejection_reasons(trained: TrainedModels, rows: DataFrame, keep: Sequence[st
 
 
 def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """Per tree model and row: ``unit``, ``base``, ``output``, and the array ``parts`` in the order of the features."""
+    """Per tree model and row: ``unit``, ``base``, ``output``, and the array ``parts`` in the order of the features.
+
+    The columns ``keep`` identify a row.
+    """
     spark, features = rows.sparkSession, trained.encoding.features
     feature_of_slot = [features.index(slot.feature) for slot in trained.encoding.slots]
     names = [name for name in trained.fits if name in TREE_MODELS]
@@ -89,75 +89,54 @@ def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) ->
     def explanation(name: str) -> Column:
         trees = roots(spark, trained.fits[name].classifier)
         base = sum(leaf.output * leaf.cover / root.cover for root in trees if root.cover for leaf in root.leaves())
-        tables = [_tabulate(root, feature_of_slot, len(features)) for root in trees if root.children]
         return F.struct(
             F.lit(name).alias("model"),
             F.lit(_LOG_ODDS if name == "boosted_trees" else _PROBABILITY).alias("unit"),
             F.lit(float(base)).alias("base"),
-            _explainer(tables, len(features))("features").alias("parts"),
+            _explainer(trees, feature_of_slot, len(features))("features").alias("parts"),
         )
 
     explanations = F.array(*map_concurrently(spark, explanation, names))
     output = sum((F.col("parts")[place] for place in range(len(features))), F.col("base"))
-    return encoder.encode(rows).select(*keep, F.inline(explanations)).withColumn("output", output)
-
+    vectors = encoder.encode(rows.repartition(costly_tasks(spark), *keep))
+    return vectors.select(*keep, F.inline(explanations)).withColumn("output", output)
 
-def _tabulate(root: Node, feature_of_slot: Sequence[int], n_features: int) -> dict[str, np.ndarray]:
-    """A tree as arrays.
 
-    ``slots`` and ``thresholds`` are its distinct splits. Per leaf and feature, ``sides`` is +1 for each split that
-    the path must pass on the left and -1 on the right, and ``shares`` is the part of the training rows that those
-    splits let through.
-    """
-    paths = list(_paths(root))
-    splits = sorted({(node.slot, node.threshold) for _, steps in paths for node, _ in steps})
-    column_of = {split: column for column, split in enumerate(splits)}
-    sides = np.zeros((len(paths), n_features, len(splits)), dtype=np.int8)
-    shares = np.ones((len(paths), n_features))
-    for leaf, (_, steps) in enumerate(paths):
-        for node, side in steps:
-            feature = feature_of_slot[node.slot]
-            sides[leaf, feature, column_of[node.slot, node.threshold]] = 1 - 2 * side
-            shares[leaf, feature] *= node.children[side].cover / node.cover
-    slots, thresholds = map(np.array, zip(*splits, strict=True))
-    outputs = np.array([leaf.output for leaf, _ in paths])
-    return {"slots": slots, "thresholds": thresholds, "sides": sides, "shares": shares, "outputs": outputs}
-
-
-def _paths(node: Node, steps: tuple = ()) -> Iterator[tuple[Node, tuple]]:
-    if not node.children:
-        yield node, steps
-    for side, child in enumerate(node.children):
-        yield from _paths(child, (*steps, (node, side)))
-
-
-def _explainer(trees: Sequence[dict[str, np.ndarray]], n_features: int):
+def _explainer(trees: Sequence[Node], feature_of_slot: Sequence[int], n_features: int) -> Callable[[str], Column]:
     """A vectorized function from slot arrays to contributions. It is self-contained, so workers need only NumPy."""
-    portion_entries = _PORTION_ENTRIES
-
-    def of_turns(turns: np.ndarray, tree: dict[str, np.ndarray]) -> np.ndarray:
-        sides, shares = tree["sides"].astype(np.float32), tree["shares"]
-        follows = np.tensordot(turns, sides, axes=(1, 2)) == np.abs(sides).sum(axis=2)
-        gains = follows - shares
-        parts = np.zeros((len(turns), n_features))
-        points, weights = np.polynomial.legendre.leggauss((int((shares < 1).sum(axis=1).max()) + 1) // 2)
-        for point, weight in zip((points + 1) / 2, weights / 2, strict=True):
-            factors = shares + point * gains
-            parts += np.einsum("rl,rlf->rf", weight * tree["outputs"] * factors.prod(axis=2), gains / factors)
-        return parts
+
+    def as_tuples(node: Node) -> tuple:
+        return node.cover, node.output, node.slot, node.threshold, [as_tuples(child) for child in node.children]
+
+    forest = [as_tuples(root) for root in trees if root.children]
+    points, weights = np.polynomial.legendre.leggauss((n_features + 1) // 2)
+
+    def leaf_table(shares: np.ndarray) -> np.ndarray:
+        """Per feature on a path and bit mask of straying features, the Shapley value of a leaf with output 1."""
+        strays = np.arange(2 ** len(shares)) >> np.arange(len(shares))[:, None] & 1
+        gains = 1 - strays - shares[:, None]
+        factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gains
+        return gains * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
     def explain(vectors: pa.Array) -> pa.Array:
-        values = vectors.flatten().to_numpy().reshape(len(vectors), -1)
-        parts = np.zeros((len(values), n_features))
-        for tree in trees:
-            # Rows that turn the same way at every split share their explanation, and there are few such ways.
-            goes_left = values[:, tree["slots"]] <= tree["thresholds"]
-            packed = np.ascontiguousarray(np.packbits(goes_left, axis=1))
-            patterns = packed.view(f"V{packed.shape[1]}").ravel()
-            _, first, way = np.unique(patterns, return_index=True, return_inverse=True)
-            turns = np.where(goes_left[first], np.float32(1), np.float32(-1))
-            portions = np.array_split(turns, 1 + len(turns) * tree["shares"].size // portion_entries)
-            parts += np.concatenate([of_turns(portion, tree) for portion in portions])[way]
-        return pa.ListArray.from_arrays(np.arange(0, parts.size + 1, n_features, dtype=np.int32), parts.ravel())
+        slots = vectors.flatten().to_numpy().reshape(len(vectors), -1).T.copy()
+        parts = np.zeros((n_features, len(vectors)))
+
+        def descend(node: tuple, shares: dict[int, float], strays: np.ndarray) -> None:
+            """``shares`` has, per feature so far, the part of the training rows that its splits let through."""
+            cover, output, slot, threshold, children = node
+            if not children:
+                for feature, values in zip(shares, output * leaf_table(np.array([*shares.values()])), strict=True):
+                    parts[feature] += values.take(strays)
+                return
+            feature = feature_of_slot[slot]
+            bit = 1 << [*shares, feature].index(feature)
+            goes_right = (slots[slot] > threshold) * bit
+            for child, straying in zip(children, (goes_right, goes_right ^ bit), strict=True):
+                descend(child, shares | {feature: shares.get(feature, 1.0) * child[0] / cover}, strays | straying)
+
+        for root in forest:
+            descend(root, {}, np.zeros(len(vectors), dtype=np.intp))
+        return pa.ListArray.from_arrays(np.arange(0, parts.size + 1, n_features, dtype=np.int32), parts.T.ravel())
 
     return F.arrow_udf(explain, "array<double>")

@@ -159,17 +159,18 @@ class TrainingSet:
 def classifier(name: str, settings: Settings) -> Estimator:
     """The unfitted classifier of that name, for the rows of a :class:`TrainingSet`."""
     weighted = {"weightCol": "weight"}
+    linear = {"tol": settings.tolerance, **weighted}
     # MLlib may set a bin aside for zeros although there are none.
     tree = {"maxDepth": settings.tree_depth, "maxBins": settings.tree_bins + 1, "seed": settings.seed, **weighted}
     match name:
         case "logistic_regression":
-            return ml.LogisticRegression(maxIter=settings.logistic_iterations, **weighted)
+            return ml.LogisticRegression(maxIter=settings.logistic_iterations, **linear)
         case "decision_tree":
             return ml.DecisionTreeClassifier(**tree)
         case "random_forest":
             return ml.RandomForestClassifier(numTrees=settings.forest_trees, **tree)
         case "linear_svm":
-            return ml.LinearSVC(maxIter=settings.svm_iterations, **weighted)
+            return ml.LinearSVC(maxIter=settings.svm_iterations, **linear)
         case "boosted_trees":
             return ml.GBTClassifier(maxIter=settings.boosting_rounds, stepSize=settings.boosting_step, **tree)
     raise ValueError(f"unknown model {name}")
@@ -180,7 +181,7 @@ def train(applications: DataFrame, settings: Settings) -> TrainedModels:
 
     The models are fitted side by side. One that fails is logged and listed in ``failures`` while the others finish.
     """
-    decided, plain = fit_preparation(applications, settings)
+    decided, plain = _fit_preparation(applications, settings)
     spark = applications.sparkSession
 
     def fit_family(are_trees: bool) -> dict[str, Fit | Exception]:
@@ -199,7 +200,13 @@ def train(applications: DataFrame, settings: Settings) -> TrainedModels:
     return TrainedModels(fits, {name: str(error) for name, error in errors.items()})
 
 
-def fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureEncoder]:
+def tree_training_set(applications: DataFrame, settings: Settings) -> TrainingSet:
+    """The decided rows as the trees take them, for fitting several tree models of different sizes."""
+    decided, plain = _fit_preparation(applications, settings)
+    return TrainingSet(decided, plain.with_bins(decided, settings.tree_bins))
+
+
+def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureEncoder]:
     """The decided rows, and an encoder with their fills and categories that neither scales nor bins yet."""
     decided = require_columns(applications, ["loan_status"]).where(is_labelled())
     encoder = FeaturePreparation(settings, scaled=False).fit(decided)

@@ -126,7 +126,7 @@ def loss_curve(fit: Fit, training: DataFrame, test: DataFrame) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int], keep: Sequence[str] = ()) -> DataFrame:
+def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int]) -> DataFrame:
     """Per decided row and number of ``rounds`` in ``stages``: its ``label`` and the boosted ``log_odds`` so far.
 
     Boosting only ever adds trees, so the first k trees are the model that a run of k rounds would have fitted.
@@ -134,12 +134,12 @@ def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int], keep: Sequ
     encoder, model = fit
     trees = roots(rows.sparkSession, model)
     outputs = array_literal(([leaf.output for leaf in root.leaves()] for root in trees), "array<double>")
-    vectors = encoder.transform(rows.where(is_labelled())).select(*keep, label().alias("label"), "features")
+    vectors = encoder.transform(rows.where(is_labelled())).select(label().alias("label"), "features")
     steps = F.zip_with(outputs, vector_to_array(F.col("leaves")), lambda tree, leaf: F.get(tree, leaf.cast("int")))
     so_far = F.aggregate(F.slice("steps", 1, "rounds"), F.lit(0.0), lambda total, step: total + step)
     return (
         model.transform(vectors, {model.leafCol: "leaves"})
-        .select(*keep, "label", steps.alias("steps"))
+        .select("label", steps.alias("steps"))
         .withColumn("rounds", F.explode(array_literal(stages, "int")))
-        .select(*keep, "label", "rounds", so_far.alias("log_odds"))
+        .select("label", "rounds", so_far.alias("log_odds"))
     )

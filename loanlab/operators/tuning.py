@@ -1,7 +1,7 @@
 """Cross-validation and grid search over applications that carry a ``fold`` column.
 
 The preparation is fitted anew for every fold, so a held-out row never shapes its own features. All folds are fitted
-side by side and measured in one plan.
+and measured side by side.
 """
 
 from __future__ import annotations
@@ -15,25 +15,30 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.operators import metrics
 from loanlab.operators.joins import union_all
-from loanlab.operators.training import TrainingSet, fit_preparation, train
+from loanlab.operators.training import train, tree_training_set
 from loanlab.operators.trees import staged_log_odds
 from loanlab.settings import Settings
 from loanlab.sources.tables import literal_table
+from loanlab.sources.workspace import materialize
+
+_FIT_SCHEMA = "model string, fold int, n_fit bigint"
 
 
 def cross_validate(applications: DataFrame, settings: Settings) -> DataFrame:
     """Per model and fold: sizes and metrics on that fold, and the mean and deviation of the model's F1."""
-    spark, folds, fold = applications.sparkSession, range(settings.folds), F.col("fold")
-    trained = map_concurrently(spark, lambda held: train(applications.where(fold != held), settings), folds)
-    cases = union_all(trained[held].cases(applications.where(fold == held), ["fold"]) for held in folds)
-    fits = literal_table(
-        spark,
-        [(name, held, trained[held].encoding.n_rows) for held in folds for name in trained[held].fits],
-        "model string, fold int, n_fit bigint",
-    )
+    spark, fold = applications.sparkSession, F.col("fold")
+
+    def measure(held: int) -> DataFrame:
+        trained = train(applications.where(fold != held), settings)
+        fits = [(name, held, trained.encoding.n_rows) for name in trained.fits]
+        measured = materialize(metrics.evaluate(trained.cases(applications.where(fold == held)), ["model"]))
+        return metrics.for_every(literal_table(spark, fits, _FIT_SCHEMA), measured, ["model"])
+
     same_model = Window.partitionBy("model")
-    return metrics.for_every(fits, metrics.evaluate(cases, ["model", "fold"]), ["model", "fold"]).select(
-        *fits.columns,
+    return union_all(map_concurrently(spark, measure, range(settings.folds))).select(
+        "model",
+        "fold",
+        "n_fit",
         F.col("n").alias("n_held"),
         "accuracy",
         "f1",
@@ -51,21 +56,19 @@ def search_boosting_grid(applications: DataFrame, settings: Settings) -> DataFra
     spark, fold = applications.sparkSession, F.col("fold")
     lengths, depths = sorted(set(settings.grid_rounds)), sorted(set(settings.grid_depths))
 
-    def held_out_log_odds(held: int) -> DataFrame:
-        decided, plain = fit_preparation(applications.where(fold != held), settings)
-        rows = TrainingSet(decided, plain.with_bins(decided, settings.tree_bins))
+    def held_out_counts(held: int) -> DataFrame:
+        rows = tree_training_set(applications.where(fold != held), settings)
 
         def at_depth(depth: int) -> DataFrame:
             fit = rows.fit("boosted_trees", replace(settings, boosting_rounds=lengths[-1], tree_depth=depth))
-            staged = staged_log_odds(fit, applications.where(fold == held), lengths, ["fold"])
-            return staged.withColumn("max_depth", F.lit(depth))
+            staged = staged_log_odds(fit, applications.where(fold == held), lengths)
+            cases = staged.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
+            return materialize(metrics.confusion_counts(cases, ["rounds"])).withColumn("max_depth", F.lit(depth))
 
         return union_all(map_concurrently(spark, at_depth, depths))
 
     setting = ["rounds", "max_depth"]
-    scored = union_all(map_concurrently(spark, held_out_log_odds, range(settings.folds)))
-    cases = scored.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
-    counts = metrics.confusion_counts(cases, [*setting, "fold"])
+    counts = union_all(map_concurrently(spark, held_out_counts, range(settings.folds)))
     mean_f1 = metrics.with_class_metrics(counts).groupBy(*setting).agg(F.avg("f1").alias("cv_f1"))
     grid = literal_table(spark, product(lengths, depths), "rounds int, max_depth int")
     return metrics.mark_best(grid.join(mean_f1, setting, "left"), setting, metric="cv_f1")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS
-from loanlab.concurrency import run_concurrently
+from loanlab.concurrency import run_concurrently, spread
 from loanlab.functions.loans import income_features, is_labelled, label
 from loanlab.operators import categories
 from loanlab.operators.exploration import with_share
@@ -16,7 +16,7 @@ from loanlab.operators.joins import union_all
 from loanlab.plans.splitting import split_by_loan
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table, require_columns, spread
+from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table, require_columns
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

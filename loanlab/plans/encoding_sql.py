@@ -63,10 +63,10 @@ ASSEMBLE_FEATURES = f"WITH {_vectors('applications', 'applications')} SELECT loa
 
 _VALUE_NAMES = each("['{0}=' || known FOR known IN {0}_values]", CATEGORY_COLUMNS)
 FEATURE_SLOT_STATISTICS = f"""
-WITH {_vectors("applications", "applications")}
-SELECT (place - 1)::INT AS slot, flatten([{list(DEFAULTS.number_features)}, {_VALUE_NAMES}])[place] AS feature,
-    mean, std
-FROM slots, vocabulary
+WITH {_vectors("applications", "applications")},
+named AS (SELECT flatten([{list(DEFAULTS.number_features)}, {_VALUE_NAMES}]) AS names FROM vocabulary)
+SELECT (place - 1)::INT AS slot, feature, coalesce(mean, 0) AS mean, coalesce(std, 0) AS std
+FROM (SELECT generate_subscripts(names, 1) AS place, unnest(names) AS feature FROM named) LEFT JOIN slots USING (place)
 """
 
 PREPARE_FEATURE_TABLE = f"""

@@ -8,14 +8,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlab.concurrency import map_concurrently
+from loanlab.concurrency import map_concurrently, run_concurrently, spread
 from loanlab.functions.loans import label
 from loanlab.operators import metrics, roc, tuning
-from loanlab.operators.training import TrainedModels, train
+from loanlab.operators.training import TrainedModels, train, tree_training_set
 from loanlab.plans.splitting import read_split, split_sizes, with_folds
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import literal_table, spread
+from loanlab.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -117,10 +117,14 @@ def cross_validated_metrics(spark: SparkSession, data_dir: str, *, settings: Set
 def grid_search(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
     """Tune the boosted trees by cross-validation, refit the winner, and measure only that on the test side."""
     training, test = read_split(spark, data_dir, settings)
-    grid = tuning.search_boosting_grid(with_folds(training, settings), settings)
+    grid, all_folds = run_concurrently(
+        spark,
+        grid=lambda: tuning.search_boosting_grid(with_folds(training, settings), settings),
+        all_folds=lambda: tree_training_set(training, settings),
+    ).values()
     best = grid.where("is_best").first()
-    winning = replace(settings, models=("boosted_trees",), boosting_rounds=best.rounds, tree_depth=best.max_depth)
-    refitted = train(training, winning)
+    winning = replace(settings, boosting_rounds=best.rounds, tree_depth=best.max_depth)
+    refitted = TrainedModels({"boosted_trees": all_folds.fit("boosted_trees", winning)})
     test_f1 = metrics.with_class_metrics(metrics.confusion_counts(refitted.cases(test), [])).select("f1").scalar()
     return grid.select(
         "rounds",

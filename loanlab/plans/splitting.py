@@ -46,7 +46,8 @@ def fold_imputation_statistics(spark: SparkSession, data_dir: str, *, settings:
     """Report the fill values that each cross-validation fold gets from the decided rows of the other folds."""
     train, _ = read_split(spark, data_dir, settings)
     decided = with_folds(train.where(is_labelled()), settings)
-    return out_of_fold_fill_statistics(decided, number_inputs(settings), settings.mode_filled, settings.folds)
+    fills = out_of_fold_fill_statistics(decided, number_inputs(settings), settings.mode_filled, settings.folds)
+    return fills.drop("n_missing")
 
 
 def read_split(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:

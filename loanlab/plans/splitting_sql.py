@@ -17,7 +17,7 @@ FOLD_IMPUTATION_STATISTICS = f"""
 WITH {APPLICATIONS},
 train AS (SELECT *, {BUCKET} % 3 AS own_fold FROM applications WHERE {BUCKET} < 800 AND {LABEL} IS NOT NULL)
 """ + "\nUNION ALL\n".join(
-    f"SELECT {fold} AS fold, * FROM "
+    f"SELECT {fold} AS fold, * EXCLUDE (n_missing) FROM "
     + fill_values(f"(FROM train WHERE own_fold <> {fold})", NUMBER_COLUMNS, DEFAULTS.mode_filled)
     for fold in range(3)
 )

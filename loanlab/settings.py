@@ -46,6 +46,7 @@ class Settings:
     models: tuple[str, ...] = _setting(MODEL_NAMES, "classifiers to fit; on a tie the earlier one is best")
     logistic_iterations: int = _setting(100, "most iterations of the logistic regression")
     svm_iterations: int = _setting(100, "most iterations of the support vector machine")
+    tolerance: float = _setting(1e-6, "relative gain in loss below which the two linear models stop iterating")
     forest_trees: int = _setting(100, "trees in the random forest")
     boosting_rounds: int = _setting(20, "trees that boosting adds")
     boosting_step: float = _setting(0.1, "weight of each boosted tree after the first")

@@ -46,12 +46,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A scan ahead of costly work per row, dealt out to all cores if it has too few splits for even half of them."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
-
-
 def read_messages(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """``event_id`` and ``columns`` of each message in the feed, once however often it was delivered."""
     wanted = ["event_id", *columns]

@@ -32,9 +32,9 @@ def stream_csv_intake(
     results = Results(spark, output_dir)
     applications = results.table("intake_applications")
     id_type = dict(arriving.dtypes)["file_id"]
-    log = results.table(
-        "intake_log", f"file_id {id_type}, accepted boolean, n_loaded bigint, n_approved bigint, n_rejected bigint"
-    )
+    log_schema = f"file_id {id_type}, accepted boolean, n_loaded bigint, n_approved bigint, n_rejected bigint"
+    # Every batch reads the log. Its entries need no merging, but a table that merges is kept in few folders.
+    log = results.table("intake_log", log_schema, merge=lambda entries: entries)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = batch if numbered else number_lines(batch)

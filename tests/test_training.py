@@ -133,8 +133,7 @@ def test_many_copies_of_some_rows_do_not_hide_a_split(spark):
         "explode(sequence(1, if(id % 700 = 1, 10000, 1)))",
     )
     settings = Settings(number_features=("a", "b", "c", "credit_history"), category_features=(), tree_depth=1)
-    rows, plain = training.fit_preparation(rows, settings)
-    counted = training.TrainingSet(rows, plain.with_bins(rows, settings.tree_bins))
+    counted = training.tree_training_set(rows, settings)
     for seed in range(8):
         tree = counted.fit("decision_tree", replace(settings, seed=seed)).classifier
         assert tree.featureImportances.toArray().tolist() == [0, 0, 0, 1]
