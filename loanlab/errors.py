@@ -31,3 +31,7 @@ class TrainingError(LoanlabError, RuntimeError):
 
 class MissingResultError(LoanlabError, FileNotFoundError):
     """A table or model is read before any job has written it."""
+
+
+class StaleVersionError(LoanlabError, RuntimeError):
+    """A stream is behind its own table, as when its checkpoint was removed but the table was not."""

@@ -16,7 +16,7 @@ from loanlab.functions.literals import array_literal
 from loanlab.functions.reshaping import long_form
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import number_rows
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 # Up to this many values, indexes and one-hot blocks are looked up in constants of the plan.
 INLINE_VALUES = 256

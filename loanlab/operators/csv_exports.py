@@ -17,7 +17,7 @@ from loanlab.columns import COLUMN_OF_HEADER, FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions import csv_text
 from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.joins import lookup_join
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 LOADED_COLUMNS = tuple(COLUMN_OF_HEADER.values())
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
+from loanlab.frames import union_all
 from loanlab.functions.numbers import finite
 from loanlab.operators.categories import sum_by_value
-from loanlab.operators.joins import union_all
 
 # Numbers are compared in fixed bands, each about 28% above the last, so results of different days are comparable.
 BANDS_PER_E_FOLD = 4

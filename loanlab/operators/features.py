@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import DERIVED_FROM
 from loanlab.errors import EncodingError
+from loanlab.frames import literal_table, require_columns
 from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import income_features
 from loanlab.functions.numbers import finite, finite_columns
@@ -28,7 +29,6 @@ from loanlab.operators.binning import bin_edges, to_bins
 from loanlab.operators.categories import commonest_first, fetch_encodable, index_in, one_hot
 from loanlab.operators.imputation import mean_of_entry, tally
 from loanlab.settings import DEFAULTS, Settings
-from loanlab.sources.tables import literal_table, require_columns
 
 # Prefix of the columns that FeatureEncoder.prepare adds.
 PREPARED = "_prepared_"

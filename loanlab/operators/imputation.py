@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table
 from loanlab.functions.numbers import finite_columns
-from loanlab.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import log_loss
 from loanlab.operators.features import Slot
 from loanlab.operators.training import Fit
-from loanlab.sources.tables import literal_table
 
 # Fitted on one class only, the intercept is infinite. At these log-odds a double's probability is already 1.
 _CERTAIN = 40.0
@@ -48,7 +50,8 @@ def contributions(fit: Fit, loans: DataFrame) -> DataFrame:
 
 
 def _intercept(fit: Fit) -> float:
-    return max(-_CERTAIN, min(_CERTAIN, fit.classifier.intercept))
+    intercept = fit.classifier.intercept
+    return math.copysign(_CERTAIN, intercept) if math.isinf(intercept) else intercept
 
 
 def _weights(fit: Fit) -> list[tuple[Slot, float]]:

@@ -16,7 +16,7 @@ from loanlab.functions.reshaping import long_form
 from loanlab.operators import roc
 from loanlab.operators.categories import sum_by_value
 from loanlab.operators.joins import lookup_join, skew_safe_join
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 # The cells of a confusion matrix, with their true label and their prediction.
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -50,6 +50,12 @@ def evaluate(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     return with_class_metrics(roc.area(cases, by, also_count=_cell_conditions()))
 
 
+def evaluate_with_curves(cases: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """:func:`evaluate` and the groups' ROC curves, from the same pass."""
+    counts, curves = roc.area_and_curve(cases, by, also_count=_cell_conditions())
+    return with_class_metrics(counts), curves
+
+
 def for_every(groups: DataFrame, measured: DataFrame, by: Sequence[str]) -> DataFrame:
     """``measured`` for each of ``groups``. A group without cases gets zero counts and null metrics."""
     counts = [name for name in ("n", "n_approved", "n_rejected", *CELLS) if name in measured.columns]
@@ -153,12 +159,12 @@ def mark_best(measured: DataFrame, tie_breakers: Sequence[str], metric: str = "f
     return measured.withColumn("is_best", standing.eqNullSafe(measured.agg(F.min(standing)).scalar()))
 
 
-def report_tables(cases: DataFrame, measured: DataFrame, key: str, details: Sequence[str]) -> dict[str, DataFrame]:
+def report_tables(measured: DataFrame, curves: DataFrame, key: str, details: Sequence[str]) -> dict[str, DataFrame]:
     """The tables of an evaluation by name. ``details`` are further columns of ``measured`` for the metrics table."""
     return {
         "metrics": rounded(measured).select(key, *details, *ALL_METRICS, "is_best"),
         "confusion_matrices": confusion_cells(measured, [key]),
-        "roc_curves": roc.curve(cases, [key]),
+        "roc_curves": curves,
         "comparison": comparison(measured, [key]),
     }
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 BLOCK_BITS = 16
 POSITION = "_position"

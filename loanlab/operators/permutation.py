@@ -9,7 +9,7 @@ from loanlab.concurrency import costly_tasks
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import roc
 from loanlab.operators.training import TrainedModels
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 _UNSHUFFLED = ""
 _ROWS_PER_RING = 1000

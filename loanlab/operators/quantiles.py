@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import in_order, running_totals
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 WHISKER_REACH = 1.5

@@ -7,7 +7,7 @@ sketched forms need one aggregation and no sort.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.literals import array_literal
 from loanlab.operators.ordering import POSITION, block, in_order, running_totals
 from loanlab.operators.quantiles import SKETCH_ACCURACY
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 # Each label's scores are stood in for by this many evenly spaced quantiles. Their distribution is within
 # 1 / (2 * SKETCH_POINTS) + 1 / SKETCH_ACCURACY = 0.00075 of the true one, whatever the range or the ties.
@@ -27,26 +27,12 @@ def curve(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 
     ``tp`` and ``fp`` count the approved and rejected cases that score at least the threshold.
     """
-    point = F.struct("threshold", "tp", "fp")
-    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0).alias("tp"), F.lit(0).alias("fp"))
-    is_highest = F.col("tp") + F.col("fp") == F.col("n_approved") + F.col("n_rejected")
-    points = F.inline(F.when(is_highest, F.array(origin, point)).otherwise(F.array(point)))
-    return (
-        thresholds(cases, by)
-        .select(*by, points, "n_approved_total", "n_rejected_total")
-        .withColumns({"tpr": F.try_divide("tp", "n_approved_total"), "fpr": F.try_divide("fp", "n_rejected_total")})
-        .drop("n_approved_total", "n_rejected_total")
-    )
+    return _points(thresholds(cases, by), by)
 
 
 def thresholds(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group and distinct score: the confusion counts if every case from that ``threshold`` up were approved."""
-    ordered = materialize(in_order(_score_counts(cases, by, {}), *by, F.desc("score")))
-    return (
-        running_totals(ordered, by, ["n_approved", "n_rejected"])
-        .withColumnsRenamed({"score": "threshold", "n_approved_upto": "tp", "n_rejected_upto": "fp"})
-        .withColumns({"fn": F.col("n_approved_total") - F.col("tp"), "tn": F.col("n_rejected_total") - F.col("fp")})
-    )
+    return _thresholds(materialize(_ranked_scores(cases, by, {})), by)
 
 
 def area(cases: DataFrame, by: Sequence[str], also_count: Mapping[str, Column] | None = None) -> DataFrame:
@@ -55,10 +41,15 @@ def area(cases: DataFrame, by: Sequence[str], also_count: Mapping[str, Column] |
     The area is the share of (approved, rejected) pairs that the approved case wins, a tie counting half.
     ``also_count`` names further conditions whose cases are counted in the same pass.
     """
-    counts = _score_counts(cases, by, also_count or {})
-    scores = in_order(counts, *by, "score").drop("score").withColumns({"_block": block(), "_wins": _tied_wins()})
-    blocks = _join_runs(scores, ["_block", *by], POSITION)
-    return _with_area(_join_runs(blocks, by, "_block"))
+    return _area(_ranked_scores(cases, by, also_count or {}), by)
+
+
+def area_and_curve(
+    cases: DataFrame, by: Sequence[str], also_count: Mapping[str, Column]
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`area` and :func:`curve` from one pass over the cases and one sort."""
+    ranked = materialize(_ranked_scores(cases, by, also_count))
+    return _area(ranked, by), _points(_thresholds(ranked.drop(*also_count), by), by)
 
 
 def sketched_area(cases: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -69,7 +60,7 @@ def sketched_area(cases: DataFrame, by: Sequence[str]) -> DataFrame:
         for name, label in (("all_approved", 1), ("all_rejected", 0))
     )
     scores = points.groupBy(*by, "score").agg(*_label_counts(), *true_counts).withColumn("_wins", _tied_wins())
-    return _with_area(_join_runs(scores, by, "score")).select(
+    return _with_area(_join_runs(scores, by, "score", highest_first=F.desc)).select(
         *by, F.col("all_approved").alias("n_approved"), F.col("all_rejected").alias("n_rejected"), "roc_auc"
     )
 
@@ -92,27 +83,55 @@ def sketched_curve(cases: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _label_counts() -> list[Column]:
-    return [F.count_if(F.col("label") == 1).alias("n_approved"), F.count_if(F.col("label") == 0).alias("n_rejected")]
+    return [F.expr("count_if(label = 1) AS n_approved"), F.expr("count_if(label = 0) AS n_rejected")]
 
 
-def _score_counts(cases: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+def _ranked_scores(cases: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
+    """The counts of each group's distinct scores, in order from the highest."""
     further = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return cases.groupBy(*by, "score").agg(*_label_counts(), *further)
+    return in_order(cases.groupBy(*by, "score").agg(*_label_counts(), *further), *by, F.desc("score"))
+
+
+def _thresholds(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    return (
+        running_totals(ranked, by, ["n_approved", "n_rejected"])
+        .withColumnsRenamed({"score": "threshold", "n_approved_upto": "tp", "n_rejected_upto": "fp"})
+        .selectExpr("*", "n_approved_total - tp AS fn", "n_rejected_total - fp AS tn")
+    )
+
+
+def _points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    point, origin = "struct(threshold, tp, fp)", "struct(double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
+    is_highest = "tp + fp = n_approved + n_rejected"
+    points = F.expr(f"inline(if({is_highest}, array({origin}, {point}), array({point})))")
+    return (
+        counts.select(*by, points, "n_approved_total", "n_rejected_total")
+        .withColumns({"tpr": F.try_divide("tp", "n_approved_total"), "fpr": F.try_divide("fp", "n_rejected_total")})
+        .drop("n_approved_total", "n_rejected_total")
+    )
+
+
+def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
+    scores = ranked.drop("score").withColumns({"_block": block(), "_wins": _tied_wins()})
+    blocks = _join_runs(scores, ["_block", *by], POSITION)
+    return _with_area(_join_runs(blocks, by, "_block"))
 
 
 def _tied_wins() -> Column:
-    return F.col("n_approved") / 2 * F.col("n_rejected")
+    return F.expr("n_approved / 2 * n_rejected")
 
 
-def _join_runs(runs: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Add up runs of ascending scores. Besides its own ``_wins``, a run's approved beat all earlier runs' rejected."""
-    up_to_run = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    rejected_below = F.sum("n_rejected").over(up_to_run) - F.col("n_rejected")
+def _join_runs(
+    runs: DataFrame, by: Sequence[str], order: str, highest_first: Callable[[str], Column] = F.asc
+) -> DataFrame:
+    """Add up runs of scores. Besides its own ``_wins``, a run's rejected lose to the approved of all higher runs."""
+    up_to_run = Window.partitionBy(*by).orderBy(highest_first(order)).rowsBetween(Window.unboundedPreceding, 0)
+    approved_above = F.sum("n_approved").over(up_to_run) - F.col("n_approved")
     measures = [name for name in runs.columns if name not in (*by, order)]
     return (
-        runs.withColumn("_wins", F.col("_wins") + F.col("n_approved").cast("double") * rejected_below)
+        runs.withColumn("_wins", F.col("_wins") + F.col("n_rejected").cast("double") * approved_above)
         .groupBy(*by)
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in measures))
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in measures))
     )
 
 

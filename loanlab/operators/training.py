@@ -2,7 +2,7 @@
 
 A fit passes over its input up to hundreds of times, so that input is made as small as it can be without losing
 anything: rows that a model cannot tell apart are counted and fitted once, with their count as weight. A tree sees
-only which of a few bins a number lies in, so the trees' input stops growing however many applications there are.
+only which of a few bins a number lies in, so the trees' input is bounded however many applications there are.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
 from loanlab.errors import TrainingError
+from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
 from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
-from loanlab.operators.joins import union_all
 from loanlab.settings import Settings
-from loanlab.sources.tables import require_columns
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 log = logging.getLogger(__name__)
 

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
+from loanlab.frames import literal_table
 from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
 from loanlab.operators.features import BINNED_OFFSET
 from loanlab.operators.training import TREE_MODELS, Fit, TrainedModels
-from loanlab.sources.tables import literal_table
-from loanlab.sources.workspace import new_folder
+from loanlab.workspace import new_folder
 
 
 class Node(NamedTuple):

@@ -13,13 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
+from loanlab.frames import literal_table, union_all
 from loanlab.operators import metrics
-from loanlab.operators.joins import union_all
 from loanlab.operators.training import train, tree_training_set
 from loanlab.operators.trees import staged_log_odds
 from loanlab.settings import Settings
-from loanlab.sources.tables import literal_table
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 _FIT_SCHEMA = "model string, fold int, n_fit bigint"
 

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS
 from loanlab.concurrency import run_concurrently, spread
+from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import income_features, is_labelled, label
 from loanlab.operators import categories
 from loanlab.operators.exploration import with_share
 from loanlab.operators.features import FeaturePreparation, checked_features, form_inputs, scale_numbers, slot_table
-from loanlab.operators.joins import union_all
 from loanlab.plans.splitting import split_by_loan
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table, require_columns
+from loanlab.sources.tables import APPLICATIONS, FEED, read_messages, read_table
 
 
 def category_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from loanlab.functions.loans import is_labelled, label, scorecard
 from loanlab.operators import metrics, roc
 from loanlab.sources.results import Results
 from loanlab.sources.tables import APPLICATIONS, SCORERS, SCORES, read_table
-from loanlab.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -96,9 +95,9 @@ def evaluation_report(spark: SparkSession, data_dir: str, *, output_dir: str | N
     Writes ``metrics`` (rounded, unlike the returned table), ``confusion_matrices``, ``roc_curves`` and ``comparison``.
     """
     scorers, cases = _read(spark, data_dir)
-    cases = materialize(cases)
-    measured = metrics.mark_best(metrics.evaluate(cases, _SCORER).join(scorers, _SCORER), _SCORER)
-    tables = metrics.report_tables(cases, measured, "scorer_id", ["scorer_name", "n"])
+    measured, curves = metrics.evaluate_with_curves(cases, _SCORER)
+    measured = metrics.mark_best(measured.join(scorers, _SCORER), _SCORER)
+    tables = metrics.report_tables(measured, curves, "scorer_id", ["scorer_name", "n"])
     reported = Results(spark, output_dir).write_all(tables)["metrics"]
     if best := reported.where("is_best").first():
         log.info("best scorer: %s with F1 %.4f", best.scorer_name, best.f1)

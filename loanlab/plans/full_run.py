@@ -12,17 +12,16 @@ from loanlab.concurrency import run_concurrently
 from loanlab.errors import NoInputError
 from loanlab.functions.splits import is_train, seeded_bucket
 from loanlab.operators import metrics
-from loanlab.operators.exploration import chart_tables
+from loanlab.operators.exploration import chart_tables, profile
 from loanlab.operators.training import train
 from loanlab.operators.trees import top_importances
 from loanlab.plans.exploration import PREVIEW_ROWS
 from loanlab.plans.intake import load_exports
-from loanlab.plans.modelling import compare_models, failed_models
+from loanlab.plans.modelling import failed_models, mark_best_model
 from loanlab.plans.serving import save_best
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.csv_files import read_export_lines
 from loanlab.sources.results import Results
-from loanlab.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +36,9 @@ def full_training_run(
 
     Exports need not have loan ids, so lines are split at random by their place in their file and the seed.
 
-    Writes ``applications``, ``refused_files`` and ``unreadable_lines``; ``status_chart``, ``income_chart`` and
-    ``credit_chart``; ``metrics``, ``confusion_matrices``, ``roc_curves``, ``comparison``, ``feature_importance``
-    and ``failed_models``; and saves ``best_model``.
+    Writes ``applications``, ``refused_files`` and ``unreadable_lines``; ``profile``, ``preview``, ``status_chart``,
+    ``income_chart`` and ``credit_chart``; ``metrics``, ``confusion_matrices``, ``roc_curves``, ``comparison``,
+    ``feature_importance`` and ``failed_models``; and saves ``best_model``.
     """
     results = Results(spark, output_dir)
     applications = _load(read_export_lines(spark, exports), results, settings)
@@ -68,20 +67,20 @@ def _load(lines: DataFrame, results: Results, settings: Settings) -> DataFrame:
 
 
 def _explore(applications: DataFrame, results: Results) -> None:
-    first = applications.orderBy(*_LINE_KEY).take(PREVIEW_ROWS)
+    overview = {"profile": profile(applications), "preview": applications.orderBy(*_LINE_KEY).limit(PREVIEW_ROWS)}
+    first = results.write_all(overview | chart_tables(applications))["preview"].take(PREVIEW_ROWS)
     log.info("first rows\n%s", pd.DataFrame(first, columns=applications.columns).to_string(index=False))
-    results.write_all(chart_tables(applications))
 
 
 def _train_and_report(applications: DataFrame, results: Results, settings: Settings) -> DataFrame:
     spark = applications.sparkSession
     training = is_train(seeded_bucket(settings.seed, *_LINE_KEY), settings.train_ratio)
     trained = train(applications.where(training), settings)
-    cases = materialize(trained.cases(applications.where(~training)))
-    measured = compare_models(trained, cases).withColumn("n_rows", F.col("n_train") + F.col("n_test"))
+    measured, curves = metrics.evaluate_with_curves(trained.cases(applications.where(~training)), ["model"])
+    measured = mark_best_model(trained, measured).withColumn("n_rows", F.col("n_train") + F.col("n_test"))
 
     def write_tables() -> DataFrame:
-        tables = metrics.report_tables(cases, measured, "model", ["n_rows", "n_test"])
+        tables = metrics.report_tables(measured, curves, "model", ["n_rows", "n_test"])
         tables["feature_importance"] = top_importances(spark, trained, settings.top_features)
         tables["failed_models"] = failed_models(spark, trained)
         return results.write_all(tables)["metrics"]

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently, run_concurrently, spread
+from loanlab.frames import literal_table
 from loanlab.functions.loans import label
 from loanlab.operators import metrics, roc, tuning
 from loanlab.operators.training import TrainedModels, train, tree_training_set
 from loanlab.plans.splitting import read_split, split_sizes, with_folds
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -84,7 +84,7 @@ def trained_model_metrics(
 ) -> DataFrame:
     """Compare the models on held-out applications and pick the best by F1. Writes ``metrics`` and ``comparison``."""
     trained, test = train_on_history(spark, data_dir, settings)
-    measured = metrics.rounded(compare_models(trained, trained.cases(test)))
+    measured = metrics.rounded(compare_models(trained, test))
     tables = {
         "metrics": measured.select("model", "n_train", "n_test", *metrics.ALL_METRICS, "is_best"),
         "comparison": metrics.comparison(measured, ["model"]),
@@ -153,11 +153,15 @@ def fit_or_load(training: DataFrame, settings: Settings, *models: str) -> Traine
     return TrainedModels.from_pipelines(*map_concurrently(spark, saved.load_model, names))
 
 
-def compare_models(trained: TrainedModels, cases: DataFrame) -> DataFrame:
-    """Sizes, confusion counts and metrics per model, and which ``is_best``; ties go to the one listed first."""
-    models = _fitted_models(cases.sparkSession, trained)
-    measured = metrics.for_every(models, metrics.evaluate(cases, ["model"]), ["model"])
-    return metrics.mark_best(measured.withColumnRenamed("n", "n_test"), ["listed"])
+def compare_models(trained: TrainedModels, test: DataFrame) -> DataFrame:
+    """Sizes, confusion counts and metrics per model on the decided rows of ``test``, and which ``is_best``."""
+    return mark_best_model(trained, metrics.evaluate(trained.cases(test), ["model"]))
+
+
+def mark_best_model(trained: TrainedModels, measured: DataFrame) -> DataFrame:
+    """``measured`` for every model with ``n_train``, ``n_test`` and ``is_best``; ties go to the one listed first."""
+    every_model = metrics.for_every(_fitted_models(measured.sparkSession, trained), measured, ["model"])
+    return metrics.mark_best(every_model.withColumnRenamed("n", "n_test"), ["listed"])
 
 
 def failed_models(spark: SparkSession, trained: TrainedModels) -> DataFrame:

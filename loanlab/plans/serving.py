@@ -10,25 +10,17 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import FORM_COLUMNS
 from loanlab.concurrency import run_concurrently
+from loanlab.frames import literal_table, require_columns, union_all
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import drift, history, metrics
 from loanlab.operators.features import form_inputs
-from loanlab.operators.joins import union_all
 from loanlab.operators.training import TrainedModels, train
 from loanlab.plans.modelling import compare_models, fit_or_load, train_on_history
 from loanlab.plans.splitting import split_by_loan
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import (
-    APPLICATIONS,
-    DECISIONS,
-    FEED,
-    literal_table,
-    read_messages,
-    read_table,
-    require_columns,
-)
-from loanlab.sources.workspace import materialize
+from loanlab.sources.tables import APPLICATIONS, DECISIONS, FEED, read_messages, read_table
+from loanlab.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +37,7 @@ def score_new_applications(
     require_columns(read_table(spark, data_dir, FEED), ["event_id", "loan_id", *form_inputs(settings)])
     trained, test = train_on_history(spark, data_dir, settings)
     results = Results(spark, output_dir)
-    save_best(results, trained, compare_models(trained, trained.cases(test)))
+    save_best(results, trained, compare_models(trained, test))
     return score_with_saved_model(spark, data_dir, output_dir=results.folder)
 
 

@@ -8,15 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table, union_all
 from loanlab.functions.loans import is_approved, is_labelled, label
 from loanlab.functions.splits import is_train, loan_bucket, split_name
 from loanlab.operators.exploration import with_share
 from loanlab.operators.features import number_inputs
 from loanlab.operators.imputation import out_of_fold_fill_statistics
-from loanlab.operators.joins import union_all
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, literal_table, read_table
+from loanlab.sources.tables import APPLICATIONS, read_table
 
 
 def train_test_split(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanlab.operators.joins import lookup_join
 from loanlab.sources import filesystem
 from loanlab.sources.tables import CSV_LINES, read_table, table_path
-from loanlab.sources.workspace import materialize
+from loanlab.workspace import materialize
 
 _CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loanlab.concurrency import map_concurrently
-from loanlab.errors import MissingResultError
+from loanlab.errors import MissingResultError, StaleVersionError
 from loanlab.sources import filesystem
-from loanlab.sources.workspace import new_folder
+from loanlab.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -98,13 +98,15 @@ class Table:
         return self._write(rows, self.next_version() if version is None else version, _FULL)
 
     def add(self, rows: DataFrame, version: int) -> DataFrame:
-        """Append or upsert ``rows``, and return them as written. Adding a version again changes nothing."""
+        """Append or upsert ``rows``, and return them as written. Repeating the last version changes nothing."""
         written = self._write(rows, version, _CHANGE)
         if self.merge and len(self._live_paths()) > self.compact_after:
             self.replace(self.read(before=version + 1), version)
         return written
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+        if version < self.next_version() - 1:
+            raise StaleVersionError(f"{self.path} is past version {version}; start over in a new output folder")
         path = _new_path(self.path, version, kind)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         log.info("wrote %s", path)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
-from loanlab.errors import MissingColumnsError
+from loanlab.frames import require_columns
 
 APPLICATIONS = "loan_applications"
 CSV_LINES = "loan_csv_lines"
@@ -29,13 +26,6 @@ STREAM_SCHEMAS = {
 }
 
 
-def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
-    """``rows``, after checking before any work starts that it has all ``needed`` columns."""
-    if missing := [name for name in dict.fromkeys(needed) if name not in rows.columns]:
-        raise MissingColumnsError(missing)
-    return rows
-
-
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies."""
     return f"{data_dir}/{name}.parquet"
@@ -59,10 +49,3 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream accepts a plain path only if it is a folder. Written as a glob, it may also be a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))
-
-
-def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Model parameters as a DataFrame. Going through Arrow keeps Python workers out of the plan."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)

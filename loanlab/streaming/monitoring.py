@@ -9,14 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table, union_all
 from loanlab.functions.loans import label
 from loanlab.operators import imputation
 from loanlab.operators.history import DECISION_ORDER, MESSAGE_ORDER
-from loanlab.operators.joins import union_all
 from loanlab.operators.metrics import CELLS
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import DECISIONS, FEED, literal_table, stream_table
+from loanlab.sources.tables import DECISIONS, FEED, stream_table
 from loanlab.streaming.messages import first_deliveries, scored_feed
 from loanlab.streaming.runner import run_batches
 

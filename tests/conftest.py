@@ -8,10 +8,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-from loanlab.operators import categories, joins, ordering
 from loanlab.plans.modelling import save_trained_models, train_and_score_all_models
 from loanlab.settings import Settings
 from tests.awkward_tables import write_awkward_tables
+from tests.support import SCHEMAS, deliver, large_table_routes
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -44,6 +45,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in SCHEMAS:
+        deliver(folder, table, [])
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def saved(spark: SparkSession, data_dir: str, tmp_path_factory: pytest.TempPathFactory) -> Settings:
     """Settings under which jobs use one set of full-size models, fitted on ``data_dir``."""
@@ -59,16 +68,6 @@ def predictions(spark: SparkSession, data_dir: str, saved: Settings) -> dict[str
 
 
 @pytest.fixture
-def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small tables down the routes that large ones take: no broadcast, hot keys, many partitions and blocks."""
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(joins, "_PROBE_FRACTION", 1.0)
-    monkeypatch.setattr(ordering, "BLOCK_BITS", 2)
-    monkeypatch.setattr(categories, "INLINE_VALUES", 0)
-    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for key, value in options.items():
-        spark.conf.set(key, value)
-    yield
-    for key in options:
-        spark.conf.unset(key)
+def as_if_huge(spark: SparkSession) -> Iterator[None]:
+    with large_table_routes(spark):
+        yield

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import importlib.util
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import duckdb
@@ -12,11 +13,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_type
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.jobs import Job
+from loanlab.operators import categories, joins, ordering
 from loanlab.settings import Settings
 
 QUICK = Settings(forest_trees=4, boosting_rounds=3, tree_depth=3, logistic_iterations=10, svm_iterations=5)
@@ -40,6 +43,22 @@ SCHEMAS = {
 }
 
 
+@contextmanager
+def large_table_routes(spark: SparkSession) -> Iterator[None]:
+    """Send small tables down the routes that large ones take: no broadcast, hot keys, many partitions and blocks."""
+    options = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, ExitStack() as cleanup:
+        patch.setattr(joins, "BROADCAST_BYTES", -1)
+        patch.setattr(joins, "HOT_KEY_ROWS", 20)
+        patch.setattr(joins, "_PROBE_FRACTION", 1.0)
+        patch.setattr(ordering, "BLOCK_BITS", 2)
+        patch.setattr(categories, "INLINE_VALUES", 0)
+        for key, value in options.items():
+            spark.conf.set(key, value)
+            cleanup.callback(spark.conf.unset, key)
+        yield
+
+
 def deliver(data_dir: str | Path, table: str, rows: Iterable[Mapping], without: Iterable[str] = ()) -> str:
     """Add one Parquet file to a table, with null for any field that a row leaves out."""
     folder = Path(data_dir) / f"{table}.parquet"

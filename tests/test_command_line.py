@@ -30,7 +30,8 @@ def test_the_whole_job_compares_five_models_on_the_exports(spark, data_dir, tmp_
     results = Results(spark, str(tmp_path))
     sizes = {"metrics": 5, "confusion_matrices": 20, "comparison": 20, "feature_importance": 45, "failed_models": 0}
     assert {name: results.read(name).count() for name in sizes} == sizes
-    assert all(map(results.has, ["status_chart", "income_chart", "credit_chart", "roc_curves", "best_model"]))
+    for name in ("profile", "preview", "status_chart", "income_chart", "credit_chart", "roc_curves", "best_model"):
+        assert results.has(name)
 
 
 def test_the_whole_job_runs_on_csv_files_with_settings_from_file_and_options(spark, small_dir, tmp_path, caplog):

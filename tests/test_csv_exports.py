@@ -9,11 +9,11 @@ import re
 
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table
 from loanlab.functions import csv_text
 from loanlab.plans.intake import csv_damaged_lines, csv_inferred_schema, csv_load_applications
 from loanlab.sources.csv_files import read_export_lines
 from loanlab.sources.results import Results
-from loanlab.sources.tables import literal_table
 from tests.awkward_tables import HEADER
 
 

@@ -18,7 +18,7 @@ from loanlab.plans.encoding import model_ready_features
 from loanlab.plans.modelling import train_on_history
 from loanlab.sources.results import Results
 from loanlab.sources.tables import APPLICATIONS, FEED, read_table
-from tests.support import QUICK, pairwise_auc
+from tests.support import QUICK, deliver, pairwise_auc
 
 
 @pytest.fixture(scope="module")
@@ -90,6 +90,16 @@ def test_coefficients_reach_the_loss_of_newtons_method(spark, data_dir, saved, f
     assert weights.train_loss[0] == pytest.approx(mean_log_loss(labels, sigmoid(design @ best)), abs=0.002)
 
 
+@pytest.mark.parametrize("first_approved", [0, 20, 40])
+def test_coefficients_are_finite_and_fit_when_the_classes_separate(spark, tmp_path, first_approved):
+    rows = [
+        {"loan_id": loan, "loan_amount_term": 300 + loan, "loan_status": "Y" if loan >= first_approved else "N"}
+        for loan in range(40)
+    ]
+    weights = explanation.logistic_coefficients(spark, deliver(tmp_path, APPLICATIONS, rows)).toPandas()
+    assert np.isfinite(weights.weight).all() and (weights.train_loss < 0.002).all()
+
+
 def test_linear_contributions_add_up_to_the_prediction(spark, data_dir, saved, predictions):
     parts = explanation.linear_contributions(spark, data_dir, settings=saved).toPandas()
     loans = parts.groupby("loan_id")

@@ -2,44 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from loanlab.jobs import all_jobs
-from tests.support import SCHEMAS, assert_matches_sql, deliver, sql_of
+from tests.support import assert_matches_sql, large_table_routes, sql_of
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(job)}
 
-each_job = pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
-    for table in SCHEMAS:
-        deliver(folder, table, [])
-    return str(folder)
+# The fixture that holds a scenario's tables, and whether they are treated as if they were large.
+SCENARIOS = {
+    "lender": ("data_dir", False),
+    "awkward": ("awkward_dir", False),
+    "large_routes": ("awkward_dir", True),
+    "empty": ("empty_dir", False),
+}
 
 
-def test_all_statements_are_found():
-    assert len(JOBS) == 52
+@pytest.fixture(scope="module", params=SCENARIOS)
+def comparisons(request, spark) -> Iterator[dict[str, Future]]:
+    """The comparison of each selected job in one scenario. Small jobs mostly wait, so several run at a time."""
+    tables, as_if_large = SCENARIOS[request.param]
+    folder = request.getfixturevalue(tables)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
 
+    def compare(name: str) -> None:
+        assert_matches_sql(JOBS[name](spark, folder), sql_of(JOBS[name]), folder)
 
-@each_job
-def test_on_the_lender_tables(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), sql_of(job), data_dir)
+    with large_table_routes(spark) if as_if_large else nullcontext(), ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, name) for name in JOBS if name in selected}
 
 
-@each_job
-def test_on_awkward_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
-
-
-@each_job
-@pytest.mark.usefixtures("as_if_huge")
-def test_on_the_routes_for_large_tables(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), sql_of(job), awkward_dir)
+def test_all_statements_are_found():
+    assert len(JOBS) == 52
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), sql_of(job), empty_dir)
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -8,12 +8,13 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table
 from loanlab.operators import drift, metrics, roc
 from loanlab.plans import evaluation_sql, exploration_sql
 from loanlab.plans.evaluation import evaluation_report
 from loanlab.plans.exploration import exploration_report
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, literal_table, read_table
+from loanlab.sources.tables import APPLICATIONS, read_table
 from tests.support import assert_matches_sql, assert_same_rows
 
 CASE = "label int, prediction int, score double"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from loanlab.errors import EncodingError, MissingColumnsError
+from loanlab.frames import literal_table
 from loanlab.functions.loans import income_features
 from loanlab.functions.splits import is_train, loan_bucket, seeded_bucket
 from loanlab.operators import categories
@@ -24,7 +25,7 @@ from loanlab.plans.encoding import model_ready_features, prepare_feature_table
 from loanlab.plans.splitting import read_split, train_test_split
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
-from loanlab.sources.tables import APPLICATIONS, literal_table, read_table
+from loanlab.sources.tables import APPLICATIONS, read_table
 from tests.support import SCHEMAS, assert_same_rows, bucket_of, deliver, stored_sides
 
 

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from loanlab.errors import MissingResultError
+from loanlab.errors import MissingResultError, StaleVersionError
+from loanlab.frames import literal_table
 from loanlab.sources.results import Results, Table
-from loanlab.sources.tables import literal_table
-from loanlab.sources.workspace import shared_folder
+from loanlab.workspace import shared_folder
 
 
 def ids(rows) -> list[int]:
@@ -44,6 +44,14 @@ def test_adding_a_version_again_changes_nothing(spark, tmp_path):
     assert (ids(table.read()), ids(table.read(before=1))) == ([0, 1], [0])
 
 
+def test_a_writer_that_has_lost_its_place_is_stopped(spark, tmp_path):
+    table = Table(spark, str(tmp_path))
+    for version in (0, 1):
+        table.add(spark.range(1), version)
+    with pytest.raises(StaleVersionError):
+        table.add(spark.range(2), 0)
+
+
 def test_compaction_and_replays_keep_an_upserted_table_the_same(spark, tmp_path):
     schema = "id bigint, n bigint"
     table = Table(spark, str(tmp_path), schema, lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n")), 2)
