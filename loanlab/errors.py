@@ -29,6 +29,10 @@ class TrainingError(LoanlabError, RuntimeError):
     """No model could be fitted."""
 
 
+class MixedModelsError(LoanlabError, ValueError):
+    """Saved models that are used together were fitted on different rows or features."""
+
+
 class MissingResultError(LoanlabError, FileNotFoundError):
     """A table or model is read before any job has written it."""
 

@@ -23,9 +23,13 @@ def loan_bucket() -> Column:
     return (mixed * _SECOND_MULTIPLIER % _MODULUS % BUCKETS).cast("int")
 
 
-def seeded_bucket(seed: int, *keys: str) -> Column:
-    """A pseudo-random bucket from 0 to 999 for keys of any type; each seed deals the rows anew."""
-    return F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(BUCKETS)).cast("int")
+def line_bucket(seed: int) -> Column:
+    """A pseudo-random bucket from 0 to 999 for ``file_id`` and ``line_no``; each seed deals the lines anew.
+
+    Of a file's path only the name counts, so a copy of the exports in another folder is split the same way.
+    """
+    file_name = F.substring_index(F.col("file_id").cast("string"), "/", -1)
+    return F.pmod(F.xxhash64(F.lit(seed), file_name, "line_no"), F.lit(BUCKETS)).cast("int")
 
 
 def is_train(bucket: Column, train_ratio: float) -> Column:

@@ -62,18 +62,14 @@ class CsvExports:
 
     def __init__(self, lines: DataFrame, required: Sequence[str], skip: DataFrame | None = None):
         headers = _headers(lines) if skip is None else _headers(lines).join(skip, "file_id", "left_anti")
-        self._layouts = materialize(
-            headers.select(
-                "file_id",
-                _lacking(required).alias("missing_required"),
-                (F.size(_lacking(required)) == 0).alias("accepted"),
-                F.size("names").alias("n_columns"),
-                *(
-                    (F.array_position("names", header) - 1).cast("int").alias(f"{name}_at")
-                    for header, name in COLUMN_OF_HEADER.items()
-                ),
-            )
+        layouts = headers.withColumn("missing_required", _lacking(required)).selectExpr(
+            "file_id",
+            "missing_required",
+            "size(missing_required) = 0 AS accepted",
+            "size(names) AS n_columns",
+            *(f"int(array_position(names, '{header}') - 1) AS {name}_at" for header, name in COLUMN_OF_HEADER.items()),
         )
+        self._layouts = materialize(layouts)
         accepted = self._layouts.where("accepted").drop("accepted", "missing_required")
         self._records = lookup_join(lines.where(_is_record()), accepted, ["file_id"])
         self._is_readable = csv_text.is_well_quoted(F.col("line_text"))

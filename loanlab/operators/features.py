@@ -87,6 +87,16 @@ class Encoding(NamedTuple):
         """The numbers and categories that the slots belong to."""
         return [*self.numbers, *self.modes]
 
+    @property
+    def prepared(self) -> list[str]:
+        """The columns that :meth:`FeatureEncoder.prepare` adds, one per feature."""
+        return [PREPARED + feature for feature in self.features]
+
+    def plain(self) -> Encoding:
+        """The same fills and categories, without scales or bins."""
+        slots = [Slot(slot.feature) if slot.value is None else slot for slot in self.slots]
+        return self._replace(slots=slots, scaled=False, edges=None)
+
     def slots_of(self, feature: str) -> list[Slot]:
         """The slots of one feature, in order."""
         return [slot for slot in self.slots if slot.feature == feature]
@@ -123,7 +133,7 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def with_scales(self, rows: DataFrame) -> FeatureEncoder:
         """An encoder that divides each slot by its deviation, given the rows that this one was fitted on."""
-        plain = self.encoding._replace(scaled=False, edges=None)
+        plain = self.encoding.plain()
         numbers = _number_slots(self._plain_numbers(rows), plain.numbers)
         return self.of(plain._replace(slots=[*numbers, *plain.slots[len(numbers) :]], scaled=True))
 
@@ -165,14 +175,13 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like ``transform``, but ``features`` is a plain ``array<double>``."""
-        encoded = self.prepare(rows).withColumn("features", self.slot_array())
-        return encoded.drop(*(PREPARED + name for name in self.encoding.features))
+        return self.prepare(rows).withColumn("features", self.slot_array()).drop(*self.encoding.prepared)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.encode(dataset).withColumn("features", array_to_vector("features"))
 
     def _plain_numbers(self, rows: DataFrame) -> DataFrame:
-        plain = self.encoding._replace(scaled=False, edges=None)
+        plain = self.encoding.plain()
         numbers = (F.col(PREPARED + name).alias(name) for name in plain.numbers)
         return _with_prepared_numbers(rows, plain).select(*numbers)
 

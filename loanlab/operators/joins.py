@@ -6,7 +6,7 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
@@ -21,8 +21,8 @@ _PROBE_FRACTION = 0.002
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are small enough to send to every executor."""
-    row_bytes = sum((_bytes_of(field) for field in rows.schema), F.lit(8).cast("long"))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    row_bytes = " + ".join(["8L", *map(_bytes_of, rows.schema)])
+    return (rows.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
 def hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
@@ -72,9 +72,9 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, mat
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _bytes_of(field: StructField) -> Column:
+def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
         raise TypeError(f"cannot measure the nested column {field.name}")
     if isinstance(field.dataType, StringType):
-        return F.coalesce(F.octet_length(field.name), F.lit(0)) + 16
-    return F.lit(8)
+        return f"coalesce(octet_length(`{field.name}`), 0) + 16"
+    return "8"

@@ -23,11 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
-from loanlab.errors import TrainingError
+from loanlab.errors import MixedModelsError, TrainingError
 from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
-from loanlab.operators.features import PREPARED, Encoding, FeatureEncoder, FeaturePreparation
+from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.settings import Settings
 from loanlab.workspace import materialize
 
@@ -76,13 +76,16 @@ class TrainedModels:
 
     @classmethod
     def from_pipelines(cls, *pipelines: PipelineModel) -> TrainedModels:
-        """The inverse of :meth:`pipeline`. Models that shared an encoder do so again."""
+        """The inverse of :meth:`pipeline`, for models of one fit. Those that shared an encoder do so again."""
         fits = {}
         for pipeline in pipelines:
             encoder, model = pipeline.stages
             shared = next((fit.encoder for fit in fits.values() if fit.encoder.encoding == encoder.encoding), encoder)
             (name,) = (name for name, kind in MODEL_TYPES.items() if isinstance(model, kind))
             fits[name] = Fit(shared, model)
+        first, *others = (fit.encoder.encoding.plain() for fit in fits.values())
+        if any(other != first for other in others):
+            raise MixedModelsError(f"{', '.join(fits)} were not fitted together; save them again in one run")
         return cls(fits)
 
     @property
@@ -119,7 +122,7 @@ class TrainingSet:
     """
 
     def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
-        content = ["label", *(PREPARED + name for name in encoder.encoding.features)]
+        content = ["label", *encoder.encoding.prepared]
         counted = materialize(encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count())
         self.encoder = encoder
         self.size = counted.count()
@@ -215,7 +218,7 @@ def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataF
 
 
 def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
-    rows = encoder.prepare(rows)
+    rows = encoder.prepare(rows).select(*keep, *encoder.encoding.prepared)
     if any(name in TREE_MODELS for name in models):
         rows = rows.withColumn("features", array_to_vector(encoder.slot_array()))
     for name, model in models.items():

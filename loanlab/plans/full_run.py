@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlab.concurrency import run_concurrently
 from loanlab.errors import NoInputError
-from loanlab.functions.splits import is_train, seeded_bucket
+from loanlab.functions.splits import is_train, line_bucket
 from loanlab.operators import metrics
 from loanlab.operators.exploration import chart_tables, profile
 from loanlab.operators.training import train
@@ -34,7 +34,7 @@ def full_training_run(
 ) -> DataFrame:
     """Load CSV exports, explore them, train and compare the models, and return their rounded metrics.
 
-    Exports need not have loan ids, so lines are split at random by their place in their file and the seed.
+    Exports need not have loan ids, so lines are split at random by their file's name, their number and the seed.
 
     Writes ``applications``, ``refused_files`` and ``unreadable_lines``; ``profile``, ``preview``, ``status_chart``,
     ``income_chart`` and ``credit_chart``; ``metrics``, ``confusion_matrices``, ``roc_curves``, ``comparison``,
@@ -74,7 +74,7 @@ def _explore(applications: DataFrame, results: Results) -> None:
 
 def _train_and_report(applications: DataFrame, results: Results, settings: Settings) -> DataFrame:
     spark = applications.sparkSession
-    training = is_train(seeded_bucket(settings.seed, *_LINE_KEY), settings.train_ratio)
+    training = is_train(line_bucket(settings.seed), settings.train_ratio)
     trained = train(applications.where(training), settings)
     measured, curves = metrics.evaluate_with_curves(trained.cases(applications.where(~training)), ["model"])
     measured = mark_best_model(trained, measured).withColumn("n_rows", F.col("n_train") + F.col("n_test"))

@@ -101,7 +101,7 @@ def retrain_with_new_decisions(spark: SparkSession, data_dir: str, *, settings:
 
 def save_best(results: Results, trained: TrainedModels, measured: DataFrame) -> None:
     """Save the model that ``measured`` marks as best, with its preparation, as ``best_model``."""
-    best = measured.where("is_best").first()
+    best = metrics.rounded(measured).where("is_best").first()
     log.info("best model: %s with F1 %s", best.model, best.f1)
     results.save_model(BEST_MODEL, trained.pipeline(best.model))
 

@@ -76,6 +76,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in listed] == list(all_jobs())
 
 
+def test_the_readme_names_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in readme] == []
+
+
 @pytest.mark.parametrize(
     ("overrides", "complaint"),
     [

@@ -15,7 +15,7 @@ from loanlab.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from loanlab.errors import EncodingError, MissingColumnsError
 from loanlab.frames import literal_table
 from loanlab.functions.loans import income_features
-from loanlab.functions.splits import is_train, loan_bucket, seeded_bucket
+from loanlab.functions.splits import is_train, line_bucket, loan_bucket
 from loanlab.operators import categories
 from loanlab.operators.binning import bin_edges, to_bins
 from loanlab.operators.features import FeaturePreparation, checked_features
@@ -55,13 +55,13 @@ def test_loan_buckets_are_exact_for_every_size_of_id(spark):
     assert dict(buckets.collect()) == {loan: bucket_of(loan) for loan in ids}
 
 
-def test_a_seeded_split_depends_on_the_seed_but_not_on_partitions(spark):
-    def training_ids(seed: int, partitions: int) -> set:
-        rows = spark.range(5000, numPartitions=partitions)
-        return set(rows.where(is_train(seeded_bucket(seed, "id"), 0.8)).collect())
+def test_the_split_of_lines_depends_on_the_seed_but_not_on_folder_or_partitions(spark):
+    def training_lines(seed: int, folder: str = "/inbox", partitions: int = 1) -> set:
+        lines = spark.range(5000, numPartitions=partitions).selectExpr("id AS line_no", f"'{folder}/a.csv' AS file_id")
+        return {line.line_no for line in lines.where(is_train(line_bucket(seed), 0.8)).collect()}
 
-    assert training_ids(42, 1) == training_ids(42, 7) != training_ids(43, 1)
-    assert len(training_ids(42, 1)) == pytest.approx(4000, abs=2 * math.sqrt(5000))
+    assert training_lines(42) == training_lines(42, "/archive", 7) != training_lines(43)
+    assert len(training_lines(42)) == pytest.approx(4000, abs=2 * math.sqrt(5000))
 
 
 def test_both_sides_are_written_with_all_their_columns(spark, small_dir, tmp_path):

@@ -7,9 +7,9 @@ from dataclasses import replace
 import pandas as pd
 import pytest
 
-from loanlab.errors import MissingColumnsError
+from loanlab.errors import MissingColumnsError, MixedModelsError
 from loanlab.plans import serving, serving_sql
-from loanlab.plans.modelling import train_on_history
+from loanlab.plans.modelling import save_trained_models, train_on_history
 from loanlab.sources.tables import APPLICATIONS, DECISIONS, FEED, read_table
 from tests.support import (
     QUICK,
@@ -46,6 +46,14 @@ def test_a_saved_model_scores_as_the_fitted_one_without_the_history(spark, awkwa
     assert_same_rows(scored.collect(), expected.select(scored.columns).collect())
 
 
+def test_saved_models_of_different_runs_are_not_mixed(spark, small_dir, awkward_dir, tmp_path):
+    sources = {"logistic_regression": small_dir, "decision_tree": awkward_dir}
+    for model, source in sources.items():
+        save_trained_models(spark, source, output_dir=str(tmp_path), settings=replace(QUICK, models=(model,)))
+    with pytest.raises(MixedModelsError):
+        train_on_history(spark, small_dir, replace(QUICK, saved_models=str(tmp_path)), *sources)
+
+
 def test_an_incomplete_form_is_refused_before_any_training(spark, tmp_path):
     data_dir = deliver(tmp_path, FEED, [{"event_id": 1, "loan_id": 1}], without=["credit_history"])
     with pytest.raises(MissingColumnsError, match="credit_history"):

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -119,6 +121,30 @@ def test_csv_files_are_picked_up_as_they_are_dropped_into_a_folder(spark, tmp_pa
     assert Results(spark, output).read("intake_applications").count() == 3
 
 
+def test_with_an_interval_a_stream_keeps_its_table_current_until_stopped(spark, awkward_dir, tmp_path):
+    stream, results = scoring.stream_current_predictions, Results(spark, str(tmp_path / "output"))
+    inbox, staging = deliver(tmp_path / "input", FEED, []), tmp_path / "staging"
+    arrive(awkward_dir, staging, FEED, slice(2))
+
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(
+            stream, spark, inbox, output_dir=results.folder, settings=Settings(trigger_interval="1 second")
+        )
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for file in sorted(staging.glob("*/*")):
+                file.rename(Path(inbox) / file.parent.name / f"new-{file.name}")
+                # A look at the folder that began before the file arrived may end the first wait.
+                query.processAllAvailable()
+                query.processAllAvailable()
+                assert_matches_sql(scoring.read_current_predictions(results), sql_of(stream), inbox)
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), sql_of(stream), inbox)
+
+
 def test_a_stream_leaves_the_session_as_it_found_it(spark, awkward_dir):
     before = spark.conf.getAll
     scoring.stream_scorecard(spark, awkward_dir)
