@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from loanlab.columns import COLUMN_OF_HEADER, FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions import csv_text
 from loanlab.functions.numbers import finite, finite_columns
-from loanlab.operators.joins import lookup_join
+from loanlab.operators.joins import lookup_join, shuffle_join
 from loanlab.workspace import materialize
 
 LOADED_COLUMNS = tuple(COLUMN_OF_HEADER.values())
@@ -48,7 +48,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     declared = lines.where(F.col("line_no") == 1).select(
         "file_id", F.posexplode(csv_text.header_names(text)).alias("place", "column_name")
     )
-    return declared.join(found, ["file_id", "place"], "left").select(
+    return shuffle_join(declared, found, ["file_id", "place"], "left").select(
         "file_id",
         (F.col("place") + 1).alias("column_no"),
         "column_name",
@@ -61,7 +61,7 @@ class CsvExports:
     """Exports whose headers have been checked for the ``required`` names, but for any ``file_id`` in ``skip``."""
 
     def __init__(self, lines: DataFrame, required: Sequence[str], skip: DataFrame | None = None):
-        headers = _headers(lines) if skip is None else _headers(lines).join(skip, "file_id", "left_anti")
+        headers = _headers(lines) if skip is None else shuffle_join(_headers(lines), skip, ["file_id"], "left_anti")
         layouts = headers.withColumn("missing_required", _lacking(required)).selectExpr(
             "file_id",
             "missing_required",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.loans import combined_income, is_approved
 from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.categories import sum_by_value
+from loanlab.operators.joins import shuffle_join
 from loanlab.operators.quantiles import box_statistics, quartiles
 
 _Z_95 = 1.96
@@ -100,9 +101,9 @@ def summarize_branches(applications: DataFrame) -> DataFrame:
         F.avg(approved).alias("rate"),
         F.avg(F.when(finite("credit_history") == 1, approved)).alias("good_credit_rate"),
     )
-    incomes = applications.select(F.col("branch_id").alias("branch"), combined_income().alias("income"))
-    spread = quartiles(incomes, ["branch"], "income").drop("n")
-    return rates.join(spread, F.col("branch_id").eqNullSafe(F.col("branch")), "left").drop("branch")
+    incomes = applications.select("branch_id", combined_income().alias("income"))
+    spread = quartiles(incomes, ["branch_id"], "income").drop("n")
+    return shuffle_join(rates, spread, ["branch_id"], "left", match_nulls=True)
 
 
 def _approval_counts(applications: DataFrame, by: Sequence[str]) -> DataFrame:

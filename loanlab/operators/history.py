@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions.loans import is_labelled
 from loanlab.functions.numbers import finite_columns
+from loanlab.operators.joins import shuffle_join
 
 HISTORY_COLUMNS = ("loan_id", "branch_id", *FORM_COLUMNS, "loan_status")
 
@@ -26,7 +27,7 @@ def decided_applications(feed: DataFrame, decisions: DataFrame) -> DataFrame:
     """Each loan's latest message with the status of its final decision, where that is an approval or rejection."""
     messages = _latest(feed, MESSAGE_ORDER, ["branch_id", *FORM_COLUMNS])
     outcomes = _latest(decisions, DECISION_ORDER, ["loan_status"]).where(is_labelled())
-    return _as_history(messages.join(outcomes, "loan_id"))
+    return _as_history(shuffle_join(messages, outcomes, ["loan_id"]))
 
 
 def one_per_loan(applications: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def upsert(history: DataFrame, changes: DataFrame) -> DataFrame:
     fields = F.struct(*(name for name in HISTORY_COLUMNS if name != "loan_id"))
     old, new = history.select("loan_id", fields.alias("old")), changes.select("loan_id", fields.alias("new"))
     action = F.when(F.isnull("new"), "kept").when(F.isnull("old"), "inserted").otherwise("updated")
-    merged = old.join(new, "loan_id", "full").withColumn("row", F.coalesce("new", "old"))
+    merged = shuffle_join(old, new, ["loan_id"], "full").withColumn("row", F.coalesce("new", "old"))
     return merged.select("loan_id", "row.*", action.alias("merge_action"))
 
 

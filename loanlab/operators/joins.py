@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a single key holds a large part of the rows."""
+"""Joins that broadcast only what is measured to be small, and stay balanced when one key holds many of the rows."""
 
 from __future__ import annotations
 
@@ -35,6 +35,16 @@ def hot_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.fingerprint for row in frequent.orderBy(F.desc("count"), "fingerprint").take(MAX_HOT_KEYS)]
 
 
+def shuffle_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
+) -> DataFrame:
+    """Join two tables that both grow with the data and have no hot key.
+
+    Left to itself, Spark goes by estimates from the compressed input, and may broadcast even the larger side.
+    """
+    return _join(rows, other.hint("merge"), keys, how, match_nulls)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", match_nulls: bool = False
 ) -> DataFrame:
@@ -53,15 +63,14 @@ def skew_safe_join(
     """Inner, left, semi or anti join to a table of any size with one row per key.
 
     Rows with a hot key stay where they are and get their at most ``MAX_HOT_KEYS`` partners by broadcast. All other
-    rows are joined by a shuffle, which is asked for explicitly because Spark would go by the compressed size and
-    broadcast many millions of rows.
+    rows are joined by a shuffle.
     """
     hot = hot_fingerprints(rows, keys)
     if not hot:
-        return _join(rows, lookup.hint("merge"), keys, how, match_nulls)
+        return shuffle_join(rows, lookup, keys, how, match_nulls)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)
     in_place = _join(rows.where(is_hot), F.broadcast(lookup.where(is_hot)), keys, how, match_nulls)
-    return in_place.unionByName(_join(rows.where(~is_hot), lookup.hint("merge"), keys, how, match_nulls))
+    return in_place.unionByName(shuffle_join(rows.where(~is_hot), lookup, keys, how, match_nulls))
 
 
 def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:

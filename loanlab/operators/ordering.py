@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlab.operators.joins import shuffle_join
 from loanlab.workspace import materialize
 
 BLOCK_BITS = 16
@@ -51,9 +52,9 @@ def running_totals(ordered: DataFrame, by: Sequence[str], counts: Sequence[str])
         *((F.sum(name).over(up_to_block) - F.col(name)).alias(f"_{name}_before") for name in counts),
         *(F.sum(name).over(all_blocks).alias(f"{name}_total") for name in counts),
     )
+    within_blocks = rows.withColumns({f"{name}_upto": F.sum(name).over(inside) for name in counts})
     return (
-        rows.withColumns({f"{name}_upto": F.sum(name).over(inside) for name in counts})
-        .join(offsets, "_cell")
+        shuffle_join(within_blocks, offsets, ["_cell"])
         .withColumns({f"{name}_upto": F.col(f"{name}_upto") + F.col(f"_{name}_before") for name in counts})
         .drop("_cell", POSITION, *(f"_{name}_before" for name in counts))
     )

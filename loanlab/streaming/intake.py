@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.loans import label
 from loanlab.operators.csv_exports import CsvExports
+from loanlab.operators.joins import shuffle_join
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.csv_files import has_line_table, number_lines, stream_export_text
 from loanlab.sources.results import Results
@@ -48,7 +49,7 @@ def stream_csv_intake(
                 F.count_if(label() == 0).alias("n_rejected"),
             )
         )
-        log.add(checked.files().join(counts, "file_id", "left").fillna(0), batch_id)
+        log.add(shuffle_join(checked.files(), counts, ["file_id"], "left").fillna(0), batch_id)
 
     run_batches(arriving, load, results, "intake_log", settings)
     return log.read()

@@ -13,6 +13,7 @@ from loanlab.frames import literal_table, union_all
 from loanlab.functions.loans import label
 from loanlab.operators import imputation
 from loanlab.operators.history import DECISION_ORDER, MESSAGE_ORDER
+from loanlab.operators.joins import lookup_join
 from loanlab.operators.metrics import CELLS
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
@@ -99,9 +100,9 @@ def stream_live_confusion(
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         changes = standings.add(_latest_standings(batch), batch_id)
-        earlier = standings.read_unmerged(before=batch_id).join(changes, "loan_id", "left_semi")
-        moves = [_cells(earlier, -1), _cells(earlier.unionByName(changes), 1)]
-        counts = union_all([empty_cells, matrix.read(before=batch_id), *moves])
+        all_earlier = standings.read_unmerged(before=batch_id)
+        earlier = lookup_join(all_earlier, changes.select("loan_id"), ["loan_id"], "left_semi")
+        counts = union_all([empty_cells, matrix.read(before=batch_id), _moves(earlier, changes)])
         matrix.replace(counts.groupBy("label", "prediction").agg(F.sum("n").alias("n")), batch_id)
 
     run_batches(news, add_batch, results, "live_confusion", settings)
@@ -109,9 +110,16 @@ def stream_live_confusion(
 
 
 def _latest_standings(news: DataFrame) -> DataFrame:
-    return news.groupBy("loan_id").agg(F.max("message").alias("message"), F.max("decision").alias("decision"))
+    return news.groupBy("loan_id").agg(*(F.max(name).alias(name) for name in news.columns if name != "loan_id"))
 
 
-def _cells(news: DataFrame, weight: int) -> DataFrame:
-    """The cell of each loan that has both a prediction and a label."""
-    return _latest_standings(news).select("decision.label", "message.prediction", F.lit(weight).alias("n")).dropna()
+def _moves(earlier: DataFrame, changes: DataFrame) -> DataFrame:
+    """An ``n`` of -1 in the cell that a changed loan was in and of 1 in the one it is in now, where it has one."""
+    news = earlier.selectExpr("*", "message AS old_message", "decision AS old_decision").unionByName(
+        changes, allowMissingColumns=True
+    )
+    cells = """stack(2,
+        old_decision.label, old_message.prediction, -1,
+        decision.label, message.prediction, 1
+    ) AS (label, prediction, n)"""
+    return _latest_standings(news).selectExpr(cells).dropna()

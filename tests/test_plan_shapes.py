@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.operators import joins, ordering
-from loanlab.plans import cleaning, encoding, evaluation
+from loanlab.plans import cleaning, encoding, evaluation, exploration, intake
 from loanlab.plans.modelling import train_on_history
 from loanlab.sources.tables import FEED, read_table
 
@@ -51,6 +51,18 @@ def test_evaluation_reads_only_the_columns_and_rows_it_needs(spark, small_dir, p
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("job", [evaluation.roc_curves, exploration.branch_summary, intake.csv_inferred_schema])
+def test_tables_that_grow_with_the_data_are_not_broadcast_on_an_estimate(spark, small_dir, plan_of, job):
+    result = job(spark, small_dir)
+    result.collect()
+    assert "Broadcast" not in plan_of(result)
+
+
+def test_running_totals_shuffle_their_rows_once_for_window_and_join(spark, plan_of):
+    plan = plan_of(ordering.number_rows(spark.range(100).withColumn("group", F.col("id") % 2), ["group"], ["id"]))
+    assert len(re.findall(r"Exchange\nInput .*\bid#", plan)) == 1
+
+
 def test_a_lookup_is_broadcast_only_if_it_proves_small(spark, plan_of, monkeypatch):
     rows, lookup = spark.range(100), spark.range(100).withColumn("text", F.lit("x" * 100))
     assert "BroadcastHashJoin" in plan_of(joins.lookup_join(rows, lookup, ["id"]))
