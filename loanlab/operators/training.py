@@ -48,10 +48,10 @@ APPROVAL_LIMITS = dict.fromkeys(MODEL_TYPES, 0.5) | {"linear_svm": 0.0}
 # Every task adds to the cost of a pass, so a fit uses sqrt(rows / N) of them, where N is about the number of rows that
 # the model gets through in the time that one more task costs. No task holds more than _MAX_TASK_SLOTS.
 _ROWS_WORTH_A_TASK = {
-    "logistic_regression": 25_000,
+    "logistic_regression": 50_000,
     "decision_tree": 10_000,
     "random_forest": 1_500,
-    "linear_svm": 25_000,
+    "linear_svm": 50_000,
     "boosted_trees": 10_000,
 }
 _MAX_TASK_SLOTS = 20_000_000
