@@ -83,7 +83,8 @@ def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, mat
 
 def _bytes_of(field: StructField) -> str:
     if isinstance(field.dataType, (ArrayType, MapType, StructType)):
-        raise TypeError(f"cannot measure the nested column {field.name}")
+        # A number takes eight bytes in a row and at least two as JSON.
+        return f"coalesce(octet_length(to_json(`{field.name}`)), 0) * 4L + 16"
     if isinstance(field.dataType, StringType):
         return f"coalesce(octet_length(`{field.name}`), 0) + 16"
     return "8"

@@ -32,3 +32,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. Later reads see the same rows in the same partitions."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Unlike a checkpoint, the table is compressed by column, can be read a column at a time and has its true size as
+    its statistics, which matters for wide results and inside loops. Its rows come back in any partitioning.
+    """
+    folder = new_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
