@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +14,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def names_a_folder(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob matches a folder."""
+    store, location = _locate(spark, pattern)
+    return any(entry.isDirectory() for entry in store.globStatus(location) or [])
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file with that content."""
+    store, location = _locate(spark, path)
+    with closing(store.create(location, False)) as file:
+        file.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     store, location = _locate(spark, path)

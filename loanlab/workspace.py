@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
+import threading
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanlab.sources import filesystem
+
+_ARCHIVE = "loanlab-for-workers.zip"
+_shipping = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
@@ -43,3 +52,17 @@ def stored(rows: DataFrame) -> DataFrame:
     folder = new_folder(rows.sparkSession, "table")
     rows.write.parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, unless it was submitted as an archive anyway."""
+    package = Path(__file__).parent
+    with _shipping:
+        if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+            return
+        content, path = io.BytesIO(), f"{new_folder(spark, 'code')}/{_ARCHIVE}"
+        with zipfile.ZipFile(content, "w") as archive:
+            for module in package.rglob("*.py"):
+                archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+        filesystem.write_bytes(spark, path, content.getvalue())
+        spark.sparkContext.addPyFile(path)
