@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from loanlab.frames import require_columns
 from loanlab.operators.joins import lookup_join
+from loanlab.workspace import ship_library
 
 # An id may be missing or used twice, so a document is known by its id together with a hash of its text.
 KEY = ("doc_id", "fingerprint")
@@ -68,6 +69,7 @@ def map_slices(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence]
         for piece in text_slices(batches):
             yield pa.record_batch(list(columns_of(piece)), schema=arrow_schema)
 
+    ship_library(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from loanlab.frames import require_columns
 from loanlab.llm.page_tree import HEADINGS, Node, parse_page
+from loanlab.workspace import ship_library
 
 # A differently marked-up neighbour of the densest subtree continues it if it has this share of its density sum.
 CONTINUATION_SHARE = 0.3
@@ -35,6 +36,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(html.as_py() or "") for html in htmls], pa.string())
 
+    ship_library(pages.sparkSession)
     return require_columns(pages, ["html"]).withColumn("text", extract("html"))
 
 

@@ -107,12 +107,11 @@ def best_two_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
 
 
 def _bins(lengths: np.ndarray, capacity: int) -> Iterator[list[int]]:
-    """The lengths in each bin. A bin is repeated while its lengths last, since the same choices would be made again."""
+    """The lengths in each bin. While none of its lengths runs out, a bin would be chosen again and is repeated."""
     stock = np.bincount(lengths, minlength=capacity + 1)
     while stock.any():
         contents = _fill_bin(stock, capacity)
-        needed = Counter(contents)
-        repeats = min(stock[length] // count for length, count in needed.items())
+        repeats = max(0, min((stock[length] - 1) // count for length, count in Counter(contents).items()))
         np.subtract.at(stock, contents, repeats)
         yield from [contents] * (1 + repeats)
 
