@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -48,27 +49,29 @@ def chunk_bounds(text: bytes, radius: int) -> np.ndarray:
 
 
 def repeated_passages(text: bytes, matches: Iterable[Match], min_words: int) -> Iterator[Match]:
-    """The stretches of ``min_words`` or more whole words that the matches cover once grown as far as they agree."""
-    merged: list[Match] = []
-    for match in sorted((_grown(text, match) for match in matches), key=lambda grown: (grown.start, -grown.end)):
-        if merged and match.start <= merged[-1].end:
-            merged[-1] = merged[-1]._replace(end=max(match.end, merged[-1].end))
-        else:
-            merged.append(match)
-    for match in merged:
-        start, end = match.start, match.end
+    """The stretches of ``min_words`` or more whole words that the matches cover once grown as far as they agree.
+
+    A stretch made of several matches has the source of the one with the most bytes in whole chunks.
+    """
+    stretches: list[tuple[int, int, Match]] = []
+    for start, end, match in sorted(((*_grown(text, match), match) for match in matches), key=itemgetter(0)):
+        if stretches and start <= stretches[-1][1]:
+            start, reached, main = stretches.pop()
+            end, match = max(reached, end), max(main, match, key=lambda one: one.end - one.start)
+        stretches.append((start, end, match))
+    for start, end, main in stretches:
         while start < end and not (_in_word(text, start) and not _in_word(text, start - 1)):
             start += 1
         while start < end and not (_in_word(text, end - 1) and not _in_word(text, end)):
             end -= 1
         if len(text[start:end].split(maxsplit=min_words)) >= min_words:
-            yield Match(start, end, match.source_id)
+            yield Match(start, end, main.source_id)
 
 
-def _grown(text: bytes, match: Match) -> Match:
+def _grown(text: bytes, match: Match) -> tuple[int, int]:
     left = _common_length(text[max(0, match.start - len(match.before)) : match.start][::-1], match.before[::-1])
     right = _common_length(text[match.end : match.end + len(match.after)], match.after)
-    return Match(match.start - left, match.end + right, match.source_id)
+    return match.start - left, match.end + right
 
 
 def _common_length(one: bytes, other: bytes) -> int:

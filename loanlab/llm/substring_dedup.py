@@ -35,11 +35,13 @@ _RESULT = (
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, radius: int = 4) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, without the passages of ``min_words`` or more that stood earlier.
 
-    Earlier means in a document with a smaller id, or further up in the same one; bytes must agree exactly. Also
-    returns ``n_removed_words``, ``n_removed_chars`` and ``removed``: the passages' ``start`` and ``end`` in code
-    points of the old text, and the ``source_id`` that keeps their beginning. ``radius`` sets the size of chunks, see
-    :func:`~loanlab.llm.chunking.chunk_bounds`. A passage is found if it holds one whole chunk that is specific to it,
-    so keep ``radius`` below a tenth of ``min_words``.
+    Earlier means in a document with a smaller id, or further up in the same one. Bytes must agree exactly, and repeats
+    that touch make one passage. Also returns ``n_removed_words``, ``n_removed_chars`` and ``removed``: the passages'
+    ``start`` and ``end`` in code points of the old text, and the ``source_id`` in which most of each stood first.
+
+    ``radius`` sets the size of chunks, see :func:`~loanlab.llm.chunking.chunk_bounds`. A passage is found if it holds
+    one whole chunk, so keep ``radius`` below a tenth of ``min_words``. A stutter of up to ``radius`` words has no cut
+    inside; that is for the quality rules to catch.
 
     A null text becomes empty. Rows that agree in id and text are one document and get the same result. Other rows
     with a repeated id are separate documents, and those without an id come last. Other columns are ignored, and an
