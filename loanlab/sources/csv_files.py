@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlab.operators.joins import lookup_join
 from loanlab.sources import filesystem
-from loanlab.sources.tables import CSV_LINES, read_table, table_path
+from loanlab.sources.tables import CSV_LINES, file_stream, read_table, table_path
 from loanlab.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 _CSV_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
+_SKIPPED_IN_LOG = 20
 
 
 def has_line_table(spark: SparkSession, location: str) -> bool:
@@ -21,20 +26,22 @@ def has_line_table(spark: SparkSession, location: str) -> bool:
 def read_export_lines(spark: SparkSession, location: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of all exports at ``location``.
 
-    That is a folder with the table ``loan_csv_lines``, or else a ``.csv`` file, a folder of them or a glob. Files
-    are identified by their path.
+    That is a folder with the table ``loan_csv_lines``, or else a file of any name, a glob of files or a folder. In a
+    folder only the ``.csv`` files are exports, and the others are reported. Files are identified by their path.
     """
     if has_line_table(spark, location):
         return read_table(spark, location, CSV_LINES)
-    return number_lines(_with_origin(spark.read.option("pathGlobFilter", _CSV_NAMES).text(location)))
+    text = spark.read.text(location)
+    if filesystem.names_a_folder(spark, location):
+        everything, text = text, spark.read.text(location, pathGlobFilter=_CSV_NAMES)
+        if skipped := sorted(set(everything.inputFiles()) - set(text.inputFiles())):
+            log.warning("skipping %d files not named .csv: %s", len(skipped), ", ".join(skipped[:_SKIPPED_IN_LOG]))
+    return number_lines(_with_origin(text))
 
 
 def stream_export_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of ``.csv`` files as they arrive in a folder. :func:`number_lines` numbers each batch."""
-    reader = spark.readStream.option("pathGlobFilter", _CSV_NAMES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _with_origin(reader.text(folder))
+    return _with_origin(file_stream(spark, files_per_batch).text(folder, pathGlobFilter=_CSV_NAMES))
 
 
 def number_lines(text: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.frames import require_columns
@@ -42,10 +43,17 @@ def read_messages(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return require_columns(read_table(spark, data_dir, FEED), wanted).select(*wanted).distinct()
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file, however old it is.
+
+    A moved file keeps its time, and by default Spark passes over those that are a week older than the newest.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A table as a stream with its declared schema; every Parquet file added to it is read once."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(STREAM_SCHEMAS[name])
     # A stream accepts a plain path only if it is a folder. Written as a glob, it may also be a single file.
     return reader.parquet(table_path(data_dir, "{" + name + "}"))

@@ -47,7 +47,13 @@ def test_a_very_long_line_is_read_whole(spark, tmp_path):
     assert (row.gender, row.loan_status) == (gender, "Y")
 
 
-def test_files_of_different_layouts_load_by_header(spark, tmp_path):
+def test_a_file_that_is_named_is_read_whatever_its_suffix(spark, tmp_path):
+    (tmp_path / "loans.txt").write_text(f"{HEADER}\nA1,Male,1,2,Y\n")
+    for location in ("loans.txt", "*.txt"):
+        assert csv_load_applications(spark, str(tmp_path / location)).count() == 1
+
+
+def test_files_of_different_layouts_load_by_header(spark, tmp_path, caplog):
     (tmp_path / "a.csv").write_bytes(b"\xef\xbb\xbfLoan_Status,LoanAmount,ApplicantIncome\r\nY,128,5000\r\n")
     (tmp_path / "b.CSV").write_text('Unnamed: 0,"ApplicantIncome",LoanAmount,Loan_Status\n\n0,"300",9.5,N')
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{HEADER}\nC1,Male,many,1,Y\n".encode()))
@@ -65,6 +71,7 @@ def test_files_of_different_layouts_load_by_header(spark, tmp_path):
     (refused,) = Results(spark, output).read("refused_files").collect()
     assert refused.file_id.endswith("d.csv")
     assert refused.missing_required == ["Loan_Status", "ApplicantIncome"]
+    assert "notes.txt" in caplog.text
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_splits(spark, tmp_path):
