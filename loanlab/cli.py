@@ -18,9 +18,11 @@ from loanlab.errors import LoanlabError
 from loanlab.jobs import JOB_MODULES, Job, all_jobs, jobs_of
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
+from loanlab.streaming.intake import read_intake_log
 from loanlab.streaming.scoring import read_current_predictions
 
 _CELL_WIDTH = 60
+_UPSERTED = {"current_predictions": read_current_predictions, "intake_log": read_intake_log}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -63,8 +65,8 @@ def run_job(spark: SparkSession, job: Job, source: str, output_dir: str, setting
 
 
 def _read(results: Results, name: str) -> DataFrame:
-    if name == "current_predictions" and results.has(name):
-        return read_current_predictions(results)
+    if name in _UPSERTED and results.has(name):
+        return _UPSERTED[name](results)
     return results.read(name)
 
 

@@ -25,7 +25,8 @@ LOADED_COLUMNS = tuple(COLUMN_OF_HEADER.values())
 def check_files(lines: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file: its size, the ``required`` headers and other model inputs it lacks, and whether it is accepted."""
     inputs = [header for header, name in COLUMN_OF_HEADER.items() if name in FORM_COLUMNS and header not in required]
-    return _headers(lines).select(
+    sizes = lines.groupBy("file_id").agg(F.count_if(_is_record()).alias("n_lines"))
+    return _with_header_names(sizes, lines).select(
         "file_id",
         F.size("names").alias("n_columns"),
         "n_lines",
@@ -58,10 +59,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 
 class CsvExports:
-    """Exports whose headers have been checked for the ``required`` names, but for any ``file_id`` in ``skip``."""
+    """Exports whose headers have been checked for the ``required`` names."""
 
-    def __init__(self, lines: DataFrame, required: Sequence[str], skip: DataFrame | None = None):
-        headers = _headers(lines) if skip is None else shuffle_join(_headers(lines), skip, ["file_id"], "left_anti")
+    def __init__(self, lines: DataFrame, required: Sequence[str]):
+        headers = _with_header_names(lines.select("file_id").distinct(), lines)
         layouts = headers.withColumn("missing_required", _lacking(required)).selectExpr(
             "file_id",
             "missing_required",
@@ -121,16 +122,10 @@ def _lacking(headers: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(headers)).cast("array<string>"), "names")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """Per file, also one without a header: the header's ``names``, and ``n_lines``, the number of records."""
-    # As a grouping key the header allows hash aggregation; as an aggregated string it would have all lines sorted.
-    return (
-        lines.groupBy("file_id", F.when(F.col("line_no") == 1, F.col("line_text")).alias("header"))
-        .agg(F.count_if(_is_record()).alias("n_lines"))
-        .groupBy("file_id")
-        .agg(F.max("header").alias("header"), F.sum("n_lines").alias("n_lines"))
-        .select("file_id", csv_text.header_names(F.col("header")).alias("names"), "n_lines")
-    )
+def _with_header_names(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """``files`` with the ``names`` in each one's header, also where there is none. Only first lines are read."""
+    headers = lines.where(F.col("line_no") == 1).groupBy("file_id").agg(F.max("line_text").alias("header"))
+    return shuffle_join(files, headers, ["file_id"], "left").withColumn("names", csv_text.header_names(F.col("header")))
 
 
 def _with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:

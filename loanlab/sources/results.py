@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -27,6 +27,7 @@ log = logging.getLogger(__name__)
 _FULL, _CHANGE = "full", "change"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_FULL}|{_CHANGE})-[0-9a-f]+")
 _COMPLETE = "_SUCCESS"
+_SINK_LOG = "_spark_metadata"
 
 
 class _Version(NamedTuple):
@@ -58,7 +59,7 @@ class Table:
 
     ``merge`` reduces those rows to one per key, which makes :meth:`add` an upsert that costs only the size of the
     change; it must give the same result however its input is split up. Without it, changes are appended.
-    One writer at a time is assumed.
+    One writer at a time is assumed, so a writer lists the folder once and then goes by what it has written.
     """
 
     def __init__(
@@ -74,24 +75,19 @@ class Table:
         self.schema = schema
         self.merge = merge
         self.compact_after = compact_after
+        self._written: list[_Version] | None = None
 
     def next_version(self) -> int:
         """The number after the newest complete version; 0 for a table that was never written."""
-        return _next_version(self.spark, self.path)
+        return next((version.number + 1 for version in self._newest_first()), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before version ``before``."""
-        rows = self.read_unmerged(before)
-        return self.merge(rows) if self.merge else rows
-
-    def read_unmerged(self, before: int | None = None) -> DataFrame:
-        """The stored rows, for a caller that wants to narrow them down before merging them."""
-        paths = self._live_paths(before)
-        if self.schema is not None:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        if not paths:
+        paths = [version.path for version in self._live_versions(before)]
+        if self.schema is None and not paths:
             raise MissingResultError(f"no table has been written to {self.path}")
-        return self.spark.read.parquet(*paths)
+        rows = (self.spark.read if self.schema is None else self.spark.read.schema(self.schema)).parquet(*paths)
+        return self.merge(rows) if self.merge else rows
 
     def replace(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return them as written."""
@@ -100,26 +96,30 @@ class Table:
     def add(self, rows: DataFrame, version: int) -> DataFrame:
         """Append or upsert ``rows``, and return them as written. Repeating the last version changes nothing."""
         written = self._write(rows, version, _CHANGE)
-        if self.merge and len(self._live_paths()) > self.compact_after:
+        if self.merge and len(self._live_versions()) > self.compact_after:
             self.replace(self.read(before=version + 1), version)
         return written
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
         if version < self.next_version() - 1:
             raise StaleVersionError(f"{self.path} is past version {version}; start over in a new output folder")
-        path = _new_path(self.path, version, kind)
+        path, earlier = _new_path(self.path, version, kind), self._live_versions(before=version)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         log.info("wrote %s", path)
+        self._written = [_Version(version, kind, path), *earlier]
         return self.spark.read.schema(rows.schema).parquet(path)
 
-    def _live_paths(self, before: int | None = None) -> list[str]:
-        paths = []
-        for version in _versions(self.spark, self.path):
+    def _newest_first(self) -> Iterable[_Version]:
+        return self._written or _versions(self.spark, self.path)
+
+    def _live_versions(self, before: int | None = None) -> list[_Version]:
+        live = []
+        for version in self._newest_first():
             if before is None or version.number < before:
-                paths.append(version.path)
+                live.append(version)
                 if version.kind == _FULL:
                     break
-        return paths
+        return live
 
 
 class Results:
@@ -145,6 +145,8 @@ class Results:
 
     def read(self, name: str) -> DataFrame:
         """The current rows of a table that is replaced or appended to."""
+        if filesystem.exists(self.spark, f"{self.path(name)}/{_SINK_LOG}"):
+            return self.spark.read.parquet(self.path(name))
         return self.table(name).read()
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

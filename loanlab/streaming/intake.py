@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from loanlab.functions.loans import label
 from loanlab.operators.csv_exports import CsvExports
-from loanlab.operators.joins import shuffle_join
+from loanlab.operators.joins import lookup_join, shuffle_join
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.csv_files import has_line_table, number_lines, stream_export_text
-from loanlab.sources.results import Results
-from loanlab.sources.tables import CSV_LINES, stream_table
+from loanlab.sources.results import Results, Table
+from loanlab.sources.tables import CSV_LINES, STREAM_SCHEMAS, stream_table
 from loanlab.streaming.runner import run_batches
+from loanlab.workspace import materialize
+
+_COUNTS = ("n_loaded", "n_approved", "n_rejected")
 
 
 def stream_csv_intake(
@@ -20,36 +23,55 @@ def stream_csv_intake(
 ) -> DataFrame:
     """Check and load each export exactly once, appending to ``intake_applications`` and to the returned ``intake_log``.
 
-    ``exports`` is a folder into which ``.csv`` files are moved, or one with the table ``loan_csv_lines``, to which
-    every delivery must add whole exports. An export that is delivered again is skipped, and a refused one is
-    logged without stopping the stream.
+    ``exports`` is a folder into which ``.csv`` files are moved, or one with the table ``loan_csv_lines``. There an
+    export may come in several parts and in any order: each line is loaded once, as soon as its header has arrived. A
+    refused export is logged without stopping the stream.
     """
     numbered = has_line_table(spark, exports)
     if numbered:
-        arriving = stream_table(spark, exports, CSV_LINES, settings.files_per_batch)
+        deliveries = stream_table(spark, exports, CSV_LINES, settings.files_per_batch)
+        arriving = deliveries.dropDuplicates(["file_id", "line_no"])
     else:
         arriving = stream_export_text(spark, exports, settings.files_per_batch)
 
     results = Results(spark, output_dir)
     applications = results.table("intake_applications")
-    id_type = dict(arriving.dtypes)["file_id"]
-    log_schema = f"file_id {id_type}, accepted boolean, n_loaded bigint, n_approved bigint, n_rejected bigint"
-    # Every batch reads the log. Its entries need no merging, but a table that merges is kept in few folders.
-    log = results.table("intake_log", log_schema, merge=lambda entries: entries)
+    # Headers need no merging, but a table that merges is kept in few folders.
+    headers = results.table("intake_headers", STREAM_SCHEMAS[CSV_LINES], merge=lambda lines: lines)
+    waiting = results.table("intake_waiting_lines", STREAM_SCHEMAS[CSV_LINES])
+    fields = [f"file_id {dict(arriving.dtypes)['file_id']}", "accepted boolean", *(f"{n} bigint" for n in _COUNTS)]
+    log = results.table("intake_log", ", ".join(fields), merge=_add_entries)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        lines = batch if numbered else number_lines(batch)
-        checked = CsvExports(lines, settings.required_headers, skip=log.read(before=batch_id))
+        lines = _with_earlier_parts(batch, batch_id, headers, waiting) if numbered else number_lines(batch)
+        checked = CsvExports(lines, settings.required_headers)
         counts = (
             applications.add(checked.applications(), batch_id)
             .groupBy("file_id")
-            .agg(
-                F.count("*").alias("n_loaded"),
-                F.count_if(label() == 1).alias("n_approved"),
-                F.count_if(label() == 0).alias("n_rejected"),
-            )
+            .agg(F.count("*"), F.count_if(label() == 1), F.count_if(label() == 0))
+            .toDF("file_id", *_COUNTS)
         )
         log.add(shuffle_join(checked.files(), counts, ["file_id"], "left").fillna(0), batch_id)
 
     run_batches(arriving, load, results, "intake_log", settings)
     return log.read()
+
+
+def read_intake_log(results: Results) -> DataFrame:
+    """The log of :func:`stream_csv_intake` with one row per export; safe while the stream is running."""
+    return _add_entries(results.read("intake_log"))
+
+
+def _with_earlier_parts(batch: DataFrame, batch_id: int, headers: Table, waiting: Table) -> DataFrame:
+    """A batch's lines, those that have been waiting for a header, and the headers that came before them."""
+    lines = materialize(batch.unionByName(waiting.read(before=batch_id)))
+    exports = materialize(lines.select("file_id").distinct())
+    earlier = materialize(lookup_join(headers.read(before=batch_id), exports, ["file_id"], "left_semi"))
+    headed = headers.add(lines.where("line_no = 1"), batch_id).union(earlier).select("file_id")
+    waiting.replace(lookup_join(lines, headed, ["file_id"], "left_anti"), batch_id)
+    return lines.unionByName(earlier)
+
+
+def _add_entries(entries: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in _COUNTS)
+    return entries.groupBy("file_id").agg(F.bool_or("accepted").alias("accepted"), *sums)

@@ -10,16 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.frames import literal_table, union_all
-from loanlab.functions.loans import label
 from loanlab.operators import imputation
-from loanlab.operators.history import DECISION_ORDER, MESSAGE_ORDER
-from loanlab.operators.joins import lookup_join
 from loanlab.operators.metrics import CELLS
 from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results
 from loanlab.sources.tables import DECISIONS, FEED, stream_table
 from loanlab.streaming.messages import first_deliveries, scored_feed
 from loanlab.streaming.runner import run_batches
+from loanlab.streaming.standings import cell_moves
 
 _DAILY_SCHEMA = "submitted_on date, n bigint, n_approved bigint, approval_rate double, n_late bigint"
 _FILLS_SCHEMA = "column_name string, n_values bigint, n_missing bigint, mean_value double, mode_value string"
@@ -82,44 +80,18 @@ def stream_live_confusion(
 ) -> DataFrame:
     """Keep the confusion matrix of the scorecard against the decisions that follow it in ``live_confusion``.
 
-    ``loan_standings`` holds each loan's latest message and final decision, whichever of them came first. When an
+    The stream's state holds each loan's latest message and final decision, whichever of them came first. When an
     amendment or a reversal changes a loan's standing, the loan leaves its old cell and enters the new one.
     """
-    messages = scored_feed(spark, data_dir, settings).select(
-        "loan_id", F.struct(*MESSAGE_ORDER, "prediction").alias("message")
-    )
-    decisions = stream_table(spark, data_dir, DECISIONS, settings.files_per_batch).select(
-        "loan_id", F.struct(*DECISION_ORDER, label().alias("label")).alias("decision")
-    )
-    news = messages.unionByName(decisions, allowMissingColumns=True)
-
     results = Results(spark, output_dir)
-    standings = results.table("loan_standings", news.schema, merge=_latest_standings)
     matrix = results.table("live_confusion", _MATRIX_SCHEMA)
     empty_cells = literal_table(spark, [(*cell, 0) for cell in CELLS.values()], _MATRIX_SCHEMA)
 
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = standings.add(_latest_standings(batch), batch_id)
-        all_earlier = standings.read_unmerged(before=batch_id)
-        earlier = lookup_join(all_earlier, changes.select("loan_id"), ["loan_id"], "left_semi")
-        counts = union_all([empty_cells, matrix.read(before=batch_id), _moves(earlier, changes)])
+    def add_batch(moves: DataFrame, batch_id: int) -> None:
+        counts = union_all([moves, empty_cells, matrix.read(before=batch_id)])
         matrix.replace(counts.groupBy("label", "prediction").agg(F.sum("n").alias("n")), batch_id)
 
-    run_batches(news, add_batch, results, "live_confusion", settings)
+    messages = scored_feed(spark, data_dir, settings)
+    decisions = stream_table(spark, data_dir, DECISIONS, settings.files_per_batch)
+    run_batches(cell_moves(messages, decisions), add_batch, results, "live_confusion", settings)
     return matrix.read()
-
-
-def _latest_standings(news: DataFrame) -> DataFrame:
-    return news.groupBy("loan_id").agg(*(F.max(name).alias(name) for name in news.columns if name != "loan_id"))
-
-
-def _moves(earlier: DataFrame, changes: DataFrame) -> DataFrame:
-    """An ``n`` of -1 in the cell that a changed loan was in and of 1 in the one it is in now, where it has one."""
-    news = earlier.selectExpr("*", "message AS old_message", "decision AS old_decision").unionByName(
-        changes, allowMissingColumns=True
-    )
-    cells = """stack(2,
-        old_decision.label, old_message.prediction, -1,
-        decision.label, message.prediction, 1
-    ) AS (label, prediction, n)"""
-    return _latest_standings(news).selectExpr(cells).dropna()

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from loanlab.settings import Settings
 from loanlab.sources.results import Results
@@ -28,10 +29,19 @@ def run_batches(
     After a crash Spark hands over the last batch again under the same number, so ``handle`` must use the number as
     the version of whatever it writes.
     """
+    _run(stream.writeStream.outputMode("update").foreachBatch(handle), results, name, settings)
+
+
+def append_rows(stream: DataFrame, results: Results, name: str, settings: Settings) -> DataFrame:
+    """Append a stream's rows to the table ``name`` through Spark's own Parquet sink, and return the whole table."""
+    _run(stream.writeStream.format("parquet").option("path", results.path(name)), results, name, settings)
+    return results.spark.read.schema(stream.schema).parquet(results.path(name))
+
+
+def _run(writer: DataStreamWriter, results: Results, name: str, settings: Settings) -> None:
     trigger = {"processingTime": settings.trigger_interval} if settings.trigger_interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with _session_defaults(stream.sparkSession, _STATE_DEFAULTS):
-        query = writer.option("checkpointLocation", results.path(f"checkpoints/{name}")).start()
+    with _session_defaults(results.spark, _STATE_DEFAULTS):
+        query = writer.trigger(**trigger).option("checkpointLocation", results.path(f"checkpoints/{name}")).start()
     try:
         query.awaitTermination()
     finally:

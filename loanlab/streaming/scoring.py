@@ -12,7 +12,7 @@ from loanlab.settings import DEFAULTS, Settings
 from loanlab.sources.results import Results, Table
 from loanlab.sources.tables import FEED, stream_table
 from loanlab.streaming.messages import first_deliveries, scored_feed
-from loanlab.streaming.runner import run_batches
+from loanlab.streaming.runner import append_rows, run_batches
 
 STREAM_MODEL = "stream_model"
 
@@ -36,9 +36,7 @@ def stream_predictions(
 
     feed = stream_table(spark, data_dir, FEED, settings.files_per_batch)
     scored = saved.score(feed, ["event_id", "loan_id"]).drop("model")
-    predictions = results.table("stream_predictions", scored.schema)
-    run_batches(scored, predictions.add, results, "stream_predictions", settings)
-    return predictions.read()
+    return append_rows(scored, results, "stream_predictions", settings)
 
 
 def stream_scorecard(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loanlab.errors import MissingResultError, StaleVersionError
 from loanlab.frames import literal_table
+from loanlab.sources import filesystem
 from loanlab.sources.results import Results, Table
 from loanlab.workspace import shared_folder
 
@@ -58,7 +59,16 @@ def test_compaction_and_replays_keep_an_upserted_table_the_same(spark, tmp_path)
     for version in (0, 1, 2, 2, 3):
         table.add(literal_table(spark, [(-1, 1), (version, 1)], schema), version)
         assert dict(table.read().collect()) == {-1: version + 1} | dict.fromkeys(range(version + 1), 1)
-    assert table.read_unmerged().count() == 4 + 2
+    assert Table(spark, str(tmp_path)).read().count() == 4 + 2
+
+
+def test_a_writer_lists_its_table_only_at_the_start(spark, tmp_path, monkeypatch):
+    table = Table(spark, str(tmp_path))
+    table.add(spark.range(1), 0)
+    monkeypatch.setattr(filesystem, "names_descending", Mock(side_effect=AssertionError("listed again")))
+    for version in (1, 2):
+        table.add(spark.range(version, version + 1), version)
+    assert ids(table.read()) == [0, 1, 2]
 
 
 def test_what_was_never_written_is_an_error_unless_its_schema_is_known(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -15,8 +16,10 @@ from loanlab.plans.intake import csv_load_applications
 from loanlab.plans.modelling import train_on_history
 from loanlab.settings import Settings
 from loanlab.sources.results import Results, Table
-from loanlab.sources.tables import APPLICATIONS, CSV_LINES, DECISIONS, FEED, read_table
+from loanlab.sources.tables import APPLICATIONS, CSV_LINES, DECISIONS, FEED, read_table, stream_table
 from loanlab.streaming import intake, monitoring, scoring
+from loanlab.streaming.messages import scored_feed
+from loanlab.streaming.standings import cell_moves
 from tests.awkward_tables import HEADER, export_lines
 from tests.support import QUICK, assert_matches_sql, assert_same_rows, deliver, sql_of, stored_rows
 
@@ -30,12 +33,13 @@ STREAMS = [
 ]
 
 
-def arrive(source: str, target: Path, table: str, parts: slice) -> None:
-    """Copy some of a table's files."""
+def arrive(source: str, target: Path, table: str, parts: slice, days_old: int = 0) -> None:
+    """Copy some of a table's files, as if they had been written that long ago."""
     folder = target / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
+    written = time.time() - days_old * 86_400
     for file in sorted((Path(source) / folder.name).iterdir())[parts]:
-        shutil.copy(file, folder)
+        os.utime(shutil.copy(file, folder), (written, written))
 
 
 def crash_after_first_write(run) -> None:
@@ -52,7 +56,7 @@ def crash_after_first_write(run) -> None:
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_a_stream_resumes_after_a_crash_without_losing_or_doubling_rows(spark, awkward_dir, tmp_path, stream):
+def test_a_stream_loses_or_doubles_no_row_through_a_crash_or_old_files(spark, awkward_dir, tmp_path, stream):
     inbox = tmp_path / "input"
 
     def run():
@@ -60,7 +64,7 @@ def test_a_stream_resumes_after_a_crash_without_losing_or_doubling_rows(spark, a
 
     for delivery in (2, 1, 0):
         for table in (FEED, DECISIONS, CSV_LINES):
-            arrive(awkward_dir, inbox, table, slice(delivery, None, 3))
+            arrive(awkward_dir, inbox, table, slice(delivery, None, 3), days_old=30 * (2 - delivery))
         if delivery == 1:
             crash_after_first_write(run)
         else:
@@ -86,12 +90,18 @@ def test_streamed_predictions_equal_batch_scores_and_keep_their_model(spark, awk
     arrive(awkward_dir, inbox, FEED, slice(1))
     run()
     deliver(inbox, APPLICATIONS, [{"loan_id": loan, "loan_status": "Y"} for loan in range(1000, 2000)])
-    arrive(awkward_dir, inbox, FEED, slice(1, None))
-    crash_after_first_write(run)
+    arrive(awkward_dir, inbox, FEED, slice(1, None), days_old=30)
+    run()
+    # A crash after the last batch was written, but before Spark recorded it as done.
+    commits = tmp_path / "output" / "checkpoints" / "stream_predictions" / "commits"
+    last = max(commits.glob("[0-9]*"), key=lambda commit: int(commit.name))
+    for record in (last, commits / f".{last.name}.crc"):
+        record.unlink(missing_ok=True)
 
     trained, _ = train_on_history(spark, awkward_dir, settings, "boosted_trees")
     expected = trained.score(read_table(spark, awkward_dir, FEED), ["event_id", "loan_id"]).drop("model")
     assert_same_rows(run().collect(), expected.collect())
+    assert Results(spark, str(tmp_path / "output")).read("stream_predictions").count() == expected.count()
 
 
 def test_an_export_that_is_delivered_again_is_loaded_once(spark, tmp_path):
@@ -107,12 +117,43 @@ def test_an_export_that_is_delivered_again_is_loaded_once(spark, tmp_path):
     assert_same_rows(Results(spark, output).read("intake_applications").collect(), expected)
 
 
+@pytest.mark.parametrize("first", [0, 1], ids=["header first", "header last"])
+def test_an_export_in_several_parts_is_loaded_in_full(spark, tmp_path, first):
+    inbox, results = str(tmp_path / "input"), Results(spark, str(tmp_path / "output"))
+    for part in (first, 1 - first):
+        deliver(inbox, CSV_LINES, export_lines(1)[part::2])
+
+    log = intake.stream_csv_intake(spark, inbox, output_dir=results.folder, settings=Settings(files_per_batch=1))
+
+    assert_matches_sql(log, sql_of(intake.stream_csv_intake), inbox)
+    assert intake.read_intake_log(results).collect() == log.collect()
+    assert_same_rows(results.read("intake_applications").collect(), csv_load_applications(spark, inbox).collect())
+
+
+def test_a_later_batch_of_the_live_confusion_touches_only_its_own_loans(spark, tmp_path):
+    inbox = deliver(tmp_path / "input", FEED, [{"event_id": loan, "loan_id": loan} for loan in range(20_000)])
+    deliver(inbox, DECISIONS, [])
+    moves = cell_moves(scored_feed(spark, inbox, Settings()), stream_table(spark, inbox, DECISIONS))
+
+    def state_after_run():
+        writer = moves.writeStream.format("noop").outputMode("update").trigger(availableNow=True)
+        query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    state_after_run()
+    deliver(inbox, DECISIONS, [{"decision_id": 1, "loan_id": 1, "loan_status": "Y"}])
+    state = state_after_run()
+    assert state.numRowsUpdated == 1 and state.numRowsTotal > 50
+
+
 def test_csv_files_are_picked_up_as_they_are_dropped_into_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "input", str(tmp_path / "output")
     inbox.mkdir()
     (inbox / "a.csv").write_text(f"{HEADER}\nA1,Male,1,2,Y\nA2,Male,1,2,N\nA3,Male,1,2,\n")
     intake.stream_csv_intake(spark, str(inbox), output_dir=output)
     (inbox / "b.csv").write_text("Loan_ID\nB1\n")
+    os.utime(inbox / "b.csv", (1e9, 1e9))
 
     log = intake.stream_csv_intake(spark, str(inbox), output_dir=output).collect()
 
