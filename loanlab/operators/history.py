@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.functions.loans import is_labelled
 from loanlab.functions.numbers import finite_columns
-from loanlab.operators.joins import shuffle_join
+from loanlab.operators.joins import lookup_join, shuffle_join
+from loanlab.workspace import materialize
 
 HISTORY_COLUMNS = ("loan_id", "branch_id", *FORM_COLUMNS, "loan_status")
 
@@ -44,6 +45,16 @@ def upsert(history: DataFrame, changes: DataFrame) -> DataFrame:
     return merged.select("loan_id", "row.*", action.alias("merge_action"))
 
 
+def upsert_into_stored(history: DataFrame, changes: DataFrame) -> DataFrame:
+    """:func:`upsert` for a history that is read from files, which stays unshuffled if the changed ids prove few."""
+    changes = materialize(changes)
+    changed = changes.select("loan_id")
+    kept = lookup_join(history.select(*HISTORY_COLUMNS), changed, ["loan_id"], "left_anti")
+    present = lookup_join(history.select("loan_id"), changed, ["loan_id"], "left_semi")
+    marked = shuffle_join(changes, present.withColumn("merge_action", F.lit("updated")), ["loan_id"], "left")
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(marked.fillna({"merge_action": "inserted"}))
+
+
 def _latest(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """An aggregate, not a window, so that a loan with very many rows is reduced before the shuffle."""
     latest = F.max_by(F.struct(*columns), F.struct(*order)).alias("latest")

@@ -34,8 +34,8 @@ def scorer_cases(
     Repeated scores count each time; repeated applications do not multiply them.
     """
     outcomes = applications.where(is_labelled()).select("loan_id", label().alias("label"), *attributes)
-    decided = skew_safe_join(scores.where(is_finite("score")), outcomes.dropDuplicates(["loan_id"]), ["loan_id"])
-    return lookup_join(decided, scorers.select("scorer_id", "cutoff"), ["scorer_id"]).select(
+    known = lookup_join(scores.where(is_finite("score")), scorers.select("scorer_id", "cutoff"), ["scorer_id"])
+    return skew_safe_join(known, outcomes.dropDuplicates(["loan_id"]), ["loan_id"]).select(
         "scorer_id", *attributes, "label", "score", (F.col("score") > F.col("cutoff")).cast("int").alias("prediction")
     )
 

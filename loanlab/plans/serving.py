@@ -64,12 +64,12 @@ def merge_decided_into_history(spark: SparkSession, data_dir: str, *, output_dir
     The first run starts the copy and later runs continue from it. Each merge is a new version that counts only
     once it is complete, so repeating one, also after a crash, leaves the same applications.
     """
-    results = Results(spark, output_dir)
+    results, changes = Results(spark, output_dir), _decided(spark, data_dir)
     if results.has("history"):
-        current = results.read("history")
+        merged = history.upsert_into_stored(results.read("history"), changes)
     else:
-        current = history.one_per_loan(read_table(spark, data_dir, APPLICATIONS))
-    return results.write("history", history.upsert(current, _decided(spark, data_dir)))
+        merged = history.upsert(history.one_per_loan(read_table(spark, data_dir, APPLICATIONS)), changes)
+    return results.write("history", merged)
 
 
 def retrain_with_new_decisions(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:

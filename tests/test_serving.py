@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from loanlab.errors import MissingColumnsError, MixedModelsError
+from loanlab.operators import history
 from loanlab.plans import serving, serving_sql
 from loanlab.plans.modelling import save_trained_models, train_on_history
 from loanlab.sources.tables import APPLICATIONS, DECISIONS, FEED, read_table
@@ -81,6 +82,12 @@ def test_merging_again_changes_only_what_was_newly_decided(spark, awkward_dir, t
     assert after == before
 
 
+def test_both_ways_to_upsert_agree(spark, awkward_dir):
+    past, feed, decisions = (read_table(spark, awkward_dir, table) for table in (APPLICATIONS, FEED, DECISIONS))
+    tables = history.one_per_loan(past), history.decided_applications(feed, decisions)
+    assert_same_rows(history.upsert_into_stored(*tables).collect(), history.upsert(*tables).collect())
+
+
 def test_both_versions_are_measured_on_the_merged_test_side(spark, data_dir, saved):
     versions = serving.retrain_with_new_decisions(spark, data_dir, settings=saved)
     current, retrained = versions.orderBy("version").collect()
