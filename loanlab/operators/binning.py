@@ -7,29 +7,35 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-# Values are counted in steps of 0.4% of their size (0.004 near zero). All finite doubles together fill fewer than
-# 364,000 steps, and incomes a few thousand.
+from loanlab.frames import literal_table
+
+# Values are first counted in steps of 0.4% of their size (0.004 near zero). All finite doubles together fill fewer
+# than 364,000 steps, and incomes a few thousand.
 _STEPS_PER_E_FOLD = 256
+_PARTS_OF_A_STEP = 1024
 
 
 def bin_edges(rows: DataFrame, columns: Sequence[str], bins: int) -> dict[str, list[float]]:
     """For each column of finite numbers, fewer than ``bins`` ascending edges, each between two of its values.
 
-    They are read off a fine histogram, which unlike a quantile sketch does not depend on the order of the rows.
+    They are read off a histogram, which unlike a quantile sketch does not depend on the order of the rows. Its steps
+    are divided until none with several values holds half a bin, however close together a column's values lie. A column
+    with at most ``bins`` distinct values gets an edge between every two.
     """
     if not columns:
         return {}
-    steps = (
-        rows.select(F.posexplode(F.array(*columns)).alias("column", "x"))
-        .groupBy("column", F.floor(F.asinh("x") * _STEPS_PER_E_FOLD))
-        .agg(F.count("*").alias("n"), F.min("x").alias("lowest"), F.max("x").alias("highest"))
-        .collect()
-    )
-    steps.sort(key=lambda step: step.lowest)
-    return {name: _edges([step for step in steps if step.column == i], bins) for i, name in enumerate(columns)}
+    x, low, high = F.col("x"), F.col("low"), F.col("high")
+    values = rows.select(F.posexplode(F.array(*columns)).alias("column", "x"))
+    steps = _histogram(values, F.floor(F.asinh(x) * _STEPS_PER_E_FOLD))
+    while coarse := {step for column in _by_column(steps, columns) for step in _too_coarse(column, bins)}:
+        # There are at most 2 * bins of them per column.
+        ranges = literal_table(rows.sparkSession, coarse, "column int, n bigint, low double, high double")
+        inside = values.join(F.broadcast(ranges), "column").where(x.between(low, high))
+        steps = steps - coarse | _histogram(inside, low, F.floor((x - low) / (high - low) * _PARTS_OF_A_STEP))
+    return {name: _edges(own, bins) for name, own in zip(columns, _by_column(steps, columns), strict=True)}
 
 
 def to_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
@@ -44,6 +50,21 @@ def to_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
     return bucketizer.transform(rows.withColumnsRenamed(dict(zip(varying, sources, strict=True)))).drop(*sources)
 
 
+def _histogram(values: DataFrame, *step: Column) -> set[Row]:
+    summary = F.count("*").alias("n"), F.min("x").alias("lowest"), F.max("x").alias("highest")
+    return set(values.groupBy("column", *step).agg(*summary).select("column", "n", "lowest", "highest").collect())
+
+
+def _by_column(steps: set[Row], columns: Sequence[str]) -> list[list[Row]]:
+    ascending = sorted(steps, key=lambda step: step.lowest)
+    return [[step for step in ascending if step.column == place] for place in range(len(columns))]
+
+
+def _too_coarse(steps: Sequence[Row], bins: int) -> list[Row]:
+    allowed = sum(step.n for step in steps) / (2 * bins) if len(steps) > bins else 0
+    return [step for step in steps if step.n > allowed and step.lowest < step.highest]
+
+
 def _edges(steps: Sequence[Row], bins: int) -> list[float]:
     gaps = range(len(steps) - 1)
     if len(steps) > bins:
