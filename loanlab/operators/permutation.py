@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import costly_tasks
 from loanlab.functions.loans import is_labelled
 from loanlab.operators import roc
+from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.training import TrainedModels
 from loanlab.workspace import materialize
 
 _UNSHUFFLED = ""
 _ROWS_PER_RING = 1000
+_ROWS_PER_PARTITION = 1_000_000
 
 
 def importance(trained: TrainedModels, applications: DataFrame, seed: int) -> DataFrame:
@@ -47,14 +49,17 @@ def with_donors(rows: DataFrame, seed: int) -> DataFrame:
     """Add the struct ``donor``: another row, drawn so that every row is a donor exactly once.
 
     The rows are dealt at random into small rings, and each takes from its neighbour. Any row of the table is equally
-    likely to be that neighbour, and copies of a row are dealt out like any others.
+    likely to be that neighbour, and copies of a row are dealt out like any others. A row's draw is a hash of the seed,
+    its content and its number among its copies, so the table's layout and the cluster's size do not matter.
     """
-    drawn = materialize(rows.withColumn("_draw", F.rand(seed)))
-    rings = 1 + drawn.count() // _ROWS_PER_RING
-    dealt = drawn.withColumns({"_ring": F.floor(F.col("_draw") * rings), "donor": F.struct(*rows.columns)})
+    size = rows.count()
+    copies = single_copies(materialize(deal_counted(rows, 1 + size // _ROWS_PER_PARTITION)))
+    draw = F.xxhash64(F.lit(seed), "place", "copy")
     ring = Window.partitionBy("_ring").orderBy("_draw")
     return (
-        dealt.repartition(costly_tasks(rows.sparkSession), "_ring")
+        copies.select(*rows.columns, draw.alias("_draw"), F.pmod(draw, 1 + size // _ROWS_PER_RING).alias("_ring"))
+        .repartition(costly_tasks(rows.sparkSession), "_ring")
+        .withColumn("donor", F.struct(*rows.columns))
         .withColumn("donor", F.coalesce(F.lead("donor").over(ring), F.first("donor").over(ring)))
         .drop("_ring", "_draw")
     )
