@@ -26,7 +26,7 @@ class EncodingError(LoanlabError, ValueError):
 
 
 class TrainingError(LoanlabError, RuntimeError):
-    """No model could be fitted."""
+    """A model that the job needs could not be fitted."""
 
 
 class MixedModelsError(LoanlabError, ValueError):

@@ -6,24 +6,60 @@ commonest first, with ties going to the lowest code point.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from loanlab.errors import EncodingError
 from loanlab.functions.literals import array_literal
 from loanlab.functions.reshaping import long_form
 from loanlab.operators.joins import lookup_join
 from loanlab.operators.ordering import number_rows
-from loanlab.workspace import materialize
+from loanlab.workspace import materialize, stored
 
-# Up to this many values, indexes and one-hot blocks are looked up in constants of the plan.
+# Up to this many values, indexes and one-hot blocks are looked up in constants of the plan. A column with more is
+# *wide*: its values stay in a table and are looked up by a join.
 INLINE_VALUES = 256
 
-# Every value takes a slot in every row's vector and a weight in every model. A column that exceeds this is free
-# text or an identifier, and encoding it is refused.
-MAX_ONE_HOT_VALUES = 100_000
+
+class Dictionary(NamedTuple):
+    """The numbered values of some columns.
+
+    ``sizes`` counts each column's values and ``listed`` names them in order, unless the column is wide. The entries of
+    wide columns lie in ``table``, with their ``idx``; all other entries have been ``fetched``.
+    """
+
+    sizes: dict[str, int]
+    listed: dict[str, list[str]]
+    fetched: list[Row]
+    table: DataFrame | None
+
+    @classmethod
+    def of(cls, entries: DataFrame, columns: Sequence[str], count: str) -> Dictionary:
+        """From a row per ``column_name`` and ``value``, numbered by the field ``count``. Null is no value."""
+        limit, wide, table = INLINE_VALUES + 1, {}, None
+        fetched = entries.take(limit)
+        if len(fetched) == limit:
+            entries = materialize(entries)
+            sizes = entries.groupBy("column_name").agg(F.count("value").alias("size"))
+            wide = dict(sizes.where(F.col("size") > INLINE_VALUES).collect())
+            in_table = F.col("column_name").isin(list(wide)) & F.col("value").isNotNull()
+            fetched = entries.where(~in_table).collect()
+            table = stored(_numbered(entries.where(in_table), count).drop("unknown_idx")) if wide else None
+        known = sorted((row for row in fetched if row.value is not None), key=lambda row: (-row[count], row.value))
+        narrow = (name for name in columns if name not in wide)
+        listed = {name: [row.value for row in known if row.column_name == name] for name in narrow}
+        return cls({name: wide.get(name) or len(listed[name]) for name in columns}, listed, fetched, table)
+
+    def index(self, rows: DataFrame) -> DataFrame:
+        """Add ``<column>_idx``: the value's number, or the next free number for null and unseen ones."""
+        for name, size in self.sizes.items():
+            if name in self.listed:
+                rows = rows.withColumn(f"{name}_idx", index_in(name, self.listed[name]))
+            else:
+                rows = look_up(rows, name, self.table, {f"{name}_idx": (F.col("idx"), size)})
+        return rows
 
 
 def column_values(columns: Sequence[str]) -> Column:
@@ -51,25 +87,30 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def index_dictionary(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``idx`` per ``column_name`` and non-null ``value``, and ``unknown_idx``, the column's next free number."""
-    return _numbered(_known_values(rows, columns))
+    return _numbered(_known_values(rows, columns), "n").drop("n")
 
 
-def index_by_history(rows: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_idx``: the value's number in ``history``, or the next free number for null and unseen ones.
+def learn_dictionary(rows: DataFrame, columns: Sequence[str]) -> Dictionary:
+    """The values that ``columns`` have in ``rows``."""
+    return Dictionary.of(_known_values(rows, columns), columns, "n")
 
-    A column with few values is looked up in the plan itself. One with many is joined to its dictionary.
-    """
-    known = materialize(_known_values(history, columns))
-    sizes = known.groupBy("column_name").count()
-    wide = dict(sizes.where(F.col("count") > INLINE_VALUES).collect())
-    for name, size in wide.items():
-        dictionary = _numbered(known.where(F.col("column_name") == name)).select(F.col("value").alias(name), "idx")
-        joined = lookup_join(materialize(rows), materialize(dictionary), [name], "left")
-        rows = joined.withColumn(f"{name}_idx", F.coalesce("idx", F.lit(size))).drop("idx")
 
-    narrow = [name for name in columns if name not in wide]
-    listed = commonest_first(known.where(F.col("column_name").isin(narrow)).collect(), narrow, "n")
-    return rows.withColumns({f"{name}_idx": index_in(name, values) for name, values in listed.items()})
+def look_up(
+    rows: DataFrame,
+    column: str,
+    table: DataFrame,
+    outputs: Mapping[str, tuple[Column, float]],
+    if_null: str | None = None,
+) -> DataFrame:
+    """Join a wide column to its entries. ``outputs`` has each new column's expression and what unseen values get.
+
+    Null stands for the value ``if_null``, by default for an unseen one.
+    """
+    found = (expression.alias(name) for name, (expression, _) in outputs.items())
+    entries = table.where(F.col("column_name") == column).select(F.col("value").alias("_value"), *found)
+    keyed = rows.withColumn("_value", F.coalesce(F.col(column).cast("string"), F.lit(if_null)))
+    joined = lookup_join(keyed, entries, ["_value"], "left").drop("_value")
+    return joined.fillna({name: unseen for name, (_, unseen) in outputs.items()})
 
 
 def unseen_values(messages: DataFrame, history: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -83,29 +124,6 @@ def unseen_values(messages: DataFrame, history: DataFrame, columns: Sequence[str
     )
 
 
-def vocabulary(rows: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's values in slot order, for one-hot encoding."""
-    return commonest_first(fetch_encodable(_known_values(rows, columns)), columns, "n")
-
-
-def fetch_encodable(entries: DataFrame) -> list[Row]:
-    """All rows of a table with a row per ``column_name`` and value, provided that a vector can hold them."""
-    fetched = entries.take(MAX_ONE_HOT_VALUES + 1)
-    if len(fetched) > MAX_ONE_HOT_VALUES:
-        widest = entries.groupBy("column_name").count().orderBy(F.desc("count")).first()
-        raise EncodingError(
-            f"too many category values to one-hot encode: {widest.column_name} alone has {widest['count']}; "
-            "clean that column or leave it out of category_features"
-        )
-    return fetched
-
-
-def commonest_first(entries: Sequence[Row], columns: Sequence[str], count: str) -> dict[str, list[str]]:
-    """Each column's non-null values, ordered by the field ``count`` of their entries."""
-    known = sorted((row for row in entries if row.value is not None), key=lambda row: (-row[count], row.value))
-    return {name: [row.value for row in known if row.column_name == name] for name in columns}
-
-
 def index_in(column: str, values: Sequence[str], if_null: str | None = None) -> Column:
     """The position of a column's value in ``values``, or ``len(values)`` if it is not among them.
 
@@ -117,25 +135,27 @@ def index_in(column: str, values: Sequence[str], if_null: str | None = None) ->
     return F.coalesce(index, F.lit([*values, None].index(if_null)))
 
 
-def one_hot(index: Column, heights: Sequence[float], unset: float = 0.0) -> Column:
-    """A slot per entry of ``heights``: that height in the slot ``index``, if there is one, and else ``unset``."""
-    size = len(heights)
-    if size <= INLINE_VALUES:
+def one_hot(index: Column, size: int, height: Column | Sequence[float] | float = 1.0, unset: float = 0.0) -> Column:
+    """``size`` slots that are ``unset``, but for the slot ``index``, if there is one.
+
+    Its ``height`` is a constant, a column of the row, or listed for every slot.
+    """
+    if isinstance(height, Sequence) or (isinstance(height, float) and size <= INLINE_VALUES):
+        heights = height if isinstance(height, Sequence) else [height] * size
         # Picking a ready-made block keeps the generated code small enough for the JVM to compile.
-        blocks = ([height if slot == hot else unset for slot, height in enumerate(heights)] for hot in range(size + 1))
+        blocks = ([value if slot == hot else unset for slot, value in enumerate(heights)] for hot in range(size + 1))
         return F.get(array_literal(blocks, "array<double>"), index)
-    height = F.get(array_literal([*heights, unset], "double"), index)
-    return F.slice(F.array_insert(F.array_repeat(F.lit(unset), size), index + 1, height), 1, size)
+    before, after = F.array_repeat(F.lit(unset), index), F.array_repeat(F.lit(unset), size - 1 - index)
+    return F.concat(before, F.array_repeat(F.lit(height), (index < size).cast("int")), after)
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return value_counts(rows, columns).where(F.col("value").isNotNull())
 
 
-def _numbered(known: DataFrame) -> DataFrame:
-    return number_rows(known, ["column_name"], [F.desc("n"), "value"]).select(
-        "column_name",
-        "value",
+def _numbered(known: DataFrame, count: str) -> DataFrame:
+    return number_rows(known, ["column_name"], [F.desc(count), "value"]).select(
+        *known.columns,
         F.col("row_index").cast("int").alias("idx"),
         F.col("group_size").cast("int").alias("unknown_idx"),
     )

@@ -1,23 +1,26 @@
 """From application forms to feature vectors: fill, derive, one-hot encode, and scale or bin.
 
 Fills and categories are learned in one scan and scales or bins in a second, whatever the number of columns.
-Encoding is a projection without shuffles or Python. Estimator and encoder are ordinary ``pyspark.ml`` stages, so the
-encoder is saved and loaded in one ``PipelineModel`` with a classifier, and it also runs on streams.
+Encoding is a projection without shuffles or Python, plus a join for each category with too many values to list in a
+plan. Estimator and encoder are ordinary ``pyspark.ml`` stages, so the encoder is saved and loaded in one
+``PipelineModel`` with a classifier, and it also runs on streams.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Vector
+from pyspark.ml.linalg import Vector, VectorUDT
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanlab.columns import DERIVED_FROM
 from loanlab.errors import EncodingError
@@ -26,14 +29,18 @@ from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import income_features
 from loanlab.functions.numbers import finite, finite_columns
 from loanlab.operators.binning import bin_edges, to_bins
-from loanlab.operators.categories import commonest_first, fetch_encodable, index_in, one_hot
+from loanlab.operators.categories import Dictionary, index_in, look_up, one_hot
 from loanlab.operators.imputation import mean_of_entry, tally
 from loanlab.settings import DEFAULTS, Settings
 
 # Prefix of the columns that FeatureEncoder.prepare adds.
 PREPARED = "_prepared_"
+_HEIGHT = "_height_"
 _FILLED = "_filled_"
 
+# A vector with more slots is built sparse. That costs more per row, but the same however many values there are.
+DENSE_SLOTS = 128
+
 # Added to every slot of a binned vector. MLlib's search for split points infers the weight of a slot's zeros from a
 # sample of its other values. With weighted rows it can conclude that there are no zeros, and then misses their split.
 BINNED_OFFSET = 1.0
@@ -62,13 +69,14 @@ class Encoding(NamedTuple):
 
     ``means`` and ``modes`` fill the gaps in its inputs; a mode of None leaves that category unfilled. The slots are
     divided by their deviation if ``scaled``. If there are ``edges``, numbers are replaced by their bin and all slots
-    are raised by ``BINNED_OFFSET``.
+    are raised by ``BINNED_OFFSET``. ``slots`` leaves out the ``wide`` categories, of which only the size is kept here.
     """
 
     n_rows: int
     means: Mapping[str, float]
     modes: Mapping[str, str | None]
     slots: Sequence[Slot]
+    wide: Mapping[str, int]
     scaled: bool = False
     edges: Mapping[str, Sequence[float]] | None = None
 
@@ -89,8 +97,26 @@ class Encoding(NamedTuple):
 
     @property
     def prepared(self) -> list[str]:
-        """The columns that :meth:`FeatureEncoder.prepare` adds, one per feature."""
-        return [PREPARED + feature for feature in self.features]
+        """The columns that :meth:`FeatureEncoder.prepare` adds: one per feature, and wide categories' heights."""
+        heights = [_HEIGHT + category for category in self.wide if self.scaled]
+        return [*(PREPARED + feature for feature in self.features), *heights]
+
+    @property
+    def places(self) -> dict[str, range]:
+        """The positions in the vector that each feature takes."""
+        sizes = (self.wide.get(feature) or len(self.slots_of(feature)) for feature in self.features)
+        bounds = pairwise(accumulate(sizes, initial=0))
+        return {feature: range(*own) for feature, own in zip(self.features, bounds, strict=True)}
+
+    @property
+    def width(self) -> int:
+        """The length of the vector."""
+        return len(self.slots) + sum(self.wide.values())
+
+    @property
+    def is_sparse(self) -> bool:
+        """Whether classifiers get sparse vectors. Trees do not: MLlib would fill in every slot of every row anyway."""
+        return self.width > DENSE_SLOTS and self.edges is None
 
     def plain(self) -> Encoding:
         """The same fills and categories, without scales or bins."""
@@ -98,7 +124,7 @@ class Encoding(NamedTuple):
         return self._replace(slots=slots, scaled=False, edges=None)
 
     def slots_of(self, feature: str) -> list[Slot]:
-        """The slots of one feature, in order."""
+        """The slots of one feature, in order; none for a wide one."""
         return [slot for slot in self.slots if slot.feature == feature]
 
 
@@ -114,17 +140,30 @@ def form_inputs(settings: Settings) -> list[str]:
 
 
 class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Applies an :class:`Encoding`. ``transform`` adds the vector ``features`` and leaves all else unchanged."""
+    """Applies an :class:`Encoding`. ``transform`` adds the vector ``features`` and leaves all else unchanged.
+
+    ``wide_values`` has ``column_name``, ``value``, ``idx``, ``mean`` and ``std`` of the wide categories' slots. It is
+    saved as a table beside the encoding.
+    """
 
     state = Param(Params._dummy(), "state", "the fields of the encoding")
+    wide_values: DataFrame | None = None
 
     @classmethod
-    def of(cls, encoding: Encoding) -> FeatureEncoder:
+    def of(cls, encoding: Encoding, wide_values: DataFrame | None) -> FeatureEncoder:
         """An encoder that applies ``encoding``."""
         encoder = cls()
         encoder.set(encoder.state, encoding._asdict())
+        encoder.wide_values = wide_values
         return encoder
 
+    def write(self) -> _EncoderWriter:
+        return _EncoderWriter(self)
+
+    @classmethod
+    def read(cls) -> _EncoderReader:
+        return _EncoderReader(cls)
+
     @property
     def encoding(self) -> Encoding:
         """What was learned."""
@@ -135,12 +174,12 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         """An encoder that divides each slot by its deviation, given the rows that this one was fitted on."""
         plain = self.encoding.plain()
         numbers = _number_slots(self._plain_numbers(rows), plain.numbers)
-        return self.of(plain._replace(slots=[*numbers, *plain.slots[len(numbers) :]], scaled=True))
+        return self.of(plain._replace(slots=[*numbers, *plain.slots[len(numbers) :]], scaled=True), self.wide_values)
 
     def with_bins(self, rows: DataFrame, bins: int) -> FeatureEncoder:
         """An encoder that gives each number's bin in ``rows`` instead of its value, which is all that a tree uses."""
         edges = bin_edges(self._plain_numbers(rows), self.encoding.numbers, bins)
-        return self.of(self.encoding._replace(scaled=False, edges=edges))
+        return self.of(self.encoding._replace(scaled=False, edges=edges), self.wide_values)
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         """Add a ``PREPARED`` column per feature: the content of a number's slot, or a category's index."""
@@ -148,8 +187,14 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         require_columns(rows, encoding.inputs)
         indexes = {}
         for category, mode in encoding.modes.items():
-            values = [slot.value for slot in encoding.slots_of(category)]
-            indexes[PREPARED + category] = index_in(category, values, if_null=mode)
+            if category in encoding.wide:
+                outputs = {PREPARED + category: (F.col("idx"), encoding.wide[category])}
+                if encoding.scaled:
+                    outputs[_HEIGHT + category] = F.try_divide(F.lit(1.0), "std"), 0.0
+                rows = look_up(rows, category, self.wide_values, outputs, if_null=mode)
+            else:
+                values = [slot.value for slot in encoding.slots_of(category)]
+                indexes[PREPARED + category] = index_in(category, values, if_null=mode)
         return _with_prepared_numbers(rows, encoding).withColumns(indexes)
 
     def slot_array(self) -> Column:
@@ -159,26 +204,68 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         numbers = (f"`{PREPARED}{name}` + {offset}" for name in encoding.numbers)
         parts = [F.expr(f"array({', '.join(numbers)})")]
         for category in encoding.modes:
-            heights = [slot.scale(1.0) if encoding.scaled else 1.0 + offset for slot in encoding.slots_of(category)]
-            parts.append(one_hot(F.col(PREPARED + category), heights, unset=offset))
+            height = self._heights(category) if encoding.scaled else 1.0 + offset
+            parts.append(one_hot(F.col(PREPARED + category), len(encoding.places[category]), height, unset=offset))
         return F.concat(*parts)
 
-    def weighted_terms(self, weights: Vector) -> dict[str, Column]:
-        """Per feature, weight times scaled slot summed over its slots, as an expression over prepared rows."""
+    def vector(self) -> Column:
+        """The vector of a prepared row, as the classifiers take it."""
         encoding = self.encoding
-        pairs = list(zip(encoding.slots, weights.toArray().tolist(), strict=True))
-        terms = {slot.feature: weight * F.col(PREPARED + slot.feature) for slot, weight in pairs if slot.value is None}
+        if not encoding.is_sparse:
+            return array_to_vector(self.slot_array())
+        cells = [(F.lit(place), F.col(PREPARED + name)) for place, name in enumerate(encoding.numbers)]
         for category in encoding.modes:
-            by_index = [weight * slot.scale(1.0) for slot, weight in pairs if slot.feature == category]
-            terms[category] = F.get(array_literal([*by_index, 0.0], "double"), PREPARED + category)
+            index, own = F.col(PREPARED + category), encoding.places[category]
+            cells.append((F.when(index < len(own), index + own.start), self._height(category)))
+        pairs = F.array(*(F.struct(place.alias("place"), value.alias("value")) for place, value in cells))
+        used = F.filter(pairs, lambda cell: cell["place"].isNotNull())
+        fields = {"type": F.lit(0), "size": F.lit(encoding.width), "indices": used["place"], "values": used["value"]}
+        vector = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+        # Spark has no function that makes a sparse vector, but it reads one from the JSON of its fields.
+        return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT()))["vector"]
+
+    def weighted_terms(self, weights: Vector) -> dict[str, Column]:
+        """Per feature, weight times scaled slot summed over its slots, as an expression over prepared rows."""
+        encoding, terms = self.encoding, {}
+        for feature, own in encoding.places.items():
+            own_weights, prepared = weights.toArray()[own.start : own.stop].tolist(), F.col(PREPARED + feature)
+            if feature in encoding.modes:
+                terms[feature] = F.get(array_literal([*own_weights, 0.0], "double"), prepared) * self._height(feature)
+            else:
+                terms[feature] = own_weights[0] * prepared
         return terms
 
+    def slot_rows(self, spark: SparkSession) -> DataFrame:
+        """Every ``slot`` with its name as ``feature``, its ``source`` feature and unscaled ``mean`` and ``std``."""
+        encoding = self.encoding
+        listed = (place for feature, own in encoding.places.items() if feature not in encoding.wide for place in own)
+        rows = [(at, one.name, one.feature, one.mean, one.std) for at, one in zip(listed, encoding.slots, strict=True)]
+        table = literal_table(spark, rows, "slot int, feature string, source string, mean double, std double")
+        for category in encoding.wide:
+            slot, name = F.col("idx") + encoding.places[category].start, F.concat(F.lit(f"{category}="), "value")
+            own = self.wide_values.where(F.col("column_name") == category)
+            table = table.union(own.select(slot, name, "column_name", "mean", "std"))
+        return table
+
     def encode(self, rows: DataFrame) -> DataFrame:
         """Like ``transform``, but ``features`` is a plain ``array<double>``."""
         return self.prepare(rows).withColumn("features", self.slot_array()).drop(*self.encoding.prepared)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return self.encode(dataset).withColumn("features", array_to_vector("features"))
+        return self.prepare(dataset).withColumn("features", self.vector()).drop(*self.encoding.prepared)
+
+    def _heights(self, category: str) -> Column | list[float]:
+        """The scaled content of a category's set slot: listed by index or, if it is wide, a column of the row."""
+        if category in self.encoding.wide:
+            return F.col(_HEIGHT + category)
+        return [slot.scale(1.0) for slot in self.encoding.slots_of(category)]
+
+    def _height(self, category: str) -> Column:
+        """The content of the slot that a prepared row sets in a category."""
+        heights = self._heights(category) if self.encoding.scaled else F.lit(1.0)
+        if isinstance(heights, Column):
+            return heights
+        return F.get(array_literal([*heights, 0.0], "double"), PREPARED + category)
 
     def _plain_numbers(self, rows: DataFrame) -> DataFrame:
         plain = self.encoding.plain()
@@ -186,6 +273,21 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         return _with_prepared_numbers(rows, plain).select(*numbers)
 
 
+class _EncoderWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        if self.instance.encoding.wide:
+            self.instance.wide_values.write.parquet(f"{path}/wide_values")
+
+
+class _EncoderReader(DefaultParamsReader):
+    def load(self, path: str) -> FeatureEncoder:
+        encoder = super().load(path)
+        if encoder.encoding.wide:
+            encoder.wide_values = self.sparkSession.read.parquet(f"{path}/wide_values")
+        return encoder
+
+
 class FeaturePreparation(Estimator):
     """Learns a :class:`FeatureEncoder` from the rows it is fitted on, and from no others.
 
@@ -202,23 +304,30 @@ class FeaturePreparation(Estimator):
         settings = self.settings
         require_columns(dataset, form_inputs(settings))
         numbers, categories = number_inputs(settings), settings.category_features
-        entries = fetch_encodable(tally(dataset, numbers, categories).withColumn("mean", mean_of_entry()))
-        n_rows = sum(entry.n_values + entry.n_missing for entry in entries) // len(form_inputs(settings))
-
-        found_means = {entry.column_name: entry.mean for entry in entries}
+        entries = tally(dataset, numbers, categories).withColumn("mean", mean_of_entry())
+        known = Dictionary.of(entries, categories, "n_values")
+        wide = {name: size for name, size in known.sizes.items() if name not in known.listed}
+        commonest = {name: values[0] for name, values in known.listed.items() if values}
+        cells = sum(entry.n_values + entry.n_missing for entry in known.fetched)
+        if wide:
+            summary = known.table.groupBy("column_name").agg(F.min_by("value", "idx"), F.sum("n_values")).collect()
+            commonest |= {name: value for name, value, _ in summary}
+            cells += sum(n_values for *_, n_values in summary)
+        n_rows = cells // len(form_inputs(settings))
+
+        found_means = {entry.column_name: entry.mean for entry in known.fetched}
         means = {name: found_means.get(name) or 0.0 for name in numbers}
-        values = commonest_first(entries, categories, "n_values")
-        modes = {name: found[0] if found and name in settings.mode_filled else None for name, found in values.items()}
+        modes = {name: commonest.get(name) if name in settings.mode_filled else None for name in categories}
 
-        slots = [*map(Slot, settings.number_features), *_value_slots(entries, values, modes, n_rows)]
-        encoder = FeatureEncoder.of(Encoding(n_rows, means, modes, slots))
+        value_slots, wide_values = _value_slots(known, modes, n_rows)
+        slots = [*map(Slot, settings.number_features), *value_slots]
+        encoder = FeatureEncoder.of(Encoding(n_rows, means, modes, slots, wide), wide_values)
         return encoder.with_scales(dataset) if self.scaled else encoder
 
 
 def slot_table(spark: SparkSession, encoder: FeatureEncoder) -> DataFrame:
-    """A scaling encoder's slots in order, with their names and their statistics before scaling."""
-    rows = [(place, slot.name, slot.mean, slot.std) for place, slot in enumerate(encoder.encoding.slots)]
-    return literal_table(spark, rows, "slot int, feature string, mean double, std double")
+    """A scaling encoder's slots, with their names and their statistics before scaling."""
+    return encoder.slot_rows(spark).drop("source")
 
 
 def scale_numbers(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
@@ -260,14 +369,23 @@ def _number_slots(rows: DataFrame, numbers: Sequence[str]) -> list[Slot]:
 
 
 def _value_slots(
-    entries: Sequence[Row], values: Mapping[str, Sequence[str]], modes: Mapping[str, str | None], n_rows: int
-) -> list[Slot]:
-    """Mean and deviation of a 0/1 slot follow from how often it is set, so they need no scan."""
-    counts = {(entry.column_name, entry.value): entry.n_values + entry.n_missing for entry in entries}
+    known: Dictionary, modes: Mapping[str, str | None], n_rows: int
+) -> tuple[list[Slot], DataFrame | None]:
+    """The listed and the wide slots. Mean and deviation of a 0/1 slot follow from how often it is set."""
+    counts = {(entry.column_name, entry.value): entry.n_values + entry.n_missing for entry in known.fetched}
+    filled = {name: 0 if mode is None else counts.get((name, None), 0) for name, mode in modes.items()}
+
+    def variance(ones: float | Column) -> float | Column:
+        return ones / n_rows * (n_rows - ones) / max(n_rows - 1, 1)
+
     slots = []
-    for name, found in values.items():
-        for value in found:
-            ones = counts[name, value] + (counts.get((name, None), 0) if value == modes[name] else 0)
-            variance = ones * (n_rows - ones) / (n_rows * (n_rows - 1)) if n_rows > 1 else 0.0
-            slots.append(Slot(name, value, ones / n_rows, math.sqrt(variance)))
-    return slots
+    for name, values in known.listed.items():
+        for index, value in enumerate(values):
+            ones = counts[name, value] + (filled[name] if index == 0 else 0)
+            slots.append(Slot(name, value, ones / n_rows, math.sqrt(variance(ones))))
+    if known.table is None:
+        return slots, None
+    gaps = F.create_map(*(F.lit(item) for pair in filled.items() for item in pair))[F.col("column_name")]
+    ones = F.col("n_values") + F.when(F.col("idx") == 0, gaps).otherwise(0)
+    moments = (ones / n_rows).alias("mean"), F.sqrt(variance(ones)).alias("std")
+    return slots, known.table.select("column_name", "value", "idx", *moments)

@@ -63,9 +63,9 @@ def skew_safe_join(
     """Inner, left, semi or anti join to a table of any size with one row per key.
 
     Rows with a hot key stay where they are and get their at most ``MAX_HOT_KEYS`` partners by broadcast. All other
-    rows are joined by a shuffle.
+    rows are joined by a shuffle, and so are those of a stream, whose keys cannot be counted beforehand.
     """
-    hot = hot_fingerprints(rows, keys)
+    hot = [] if rows.isStreaming else hot_fingerprints(rows, keys)
     if not hot:
         return shuffle_join(rows, lookup, keys, how, match_nulls)
     is_hot = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys)).isin(hot)

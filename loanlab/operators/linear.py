@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.frames import literal_table
+from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import log_loss
-from loanlab.operators.features import Slot
 from loanlab.operators.training import Fit
 
 # Fitted on one class only, the intercept is infinite. At these log-odds a double's probability is already 1.
@@ -22,11 +22,9 @@ def coefficients(fit: Fit, fitted_on: DataFrame) -> DataFrame:
     log_odds = sum(_terms(fit).values(), F.lit(_intercept(fit)))
     decided = fit.encoder.prepare(fitted_on.where(is_labelled())).withColumn("log_odds", log_odds)
     loss = decided.agg(F.avg(log_loss(label(), F.col("log_odds"))))
-    rows = [(place, slot.name, weight) for place, (slot, weight) in enumerate(_weights(fit))]
-    table = literal_table(
-        fitted_on.sparkSession, [(-1, "intercept", _intercept(fit)), *rows], "slot int, feature string, weight double"
-    )
-    return table.withColumn("train_loss", loss.scalar())
+    spark = fitted_on.sparkSession
+    intercept = literal_table(spark, [(-1, "intercept", _intercept(fit))], "slot int, feature string, weight double")
+    return intercept.union(_weights(spark, fit).select(intercept.columns)).withColumn("train_loss", loss.scalar())
 
 
 def contributions(fit: Fit, loans: DataFrame) -> DataFrame:
@@ -34,9 +32,9 @@ def contributions(fit: Fit, loans: DataFrame) -> DataFrame:
 
     For a linear model these are its Shapley values.
     """
+    mean_term = F.sum(F.col("weight") * F.ifnull(F.try_divide("mean", "std"), F.lit(0.0)))
     typical = dict.fromkeys(fit.encoder.encoding.features, 0.0)
-    for slot, weight in _weights(fit):
-        typical[slot.feature] += weight * slot.scale(slot.mean)
+    typical.update(_weights(loans.sparkSession, fit).groupBy("source").agg(mean_term).collect())
     base = F.lit(_intercept(fit) + sum(typical.values()))
 
     shifts = ((term - typical[feature]).alias(feature) for feature, term in _terms(fit).items())
@@ -54,8 +52,9 @@ def _intercept(fit: Fit) -> float:
     return math.copysign(_CERTAIN, intercept) if math.isinf(intercept) else intercept
 
 
-def _weights(fit: Fit) -> list[tuple[Slot, float]]:
-    return list(zip(fit.encoder.encoding.slots, fit.classifier.coefficients.toArray().tolist(), strict=True))
+def _weights(spark: SparkSession, fit: Fit) -> DataFrame:
+    weights = array_literal(fit.classifier.coefficients.toArray().tolist(), "double")
+    return fit.encoder.slot_rows(spark).withColumn("weight", F.get(weights, "slot"))
 
 
 def _terms(fit: Fit) -> dict[str, Column]:

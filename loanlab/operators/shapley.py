@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import costly_tasks, map_concurrently
+from loanlab.frames import union_all
 from loanlab.functions.literals import array_literal
-from loanlab.functions.numbers import probability
+from loanlab.operators.features import BINNED_OFFSET, PREPARED, Encoding
 from loanlab.operators.training import TREE_MODELS, TrainedModels
 from loanlab.operators.trees import Node, roots
 
@@ -56,13 +57,16 @@ def importance(trained: TrainedModels, loans: DataFrame) -> DataFrame:
 
 def rejection_reasons(trained: TrainedModels, rows: DataFrame, keep: Sequence[str], top: int) -> DataFrame:
     """For each row that a tree ``model`` rejects: its ``score``, and by ``rank`` the ``top`` features against it."""
-    output = F.col("output")
-    score = F.when(F.col("unit") == _LOG_ODDS, probability(output)).otherwise(output)
+
+    def explained_rejections(name: str) -> DataFrame:
+        alone = TrainedModels({name: trained.fits[name]})
+        scored = alone.score(rows, list(dict.fromkeys([*keep, *trained.encoding.inputs])))
+        return _explained(alone, scored.where(F.col("prediction") == 0), [*keep, "score"])
+
     worst_first = F.sort_array(F.arrays_zip("parts", "names"))
     return (
-        _explained(trained, rows, keep)
-        .withColumns({"score": score, "names": array_literal(trained.encoding.features, "string")})
-        .where(F.col("score") <= 0.5)
+        union_all(explained_rejections(name) for name in trained.fits if name in TREE_MODELS)
+        .withColumn("names", array_literal(trained.encoding.features, "string"))
         .select("model", *keep, "score", F.posexplode(F.slice(worst_first, 1, top)).alias("place", "reason"))
         .where(F.col("reason.parts") < 0)
         .select(
@@ -82,7 +86,7 @@ def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) ->
     The columns ``keep`` identify a row.
     """
     spark, features = rows.sparkSession, trained.encoding.features
-    feature_of_slot = [features.index(slot.feature) for slot in trained.encoding.slots]
+    prepared = F.array(*(F.col(PREPARED + feature).cast("double") for feature in features))
     names = [name for name in trained.fits if name in TREE_MODELS]
     (encoder,) = {trained.fits[name].encoder for name in names}
 
@@ -93,20 +97,26 @@ def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) ->
             F.lit(name).alias("model"),
             F.lit(_LOG_ODDS if name == "boosted_trees" else _PROBABILITY).alias("unit"),
             F.lit(float(base)).alias("base"),
-            _explainer(trees, feature_of_slot, len(features))("features").alias("parts"),
+            _explainer(trees, encoder.encoding)(prepared).alias("parts"),
         )
 
     explanations = F.array(*map_concurrently(spark, explanation, names))
     output = sum((F.col("parts")[place] for place in range(len(features))), F.col("base"))
-    vectors = encoder.encode(rows.repartition(costly_tasks(spark), *keep))
-    return vectors.select(*keep, F.inline(explanations)).withColumn("output", output)
+    dealt = encoder.prepare(rows.repartition(costly_tasks(spark), *keep))
+    return dealt.select(*keep, F.inline(explanations)).withColumn("output", output)
 
 
-def _explainer(trees: Sequence[Node], feature_of_slot: Sequence[int], n_features: int) -> Callable[[str], Column]:
-    """A vectorized function from slot arrays to contributions. It is self-contained, so workers need only NumPy."""
+def _explainer(trees: Sequence[Node], encoding: Encoding) -> Callable[[Column], Column]:
+    """A vectorized function from prepared features to contributions. It is self-contained: workers need only NumPy."""
+    places, n_features, n_numbers = list(encoding.places.values()), len(encoding.features), len(encoding.numbers)
 
     def as_tuples(node: Node) -> tuple:
-        return node.cover, node.output, node.slot, node.threshold, [as_tuples(child) for child in node.children]
+        """Rows go right if their number's bin exceeds ``limit``, or if their category's index equals it."""
+        if not node.children:
+            return node.cover, node.output, None, None, []
+        feature = next(number for number, own in enumerate(places) if node.slot in own)
+        limit = node.threshold - BINNED_OFFSET if feature < n_numbers else places[feature].index(node.slot)
+        return node.cover, node.output, feature, limit, [as_tuples(child) for child in node.children]
 
     forest = [as_tuples(root) for root in trees if root.children]
     points, weights = np.polynomial.legendre.leggauss((n_features + 1) // 2)
@@ -118,25 +128,24 @@ def _explainer(trees: Sequence[Node], feature_of_slot: Sequence[int], n_features
         factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gains
         return gains * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
-    def explain(vectors: pa.Array) -> pa.Array:
-        slots = vectors.flatten().to_numpy().reshape(len(vectors), -1).T.copy()
-        parts = np.zeros((n_features, len(vectors)))
+    def explain(rows: pa.Array) -> pa.Array:
+        columns = rows.flatten().to_numpy().reshape(len(rows), n_features).T.copy()
+        parts = np.zeros_like(columns)
 
         def descend(node: tuple, shares: dict[int, float], strays: np.ndarray) -> None:
             """``shares`` has, per feature so far, the part of the training rows that its splits let through."""
-            cover, output, slot, threshold, children = node
+            cover, output, feature, limit, children = node
             if not children:
-                for feature, values in zip(shares, output * leaf_table(np.array([*shares.values()])), strict=True):
-                    parts[feature] += values.take(strays)
+                for on_path, values in zip(shares, output * leaf_table(np.array([*shares.values()])), strict=True):
+                    parts[on_path] += values.take(strays)
                 return
-            feature = feature_of_slot[slot]
             bit = 1 << [*shares, feature].index(feature)
-            goes_right = (slots[slot] > threshold) * bit
+            goes_right = (columns[feature] > limit if feature < n_numbers else columns[feature] == limit) * bit
             for child, straying in zip(children, (goes_right, goes_right ^ bit), strict=True):
                 descend(child, shares | {feature: shares.get(feature, 1.0) * child[0] / cover}, strays | straying)
 
         for root in forest:
-            descend(root, {}, np.zeros(len(vectors), dtype=np.intp))
+            descend(root, {}, np.zeros(len(rows), dtype=np.intp))
         return pa.ListArray.from_arrays(np.arange(0, parts.size + 1, n_features, dtype=np.int32), parts.T.ravel())
 
     return F.arrow_udf(explain, "array<double>")

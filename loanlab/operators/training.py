@@ -1,8 +1,8 @@
 """Fitting the five classifiers and scoring applications with them.
 
-A fit passes over its input up to hundreds of times, so that input is made as small as it can be without losing
-anything: rows that a model cannot tell apart are counted and fitted once, with their count as weight. A tree sees
-only which of a few bins a number lies in, so the trees' input is bounded however many applications there are.
+A fit passes over its input up to hundreds of times, so rows that a model cannot tell apart are counted and fitted
+once, with their count as weight. A tree sees only which of a few bins a number lies in, which bounds its input however
+many applications there are. The forest alone gets a row per application, because its bootstrap draws whole rows.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml import classification as ml
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ from loanlab.errors import MixedModelsError, TrainingError
 from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
+from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.settings import Settings
 from loanlab.workspace import materialize
@@ -114,33 +115,28 @@ class TrainedModels:
 
 
 class TrainingSet:
-    """Each distinct ``features`` and ``label`` of the decided rows, with its count as ``weight``.
+    """The distinct prepared features and ``label`` of the decided rows, with their count as ``weight``.
 
     Bagging and boosting address rows by position. Here a row's partition and place follow from the rows alone, so a
-    model depends on neither the file layout nor the size of the cluster. The set lies in the shared folder, from
-    which a lost executor's part comes back as it was.
+    model depends on neither the file layout nor the size of the cluster. The set lies in the shared folder, with one
+    column per feature however many slots there are, and a lost executor's part comes back from there as it was.
     """
 
     def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
-        content = ["label", *encoder.encoding.prepared]
-        counted = materialize(encoder.prepare(decided.withColumn("label", label())).groupBy(*content).count())
         self.encoder = encoder
-        self.size = counted.count()
-        partitions = max(map(self._tasks, MODEL_TYPES))
-        place = F.xxhash64(*content)
-        self.vectors = materialize(
-            counted.repartition(partitions, place)
-            .sortWithinPartitions(place)
-            .select(
-                array_to_vector(encoder.slot_array()).alias("features"),
-                F.col("label").cast("double"),
-                F.col("count").cast("double").alias("weight"),
-            )
-        )
+        encoding = encoder.encoding
+        family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
+        prepared = encoder.prepare(decided).select(label().cast("double").alias("label"), *encoding.prepared)
+        self.rows = materialize(deal_counted(prepared, max(self._tasks(name, encoding.n_rows) for name in family)))
+        self.size = self.rows.count()
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
-        vectors = self.vectors.coalesce(self._tasks(name))
+        if name == "random_forest":
+            rows = single_copies(self.rows)
+        else:
+            rows = self.rows.coalesce(self._tasks(name, self.size))
+        vectors = rows.select(self.encoder.vector().alias("features"), "label", F.col("weight").cast("double"))
         # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
         if name != "logistic_regression":
             vectors = vectors.withMetadata("label", _TWO_CLASSES)
@@ -148,13 +144,14 @@ class TrainingSet:
         if getattr(model, "hasSummary", False):
             # The summary would travel to every scoring task with its session, which Spark 4.1 cannot serialize
             # once anything in it has observed metrics.
-            model._java_obj.setSummary(self.vectors.sparkSession._jvm.scala.Option.empty())
+            model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         return Fit(self.encoder, model)
 
-    def _tasks(self, name: str) -> int:
+    def _tasks(self, name: str, size: int) -> int:
         """A power of two, so that partitions merge evenly into tasks."""
-        worthwhile = math.sqrt(self.size / _ROWS_WORTH_A_TASK[name])
-        needed = self.size * len(self.encoder.encoding.slots) / _MAX_TASK_SLOTS
+        encoding = self.encoder.encoding
+        worthwhile = math.sqrt(size / _ROWS_WORTH_A_TASK[name])
+        needed = size * (len(encoding.features) if encoding.is_sparse else encoding.width) / _MAX_TASK_SLOTS
         return 2 ** int(math.log2(max(worthwhile, 2 * needed, 1)))
 
 
@@ -178,10 +175,11 @@ def classifier(name: str, settings: Settings) -> Estimator:
     raise ValueError(f"unknown model {name}")
 
 
-def train(applications: DataFrame, settings: Settings) -> TrainedModels:
-    """Fit the preparation and ``settings.models`` on the decided rows of ``applications``.
+def train(applications: DataFrame, settings: Settings, report_failures: bool = False) -> TrainedModels:
+    """Fit the preparation and ``settings.models``, side by side, on the decided rows of ``applications``.
 
-    The models are fitted side by side. One that fails is logged and listed in ``failures`` while the others finish.
+    A model that fails to fit is an error. A caller that passes the ``failures`` on to its user can ask for
+    ``report_failures``, and gets the other models as long as there are any.
     """
     decided, plain = _fit_preparation(applications, settings)
     spark = applications.sparkSession
@@ -196,7 +194,7 @@ def train(applications: DataFrame, settings: Settings) -> TrainedModels:
     families = map_concurrently(spark, fit_family, {name in TREE_MODELS for name in settings.models})
     outcomes = {name: outcome for family in families for name, outcome in family.items()}
     errors = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
-    if len(errors) == len(outcomes):
+    if errors and (not report_failures or len(errors) == len(outcomes)):
         raise TrainingError(f"failed to fit {', '.join(errors)}") from next(iter(errors.values()))
     fits = {name: outcomes[name] for name in settings.models if name not in errors}
     return TrainedModels(fits, {name: str(error) for name, error in errors.items()})
@@ -220,7 +218,7 @@ def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataF
 def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
     rows = encoder.prepare(rows).select(*keep, *encoder.encoding.prepared)
     if any(name in TREE_MODELS for name in models):
-        rows = rows.withColumn("features", array_to_vector(encoder.slot_array()))
+        rows = rows.withColumn("features", encoder.vector())
     for name, model in models.items():
         if name in TREE_MODELS:
             rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))

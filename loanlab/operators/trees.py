@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +40,10 @@ class Node(NamedTuple):
         """The leaves below this node, from left to right."""
         return [leaf for child in self.children for leaf in child.leaves()] or [self]
 
+    def splits(self) -> list[Node]:
+        """This node and those below it, as far as they have children."""
+        return [self, *(node for child in self.children for node in child.splits())] if self.children else []
+
 
 def roots(spark: SparkSession, model: Model) -> list[Node]:
     """The trees of a model. PySpark shows nodes only in a model's saved form, so that is written and read back."""
@@ -49,6 +55,8 @@ def roots(spark: SparkSession, model: Model) -> list[Node]:
     for row in (saved.withColumn("treeID", F.lit(0)) if single else saved.select("treeID", "nodeData.*")).collect():
         trees[row.treeID][row.id] = row
     boosting_weights = model.treeWeights if isinstance(model, GBTClassificationModel) else None
+    # A tree whose bootstrap drew no row has no vote.
+    voters = sum(any(nodes[0].impurityStats) for nodes in trees.values())
 
     def node(tree: int, node_id: int) -> Node:
         row = trees[tree][node_id]
@@ -57,7 +65,7 @@ def roots(spark: SparkSession, model: Model) -> list[Node]:
             cover, output = row.impurityStats[0], 2 * boosting_weights[tree] * row.prediction
         else:
             cover = sum(row.impurityStats)
-            output = row.impurityStats[1] / cover / len(trees) if cover else 0.0
+            output = row.impurityStats[1] / cover / voters if cover else 0.0
         if row.leftChild < 0:
             return Node(cover, output)
         children = (node(tree, row.leftChild), node(tree, row.rightChild))
@@ -71,13 +79,16 @@ def rules(spark: SparkSession, fit: Fit) -> DataFrame:
 
     Thresholds are in the units of the filled form; a category's slot is 0 or 1.
     """
-    encoding = fit.encoder.encoding
+    (root,) = roots(spark, fit.classifier)
+    edges = fit.encoder.encoding.edges
+    asked = fit.encoder.slot_rows(spark).where(F.col("slot").isin([node.slot for node in root.splits()]))
+    names = dict(asked.select("slot", "feature").collect())
 
     def question(node: Node) -> tuple[str | None, float | None]:
         if not node.children:
             return None, None
-        slot, threshold = encoding.slots[node.slot], node.threshold - BINNED_OFFSET
-        return slot.name, encoding.edges[slot.feature][int(threshold)] if slot.value is None else threshold
+        name, threshold = names[node.slot], node.threshold - BINNED_OFFSET
+        return name, edges[name][int(threshold)] if name in edges else threshold
 
     def describe(node: Node, node_id: int) -> Iterator[tuple]:
         n_rows, n_approved = round(node.cover), round(node.cover * node.output)
@@ -85,20 +96,30 @@ def rules(spark: SparkSession, fit: Fit) -> DataFrame:
         for side, child in enumerate(node.children):
             yield from describe(child, 2 * node_id + side)
 
-    (root,) = roots(spark, fit.classifier)
     schema = "node_id int, feature string, threshold double, n_rows bigint, n_approved bigint, prediction int"
     return literal_table(spark, sorted(describe(root, 1)), schema)
 
 
 def top_importances(spark: SparkSession, trained: TrainedModels, top: int) -> DataFrame:
-    """For each tree model, the ``top`` slots by their share of the impurity reduction, under their names."""
-    names = [slot.name for slot in trained.encoding.slots]
-    rows = []
-    for model in (name for name in TREE_MODELS if name in trained.fits):
-        shares = trained.fits[model].classifier.featureImportances.toArray().tolist()
-        ranked = sorted(zip(names, shares, strict=True), key=lambda share: (-share[1], share[0]))[:top]
-        rows += [(model, rank, name, share) for rank, (name, share) in enumerate(ranked, 1)]
-    return literal_table(spark, rows, "model string, rank int, feature string, importance double")
+    """For each tree model, the ``top`` slots by their :func:`importances`, under their names."""
+
+    def ranking(model: str) -> list[tuple]:
+        encoder, classifier = trained.fits[model]
+        share = F.get(array_literal(importances(classifier).tolist(), "double"), "slot").alias("share")
+        ranked = encoder.slot_rows(spark).select("feature", share).orderBy(F.desc("share"), "feature").take(top)
+        return [(model, rank, *slot) for rank, slot in enumerate(ranked, 1)]
+
+    rankings = map_concurrently(spark, ranking, (name for name in TREE_MODELS if name in trained.fits))
+    return literal_table(spark, chain(*rankings), "model string, rank int, feature string, importance double")
+
+
+def importances(model: Model) -> np.ndarray:
+    """Each slot's share of a tree's impurity reduction, averaged over the model's trees that split."""
+    if not isinstance(model, GBTClassificationModel):
+        return model.featureImportances.toArray()
+    # For boosting alone, MLlib pools the trees' gains before taking shares.
+    shares = np.sum([tree.featureImportances.toArray() for tree in model.trees], axis=0)
+    return shares / (shares.sum() or 1.0)
 
 
 def loss_curve(fit: Fit, training: DataFrame, test: DataFrame) -> DataFrame:

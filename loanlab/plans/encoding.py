@@ -27,12 +27,11 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each application's categories into one-hot vectors; a missing value gives all zeros."""
     applications = read_table(spark, data_dir, APPLICATIONS)
-    known = categories.vocabulary(applications, CATEGORY_COLUMNS)
+    known = categories.learn_dictionary(applications, CATEGORY_COLUMNS)
     vectors = (
-        categories.one_hot(categories.index_in(name, values), [1.0] * len(values)).alias(f"{name}_vec")
-        for name, values in known.items()
+        categories.one_hot(F.col(f"{name}_idx"), size).alias(f"{name}_vec") for name, size in known.sizes.items()
     )
-    return applications.select("loan_id", *vectors)
+    return known.index(applications).select("loan_id", *vectors)
 
 
 def scale_numeric_features(spark: SparkSession, data_dir: str, *, settings: Settings = DEFAULTS) -> DataFrame:
@@ -95,7 +94,7 @@ def model_ready_features(
 def index_new_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the categories of each message in the feed by the numbers learned from past applications."""
     messages = read_messages(spark, data_dir, CATEGORY_COLUMNS)
-    indexed = categories.index_by_history(messages, read_table(spark, data_dir, APPLICATIONS), CATEGORY_COLUMNS)
+    indexed = categories.learn_dictionary(read_table(spark, data_dir, APPLICATIONS), CATEGORY_COLUMNS).index(messages)
     return indexed.select("event_id", *(f"{name}_idx" for name in CATEGORY_COLUMNS))
 
 

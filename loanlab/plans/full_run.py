@@ -75,7 +75,7 @@ def _explore(applications: DataFrame, results: Results) -> None:
 def _train_and_report(applications: DataFrame, results: Results, settings: Settings) -> DataFrame:
     spark = applications.sparkSession
     training = is_train(line_bucket(settings.seed), settings.train_ratio)
-    trained = train(applications.where(training), settings)
+    trained = train(applications.where(training), settings, report_failures=True)
     measured, curves = metrics.evaluate_with_curves(trained.cases(applications.where(~training)), ["model"])
     measured = mark_best_model(trained, measured).withColumn("n_rows", F.col("n_train") + F.col("n_test"))
 

@@ -52,7 +52,7 @@ def train_and_score_all_models(
 
     Writes ``predictions``, ``split_sizes``, and ``failed_models`` for those that could not be fitted.
     """
-    trained, test = train_on_history(spark, data_dir, settings)
+    trained, test = train_on_history(spark, data_dir, settings, report_failures=True)
     written = Results(spark, output_dir).write_all(
         {
             "predictions": _predictions(trained, test),
@@ -72,7 +72,7 @@ def save_trained_models(
 
     Writes ``saved_models`` and ``failed_models``.
     """
-    trained = train(read_split(spark, data_dir, settings)[0], settings)
+    trained = train(read_split(spark, data_dir, settings)[0], settings, report_failures=True)
     results = Results(spark, output_dir)
     map_concurrently(spark, lambda name: results.save_model(name, trained.pipeline(name)), trained.fits)
     saved = _fitted_models(spark, trained).drop("listed")
@@ -137,18 +137,18 @@ def grid_search(spark: SparkSession, data_dir: str, *, settings: Settings = DEFA
 
 
 def train_on_history(
-    spark: SparkSession, data_dir: str, settings: Settings, *models: str
+    spark: SparkSession, data_dir: str, settings: Settings, *models: str, report_failures: bool = False
 ) -> tuple[TrainedModels, DataFrame]:
     """:func:`fit_or_load` for the training side of the past applications; and the test side."""
     training, test = read_split(spark, data_dir, settings)
-    return fit_or_load(training, settings, *models), spread(test)
+    return fit_or_load(training, settings, *models, report_failures=report_failures), spread(test)
 
 
-def fit_or_load(training: DataFrame, settings: Settings, *models: str) -> TrainedModels:
+def fit_or_load(training: DataFrame, settings: Settings, *models: str, report_failures: bool = False) -> TrainedModels:
     """``models``, by default those of the settings: the ``saved_models`` if any are named, else fitted now."""
     spark, names = training.sparkSession, models or settings.models
     if settings.saved_models is None:
-        return train(training, replace(settings, models=names))
+        return train(training, replace(settings, models=names), report_failures)
     saved = Results(spark, settings.saved_models)
     return TrainedModels.from_pipelines(*map_concurrently(spark, saved.load_model, names))
 

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 
 from loanlab.operators import permutation, shapley, trees
-from loanlab.operators.training import train
+from loanlab.operators.training import TREE_MODELS, train
 from loanlab.plans import explanation
 from loanlab.plans.encoding import model_ready_features
 from loanlab.plans.modelling import train_on_history
@@ -74,6 +74,24 @@ def test_importances_are_ranked_under_their_real_names(spark, data_dir, saved, f
         assert {"credit_history", "income_loan_ratio"} <= set(top.feature[:3])
 
 
+def test_importances_are_the_mean_of_each_trees_shares(spark, data_dir, saved):
+    trained, _ = train_on_history(spark, data_dir, saved, *TREE_MODELS)
+    names = [slot.name for slot in trained.encoding.slots]
+    ranked = explanation.tree_feature_importance(spark, data_dir, settings=saved).toPandas()
+
+    def shares(root: trees.Node) -> np.ndarray:
+        """With two classes, both Gini impurity and variance fall in proportion to the spread of the children."""
+        gains = np.zeros(len(names))
+        for node in root.splits():
+            gains[node.slot] += sum(child.cover * (child.output - node.output) ** 2 for child in node.children)
+        return gains / gains.sum()
+
+    for model, top in ranked.groupby("model"):
+        splitting = [root for root in trees.roots(spark, trained.fits[model].classifier) if root.children]
+        expected = pd.Series(np.mean([shares(root) for root in splitting], axis=0), names)
+        np.testing.assert_allclose(top.importance, expected[top.feature], atol=1e-9)
+
+
 def test_coefficients_reach_the_loss_of_newtons_method(spark, data_dir, saved, fitted_rows):
     slots, vectors, labels = fitted_rows
     weights = explanation.logistic_coefficients(spark, data_dir, settings=saved).orderBy("slot").toPandas()
@@ -199,3 +217,9 @@ def test_donors_are_a_permutation_of_the_whole_table(spark):
     pairs = paired.selectExpr("id", "donor.id AS donor").toPandas()
     assert sorted(pairs.id) == sorted(pairs.donor) == list(range(20_000))
     assert abs(pairs.id.corr(pairs.donor)) < 0.03
+
+
+def test_shuffling_does_not_depend_on_the_partitions(spark, small_dir, saved):
+    trained, test = train_on_history(spark, small_dir, saved, "boosted_trees")
+    one, four, eight = (permutation.importance(trained, test.repartition(n), seed=42).collect() for n in (1, 4, 8))
+    assert sorted(one) == sorted(four) == sorted(eight)

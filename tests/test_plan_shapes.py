@@ -8,10 +8,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.operators import joins, ordering
-from loanlab.plans import cleaning, encoding, evaluation, exploration, intake
+from loanlab.operators import history, joins, ordering
+from loanlab.plans import cleaning, encoding, evaluation, explanation, exploration, intake
 from loanlab.plans.modelling import train_on_history
-from loanlab.sources.tables import FEED, read_table
+from loanlab.sources.tables import APPLICATIONS, DECISIONS, FEED, read_table
 
 
 @pytest.fixture
@@ -27,6 +27,18 @@ def scanned_columns(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
+def steps_from_scan(rows: DataFrame, column: str) -> list[str]:
+    """For each file scan that reads ``column``, the names of the operators from there up to the result."""
+
+    def paths(node) -> list[str]:
+        if node.nodeName().startswith("Scan parquet"):
+            return ["Scan"] if column in node.schema().fieldNames() else []
+        children = (node.children().apply(place) for place in range(node.children().size()))
+        return [f"{path} {node.nodeName()}" for child in children for path in paths(child)]
+
+    return paths(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def largest_partition(rows: DataFrame) -> int:
     return max(row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -84,3 +96,21 @@ def test_one_large_group_is_ordered_by_many_tasks(spark):
     assert largest_partition(ordering.in_order(rows, "group", "id")) < 20_000 / 4
     numbered = ordering.number_rows(rows, ["group"], [F.desc("id")])
     assert numbered.where("row_index + id = 19999 AND group_size = 20000").count() == 20_000
+
+
+def test_a_later_merge_does_not_shuffle_the_history(spark, small_dir):
+    past, feed, decisions = (read_table(spark, small_dir, table) for table in (APPLICATIONS, FEED, DECISIONS))
+    merged = history.upsert_into_stored(past, history.decided_applications(feed, decisions))
+    (steps,) = steps_from_scan(merged, "gender")
+    assert "Exchange" not in steps
+
+
+def test_calibration_drops_other_scorers_before_the_shuffle(spark, small_dir):
+    (steps,) = steps_from_scan(evaluation.score_calibration(spark, small_dir), "score")
+    assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
+
+
+def test_only_rejected_messages_reach_the_python_explainer(spark, data_dir, saved, plan_of):
+    plan = plan_of(explanation.rejection_reasons(spark, data_dir, settings=saved))
+    # Operators are listed in the order in which rows pass through them.
+    assert re.search(r"Condition : .*prediction#\d+ = 0", plan).start() < plan.index(") ArrowEvalPython")

@@ -12,11 +12,10 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
-from loanlab.errors import EncodingError, MissingColumnsError
+from loanlab.errors import MissingColumnsError
 from loanlab.frames import literal_table
 from loanlab.functions.loans import income_features
 from loanlab.functions.splits import is_train, line_bucket, loan_bucket
-from loanlab.operators import categories
 from loanlab.operators.binning import bin_edges, to_bins
 from loanlab.operators.features import FeaturePreparation, checked_features
 from loanlab.operators.imputation import fill_missing
@@ -119,13 +118,6 @@ def test_a_flawed_vector_stops_the_job(spark, flaw):
         vectors.select(checked_features()).collect()
 
 
-def test_free_text_is_refused_as_a_category(spark, small_dir, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_ONE_HOT_VALUES", 100)
-    applications = read_table(spark, small_dir, APPLICATIONS).withColumn("education", F.col("loan_id").cast("string"))
-    with pytest.raises(EncodingError, match="education"):
-        FeaturePreparation().fit(applications)
-
-
 def test_bins_are_even_and_keep_few_values_apart(spark):
     rows = spark.range(8000).selectExpr("exp(id / 1000) AS income", "double(id % 3) AS code", "5D AS constant")
     edges = bin_edges(rows, rows.columns, 8)
@@ -133,3 +125,10 @@ def test_bins_are_even_and_keep_few_values_apart(spark):
     assert (edges["code"], edges["constant"]) == ([0.5, 1.5], [])
     np.testing.assert_allclose(binned.income.value_counts().sort_index(), [1000] * 8, atol=10)
     assert bin_edges(rows.repartition(5), rows.columns, 8) == edges
+
+
+def test_bins_tell_apart_values_that_lie_close_together(spark):
+    rows = spark.range(8000).selectExpr("double(10000 + id % 8) AS few", "if(id = 0, 1e9, 1 + id * 1e-12) AS many")
+    edges = bin_edges(rows, rows.columns, 8)
+    assert edges["few"] == [10000.5 + step for step in range(7)]
+    np.testing.assert_allclose(to_bins(rows, edges).toPandas().many.value_counts(), [1000] * 8, atol=10)

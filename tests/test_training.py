@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from loanlab.errors import TrainingError
 from loanlab.functions.loans import is_labelled, label
-from loanlab.operators import training
+from loanlab.operators import shapley, training
 from loanlab.operators.training import Fit, TrainedModels, classifier, train
-from loanlab.plans import modelling
+from loanlab.plans import explanation, modelling
+from loanlab.plans.full_run import full_training_run
+from loanlab.plans.serving import score_new_applications
 from loanlab.plans.splitting import read_split, with_folds
 from loanlab.settings import MODEL_NAMES, Settings
 from loanlab.sources.results import Results
@@ -106,6 +108,49 @@ def test_counting_equal_rows_leads_to_the_same_regression(spark, small_dir):
     np.testing.assert_allclose(*scores, atol=1e-4)
 
 
+def one_feature(model: str, number: str) -> Settings:
+    return Settings(models=(model,), number_features=(number,), category_features=())
+
+
+def test_the_forest_finds_the_true_approval_rates_of_few_distinct_rows(spark):
+    status = "if((id % 2 = 1) = (id % 20 >= 2), 'Y', 'N') AS loan_status"
+    rows = spark.range(40_000).selectExpr("id AS loan_id", "double(id % 2) AS credit_history", status)
+    trained = train(rows, one_feature("random_forest", "credit_history"))
+    scores = trained.score(rows.where("loan_id < 2"), ["loan_id"]).orderBy("loan_id").toPandas().score
+    np.testing.assert_allclose(scores, [0.1, 0.9], atol=0.01)
+
+
+def test_the_forest_agrees_with_a_row_by_row_fit_when_one_loan_is_a_third_of_the_rows(spark):
+    loans = spark.range(30_000).selectExpr("if(id < 10000, 0, id) AS loan_id")
+    rows = loans.selectExpr("*", "double(loan_id % 4) AS loan_amount", "if(loan_id % 7 < 3, 'Y', 'N') AS loan_status")
+    settings = Settings(number_features=("loan_amount",), category_features=())
+    counted = training.tree_training_set(rows, settings)
+    vectors = counted.encoder.transform(rows).withColumns({"label": label(), "weight": F.lit(1)})
+    row_by_row = Fit(counted.encoder, classifier("random_forest", settings).fit(vectors))
+
+    def scores(fit: Fit) -> pd.Series:
+        scored = TrainedModels({"random_forest": fit}).score(rows.select("loan_amount").distinct(), ["loan_amount"])
+        return scored.orderBy("loan_amount").toPandas().score
+
+    np.testing.assert_allclose(scores(counted.fit("random_forest", settings)), scores(row_by_row), atol=0.01)
+    copies_by_task = counted.rows.groupBy(F.spark_partition_id()).sum("weight").collect()
+    assert max(copies for _, copies in copies_by_task) < 15_000
+
+
+def test_shapley_values_add_up_when_some_trees_drew_no_row(spark):
+    rows = spark.sql("VALUES (0L, 0D, 'N'), (1L, 1D, 'Y') AS loans(loan_id, loan_amount, loan_status)")
+    trained = train(rows, one_feature("random_forest", "loan_amount"))
+    outputs = shapley.shapley_values(trained, rows).select("loan_id", "output")
+    assert_same_rows(outputs.collect(), trained.score(rows, ["loan_id"]).select("loan_id", "score").collect())
+
+
+def test_a_tree_separates_amounts_that_differ_by_a_ten_thousandth(spark):
+    amounts = spark.range(2000).selectExpr("double(10000 + id % 20) AS loan_amount")
+    rows = amounts.withColumn("loan_status", F.expr("if(loan_amount >= 10010, 'Y', 'N')"))
+    trained = train(rows, one_feature("decision_tree", "loan_amount"))
+    assert trained.cases(rows).where("label != prediction").isEmpty()
+
+
 def test_linear_scores_equal_those_of_mllib(spark, awkward_dir):
     rows = read_table(spark, awkward_dir, APPLICATIONS)
     outputs = {"logistic_regression": "probability", "linear_svm": "rawPrediction"}
@@ -158,11 +203,45 @@ def test_training_needs_decided_rows(spark, tmp_path):
         modelling.trained_model_metrics(spark, data_dir)
 
 
-def test_a_failing_model_is_reported_and_the_others_finish(spark, small_dir, tmp_path, monkeypatch, caplog):
-    def with_broken_svm(name: str, settings: Settings):
-        return LinearSVC(labelCol="absent") if name == "linear_svm" else classifier(name, settings)
+@pytest.fixture
+def break_model(monkeypatch):
+    def replace_classifier(broken: str) -> None:
+        def classifier_or_wreck(name: str, settings: Settings):
+            return LinearSVC(labelCol="absent") if name == broken else classifier(name, settings)
+
+        monkeypatch.setattr(training, "classifier", classifier_or_wreck)
+
+    return replace_classifier
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        modelling.trained_confusion_matrices,
+        modelling.trained_model_metrics,
+        modelling.trained_roc_curves,
+        modelling.cross_validated_metrics,
+        score_new_applications,
+        explanation.tree_feature_importance,
+        explanation.tree_shapley_values,
+    ],
+)
+def test_a_job_that_cannot_report_a_failed_fit_fails(spark, awkward_dir, break_model, job):
+    break_model("random_forest")
+    with pytest.raises(TrainingError, match="random_forest"):
+        job(spark, awkward_dir, settings=replace(QUICK, models=("decision_tree", "random_forest"), tree_depth=1))
+
+
+def test_the_full_run_reports_a_failed_fit_and_finishes(spark, small_dir, tmp_path, break_model):
+    break_model("random_forest")
+    settings = replace(QUICK, models=("decision_tree", "random_forest"))
+    (measured,) = full_training_run(spark, small_dir, output_dir=str(tmp_path), settings=settings).collect()
+    (failure,) = Results(spark, str(tmp_path)).read("failed_models").collect()
+    assert (measured.model, failure.model) == settings.models
+
 
-    monkeypatch.setattr(training, "classifier", with_broken_svm)
+def test_a_failing_model_is_reported_and_the_others_finish(spark, small_dir, tmp_path, break_model, caplog):
+    break_model("linear_svm")
     settings = replace(QUICK, models=("linear_svm", "decision_tree"))
     scored = modelling.train_and_score_all_models(spark, small_dir, output_dir=str(tmp_path), settings=settings)
 
