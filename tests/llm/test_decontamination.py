@@ -52,7 +52,7 @@ def test_the_index_misses_no_occurrence_and_invents_none(error_percent):
     items = [noise(size) for size in (3, 19, 20, 63, 64, 65, 130, 260)]
     texts = ["", *(noise(draw.choice([0, 30])) + garbled(item) + noise(draw.choice([0, 30])) for item in items * 15)]
     least = {(t, i): distances_by_end(item, text).min() for t, text in enumerate(texts) for i, item in enumerate(items)}
-    expected = {key: distance for key, distance in least.items() if 100 * distance <= error_percent * len(items[key[1]])}
+    expected = {key: errors for key, errors in least.items() if 100 * errors <= error_percent * len(items[key[1]])}
     found = {(one.text, one.item): one.distance for one in ItemMatcher(items, error_percent).search(texts)}
     assert found == expected and len(expected) > 40
 

@@ -68,7 +68,8 @@ def test_scores_of_odd_rows_follow_from_the_counts_and_the_network(spark, monkey
         smoothed = np.array([counts[token] + 0.1 for token in tokens(text)])
         symbols = model.alphabet.symbols(split_tokens(pa.array([text or ""])))
         chances = np.exp(model.network.log_probabilities(symbols, 32)) * smoothed / model.alphabet.masses[symbols]
-        return doc_id, len(smoothed), int((smoothed > 1).sum()), np.log10(smoothed / total).sum(), np.log10(chances).sum()
+        scores = np.log10(smoothed / total).sum(), np.log10(chances).sum()
+        return doc_id, len(smoothed), int((smoothed > 1).sum()), *scores
 
     found = model.score(documents(spark, rows, clashing=True)).collect()
     wanted = [expected(*row) for row in rows]

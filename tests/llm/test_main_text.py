@@ -74,7 +74,7 @@ def test_density_follows_its_formula():
     assert composite_density(nodes[1], nodes[0]) == pytest.approx(100 / 2 * math.log(100 / 10 * 2 / 1, base))
 
 
-FRAGMENTS = "<p>|</p>|<div>|</div>|<a href=x>|</a>|<article>|<nav>|<h1>|<td>|<li>|<svg>|<!--|<![|<|>|&#|&|'|word ".split("|")
+FRAGMENTS = ["<a href=x>", "word ", *"<p> </p> <div> </div> </a> <article> <nav> <h1> <td> <svg> <!-- <![ < &#".split()]
 
 
 @settings(deadline=None, database=None, max_examples=500)

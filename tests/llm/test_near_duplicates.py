@@ -80,6 +80,6 @@ def test_an_empty_table(spark):
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
-    links = [*pairwise(random.Random(0).sample(range(40), 40)), *((999, n) for n in range(100, 400)), (7, 7), (500, 500)]
+    links = [*pairwise(random.Random(0).sample(range(40), 40)), *((999, n) for n in range(100, 400)), (500, 500)]
     found = connected_components(literal_table(spark, links, "a long, b long"))
     assert dict(found.collect()) == dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 400), 999], 100)

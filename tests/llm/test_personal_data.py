@@ -78,7 +78,8 @@ def test_masking_leaves_all_else_as_it_is(spark):
         "10.0.0.1@mail.example and +4222222222222.": "[IP] and [PHONE].",
         "x 10.0.0.1 " * 20_000: "x [IP] " * 20_000,
     }
-    unchanged = [*odd_rows(), (7, "1" * 200_000), (8, "a" * 200_000 + " @"), (9, "1 " * 100_000), (10, "a." * 100_000 + "1")]
+    endless_runs = ["1" * 200_000, "a" * 200_000 + " @", "1 " * 100_000, "a." * 100_000 + "1"]
+    unchanged = [*odd_rows(), *enumerate(endless_runs, 10)]
     docs = documents(spark, [*enumerate(changes), (None, "a@b.c"), (None, "a@b.c"), *unchanged], clashing=True)
     expected = [*enumerate(changes.values()), (None, "[EMAIL]"), (None, "[EMAIL]"), *unchanged]
     assert_same_rows(mask_personal_data(docs).collect(), documents(spark, expected, clashing=True).collect())

@@ -27,7 +27,7 @@ def test_any_text_gets_the_librarys_ids(tokenizer_dir, name):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
-    compare([f"{character} a{character}b, {character}." for character in map(chr, range(0x600))])
+    compare([f"{character} a{character}b, {character}. a{character} a!{character}" for character in map(chr, range(0x600))])
     text = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=12).map("".join)
     settings(deadline=None, database=None, max_examples=300)(given(st.lists(text, min_size=1, max_size=4))(compare))()
 
@@ -35,7 +35,8 @@ def test_any_text_gets_the_librarys_ids(tokenizer_dir, name):
 @pytest.mark.parametrize("head_terms", [2**19, 5, 0], ids=["all broadcast", "mostly joined", "all joined"])
 def test_counts_of_odd_rows(spark, tokenizer_file, monkeypatch, head_terms):
     monkeypatch.setattr(terms, "HEAD_TERMS", head_terms)
-    rows, library = [*odd_rows(), (1, "".join(TRICKY)), (2, "the " * 999 + "x" * 999)], Tokenizer.from_file(tokenizer_file)
+    library = Tokenizer.from_file(tokenizer_file)
+    rows = [*odd_rows(), (1, "".join(TRICKY)), (2, "the " * 999 + "x" * 999)]
     expected = [(doc_id, len((text or "").encode()), len(library.encode(text or ""))) for doc_id, text in rows]
     assert_same_rows(count_tokens(documents(spark, rows, clashing=True), tokenizer_file).collect(), expected)
 
