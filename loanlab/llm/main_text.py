@@ -9,6 +9,7 @@ or ``class="comments"``, counts towards the densities but is never chosen, since
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,7 @@ from loanlab.workspace import ship_library
 CONTINUATION_SHARE = 0.3
 # Blocks that are pieces of an article, never the article itself.
 _PIECES = HEADINGS | frozenset("blockquote dd dl dt figure hgroup li ol p pre ul".split()) | {""}
+_ARTICLE_NAME = re.compile("article|entry|post|story")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -139,14 +141,20 @@ class _Page:
 def _eligibility(nodes: list[Node]) -> list[bool]:
     """Whether each node is visible and outside furniture.
 
-    A mark is not believed on what wraps the page's title and most of its text, or is the header of an article.
+    A mark is not believed on an element with the page's title that heads an article or wraps most of the prose.
     """
+    prose = [0 if node.tag else node.chars - node.link_chars for node in nodes]
+    for node in reversed(nodes[1:]):
+        if not node.unseen and (node.has_title or not node.furniture):
+            prose[node.parent] += prose[node.index]
+
     eligible, in_article = [True] * len(nodes), [False] * len(nodes)
-    prose = nodes[0].chars - nodes[0].link_chars
     for node in nodes[1:]:
         in_article[node.index] = in_article[node.parent] or node.tag in ("article", "main")
-        wraps = 2 * (node.chars - node.link_chars) > prose and node.tag != "header"
-        heads = node.furniture == {"header"} and in_article[node.parent]
-        marked = bool(node.furniture) and not (node.has_title and (wraps or heads))
+        marked = bool(node.furniture)
+        if marked and node.has_title:
+            heads = node.furniture == {"header"} and (in_article[node.parent] or _ARTICLE_NAME.search(node.name))
+            wraps = node.tag != "header" and 2 * prose[node.index] > prose[0]
+            marked = not (heads or wraps)
         eligible[node.index] = eligible[node.parent] and not node.unseen and not marked
     return eligible

@@ -34,6 +34,9 @@ LAYOUTS = {
     "table": "<table><tr><td><ul>{links}</ul><td><h1>{title}</h1>{all}<tr><td>{note}</table>",
     "inside a form": "<form><ul>{links}</ul><div><h1>{title}</h1>{all}<button>Send</button></div></form>",
     "links inside": "<article><h1>{title}</h1>{first}<ul>{links}</ul>{rest}<form>{note}</form></article><p>{note}",
+    "blog": "<div class='header'><h1>Site</h1></div><div class='content-sidebar'><div class='post'><div "
+    "class='post-header'><h1>{title}</h1></div><div class='entry'>{all}</div></div><aside>{note}</aside></div>"
+    "<ol class='comment-list'>{comments}</ol>",
     "bare": "<h1>{title}</h1>{all}",
 }
 
