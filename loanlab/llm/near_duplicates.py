@@ -5,6 +5,8 @@ The groups are those that comparing all pairs in every bucket would give, but th
 1. Documents with the same set of shingles become one node.
 2. Each node is compared with the pivot, the smallest node, of each of its buckets. That connects most groups.
 3. Where a bucket still holds several groups, the nodes outside its largest group are compared with all its nodes.
+   If those are many, as when a template fills a bucket, the nodes that share too little with other groups to be
+   linked with any are first ruled out by counting.
 
 Comparisons run in tiles of bounded size, so a huge bucket is spread over many tasks, and a tile reports only the
 links that join two groups.
@@ -30,6 +32,8 @@ from loanlab.workspace import stored
 # Either side of a tile holds about this many shingles and nodes at most.
 TILE_SHINGLES = 2**19
 TILE_NODES = 256
+# With more probes than this in a bucket, ruling nodes out costs less than comparing them.
+CROWD_PROBES = 1024
 
 
 def find_near_duplicates(docs: DataFrame, shingling: Shingling = Shingling()) -> DataFrame:
@@ -98,8 +102,12 @@ def _connect(nodes: DataFrame, texts: DataFrame, shingling: Shingling) -> DataFr
     components = connected_components(_compare(stored(stars), node_texts, shingling))
 
     unsettled = stored(_unsettled_buckets(stored(_label(members.where("node != pivot"), components))))
-    if unsettled.isEmpty():
+    most_probes = unsettled.where("is_probe").groupBy("group").count().agg(F.max("count")).first()[0]
+    if most_probes is None:
         return components
+    if most_probes > CROWD_PROBES:
+        hopeless = stored(_hopeless_nodes(unsettled, node_texts, shingling))
+        unsettled = stored(shuffle_join(unsettled, hopeless, ["node"], "left_anti"))
     return connected_components(components.union(_compare(unsettled, node_texts, shingling)))
 
 
@@ -125,6 +133,22 @@ def _unsettled_buckets(members: DataFrame) -> DataFrame:
     return unsettled.select("group", "node", "n_shingles", "component", is_probe.alias("is_probe")).distinct()
 
 
+def _hopeless_nodes(groups: DataFrame, node_texts: DataFrame, shingling: Shingling) -> DataFrame:
+    """The nodes with so many shingles that no other component has that they cannot reach the threshold with one."""
+
+    def shingle(batch: pa.RecordBatch) -> Sequence:
+        sets = [shingling.shingles(text).view(np.int64) for text in batch["text"].to_pylist()]
+        return batch["node"], batch["component"], batch["n_shingles"], sets
+
+    nodes = shuffle_join(groups.select("node", "component", "n_shingles").distinct(), node_texts, ["node"])
+    sets = stored(map_slices(nodes, shingle, "node long, component long, n_shingles long, shingle array<long>"))
+    shingles = sets.withColumn("shingle", F.explode("shingle"))
+    owners = shingles.groupBy("shingle").agg((F.min("component") == F.max("component")).alias("is_private"))
+    private = skew_safe_join(shingles, stored(owners.where("is_private")), ["shingle"], "left_semi")
+    too_many = 100 * F.col("count") > (100 - shingling.min_percent) * F.col("n_shingles")
+    return private.groupBy("node", "n_shingles").count().where(too_many).select("node")
+
+
 def _compare(groups: DataFrame, node_texts: DataFrame, shingling: Shingling) -> DataFrame:
     """Links between components, from comparing the probes of each group with all of its nodes."""
 

@@ -58,11 +58,21 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, monkeypatch):
     assert_same_rows(found.collect(), groups_from_all_pairs(rows, 2))
 
 
-def test_a_pair_is_found_even_if_unrelated_texts_lead_all_its_buckets(spark):
+@pytest.mark.parametrize("crowd_probes", [1024, 0], ids=["compared", "ruled out first"])
+def test_pairs_are_found_in_buckets_that_a_template_fills(spark, monkeypatch, crowd_probes):
+    monkeypatch.setattr(near_duplicates, "CROWD_PROBES", crowd_probes)
     # With two one-row bands, texts that share three quarters of their words mostly share their buckets.
-    texts = [f"{prose('shared', 150)} {prose(n // 2, 50)} {n}" for n in range(40)]
+    texts = [f"{prose('template', 150)} {prose(n // 2 if n < 20 else n, 50)} {n}" for n in range(60)]
+    compared, compare = [], near_duplicates._compare
+
+    def counting_compare(groups, *others):
+        compared.append(groups.select("node").distinct().count())
+        return compare(groups, *others)
+
+    monkeypatch.setattr(near_duplicates, "_compare", counting_compare)
     found = find_near_duplicates(documents(spark, enumerate(texts)), Shingling(bands=2, band_rows=1))
     assert_same_rows(found.collect(), groups_from_all_pairs(list(enumerate(texts)), 5))
+    assert compared[-1] > 40 if crowd_probes else compared[-1] <= 20
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
