@@ -77,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a job, write its tables and show its result")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list of jobs")
-    run.add_argument("input", help="folder of the input tables; for CSV jobs also a .csv file, folder or glob")
+    run.add_argument("input", help="folder of the input tables; for CSV jobs also a file, folder or glob")
     run.add_argument("output", help="folder for the job's tables, models and stream checkpoints")
     _add_setting_options(run)
 
