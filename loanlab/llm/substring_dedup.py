@@ -85,7 +85,7 @@ def _later_chunks(texts: DataFrame, radius: int) -> DataFrame:
 
 def _matches(later: DataFrame) -> DataFrame:
     """Runs of chunks that lie side by side here and in their source: those starts and ends that meet no other."""
-    starts, ends = F.collect_list("start"), F.collect_list(F.col("start") + F.col("size"))
+    starts, ends = F.collect_set("start"), F.collect_set(F.col("start") + F.col("size"))
     runs = later.groupBy(
         *KEY,
         F.col("source.doc_id").alias("source_id"),
