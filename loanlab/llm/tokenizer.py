@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import re
+from array import array
 from collections.abc import Callable
 from functools import cached_property, lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -34,9 +35,14 @@ _WORD_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_MARKS = ".,;:!?"
+# All ASCII punctuation but "<", with which an added token starts.
+_MARKS = r"!-/:;=-@\[-`{-~"
 _PLAIN_WORD = f"^[A-Za-zÀ-ÖØ-öø-ÿ]+[{_MARKS}]*$"
 
+# A byte-level model spells a visible Latin-1 byte as itself, and the others with the code points from 256 on.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = "".join(chr(256 + _INVISIBLE_BYTES.index(b) if b in _INVISIBLE_BYTES else b) for b in range(256))
+
 # Put before an added token, so that no ordinary pre-token can be mistaken for it.
 _ADDED = " \t"
 
@@ -78,19 +84,19 @@ class PieceTokenizer:
         parts = Terms.of(pa.concat_arrays(both).take(place))
         return Terms(parts.distinct, *words.substitute(parts.offsets, parts.codes))
 
-    def pieces(self, pre_token: str) -> tuple[int, ...]:
+    def pieces(self, pre_token: str) -> list[int]:
         """The ids of one pre-token."""
         if pre_token in self._added_ids:
-            return (self._added_ids[pre_token],)
-        if self._word_level and not (pre_token.isascii() and pre_token.isprintable()):
-            [(pre_token, _)] = self._byte_alphabet.pre_tokenize_str(pre_token)
-        return tuple([piece.id for piece in self._library.model.tokenize(pre_token)])
+            return [self._added_ids[pre_token]]
+        if self._word_level:
+            pre_token, _ = codecs.charmap_decode(pre_token.encode(), "strict", _BYTE_LETTERS)
+        return [piece.id for piece in self._model.tokenize(pre_token)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text among them."""
         terms = self.pre_tokens(texts)
-        pieces = list(map(self._cached_pieces, terms.distinct.to_pylist()))
-        return terms.substitute(np.cumsum([0, *map(len, pieces)]), np.fromiter(chain.from_iterable(pieces), np.uint32))
+        packed = list(map(self._packed_pieces, terms.distinct.to_pylist()))
+        return terms.substitute(np.cumsum([0, *map(len, packed)]) // 4, np.frombuffer(b"".join(packed), np.uint32))
 
     def _split_each(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(map(self._split, texts.to_pylist()), pa.list_(pa.string()))
@@ -115,12 +121,12 @@ class PieceTokenizer:
         return self._library.pre_tokenizer[0] if self._word_level else self._library.pre_tokenizer
 
     @cached_property
-    def _byte_alphabet(self) -> tokenizers.pre_tokenizers.PreTokenizer:
-        return self._library.pre_tokenizer[1]
+    def _model(self) -> tokenizers.models.Model:
+        return self._library.model
 
     @cached_property
-    def _cached_pieces(self) -> Callable[[str], tuple[int, ...]]:
-        return lru_cache(CACHED_PRE_TOKENS)(self.pieces)
+    def _packed_pieces(self) -> Callable[[str], bytes]:
+        return lru_cache(CACHED_PRE_TOKENS)(lambda pre_token: array("I", self.pieces(pre_token)).tobytes())
 
 
 def _split_plain(words: pa.Array) -> pa.ListArray:
