@@ -1,15 +1,22 @@
-"""Quality filtering by the likelihood ratio of hashed n-grams (as in Xie et al., 2023), in Spark SQL alone."""
+"""Quality filtering by the likelihood ratio of hashed n-grams (as in Xie et al., 2023), in Spark SQL alone.
+
+Each word gives three n-grams: itself, itself with the next word if there is one, and its last two characters. The
+endings let a model that has never seen "BUY!!" or "now$$$" tell them from prose.
+"""
 
 from __future__ import annotations
 
-import json
 import math
+import operator
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.frames import require_columns
+from loanlab.functions.literals import array_literal
 from loanlab.llm.documents import text_or_empty, unused_name
 from loanlab.llm.expressions import let
 from loanlab.operators.joins import lookup_join
@@ -17,8 +24,7 @@ from loanlab.operators.joins import lookup_join
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 _WINDOW = 3
-# The model sees runs of marks apart from the words that they cling to, so that "buy!!" and "now!!" share a token.
-_TOKEN = rf"[\p{{L}}\p{{N}}]++|[^{_SPACE}\p{{L}}\p{{N}}]++"
+_PLACE_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -29,14 +35,14 @@ class QualitySettings:
     # Added to both a bucket's trusted count and its expected count, so that thin evidence weighs little.
     prior_count: float = 10.0
     # In nats per n-gram. Text like the trusted one scores about 0 when most of the corpus is such text.
-    min_log_ratio: float = -0.2
+    min_log_ratio: float = -0.35
     min_words: int = 50
     max_repeat_percent: int = 50
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """For each bucket of tokens and token pairs, the log of its probability in trusted text over that in raw text."""
+    """For each bucket of n-grams, the log of its probability in trusted text over that in raw text."""
 
     log_ratios: tuple[float, ...]
     settings: QualitySettings
@@ -69,41 +75,48 @@ class QualityModel:
         def measure(words: Column) -> Column:
             counts = {
                 "n_words": F.size(words),
-                "word_chars": F.length(F.array_join(words, "")),
+                "word_chars": F.length(F.concat_ws("", words)),
                 "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
                 "n_dup_lines": let(lines, lambda worded: F.size(worded) - F.size(F.array_distinct(worded))),
-                "n_repeat_words": let(_hashes(words), _repeated_words),
+                "n_repeat_words": _repeated_words(words),
             }
-            return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+            named = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
+            return F.struct(named.alias("counts"), self._mean_log_ratio(words).alias("log_ratio"))
 
-        def judge(counts: Column, log_ratio: Column) -> Column:
+        def judge(measured: Column) -> Column:
+            counts, log_ratio = measured["counts"], measured["log_ratio"]
             repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
             failed = (counts["n_words"] < limits.min_words) | repetitive
             kept = ~failed & (log_ratio >= limits.min_log_ratio)
             return counts.withField("base_failed", failed).withField("kept", kept).withField("log_ratio", log_ratio)
 
-        measured = let(F.array_remove(F.split(text, f"[{_SPACE}]+"), ""), measure)
-        scored = let(_buckets(text, limits.buckets), self._mean_log_ratio)
-        return let(measured, lambda counts: let(scored, lambda log_ratio: judge(counts, log_ratio)))
+        return let(let(_words(), measure), judge)
+
+    def _mean_log_ratio(self, words: Column) -> Column:
+        weights = array_literal(self.log_ratios, "double")
+
+        def weigh(word: Column, place: Column) -> Column:
+            buckets = _buckets(word, F.get(words, place + 1), len(self.log_ratios))
+            return reduce(operator.add, (weights[bucket] for bucket in buckets)) / len(buckets)
 
-    def _mean_log_ratio(self, buckets: Column) -> Column:
-        # Spark folds this into one constant array; building it from single literals would take a call for each.
-        weights = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
-        total = F.aggregate(buckets, F.lit(0.0), lambda partial, bucket: partial + weights[bucket])
-        return total / F.greatest(F.size(buckets), F.lit(1))
+        total = F.aggregate(F.transform(words, weigh), F.lit(0.0), lambda partial, weight: partial + weight)
+        return total / F.greatest(F.size(words), F.lit(1))
 
 
 def fit_quality_model(
     raw: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Count the hashed tokens and token pairs of every ``text`` in both tables; repeated rows count again.
+    """Count the hashed n-grams of every ``text`` in both tables; repeated rows count again.
 
     Only bucket counts are shuffled. Without any trusted or raw text all ratios are 0, and the base rules decide.
     """
 
     def buckets_of(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        buckets = _buckets(text_or_empty(), settings.buckets)
-        counts = require_columns(docs, ["text"]).select(F.explode(buckets).alias("bucket")).groupBy("bucket").count()
+        words = require_columns(docs, ["text"]).select(_words().alias("words"))
+        # For an inner explode, Spark would split every text once more, to filter out the empty ones beforehand.
+        placed = words.select("words", F.posexplode_outer("words").alias("place", "word")).dropna(subset="word")
+        buckets = _buckets(F.col("word"), F.get("words", F.col("place") + 1), settings.buckets)
+        counts = placed.select(F.explode(F.array(buckets)).alias("bucket")).groupBy("bucket").count()
         return counts.withColumn("is_trusted", F.lit(is_trusted))
 
     in_raw, in_trusted = [0] * settings.buckets, [0] * settings.buckets
@@ -122,33 +135,42 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup_join(docs, worst.where(F.col("quality") == 1).select("doc_id"), ["doc_id"], "left_semi")
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _words() -> Column:
+    return F.array_remove(F.split(text_or_empty(), f"[{_SPACE}]+"), "")
 
 
-def _ngrams(hashes: Column, n: int) -> Column:
-    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (n - 1), F.lit(0)))
-    return F.transform(firsts, lambda first, i: F.xxhash64(first, *(hashes[i + step] for step in range(1, n))))
+def _buckets(word: Column, following: Column, buckets: int) -> list[Column]:
+    ngrams = [word], [word, following], [F.substring(word, -2, 2)]
+    return [F.pmod(F.hash(*parts), buckets) for parts in ngrams]
 
 
-def _buckets(text: Column, buckets: int) -> Column:
-    tokens = _hashes(F.regexp_extract_all(text, F.lit(_TOKEN), 0))
-    ngrams = let(tokens, lambda hashes: F.concat(hashes, _ngrams(hashes, 2)))
-    return F.transform(ngrams, lambda ngram: F.pmod(ngram, buckets).cast("int"))
+def _repeated_words(words: Column) -> Column:
+    """Sorting brings equal windows together; their places, sorted again, give the words that they cover.
+
+    Sorting numbers is far cheaper than sorting structs. So each window is first packed into one number, its hash
+    above its place, and only those with a twin there are sorted by their words.
+    """
+
+    def window(place: Column) -> list[Column]:
+        return [words[place], *(words[place + step] for step in range(1, _WINDOW))]
 
+    def twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+        def among(ordered: Column) -> Column:
+            return F.filter(ordered, lambda one, i: key(one).isin(*(key(F.get(ordered, i + step)) for step in (-1, 1))))
 
-def _repeated_words(hashes: Column) -> Column:
-    """Sorting brings equal windows together; their places, sorted again, give the words that they cover."""
+        return let(F.sort_array(entries), among)
 
-    def with_a_twin(windows: Column) -> Column:
-        def has_twin(window: Column, i: Column) -> Column:
-            return window["hash"].isin(F.get(windows, i - 1)["hash"], F.get(windows, i + 1)["hash"])
+    def pack(_: Column, place: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(place)), _PLACE_BITS).bitwiseOR(place)
 
-        return F.sort_array(F.filter(windows, has_twin)["place"])
+    def unpack(packed: Column) -> Column:
+        place = packed.bitwiseAND(2**_PLACE_BITS - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(place)).alias("window"), place.alias("place"))
 
     def covered(places: Column) -> Column:
         new_words = F.transform(places, lambda place, i: F.least(place - F.get(places, i - 1), F.lit(_WINDOW)))
         return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    placed = F.transform(_ngrams(hashes, _WINDOW), lambda window, i: F.struct(window.alias("hash"), i.alias("place")))
-    return let(let(F.sort_array(placed), with_a_twin), covered)
+    numbers = F.transform(F.array_repeat(F.lit(0), F.size(words) - (_WINDOW - 1)), pack)
+    suspects = F.transform(twins(numbers, lambda packed: F.shiftright(packed, _PLACE_BITS)), unpack)
+    return let(F.sort_array(twins(suspects, lambda suspect: suspect["window"])["place"]), covered)

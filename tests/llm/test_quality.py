@@ -38,15 +38,17 @@ def test_base_counts_of_odd_and_repetitive_rows(spark):
     expected = [(doc_id, *counted_by_hand(text or "")) for doc_id, text in rows]
 
     assert_same_rows(model.assess(docs).select("doc_id", *COUNTS).collect(), expected)
-    assert_same_rows(model.keep(docs).collect(), [row for row in docs.collect() if not counted_by_hand(row.text or "")[-1]])
+    passing = [row for row in docs.collect() if not counted_by_hand(row.text or "")[-1]]
+    assert_same_rows(model.keep(docs).collect(), passing)
 
 
-def test_the_score_is_the_mean_log_ratio_of_tokens_and_pairs(spark):
-    raw, trusted = documents(spark, [(1, "a b"), (2, "a!!")]), documents(spark, [(1, "a b")])
+def test_the_score_is_the_mean_log_ratio_of_the_ngrams(spark):
+    raw, trusted = documents(spark, [(1, "one two"), (2, "one six")]), documents(spark, [(1, "one two")])
     model = fit_quality_model(raw, trusted, QualitySettings(prior_count=1))
-    # "a" is as common in both. The trusted text has 1 of each other n-gram of its own where 0.5 are expected.
-    expected = [2 * math.log(2 / 1.5) / 3, 2 * math.log(1 / 1.5) / 3]
-    assert [row.log_ratio for row in model.assess(raw).orderBy("doc_id").collect()] == pytest.approx(expected, abs=1e-5)
+    # Trusted counts are expected to be half the raw ones. "one" and "ne" meet that, and a last word counts twice.
+    expected = [(2 * math.log(2 / 1.5) + 2 * math.log(3 / 2)) / 6, (2 * math.log(1 / 1.5) + 2 * math.log(1 / 2)) / 6]
+    found = model.assess(raw).orderBy("doc_id").collect()
+    assert [row.log_ratio for row in found] == pytest.approx(expected, abs=1e-5)
 
 
 def test_held_out_prose_is_kept_and_junk_is_not(spark):
