@@ -58,7 +58,10 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy()
         _, starts, lengths = np.unique((sizes.cumsum() - sizes) // SLICE_BYTES, return_index=True, return_counts=True)
-        yield from map(batch.slice, starts, lengths)
+        for start, length in zip(starts, lengths, strict=True):
+            yield batch.slice(start, length)
+            # Arrow would otherwise hold on to its peak while NumPy reaches its own.
+            pa.default_memory_pool().release_unused()
 
 
 def map_slices(rows: DataFrame, columns_of: Callable[[pa.RecordBatch], Sequence], schema: str) -> DataFrame:

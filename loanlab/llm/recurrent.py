@@ -6,6 +6,7 @@ carried from one window of steps to the next; gradients stop at the edge of a wi
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,7 +14,15 @@ from typing import NamedTuple
 import numpy as np
 
 END = 0
+# Texts that advance side by side. Scoring takes more, since it has no steps of learning to lose by that.
 MAX_LANES = 256
+_SCORING_LANES = 1024
+
+# Rows whose logits fit a processor's cache together.
+_SOFTMAX_ROWS = 1024
+# Logits are to base 2. The state adds at most the first number to one and the bias the second, so their powers can
+# neither overflow nor all vanish, and the softmax need not look for its maximum.
+_STATE_BITS, _BIAS_BITS = 64, 48
 
 
 class Weights(NamedTuple):
@@ -46,101 +55,125 @@ class RecurrentNetwork:
         weights.inputs[:] = random.normal(0, 0.1, weights.inputs.shape)
         weights.recurrent[:] = random.normal(0, 0.1, weights.recurrent.shape)
         # Update gates start out between short and long memory.
-        weights.inputs[0] += np.linspace(-1, 3, hidden)
-        weights.classes[:, -1] = np.log(np.add.reduceat(masses, first))
-        weights.symbols[:, -1] = np.log(masses)
+        weights.inputs[0] += np.linspace(-0.5, 1.5, hidden)
+        class_masses = np.add.reduceat(masses, first)
+        weights.classes[:, -1] = np.log2(class_masses / masses.sum())
+        weights.symbols[:, -1] = np.log2(masses / class_masses[class_of])
 
     def log_probabilities(self, symbols: np.ndarray, window: int) -> np.ndarray:
         """The natural log probability of each symbol, given all earlier ones of its text."""
         weights, result = self._views(self.parameters), np.empty(len(symbols))
         text_bounds = np.append(0, np.flatnonzero(symbols == END) + 1)
-        lane_bounds = np.unique(text_bounds[text_bounds.searchsorted(np.linspace(0, len(symbols), MAX_LANES + 1))])
+        lane_bounds = np.unique(text_bounds[text_bounds.searchsorted(np.linspace(0, len(symbols), _SCORING_LANES))])
         state = self._zeros(len(lane_bounds) - 1, self.hidden)
         for places, real in _windows(lane_bounds, window, widen=True):
             states = self._recur(weights, symbols[places - 1], state[: places.shape[1]])
-            result[places[real]] = self._predict(weights, states[real], symbols[places[real]])[0]
+            cells = self._by_class(symbols[places], real)
+            scored = places.take(cells)
+            result[scored] = np.log(self._predict(weights, states, cells, symbols[scored], None)[0])
             state = states[-1]
         return result
 
     def gradients(self, symbols: np.ndarray, window: int, lanes: int) -> Iterator[np.ndarray]:
         """The gradient of the mean loss in each window, at the parameters as they are when it is asked for."""
         weights, state = self._views(self.parameters), self._zeros(lanes, self.hidden)
+        limits = np.append(np.full(self.hidden, _STATE_BITS / self.hidden), _BIAS_BITS).astype(state.dtype)
         for places, real in _windows(np.linspace(0, len(symbols), lanes + 1).astype(int), window):
-            gradient, tape, inputs = np.zeros_like(self.parameters), [], symbols[places - 1]
-            slopes = self._views(gradient)
+            gradient, tape, inputs, targets = np.zeros_like(self.parameters), [], symbols[places - 1], symbols[places]
+            slopes, cells = self._views(gradient), self._by_class(targets, real)
             states = self._recur(weights, inputs, state[: places.shape[1]], tape)
-            d_states = np.zeros_like(states)
-            d_states[real] = self._predict(weights, states[real], symbols[places[real]], slopes)[1]
-            self._backpropagate(weights, inputs, tape, d_states, slopes)
+            _, d_cells = self._predict(weights, states, cells, targets.take(cells), slopes)
+            row = np.full(places.shape, len(cells))
+            row.put(cells, np.arange(len(cells)))
+            self._backpropagate(weights, inputs, tape, d_cells.take(row, axis=0), slopes)
             state = states[-1]
-            yield gradient / (window * lanes)
+            gradient /= window * lanes
+            yield gradient
+            for outputs in (weights.classes, weights.symbols):
+                np.clip(outputs, -limits, limits, out=outputs)
 
     def _recur(self, weights: Weights, inputs: np.ndarray, state: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The state after each step of each lane. ``tape`` receives what backpropagation needs."""
-        driven = weights.inputs.take(inputs, axis=1)
+        driven, fresh = weights.inputs.take(inputs, axis=1), inputs == END
         states = np.empty_like(driven[0])
-        for step, fresh in enumerate(inputs == END):
-            before = state.copy()
-            before[fresh] = 0
+        for step, any_fresh in enumerate(fresh.any(axis=1).tolist()):
+            before = state
+            if any_fresh:
+                before = state.copy()
+                before[fresh[step]] = 0
             carried = before @ weights.recurrent
-            update, reset = 0.5 + 0.5 * np.tanh(0.5 * (driven[:2, step] + carried[:2]))
-            proposal = np.tanh(driven[2, step] + reset * carried[2])
-            states[step] = state = proposal + update * (before - proposal)
+            gates = carried[:2]
+            gates += driven[:2, step]
+            np.tanh(gates, out=gates)
+            gates += 1
+            gates *= 0.5
+            recalled = gates[1] * carried[2]
+            proposal = np.tanh(recalled + driven[2, step])
+            retained = gates[0] * (before - proposal)
+            state = np.add(proposal, retained, out=states[step])
             if tape is not None:
-                tape.append((before, update, reset, proposal, carried[2]))
+                tape.append((before, gates, recalled, proposal, retained))
         return states
 
     def _backpropagate(
         self, weights: Weights, inputs: np.ndarray, tape: list, d_states: np.ndarray, slopes: Weights
     ) -> None:
-        d_driven, d_state = self._zeros(3, *d_states.shape), self._zeros(*d_states.shape[1:])
-        backwards = weights.recurrent.transpose(0, 2, 1).copy()
-        for step, (before, update, reset, proposal, carried) in reversed(list(enumerate(tape))):
+        d_driven, d_state = np.empty((3, *d_states.shape), d_states.dtype), np.zeros_like(d_states[0])
+        backwards, fresh = weights.recurrent.transpose(0, 2, 1).copy(), inputs == END
+        for step, (before, gates, recalled, proposal, retained) in reversed(list(enumerate(tape))):
             d_state += d_states[step]
-            admitted = d_state * (1 - update)
-            d_proposal = admitted * (1 - proposal * proposal)
-            d_gated = d_proposal * reset
-            d_carried = np.stack([admitted * update * (before - proposal), d_gated * carried * (1 - reset), d_gated])
-            d_driven[:2, step], d_driven[2, step] = d_carried[:2], d_proposal
+            d_before, d_carried = d_state * gates[0], d_driven[:, step]
+            d_proposal = (d_state - d_before) * (1 - proposal * proposal)
+            np.multiply(d_state, retained, out=d_carried[0])
+            np.multiply(d_proposal, recalled, out=d_carried[1])
+            np.multiply(d_proposal, gates[1], out=d_carried[2])
+            d_carried[:2] *= 2 - 2 * gates
             slopes.recurrent[:] += before.T @ d_carried
-            d_state = d_state * update + (d_carried @ backwards).sum(axis=0)
-            d_state[inputs[step] == END] = 0
+            d_state = d_before + (d_carried @ backwards).sum(axis=0)
+            d_state[fresh[step]] = 0
+            # The input reaches the proposal without passing the reset gate.
+            d_driven[2, step] = d_proposal
         cells = (inputs.reshape(-1, 1) * self.hidden + np.arange(self.hidden)).ravel()
         for table, d_gate in zip(slopes.inputs, d_driven, strict=True):
             np.add.at(table.reshape(-1), cells, d_gate.ravel())
 
+    def _by_class(self, targets: np.ndarray, real: np.ndarray) -> np.ndarray:
+        """The flat indexes of a window's real cells, ordered by the class of their target."""
+        cells = np.flatnonzero(real)
+        return cells[self.class_of[targets.take(cells)].argsort(kind="stable")]
+
     def _predict(
-        self, weights: Weights, states: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The targets' log probabilities and, if ``slopes`` is given to be filled, the loss's slope in the states."""
-        order = self.class_of[targets].argsort(kind="stable")
-        targets, classes = targets[order], self.class_of[targets[order]]
-        features = np.ones((len(order), self.hidden + 1), states.dtype)
-        features[:, :-1] = states.take(order, axis=0)
-        result, d_features = self._zeros(len(order)), np.zeros_like(features)
-
-        def softmax(matrix: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            outputs = getattr(weights, matrix)[options]
-            logits = outputs @ features[rows].T
-            logits -= logits.max(axis=0)
-            picked = chosen, np.arange(len(chosen))
-            result[rows] += logits[picked]
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            result[rows] -= np.log(totals)
-            if slopes is not None:
-                errors = np.divide(logits, totals, out=logits)
-                errors[picked] -= 1
-                getattr(slopes, matrix)[options] = errors @ features[rows]
-                d_features[rows] += errors.T @ outputs
-
-        softmax("classes", slice(None), slice(None), classes)
+        self, weights: Weights, states: np.ndarray, cells: np.ndarray, targets: np.ndarray, slopes: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of the target of each of ``cells``, which are ordered by class.
+
+        If ``slopes`` is given to be filled, also the slope of the loss in each cell's state, and a last row of zeros.
+        """
+        classes, features = self.class_of[targets], np.ones((len(cells), self.hidden + 1), states.dtype)
+        features[:, :-1] = states.reshape(-1, self.hidden).take(cells, axis=0)
+        chances, d_cells = np.ones(len(cells)), self._zeros(len(cells) + 1 if slopes else 0, self.hidden)
+
+        def softmax(matrix: str, low: int, high: int, start: int, stop: int, chosen: np.ndarray) -> None:
+            outputs, ones = getattr(weights, matrix)[low:high], np.ones(high - low, states.dtype)
+            for first in range(start, stop, _SOFTMAX_ROWS):
+                rows = slice(first, min(first + _SOFTMAX_ROWS, stop))
+                powers = outputs @ features[rows].T
+                totals = ones @ np.exp2(powers, out=powers)
+                picked = chosen[rows] - low, np.arange(len(totals))
+                chance = powers[picked] / totals
+                chances[rows] *= chance
+                if slopes:
+                    errors = np.multiply(powers, math.log(2) / totals, out=powers)
+                    errors[picked] = (chance - 1) * math.log(2)
+                    getattr(slopes, matrix)[low:high] += errors @ features[rows]
+                    d_cells[rows] += errors.T @ outputs[:, :-1]
+
+        softmax("classes", 0, len(weights.classes), 0, len(cells), classes)
         row_bounds = classes.searchsorted(np.arange(len(self.class_bounds))).tolist()
         for (low, high), (start, stop) in zip(pairwise(self.class_bounds), pairwise(row_bounds), strict=True):
-            if stop > start and high - low > 1:
-                softmax("symbols", slice(low, high), slice(start, stop), targets[start:stop] - low)
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        return result[back], None if slopes is None else d_features.take(back, axis=0)[:, :-1]
+            if high - low > 1:
+                softmax("symbols", low, high, start, stop, targets)
+        return chances, d_cells
 
     def _views(self, flat: np.ndarray) -> Weights:
         parts = np.split(flat, np.cumsum([np.prod(shape) for shape in self.shapes])[:-1])
@@ -155,17 +188,24 @@ class Adam:
 
     def __init__(self, parameters: np.ndarray, learning_rate: float) -> None:
         self.parameters, self.learning_rate, self.steps = parameters, learning_rate, 0
-        self.mean, self.square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self.total, self.squares = np.zeros_like(parameters), np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray) -> None:
-        """Move once against ``gradient``."""
-        # The tiny addend keeps the moments of unused symbols from decaying into subnormal numbers, which are slow.
-        gradient = gradient / max(1.0, float(np.linalg.norm(gradient))) + 1e-15
+        """Move once against ``gradient``, which is used up as working space."""
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient * gradient - self.square)
-        rate = self.learning_rate * (1 - 0.99**self.steps) ** 0.5 / (1 - 0.9**self.steps)
-        self.parameters -= rate * self.mean / (np.sqrt(self.square) + 1e-6)
+        gradient /= max(1.0, float(np.linalg.norm(gradient)))
+        # The tiny addend keeps the moments of unused symbols from decaying into subnormal numbers, which are slow.
+        gradient += 1e-15
+        self.total *= 0.9
+        self.total += gradient
+        self.squares *= 0.99
+        self.squares += np.square(gradient, out=gradient)
+        total_weight, squares_weight = (1 - 0.9**self.steps) / 0.1, (1 - 0.99**self.steps) / 0.01
+        change = np.sqrt(self.squares, out=gradient)
+        change += 1e-6 * squares_weight**0.5
+        np.divide(self.total, change, out=change)
+        change *= self.learning_rate * squares_weight**0.5 / total_weight
+        self.parameters -= change
 
 
 def _windows(lane_bounds: np.ndarray, window: int, widen: bool = False) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -176,7 +216,7 @@ def _windows(lane_bounds: np.ndarray, window: int, widen: bool = False) -> Itera
     order = np.argsort(-np.diff(lane_bounds), kind="stable")
     starts, lengths, done = lane_bounds[order], np.diff(lane_bounds)[order], 0
     while active := np.count_nonzero(lengths > done):
-        steps = np.arange(done, min(done + window * (MAX_LANES // active if widen else 1), lengths[0]))[:, None]
+        steps = np.arange(done, min(done + window * (_SCORING_LANES // active if widen else 1), lengths[0]))[:, None]
         real = steps < lengths[:active]
         yield np.where(real, starts[:active] + steps, 0), real
         done += len(steps)
