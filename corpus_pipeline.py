@@ -1,4 +1,4 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to token ids that are packed into training sequences.
 
 Each stage works on everything that the one before it kept. All but the last return the columns of ``documents``.
 """
@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import spread
 from loanlab.llm.decontamination import drop_contaminated
 from loanlab.llm.near_duplicates import drop_near_duplicates
+from loanlab.llm.packing import pack_pieces
 from loanlab.llm.personal_data import mask_personal_data
 from loanlab.llm.quality import fit_quality_model, labelled_good
-from loanlab.llm.queries import packing_plan
+from loanlab.llm.queries import CONTEXT_TOKENS, checksummed_pieces
 from loanlab.sources.tables import read_table
 from loanlab.workspace import stored
 
@@ -42,8 +43,8 @@ def anonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training sequence and offset of every piece of every document."""
-    return packing_plan(docs)
+    """Every piece of every document with its ids, and its training sequence and offset there."""
+    return pack_pieces(checksummed_pieces(docs), CONTEXT_TOKENS)
 
 
 STAGES = [

@@ -74,14 +74,15 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(_read(spark, data_dir, "documents"), tokenizer_dir)
+    """The training sequence and offset of every piece of every document, with a checksum in place of its ids."""
+    pieces = checksummed_pieces(_read(spark, data_dir, "documents"), tokenizer_dir)
+    return pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The training sequence and offset of every piece of ``docs``, with a checksum in place of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The pieces of ``docs`` that fit the model's context, each with the CRC-32 of its ids."""
     pieces = cut_into_pieces(docs, _tokenizer_file(tokenizer_dir), CONTEXT_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CONTEXT_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

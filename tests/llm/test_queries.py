@@ -52,6 +52,6 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
 
     long_enough = {row for row in odd_rows() if len((row[1] or "").split()) >= 50}
     survivors = documents(spark, [(1, original), (5, f"{letter} [EMAIL]"), *long_enough])
-    content = ["doc_id", "piece", "length", "ids_crc32"]
+    content = ["doc_id", "piece", "length", "ids", "ids_crc32"]
     found = corpus_pipeline.run(spark, str(tmp_path)).select(content)
-    assert_same_rows(found.collect(), queries.packing_plan(survivors).select(content).collect())
+    assert_same_rows(found.collect(), queries.checksummed_pieces(survivors).select(content).collect())
