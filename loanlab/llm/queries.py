@@ -67,13 +67,13 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(_read(spark, data_dir, "documents"))
 
 
-def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def document_token_counts(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the model's context."""
     counts = count_tokens(_read(spark, data_dir, "documents"), _tokenizer_file(tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """The training sequence and offset of every piece of every document, with a checksum in place of its ids."""
     pieces = checksummed_pieces(_read(spark, data_dir, "documents"), tokenizer_dir)
     return pack_pieces(pieces.drop("ids"), CONTEXT_TOKENS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from loanlab.frames import literal_table
 from loanlab.llm import queries, queries_sql
+from loanlab.llm.__main__ import main
 from tests.llm.corpora import documents, edited, odd_rows, prose
 from tests.support import assert_same_rows
 from tests.test_recovery import lose_shuffle_outputs_and_cached_blocks
@@ -31,6 +32,12 @@ def test_a_job_matches_its_sql_before_and_after_losing_the_executors(spark, smal
         lose_shuffle_outputs_and_cached_blocks(spark)
 
 
+def test_the_command_line_writes_a_jobs_result(spark, small_dir, tmp_path):
+    main(["page_main_texts", small_dir, str(tmp_path / "articles")])
+    articles = spark.read.parquet(str(tmp_path / "articles")).where("n_chars = length(text) AND n_chars > 0")
+    assert articles.count() == spark.read.parquet(f"{small_dir}/pages.parquet").count()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     original, item, letter = prose("original", 200), prose("item", 25), prose("letter")
     planted = [
