@@ -24,6 +24,7 @@ from loanlab.workspace import ship_library
 CONTINUATION_SHARE = 0.3
 # Blocks that are pieces of an article, never the article itself.
 _PIECES = HEADINGS | frozenset("blockquote dd dl dt figure hgroup li ol p pre ul".split()) | {""}
+_BYLINE_CHARS = 60
 _ARTICLE_NAME = re.compile("article|entry|post|story")
 
 
@@ -69,6 +70,7 @@ class _Page:
             self.density_sum[node.parent] += self.density[node.index]
         self.best = self._densest(nodes[0])
         self.threshold = min(self.density[node.index] for node in self._path(self.best))
+        self.titled = self._title_path()
 
     def article(self) -> list[Node]:
         """The subtrees that make up the article, in page order."""
@@ -76,15 +78,20 @@ class _Page:
         if declared := next((node for node in path if node.tag == "article"), None):
             return [declared]
         core = next(node for node in path if node.tag not in _PIECES)
-        if declared := self._declared_within(core):
-            return [declared]
-        parts, titled = [core], core.has_title
+        core = self._declared_within(core) or core
+        if core.tag == "article":
+            return [core]
+        while framed := self._framed_article(core):
+            core = framed
+        parts = [core]
         for node in self._path(core):
             if node.tag == "main" or node.parent is None:
                 break
-            siblings = [other for other in self.nodes[node.parent].children if other is not node]
-            parts += [other for other in siblings if self._continues(other, node, titled)]
-            titled = any(part.has_title for part in parts)
+            parent = self.nodes[node.parent]
+            opened = parent.parent is not None and any(
+                child.tag in HEADINGS and child in self.titled for child in parent.children
+            )
+            parts += [other for other in parent.children if other is not node and self._continues(other, node, opened)]
         return sorted(parts, key=lambda part: part.index)
 
     def lines(self, root: Node) -> Iterator[str]:
@@ -100,6 +107,13 @@ class _Page:
                 yield node.text
             index += 1
 
+    def _title_path(self) -> set[Node]:
+        """The article's title and all that encloses it. Of several ``<h1>``, the earlier ones name the site."""
+        reached = self.nodes[: self.best.end]
+        headings = [node for node in reached if node.tag in HEADINGS and self.density[node.index]]
+        titles = [node for node in headings if node.tag == "h1"][-1:] or headings
+        return set(self._path(min(titles, key=lambda node: node.tag))) if titles else set()
+
     def _declared_within(self, core: Node) -> Node | None:
         """The ``<article>`` or ``<main>`` inside ``core`` that has the page's title or most of its text."""
         inside = [node for node in self.nodes[core.index : core.end] if self.eligible[node.index]]
@@ -109,14 +123,29 @@ class _Page:
         articles = [node for node in convincing if node.tag == "article"]
         return articles[0] if len(articles) == 1 else next((node for node in convincing if node.tag == "main"), None)
 
-    def _continues(self, other: Node, chosen: Node, titled: bool) -> bool:
-        """Whether ``other`` belongs to the article that lies in its sibling ``chosen``."""
+    def _framed_article(self, core: Node) -> Node | None:
+        """If ``core`` only frames the page's boxes, the one with the title, if that has a fair share of prose."""
+        boxes = [child for child in core.children if child.chars]
+        headed = next((box for box in boxes if box in self.titled), None)
+        if headed is None or any(box.tag in _PIECES and box.link_chars < box.chars for box in boxes):
+            return None
+        others = [box for box in boxes if box is not headed]
+        if core.parent is not None and not any(box.links for box in others if self.eligible[box.index]):
+            return None
+        sums = {box: self.density_sum[self._densest(box).index] for box in boxes}
+        loose = sum(box.chars for box in others if len(box.children) == 1 and self.eligible[box.index])
+        return headed if sums[headed] >= CONTINUATION_SHARE * max(sums.values()) and 2 * headed.chars > loose else None
+
+    def _continues(self, other: Node, chosen: Node, opened: bool) -> bool:
+        """Whether ``other`` belongs to the article in its sibling ``chosen``. ``opened``: the title is beside them."""
+        if other in self.titled:
+            return other.index < chosen.index and (other.has_title or (chosen.parent != 0 and not other.links))
         if not self.density[other.index]:
             return False
-        if other.has_title:
-            return not titled and other.index < chosen.index
         if other.tag in _PIECES:
             return chosen.parent != 0 and other.tag != ""
+        if opened and any(child.tag == "p" for child in other.children) and 4 * other.link_chars < other.chars:
+            return True
         if self.density[other.index] < min(self.threshold, CONTINUATION_SHARE * self.density[chosen.index]):
             return False
         if (other.tag, other.name) == (chosen.tag, chosen.name) and (other.name or other.tag == "section"):
@@ -139,7 +168,7 @@ class _Page:
 
 
 def _eligibility(nodes: list[Node]) -> list[bool]:
-    """Whether each node is visible and outside furniture.
+    """Whether each node is visible and outside both furniture and threads of comments.
 
     A mark is not believed on an element with the page's title that heads an article or wraps most of the prose.
     """
@@ -149,12 +178,29 @@ def _eligibility(nodes: list[Node]) -> list[bool]:
             prose[node.parent] += prose[node.index]
 
     eligible, in_article = [True] * len(nodes), [False] * len(nodes)
+    headings_seen = False
     for node in nodes[1:]:
         in_article[node.index] = in_article[node.parent] or node.tag in ("article", "main")
-        marked = bool(node.furniture)
+        marked = bool(node.furniture) or (headings_seen and not in_article[node.index] and _is_thread(node))
+        headings_seen |= node.tag in HEADINGS
         if marked and node.has_title:
             heads = node.furniture == {"header"} and (in_article[node.parent] or _ARTICLE_NAME.search(node.name))
             wraps = node.tag != "header" and 2 * prose[node.index] > prose[0]
             marked = not (heads or wraps)
         eligible[node.index] = eligible[node.parent] and not node.unseen and not marked
     return eligible
+
+
+def _is_thread(node: Node) -> bool:
+    """Whether a box looks like unmarked comments: headings aside, it holds only entries that open with a byline."""
+    if node.has_title or node.tag not in ("div", "section"):
+        return False
+    entries = [child for child in node.children if child.chars and child.tag not in HEADINGS and not child.furniture]
+    return len(entries) > 1 and all(map(_opens_with_byline, entries))
+
+
+def _opens_with_byline(entry: Node) -> bool:
+    if entry.tag in _PIECES or len(entry.children) < 2:
+        return False
+    first = entry.children[0]
+    return 0 < first.chars <= _BYLINE_CHARS and (first.tag in ("", "div") or (first.tag == "p" and first.links > 0))
