@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _names(text: str) -> frozenset[str]:
@@ -46,6 +46,16 @@ _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|tag)-\S*|(?<![^\s_-])(?:has|
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Markup that is left open runs to the end of the page, as in a browser. Python's own parser would instead show it as
+# text and search again from each "<" in it, which takes minutes on a broken page.
+_MARKUP = re.compile(
+    r"""<(?:!-(?=-).*?(?:-->|\Z)|[!?][^>]*>?|(/?)([A-Za-z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')?)*)>?)""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_CODE_ENDS = {tag: re.compile(rf"</{tag}|\Z", re.IGNORECASE) for tag in ("script", "style")}
+_OVERLONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
+
 
 @dataclass(slots=True, eq=False)
 class Node:
@@ -73,9 +83,7 @@ class Node:
 def parse_page(html: str) -> list[Node]:
     """The nodes of a page, the body first. Markup may be broken or nested to any depth."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
-    builder.end_run()
+    builder.read(html)
     nodes = builder.nodes
     for node in reversed(nodes):
         node.end = node.children[-1].end if node.children else node.index + 1
@@ -89,9 +97,8 @@ def parse_page(html: str) -> list[Node]:
     return nodes
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node("body", 0, None)]
         self._open = [self.nodes[0]]
         self._open_tags: Counter[str] = Counter()
@@ -101,22 +108,40 @@ class _TreeBuilder(HTMLParser):
         # The inline element whose content is being skipped, once for each time that it is open.
         self._skipping: list[str] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        name, hidden, furniture = _read_attributes(dict(attrs)) if attrs else ("", False, frozenset())
+    def read(self, html: str) -> None:
+        """Add the nodes of a whole page."""
+        done = 0
+        while markup := _MARKUP.search(html, done):
+            self._text(html[done : markup.start()])
+            done, (closing, tag, attributes) = markup.end(), markup.groups("")
+            tag = tag.lower()
+            if closing:
+                self._end_tag(tag)
+            elif tag in _CODE_ENDS:
+                done = _CODE_ENDS[tag].search(html, done).start()
+            elif tag:
+                self._start_tag(tag, {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)})
+                if attributes.endswith("/") and tag != "a":
+                    self._end_tag(tag)
+        self._text(html[done:])
+        self._end_run()
+
+    def _start_tag(self, tag: str, attributes: dict[str, str]) -> None:
+        name, hidden, furniture = _read_attributes(attributes) if attributes else ("", False, frozenset())
         if tag in _BLOCKS and not (tag in _UNSEEN and self._run):
             self._start_block(tag, name, hidden, furniture)
         elif tag in ("br", "hr"):
-            self.end_run()
+            self._end_run()
         elif tag not in ("html", "head", "body"):
-            self._tags += tag not in ("meta", "link", "script", "style")
-            if tag == "a" and any(key == "href" for key, _ in attrs):
+            self._tags += tag not in ("meta", "link")
+            if tag == "a" and "href" in attributes:
                 self._links += 1
                 self._in_link = True
-            skipped = hidden or tag in _UNSEEN or tag in ("script", "style")
+            skipped = hidden or tag in _UNSEEN
             if tag in self._skipping[:1] or (skipped and not self._skipping and tag not in _VOID):
                 self._skipping.append(tag)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in self._skipping[:1]:
             self._skipping.pop()
         elif self._open_tags[tag]:
@@ -124,21 +149,18 @@ class _TreeBuilder(HTMLParser):
             while self._close_block() != tag:
                 pass
         elif tag == "p":
-            self.end_run()
+            self._end_run()
         if tag == "a":
             self._in_link = False
 
-    def handle_data(self, data: str) -> None:
-        if not self._skipping and (self._run or not data.isspace()):
+    def _text(self, data: str) -> None:
+        if data and not self._skipping and (self._run or not data.isspace()):
+            data = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", data))
             self._run.append(data)
             if self._in_link:
                 self._link_chars += len(" ".join(data.split()))
 
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Read ``<![...>`` as a comment, as browsers do. The inherited method raises on unknown keywords."""
-        return self.parse_bogus_comment(i, report)
-
-    def end_run(self) -> None:
+    def _end_run(self) -> None:
         """Make a node of the text and inline elements since the last block boundary."""
         if self._run or self._tags:
             run = self._add("")
@@ -163,7 +185,7 @@ class _TreeBuilder(HTMLParser):
         """End the run at a block boundary. A link with text or a skipped element that is still open ends with it."""
         self._in_link &= not self._link_chars
         self._skipping.clear()
-        self.end_run()
+        self._end_run()
 
     def _close_block(self) -> str:
         tag = self._open.pop().tag
@@ -178,7 +200,7 @@ class _TreeBuilder(HTMLParser):
         return node
 
 
-def _read_attributes(attributes: dict[str, str | None]) -> tuple[str, bool, frozenset[str]]:
+def _read_attributes(attributes: dict[str, str]) -> tuple[str, bool, frozenset[str]]:
     """An element's class, whether it is hidden, and the words by which it calls itself furniture."""
     labels = " ".join(attributes[key] for key in ("class", "id", "role") if attributes.get(key))
     words = _NAME_WORD.findall(_DESCRIBING_CLASS.sub("", labels)) if labels else ()

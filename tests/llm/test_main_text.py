@@ -37,6 +37,10 @@ LAYOUTS = {
     "blog": "<div class='header'><h1>Site</h1></div><div class='content-sidebar'><div class='post'><div "
     "class='post-header'><h1>{title}</h1></div><div class='entry'>{all}</div></div><aside>{note}</aside></div>"
     "<ol class='comment-list'>{comments}</ol>",
+    "unnamed comments": "<div><h1>Site</h1><ul>{links}</ul></div><div><div><h1>{title}</h1>{all}</div>"
+    "<div><h3>Replies</h3>{comments}</div><div><h3>About</h3><p>{note}</p><ul>{links}</ul></div></div>",
+    "lesser title": "<div><p>{note}</p></div><div><h1><a href='/'>Site</a></h1><ul>{links}</ul></div>"
+    "<div><h2>{title}</h2><div>{first}</div><div>{rest}</div></div><div><p>{note}</p></div>",
     "bare": "<h1>{title}</h1>{all}",
 }
 
@@ -64,8 +68,11 @@ def test_the_article_and_nothing_else_is_extracted(layout, sizes):
         ("<![odd]> plain text", "plain text"),
         (f"<nav>{NOTE}</nav><footer>{NOTE}</footer>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
+        ("<P title='a>b'>1 < 2 &#" + "9" * 5000 + ";<a href='cut off", "1 < 2 \ufffd"),
+        ("<p>kept" + "<!--" * 50_000, "kept"),
+        ("<p>kept" + '<a b="' * 50_000, "kept"),
     ],
-    ids=range(8),
+    ids=range(11),
 )
 def test_markup_is_read_as_a_browser_would(html, text):
     assert main_text(html) == text
