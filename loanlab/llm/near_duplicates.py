@@ -165,7 +165,7 @@ def _compare(groups: DataFrame, node_texts: DataFrame, shingling: Shingling) ->
     as_target = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: tile(row, own_column))
     tiles = F.when(F.col("is_probe"), F.array_union(as_probe, as_target)).otherwise(as_target)
     return (
-        shuffle_join(skew_safe_join(groups, sizes, ["group"]), node_texts, ["node"])
+        shuffle_join(skew_safe_join(groups, stored(sizes.where("rows > 0")), ["group"]), node_texts, ["node"])
         .select("*", F.inline(tiles))
         .withColumn("is_probe", F.col("is_probe") & (F.col("row") == own_row))
         .select("group", "row", "column", "component", "is_probe", "text")

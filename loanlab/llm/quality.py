@@ -60,9 +60,9 @@ class QualityModel:
         A null text is empty and fails. Only a row's own text matters, so equal texts get equal verdicts.
         """
         verdict = unused_name(*require_columns(docs, ["text"]).columns)
-        judged = docs.withColumn(verdict, self._verdict())
-        fields = judged.schema[verdict].dataType.names
-        return judged.withColumns({name: F.col(verdict)[name] for name in fields}).drop(verdict)
+        assessed = docs.withColumn(verdict, self._verdict())
+        fields = assessed.schema[verdict].dataType.names
+        return assessed.withColumns({name: F.col(verdict)[name] for name in fields}).drop(verdict)
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that :meth:`assess` keeps, unchanged."""
@@ -83,14 +83,14 @@ class QualityModel:
             named = F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
             return F.struct(named.alias("counts"), self._mean_log_ratio(words).alias("log_ratio"))
 
-        def judge(measured: Column) -> Column:
+        def decide(measured: Column) -> Column:
             counts, log_ratio = measured["counts"], measured["log_ratio"]
             repetitive = 100 * counts["n_repeat_words"] > limits.max_repeat_percent * counts["n_words"]
             failed = (counts["n_words"] < limits.min_words) | repetitive
             kept = ~failed & (log_ratio >= limits.min_log_ratio)
             return counts.withField("base_failed", failed).withField("kept", kept).withField("log_ratio", log_ratio)
 
-        return let(let(_words(), measure), judge)
+        return let(let(_words(), measure), decide)
 
     def _mean_log_ratio(self, words: Column) -> Column:
         weights = array_literal(self.log_ratios, "double")

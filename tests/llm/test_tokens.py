@@ -27,7 +27,7 @@ def test_any_text_gets_the_librarys_ids(tokenizer_dir, name):
         expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
-    compare([f"{character} a{character}b, {character}. a{character} a!{character}" for character in map(chr, range(0x600))])
+    compare([f"{one} a{one}b, {one}. a{one} a!{one}" for one in map(chr, range(0x600))])
     text = st.lists(st.sampled_from(TRICKY) | st.text(max_size=2), max_size=12).map("".join)
     settings(deadline=None, database=None, max_examples=300)(given(st.lists(text, min_size=1, max_size=4))(compare))()
 
