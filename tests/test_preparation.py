@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import functions as F
 
 from loanlab.columns import CATEGORY_COLUMNS, NUMBER_COLUMNS
 from loanlab.errors import MissingColumnsError
