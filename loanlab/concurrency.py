@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_THREADS = 8
+_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
@@ -32,9 +33,14 @@ def run_concurrently(spark: SparkSession, **actions: Callable[[], Result]) -> di
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A scan ahead of costly work per row, dealt out to all cores if it has too few splits for even half of them."""
+    """A scan ahead of costly work per row, dealt out to all cores if its files cannot occupy even half of them.
+
+    Spark cuts even a small file into several splits, but a Parquet row group is read by one task alone.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores / 2 else scan
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    row_groups = max(len(scan.inputFiles()), size // _ROW_GROUP_BYTES)
+    return scan.repartition(cores) if row_groups < cores / 2 else scan
 
 
 def costly_tasks(spark: SparkSession) -> int:

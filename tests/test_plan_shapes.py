@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.concurrency import spread
 from loanlab.operators import history, joins, ordering
 from loanlab.plans import cleaning, encoding, evaluation, explanation, exploration, intake
 from loanlab.plans.modelling import train_on_history
@@ -114,3 +115,11 @@ def test_only_rejected_messages_reach_the_python_explainer(spark, data_dir, save
     plan = plan_of(explanation.rejection_reasons(spark, data_dir, settings=saved))
     # Operators are listed in the order in which rows pass through them.
     assert re.search(r"Condition : .*prediction#\d+ = 0", plan).start() < plan.index(") ArrowEvalPython")
+
+
+def test_only_a_scan_of_too_few_files_is_spread(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    for files in (1, 2 * cores):
+        folder = str(tmp_path / str(files))
+        spark.range(1000, numPartitions=files).write.parquet(folder)
+        assert ("Exchange" in plan_of(spread(spark.read.parquet(folder)))) == (files < cores / 2)
