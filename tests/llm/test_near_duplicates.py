@@ -77,7 +77,7 @@ def test_pairs_are_found_in_buckets_that_a_template_fills(spark, monkeypatch, cr
 
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose("original", 200)
-    rows = [(3, edited(text, [50])), (2, text), (2, text.upper().lower() + " "), (None, text), *odd_rows()]
+    rows = [(3, edited(text, [50])), (2, text), (2, f"{text} "), (None, text), *odd_rows()]
     kept = drop_near_duplicates(documents(spark, rows, clashing=True))
     expected = documents(spark, set(odd_rows()), clashing=True).collect()
     found = kept.collect()
