@@ -74,7 +74,7 @@ def _first_of_groups(docs: DataFrame, shingling: Shingling) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id())
     )
     labelled = stored(_label(nodes.select("node", "digest", "first"), _connect(nodes, texts, shingling)))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("first"))
+    firsts = stored(labelled.groupBy("component").agg(F.min("first").alias("first")))
     by_digest = stored(skew_safe_join(labelled.drop("first"), firsts, ["component"]).select("digest", "first"))
     rows = skew_safe_join(sketches.drop("bands"), by_digest, ["digest"], "left")
     return rows.select(*KEY, "n_shingles", F.ifnull("first", precedence()).alias("first"))
