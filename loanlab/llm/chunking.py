@@ -1,26 +1,27 @@
-"""Content-defined chunks of one text, and growing matched chunks into whole repeated passages."""
+"""Content-defined cuts of one text, the runs into which they group its windows of words, and repeated passages."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from xxhash import xxh32_intdigest
+from xxhash import xxh3_64_intdigest, xxh32_intdigest
 
 # The gear hash is ``h = 2 * h + GEAR[byte]`` in 16 bits, so it depends on the last 16 bytes only.
 GEAR = np.array([xxh32_intdigest(bytes([byte])) >> 16 for byte in range(256)], np.uint16)
+# A word and this many before it span those 16 bytes, however short they are.
+_GEAR_WORDS = 8
 
 
 class Match(NamedTuple):
-    """Bytes ``start`` to ``end`` of a text stand earlier in ``source_id``, there between ``before`` and ``after``."""
+    """Bytes ``start`` to ``end`` of a text stand earlier in ``source_id``."""
 
     start: int
     end: int
     source_id: int | None
-    before: bytes = b""
-    after: bytes = b""
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -38,7 +39,7 @@ def chunk_bounds(text: bytes, radius: int) -> np.ndarray:
     bit mask gives chunks of more than ``radius`` and on average ``2 * radius + 1`` words, and hardly any long ones.
     """
     data = np.frombuffer(text, np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
+    space = _is_space(data)
     last_bytes = np.flatnonzero(space[1:] > space[:-1])
     hashes = gear_hashes(data)[last_bytes]
     inner = hashes[radius:-radius]
@@ -48,36 +49,56 @@ def chunk_bounds(text: bytes, radius: int) -> np.ndarray:
     return np.concatenate([[0], last_bytes[radius:-radius][lowest] + 1, [len(text)]]) if text else np.zeros(1, int)
 
 
-def repeated_passages(text: bytes, matches: Iterable[Match], min_words: int) -> Iterator[Match]:
-    """The stretches of ``min_words`` or more whole words that the matches cover once grown as far as they agree.
-
-    A stretch made of several matches has the source of the one with the most bytes in whole chunks.
-    """
-    stretches: list[tuple[int, int, Match]] = []
-    for start, end, match in sorted(((*_grown(text, match), match) for match in matches), key=itemgetter(0)):
-        if stretches and start <= stretches[-1][1]:
-            start, reached, main = stretches.pop()
-            end, match = max(reached, end), max(main, match, key=lambda one: one.end - one.start)
-        stretches.append((start, end, match))
-    for start, end, main in stretches:
-        while start < end and not (_in_word(text, start) and not _in_word(text, start - 1)):
-            start += 1
-        while start < end and not (_in_word(text, end - 1) and not _in_word(text, end)):
-            end -= 1
-        if len(text[start:end].split(maxsplit=min_words)) >= min_words:
-            yield Match(start, end, main.source_id)
-
-
-def _grown(text: bytes, match: Match) -> tuple[int, int]:
-    left = _common_length(text[max(0, match.start - len(match.before)) : match.start][::-1], match.before[::-1])
-    right = _common_length(text[match.end : match.end + len(match.after)], match.after)
-    return match.start - left, match.end + right
-
-
-def _common_length(one: bytes, other: bytes) -> int:
-    shorter = min(len(one), len(other))
-    return next((index for index in range(shorter) if one[index] != other[index]), shorter)
-
-
-def _in_word(text: bytes, offset: int) -> bool:
-    return 0 <= offset < len(text) and not text[offset : offset + 1].isspace()
+class Windows:
+    """Every stretch of ``words`` consecutive words of a text, numbered by its first word."""
+
+    def __init__(self, text: bytes, words: int) -> None:
+        self.text, self.words = text, words
+        edges = np.flatnonzero(np.diff(_is_space(np.frombuffer(b" " + text + b" ", np.uint8))))
+        self._starts, self._ends = edges[::2], edges[1::2]
+
+    def runs(self, radius: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The bounds that divide all windows into runs, each run's anchor, and the digest of its bytes.
+
+        A window's anchor is the digest of the words that decide its first cut, among the cuts that its own bytes
+        decide. The windows of a run share that cut. A window without one, as in a stutter, is its own anchor and run.
+        So equal windows have equal anchors wherever they stand, and never lie in the same run.
+        """
+        places = np.arange(len(self._starts) - self.words + 1)
+        if not len(places):
+            return np.zeros(1, np.int32), places, places
+        lead = _GEAR_WORDS + radius
+        cuts = self._ends.searchsorted(chunk_bounds(self.text + b" ", radius)[1:-1])
+        cut = np.append(cuts, len(self._ends))[cuts.searchsorted(places + lead)]
+        inside = cut + radius < places + self.words
+        first = np.flatnonzero(np.append(True, (cut[1:] != cut[:-1]) | ~inside[:-1]))
+        bounds, cut, inside = np.append(first, len(places)), cut[first], inside[first]
+        anchors = self._digests(np.where(inside, cut - lead, first), np.where(inside, lead + 1 + radius, self.words))
+        return bounds.astype(np.int32), anchors, self._digests(first, bounds[1:] - first + self.words - 1)
+
+    def digests(self, places: np.ndarray) -> np.ndarray:
+        """The digests of the windows with these numbers."""
+        return self._digests(places, self.words)
+
+    def passages(self, repeats: Iterable[tuple[int, int, int | None]]) -> Iterator[Match]:
+        """What the windows from each ``start`` to before its ``end`` cover, given with their ``source_id``.
+
+        Repeats that overlap or touch make one passage, which has the source of most of its windows.
+        """
+        stretches: list[tuple[int, int, Counter]] = []
+        for start, end, source_id in sorted(repeats, key=itemgetter(0)):
+            first, sources = start, Counter()
+            if stretches and start <= stretches[-1][1]:
+                first, _, sources = stretches.pop()
+            sources[source_id] += end - start
+            stretches.append((first, end + self.words - 1, sources))
+        for first, end, sources in stretches:
+            yield Match(int(self._starts[first]), int(self._ends[end - 1]), max(sources, key=sources.get))
+
+    def _digests(self, first: np.ndarray, words: np.ndarray | int) -> np.ndarray:
+        spans = zip(self._starts[first].tolist(), self._ends[first + words - 1].tolist(), strict=True)
+        return np.array([xxh3_64_intdigest(self.text[start:end]) for start, end in spans], np.uint64).view(np.int64)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | ((data >= 9) & (data <= 13))

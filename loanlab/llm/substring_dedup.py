@@ -1,31 +1,25 @@
 """Removing passages that the corpus already holds, by content-defined chunking.
 
-Texts are cut where a gear hash says, so a passage is cut alike wherever it stands. Of the chunks with one digest the
-first is the source of the others. Neighbouring chunks with neighbouring sources form a match, which is then grown
-byte by byte into the partly repeated chunks on both sides. Every join is from an occurrence to its one source, so a
-passage in a third of all documents costs no more per occurrence than a passage in two.
+A word goes if it lies in a window of ``min_words`` that stood earlier. Cuts chosen by a gear hash group the windows
+into runs, such that equal windows lie in runs with one anchor. A run whose anchor is unique repeats nothing, equal
+runs are settled as a whole, and only differing runs with one anchor are compared window by window. Every join is from
+an occurrence to its one source, so a passage in a third of all documents costs no more per occurrence than one in two.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from loanlab.llm.chunking import Match, chunk_bounds, repeated_passages
+from loanlab.llm.chunking import Windows
 from loanlab.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts, map_slices, precedence
-from loanlab.operators.joins import skew_safe_join
+from loanlab.operators.joins import lookup_join, skew_safe_join
 from loanlab.workspace import stored
 
-# How far a match can grow on either side: several chunks, beyond which whole chunks match on their own.
-CONTEXT_BYTES = 256
-
-_SOURCE = ("source_id", "source_fingerprint")
 _RESULT = (
     "doc_id long, text string, n_removed_words long, n_removed_chars long, "
     "removed array<struct<start: long, end: long, source_id: long>>"
@@ -35,98 +29,99 @@ _RESULT = (
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, radius: int = 4) -> DataFrame:
     """Every row's ``doc_id`` and ``text``, without the passages of ``min_words`` or more that stood earlier.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Bytes must agree exactly, and repeats
-    that touch make one passage. Also returns ``n_removed_words``, ``n_removed_chars`` and ``removed``: the passages'
-    ``start`` and ``end`` in code points of the old text, and the ``source_id`` in which most of each stood first.
+    Earlier means in a document with a smaller id, or starting further up in the same one, so a long stutter shrinks to
+    its first period. Bytes must agree exactly, and passages that touch become one. Also returns ``n_removed_words``,
+    ``n_removed_chars`` and ``removed``: the passages' ``start`` and ``end`` in code points of the old text, and the
+    ``source_id`` in which most of each stood first.
 
-    ``radius`` sets the size of chunks, see :func:`~loanlab.llm.chunking.chunk_bounds`. A passage is found if it holds
-    one whole chunk, so keep ``radius`` below a tenth of ``min_words``. A stutter of up to ``radius`` words has no cut
-    inside; that is for the quality rules to catch.
+    ``radius`` sets the size of chunks, see :func:`~loanlab.llm.chunking.chunk_bounds`. It changes the cost, never the
+    result; up to a tenth of ``min_words``, nearly every window holds a cut and shares its run with others.
 
     A null text becomes empty. Rows that agree in id and text are one document and get the same result. Other rows
     with a repeated id are separate documents, and those without an id come last. Other columns are ignored, and an
     empty table gives an empty result.
     """
     texts = keyed_texts(docs)
-    matches = stored(_matches(_later_chunks(texts, radius)))
-    in_context = skew_safe_join(matches, stored(_contexts(matches, texts)), [*_SOURCE, "source_start", "size"])
-    match = F.struct("start", (F.col("start") + F.col("size")).alias("end"), "source_id", "before", "after")
-    findings = stored(in_context.groupBy(*KEY).agg(F.sort_array(F.collect_list(match)).alias("matches")))
+    runs = _shared_runs(texts, min_words, radius)
+    parts = skew_safe_join(runs.select(*KEY, "start", "digest"), _origins(runs, texts, min_words), ["digest"])
+    parts = parts.select(*KEY, "start", F.explode("parts").alias("part"))
+    later = parts.where(F.col("part.source") != precedence("start"))
+    start, end = (F.col("start") + F.col("part")[edge] for edge in ("start", "end"))
+    repeats = _joined_up(later.withColumn("source_id", F.col("part.source.doc_id")), [*KEY, "source_id"], start, end)
+    findings = stored(repeats.groupBy(*KEY).agg(F.collect_list(F.array("start", "end", "source_id")).alias("repeats")))
 
     def rewrite(batch: pa.RecordBatch) -> Sequence:
-        rows = zip(batch["text"].to_pylist(), batch["matches"].to_pylist(), strict=True)
+        rows = zip(batch["text"].to_pylist(), batch["repeats"].to_pylist(), strict=True)
         return batch["doc_id"], *zip(*(_without(text, found or [], min_words) for text, found in rows), strict=True)
 
     return map_slices(join_findings(texts.drop("fingerprint"), findings), rewrite, _RESULT)
 
 
-def _later_chunks(texts: DataFrame, radius: int) -> DataFrame:
-    """``KEY``, ``start`` and ``size`` of every chunk that is not the first with its digest, and that ``source``."""
+def _shared_runs(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
+    """``KEY``, ``anchor``, ``digest``, ``start`` and ``size`` in windows of every run whose anchor occurs again."""
 
     def cut(batch: pa.RecordBatch) -> Sequence:
-        bounds, digests = [], []
-        for text in batch["text"].cast(pa.binary()).to_pylist():
-            bounds.append(chunk_bounds(text, radius).astype(np.int32))
-            hashes = [xxh3_64_intdigest(text[start:end]) for start, end in pairwise(bounds[-1].tolist())]
-            digests.append(np.array(hashes, np.uint64).view(np.int64))
-        return *batch.select(KEY).columns, bounds, digests
+        found = [Windows(text, min_words).runs(radius) for text in batch["text"].cast(pa.binary()).to_pylist()]
+        return *batch.select(KEY).columns, *zip(*found, strict=True)
 
     index, bounds = F.col("index"), F.col("bounds")
-    chunks = (
-        stored(map_slices(texts, cut, f"{KEY_SCHEMA}, bounds array<int>, digests array<long>"))
-        .select(*KEY, "bounds", F.posexplode("digests").alias("index", "digest"))
-        .select(*KEY, "digest", bounds[index].alias("start"), (bounds[index + 1] - bounds[index]).alias("size"))
+    runs = (
+        stored(map_slices(texts, cut, f"{KEY_SCHEMA}, bounds array<int>, anchors array<long>, digests array<long>"))
+        .select(*KEY, "bounds", "digests", F.posexplode("anchors").alias("index", "anchor"))
+        .withColumns({"start": bounds[index], "size": bounds[index + 1] - bounds[index]})
+        .select(*KEY, "anchor", F.col("digests")[index].alias("digest"), "start", "size")
     )
-    shared_digests = stored(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    shared = stored(skew_safe_join(chunks, shared_digests, ["digest"], "left_semi"))
-    sources = stored(shared.groupBy("digest").agg(F.min(precedence("start")).alias("source")))
-    return skew_safe_join(shared, sources, ["digest"]).where(F.col("source") != precedence("start"))
-
-
-def _matches(later: DataFrame) -> DataFrame:
-    """Runs of chunks that lie side by side here and in their source: those starts and ends that meet no other."""
-    starts, ends = F.collect_set("start"), F.collect_set(F.col("start") + F.col("size"))
-    runs = later.groupBy(
-        *KEY,
-        F.col("source.doc_id").alias("source_id"),
-        F.col("source.fingerprint").alias("source_fingerprint"),
-        (F.col("source.start") - F.col("start")).alias("shift"),
-    ).agg(
+    shared_anchors = stored(runs.groupBy("anchor").count().where("count > 1").select("anchor"))
+    return stored(skew_safe_join(runs, shared_anchors, ["anchor"], "left_semi"))
+
+
+def _origins(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """Each ``digest`` with its ``parts``: ``start`` and ``end`` in the run, and the first run to hold those windows."""
+    firsts = stored(runs.groupBy("anchor", "digest", "size").agg(F.min(precedence("start")).alias("source")))
+    disputed = stored(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
+    windows = _windows(lookup_join(firsts, disputed, ["anchor"], "left_semi"), texts, min_words)
+    sources = windows.groupBy("window").agg(F.min(precedence("start")).alias("source"), F.count("*").alias("count"))
+    traced = skew_safe_join(windows, stored(sources.where("count > 1").drop("count")), ["window"], "left")
+    traced = traced.withColumn("source", F.ifnull("source", precedence("start")))
+    divided = _joined_up(traced, ["digest", "source"], F.col("offset"), F.col("offset") + 1)
+    whole = lookup_join(firsts, disputed, ["anchor"], "left_anti")
+    parts = divided.unionByName(whole.select("digest", "source", F.lit(0).alias("start"), F.col("size").alias("end")))
+    return stored(parts.groupBy("digest").agg(F.collect_list(F.struct("start", "end", "source")).alias("parts")))
+
+
+def _windows(firsts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+    """``KEY``, ``start`` and ``digest`` of these runs, with the digest of each ``window`` and its ``offset`` there."""
+    run = F.array("source.start", "size", "digest")
+    wanted = stored(firsts.groupBy("source.doc_id", "source.fingerprint").agg(F.collect_list(run).alias("runs")))
+
+    def unfold(batch: pa.RecordBatch) -> Sequence:
+        found = []
+        for text, runs in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist(), strict=True):
+            windows = Windows(text, min_words)
+            found.append([(start, digest, windows.digests(start + np.arange(size))) for start, size, digest in runs])
+        return *batch.select(KEY).columns, found
+
+    schema = f"{KEY_SCHEMA}, runs array<struct<start: int, digest: long, windows: array<long>>>"
+    runs = stored(map_slices(join_findings(texts, wanted, "inner"), unfold, schema)).select(*KEY, F.inline("runs"))
+    return runs.select(*KEY, "start", "digest", F.posexplode("windows").alias("offset", "window"))
+
+
+def _joined_up(rows: DataFrame, keys: Sequence[str], start: Column, end: Column) -> DataFrame:
+    """``keys``, ``start`` and ``end`` of ranges that lie side by side: those starts and ends that meet no other."""
+    starts, ends = F.collect_set(start), F.collect_set(end)
+    ranges = rows.groupBy(*keys).agg(
         F.sort_array(F.array_except(starts, ends)).alias("start"),
         F.sort_array(F.array_except(ends, starts)).alias("end"),
     )
-    return runs.select(*KEY, *_SOURCE, "shift", F.inline(F.arrays_zip("start", "end"))).select(
-        *KEY,
-        *_SOURCE,
-        "start",
-        (F.col("end") - F.col("start")).alias("size"),
-        (F.col("start") + F.col("shift")).alias("source_start"),
-    )
-
-
-def _contexts(matches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The bytes ``before`` and ``after`` each stretch of a source that some match points to."""
-    wanted = matches.groupBy(*_SOURCE).agg(F.collect_set(F.struct("source_start", "size"))).toDF(*KEY, "stretches")
-    start, data = F.col("source_start"), F.col("data")
-    reach = F.least(start, F.lit(CONTEXT_BYTES))
-    return (
-        join_findings(texts, stored(wanted), "inner")
-        .withColumnsRenamed(dict(zip(KEY, _SOURCE, strict=True)))
-        .withColumn("data", F.col("text").cast("binary"))
-        .select(*_SOURCE, "data", F.inline("stretches"))
-        .withColumn("before", F.substring(data, start - reach + 1, reach))
-        .withColumn("after", F.substring(data, start + F.col("size") + 1, CONTEXT_BYTES))
-        .drop("data")
-        .distinct()
-    )
+    return ranges.select(*keys, F.inline(F.arrays_zip("start", "end")))
 
 
-def _without(text: str, matches: list[dict], min_words: int) -> tuple[str, int, int, list[tuple]]:
-    if not matches:
+def _without(text: str, repeats: list, min_words: int) -> tuple[str, int, int, list[tuple]]:
+    if not repeats:
         return text, 0, 0, []
     data, kept, removed = text.encode(), [], []
     words = byte = character = 0
-    for passage in repeated_passages(data, (Match(**match) for match in matches), min_words):
+    for passage in Windows(data, min_words).passages(repeats):
         kept.append(data[byte : passage.start].decode())
         gone = data[passage.start : passage.end]
         start = character + len(kept[-1])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -13,6 +15,28 @@ from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import assert_same_rows
 
 
+def removed_by_hand(rows: list[tuple], size: int = 50) -> list[tuple]:
+    """Each row's id, and the number and spans of its words that lie in a window of ``size`` seen before."""
+    seen, results = set(), {}
+    for doc_id, text in sorted(set(rows)):
+        words, gone = list(re.finditer(r"\S+", text or "", re.ASCII)), set()
+        for place in range(len(words) - size + 1):
+            window = text[words[place].start() : words[place + size - 1].end()]
+            if window in seen:
+                gone.update(range(place, place + size))
+            seen.add(window)
+        starts = [words[place].start() for place in sorted(gone) if place - 1 not in gone]
+        ends = [words[place].end() for place in sorted(gone) if place + 1 not in gone]
+        results[doc_id, text] = doc_id, len(gone), starts, ends
+    return [results[row] for row in rows]
+
+
+def assert_equals_brute_force(spark, rows: list[tuple], size: int = 50, radius: int = 4) -> None:
+    found = remove_repeated_passages(documents(spark, rows), size, radius)
+    spans = found.select("doc_id", "n_removed_words", "removed.start", "removed.end")
+    assert_same_rows(spans.collect(), removed_by_hand(rows, size))
+
+
 def test_hashing_all_bytes_at_once_equals_rolling():
     data = prose(0).encode()
     rolled = list(accumulate((int(GEAR[byte]) for byte in data), lambda state, gear: (2 * state + gear) % 2**16))
@@ -50,5 +74,23 @@ def test_copies_and_odd_rows(spark):
     assert_same_rows(found, [(1, text), (2, ""), (None, ""), (3, f"{refrain} and "), *untouched])
 
 
+def test_the_sample_documents_lose_exactly_their_repeated_windows(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    assert_equals_brute_force(spark, [tuple(row) for row in docs.collect()])
+
+
+@pytest.mark.parametrize(("size", "radius"), [(50, 4), (20, 1), (5, 4)])
+def test_stutters_and_overlapping_excerpts_lose_exactly_their_repeated_windows(spark, size, radius):
+    draw = random.Random(size)
+    stock = [prose(period, period).split() * (300 // period) for period in (1, 2, 3, 4, 7, 300)]
+    stock.append(draw.choices("ab", k=300))
+
+    def excerpt() -> str:
+        return " ".join(draw.choice(stock)[draw.randrange(150) :][: draw.randint(1, 140)])
+
+    rows = [(n, draw.choice([" ", "\n", " \t"]).join(excerpt() for _ in range(1 + n % 4))) for n in range(200)]
+    assert_equals_brute_force(spark, rows, size, radius)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
