@@ -43,7 +43,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, radius: int =
     """
     texts = keyed_texts(docs)
     runs = _shared_runs(texts, min_words, radius)
-    parts = skew_safe_join(runs.select(*KEY, "start", "digest"), _origins(runs, texts, min_words), ["digest"])
+    parts = skew_safe_join(runs.select(*KEY, "start", "digest"), _origins(runs, texts, min_words, radius), ["digest"])
     parts = parts.select(*KEY, "start", F.explode("parts").alias("part"))
     later = parts.where(F.col("part.source") != precedence("start"))
     start, end = (F.col("start") + F.col("part")[edge] for edge in ("start", "end"))
@@ -75,11 +75,11 @@ def _shared_runs(texts: DataFrame, min_words: int, radius: int) -> DataFrame:
     return stored(skew_safe_join(runs, shared_anchors, ["anchor"], "left_semi"))
 
 
-def _origins(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+def _origins(runs: DataFrame, texts: DataFrame, min_words: int, radius: int) -> DataFrame:
     """Each ``digest`` with its ``parts``: ``start`` and ``end`` in the run, and the first run to hold those windows."""
     firsts = stored(runs.groupBy("anchor", "digest", "size").agg(F.min(precedence("start")).alias("source")))
     disputed = stored(firsts.groupBy("anchor").count().where("count > 1").select("anchor"))
-    windows = _windows(lookup_join(firsts, disputed, ["anchor"], "left_semi"), texts, min_words)
+    windows = _windows(lookup_join(firsts, disputed, ["anchor"], "left_semi"), texts, min_words, radius)
     sources = windows.groupBy("window").agg(F.min(precedence("start")).alias("source"), F.count("*").alias("count"))
     traced = skew_safe_join(windows, stored(sources.where("count > 1").drop("count")), ["window"], "left")
     traced = traced.withColumn("source", F.ifnull("source", precedence("start")))
@@ -89,16 +89,18 @@ def _origins(runs: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
     return stored(parts.groupBy("digest").agg(F.collect_list(F.struct("start", "end", "source")).alias("parts")))
 
 
-def _windows(firsts: DataFrame, texts: DataFrame, min_words: int) -> DataFrame:
+def _windows(firsts: DataFrame, texts: DataFrame, min_words: int, radius: int) -> DataFrame:
     """``KEY``, ``start`` and ``digest`` of these runs, with the digest of each ``window`` and its ``offset`` there."""
-    run = F.array("source.start", "size", "digest")
-    wanted = stored(firsts.groupBy("source.doc_id", "source.fingerprint").agg(F.collect_list(run).alias("runs")))
+    # Only the starts travel to the texts: cutting these again costs less than sending sizes and digests along.
+    wanted = stored(firsts.select("source.*").groupBy(*KEY).agg(F.collect_list("start").alias("starts")))
 
     def unfold(batch: pa.RecordBatch) -> Sequence:
         found = []
-        for text, runs in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["runs"].to_pylist(), strict=True):
+        for text, starts in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["starts"].to_pylist(), strict=True):
             windows = Windows(text, min_words)
-            found.append([(start, digest, windows.digests(start + np.arange(size))) for start, size, digest in runs])
+            bounds, _, digests = windows.runs(radius)
+            runs = ((bounds[run], bounds[run + 1], digests[run]) for run in bounds.searchsorted(starts))
+            found.append([(start, digest, windows.digests(np.arange(start, end))) for start, end, digest in runs])
         return *batch.select(KEY).columns, found
 
     schema = f"{KEY_SCHEMA}, runs array<struct<start: int, digest: long, windows: array<long>>>"

@@ -92,5 +92,13 @@ def test_stutters_and_overlapping_excerpts_lose_exactly_their_repeated_windows(s
     assert_equals_brute_force(spark, rows, size, radius)
 
 
+def test_passages_of_long_words_go_to_their_very_edges(spark):
+    def long_words(seed: object, count: int) -> str:
+        return " ".join("漢字" * 10 + word for word in prose(seed, count).split())
+
+    rows = [(n, f"{long_words(-n - 1, 9)} {long_words(n % 40, 55)} {long_words(n + 100, 9)}") for n in range(80)]
+    assert_equals_brute_force(spark, rows)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
