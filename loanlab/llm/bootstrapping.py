@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.frames import literal_table
 from loanlab.llm.documents import text_or_empty
 from loanlab.operators.joins import fits_broadcast, lookup_join, shuffle_join
 from loanlab.workspace import stored
@@ -37,8 +38,10 @@ class BootstrapSettings:
     cue_confidence: float = 0.9
 
 
-def discover_identifiers(docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings) -> DataFrame:
-    """``value``, ``kind`` and ``confidence`` of the candidates that a trusted pattern stands beside.
+def discover_identifiers(
+    docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings
+) -> tuple[DataFrame, DataFrame]:
+    """Each candidate ``value`` beside a trusted pattern, and each trusted pattern, with ``kind`` and ``confidence``.
 
     ``mentions`` is a stored table of the identifiers in ``docs``: ``value``, the text ``before`` and ``after``,
     ``kind``, which is null for a candidate, and ``copies``, the rows of ``docs`` that it stands for.
@@ -63,7 +66,20 @@ def discover_identifiers(docs: DataFrame, mentions: DataFrame, settings: Bootstr
             F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.ifnull("confidence", F.lit(0.0))).alias("confidence"),
             F.ifnull("kind", "found_kind").alias("kind"),
         )
-    return found
+    cues = [("before", cue, float(settings.cue_confidence), kind) for cue, kind in dict(settings.cues[::-1]).items()]
+    cued = literal_table(docs.sparkSession, cues, "side string, phrase string, confidence double, kind string")
+    return found, trusted.where(_cued_kind(settings).isNull()).unionByName(cued)
+
+
+def patterns_around() -> Column:
+    """An array of the patterns in the columns ``before`` and ``after``; ``phrase`` is null where words are lacking."""
+    before, after = F.reverse(_words(F.col("before"))), _words(F.col("after"))
+    phrases = {
+        "before": [F.get(before, 0), _pair(F.get(before, 1), F.get(before, 0))],
+        "after": [F.get(after, 0), _pair(F.get(after, 0), F.get(after, 1))],
+    }
+    patterns = [F.struct(F.lit(side).alias("side"), one.alias("phrase")) for side in phrases for one in phrases[side]]
+    return F.array(*patterns)
 
 
 def _trusted_patterns(beliefs: DataFrame, settings: BootstrapSettings) -> DataFrame:
@@ -81,14 +97,8 @@ def _trusted_patterns(beliefs: DataFrame, settings: BootstrapSettings) -> DataFr
 
 def _selective_edges(docs: DataFrame, mentions: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """The distinct pairs of pattern and ``value``, with a seed's ``kind``, for the patterns that could be trusted."""
-    before, after = F.reverse(_words(F.col("before"))), _words(F.col("after"))
-    phrases = {
-        "before": [F.get(before, 0), _pair(F.get(before, 1), F.get(before, 0))],
-        "after": [F.get(after, 0), _pair(F.get(after, 0), F.get(after, 1))],
-    }
-    patterns = [F.struct(F.lit(side).alias("side"), one.alias("phrase")) for side in phrases for one in phrases[side]]
     edges = stored(
-        mentions.select("value", "kind", "copies", F.inline(F.array(*patterns)))
+        mentions.select("value", "kind", "copies", F.inline(patterns_around()))
         .dropna(subset="phrase")
         .groupBy(*PATTERN, "value")
         .agg(F.min("kind").alias("kind"), F.sum("copies").alias("hits"))

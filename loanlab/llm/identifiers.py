@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from loanlab.llm.expressions import let, running
 
-# Every identifier has one of these characters.
+# Every seed and candidate has one of these characters; a quoted or assigned value need not.
 TELLTALE = "[0-9@_]"
 CONTEXT_CHARS = 64
 
@@ -62,6 +62,48 @@ CANDIDATE_FORM = Form(
     lambda value: F.length(value) >= 6,
 )
 
+_OPENING = "[\"'`“‘]"
+_ASSIGN = r"[=:](?<![=:]{2})[=:]*+>?+\h*+"
+_QUOTED = "|".join(
+    rf"(?<={left})(?:[^{left}{right}\\\n]++|\\.|(?<=\p{{L}})['’](?=\p{{L}}))++(?={right})"
+    for left, right in ('""', "''", "``", "“”", "‘’")
+)
+_EDGE = r"""[^\s=:.,;"'`“”‘’)\]}]"""
+_AFTER = rf"((?s:.{{0,{CONTEXT_CHARS}}}))"
+
+# The groups are what opens a value, the value and what follows. The first pattern takes a bare value up to white
+# space. The second only looks ahead at its values, and so also finds those inside another, as in a URL or a quotation.
+_STATED_PATTERNS = (
+    rf"({_ASSIGN})([.,;]*+{_EDGE}(?:\S*{_EDGE})?+=*+)(?={_AFTER})",
+    rf"({_ASSIGN}|{_OPENING}(?<![\p{{L}}\p{{N}}\\].))"
+    rf"""(?=({_QUOTED}|(?<!{_OPENING}){_EDGE}(?:[^\s=:&,;"']*(?!&){_EDGE})?+){_AFTER})""",
+)
+
+
+def stated_values(text: Column) -> Column:
+    """An array with ``start``, ``end`` and the text ``before`` and ``after`` each quoted or assigned value."""
+
+    def matches(pattern: str) -> Column:
+        def describe(parts: Column) -> Column:
+            gaps, wholes, leads, values, afters = (parts[number] for number in range(5))
+
+            def one(reached: Column, i: Column) -> Column:
+                start = reached - F.length(wholes[i]) + F.length(leads[i])
+                earlier = [F.get(part, i - back) for back in (2, 1) for part in (gaps, wholes)]
+                return F.struct(
+                    start.alias("start"),
+                    (start + F.length(values[i])).alias("end"),
+                    F.right(F.concat_ws("", *earlier, gaps[i]), F.lit(CONTEXT_CHARS)).alias("before"),
+                    afters[i].alias("after"),
+                )
+
+            return F.transform(running(F.transform(wholes, lambda whole, i: F.length(gaps[i]) + F.length(whole))), one)
+
+        parts = F.array(F.split(text, pattern), *(F.regexp_extract_all(text, F.lit(pattern), n) for n in range(4)))
+        return F.when(text.rlike(pattern), let(parts, describe)).otherwise(F.array())
+
+    return F.concat(*map(matches, _STATED_PATTERNS))
+
 
 def mentions(text: Column, form: Form, kind: str | None) -> Column:
     """An array with each match's ``kind``, ``start``, ``end``, ``value``, and the text ``before`` and ``after`` it.

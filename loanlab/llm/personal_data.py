@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanlab.llm.bootstrapping import BootstrapSettings, discover_identifiers
+from loanlab.llm.bootstrapping import PATTERN, BootstrapSettings, discover_identifiers, patterns_around
 from loanlab.llm.documents import KEY, join_findings, keyed_texts, unused_name
 from loanlab.llm.expressions import let, running
-from loanlab.llm.identifiers import CANDIDATE_FORM, SEED_FORMS, TELLTALE, mentions
+from loanlab.llm.identifiers import CANDIDATE_FORM, SEED_FORMS, TELLTALE, mentions, stated_values
 from loanlab.operators.joins import lookup_join
 from loanlab.workspace import stored
 
@@ -21,8 +21,9 @@ def find_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapS
     """``docs`` with ``spans``, which replaces a column of that name.
 
     ``spans`` lists ``start``, ``end`` (code points, exclusive), ``kind`` and ``is_seed`` in order of position. Seeds of
-    different kinds may overlap. A discovered identifier is marked wherever it stands, unless it touches a seed there,
-    and has the kind that its best pattern mostly announces.
+    different kinds may overlap. A discovered identifier is marked wherever it stands, unless another span covers it,
+    and has the kind that its best pattern mostly announces. A value in quotes or after ``=`` or ``:`` may have any
+    form, even that of a common word, and so is marked where a trusted pattern stands beside it.
 
     Null and empty texts have no spans. Every row is returned, with a missing or repeated id too, and equal texts get
     equal spans. An empty table gives an empty result.
@@ -43,26 +44,39 @@ def mask_personal_data(docs: DataFrame, settings: BootstrapSettings = BootstrapS
 
 def _spans_by_document(docs: DataFrame, settings: BootstrapSettings) -> DataFrame:
     found = stored(_mentions(keyed_texts(docs)))
-    discovered = discover_identifiers(docs, found, settings).select("value", "kind")
-    seeds = found.where("kind is not null").withColumn("is_seed", F.lit(True))
-    others = lookup_join(found.where("kind is null").drop("kind"), discovered, ["value"])
-    spans = seeds.unionByName(others.withColumn("is_seed", F.lit(False)))
+    discovered, trusted = discover_identifiers(docs, found, settings)
+    columns = [*KEY, "start", "end", "kind"]
+    seeds = found.where("kind is not null").select(columns).withColumn("is_seed", F.lit(True))
+    others = lookup_join(found.where("kind is null").drop("kind"), discovered.select("value", "kind"), ["value"])
+    others = others.select(columns).unionByName(_announced_values(keyed_texts(docs), trusted))
+    spans = _uncovered(seeds.unionByName(others.withColumn("is_seed", F.lit(False))), F.col("is_seed"))
     span = F.struct("start", "end", "kind", "is_seed")
     return stored(spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans")))
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """The seeds of every document, and those candidates, with a null ``kind``, that overlap none."""
+    """The seeds of every document, and those candidates, with a null ``kind``, that lie within none."""
     forms = {**SEED_FORMS, None: CANDIDATE_FORM}
     everything = F.concat(*(mentions(F.col("text"), form, kind) for kind, form in forms.items()))
     rows = texts.where(F.col("text").rlike(TELLTALE)).select(*KEY, F.inline(everything))
     rows = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return _uncovered(rows, F.col("kind").isNotNull())
 
-    is_seed, document = F.col("kind").isNotNull(), Window.partitionBy(*KEY)
-    last_seed_end = F.max(F.when(is_seed, F.col("end"))).over(document.orderBy("start"))
-    next_seed_start = F.min(F.when(is_seed, F.col("start"))).over(document.orderBy(F.desc("start")))
-    overlaps = (last_seed_end > F.col("start")) | (next_seed_start < F.col("end"))
-    return rows.withColumn("stays", is_seed | ~overlaps.eqNullSafe(True)).where("stays").drop("stays")
+
+def _announced_values(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``KEY``, ``start``, ``end`` and ``kind`` of the quoted or assigned values beside a trusted pattern."""
+    values = texts.select(*KEY, F.inline_outer(stated_values(F.col("text"))))
+    edges = values.select(*KEY, "start", "end", F.inline(patterns_around())).dropna(subset="phrase")
+    kind = F.max(F.struct("confidence", "kind"))["kind"].alias("kind")
+    return lookup_join(edges, trusted, PATTERN).groupBy(*KEY, "start", "end").agg(kind)
+
+
+def _uncovered(spans: DataFrame, is_seed: Column) -> DataFrame:
+    """The seeds, and the other spans that lie within no other; of equal ones, one."""
+    in_order = Window.partitionBy(*KEY).orderBy("start", F.desc("end"), is_seed.desc(), "kind")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    stays = is_seed | (F.col("end") > F.ifnull(reached, F.lit(0)))
+    return spans.withColumn("stays", stays).where("stays").drop("stays")
 
 
 def _masked(text: Column, spans: Column) -> Column:

@@ -85,5 +85,30 @@ def test_masking_leaves_all_else_as_it_is(spark):
     assert_same_rows(mask_personal_data(docs).collect(), documents(spark, expected, clashing=True).collect())
 
 
+def test_quoted_and_assigned_values_of_any_form_are_masked_beside_a_trusted_pattern(spark):
+    # The credentials and numbers are made up for the test.
+    changes = {
+        'password = "correcthorse"': 'password = "[SECRET]"',
+        '😀 {"api_key": "two \\" words", "name": "x"}': '😀 {"api_key": "[SECRET]", "name": "x"}',
+        "Note: password: ab:cd, then": "Note: password: [SECRET], then",
+        "it's token 'x' or token “y z”": "it's token '[SECRET]' or token “[SECRET]”",
+        '"http://a.example/?token=abc&page=two"': '"http://a.example/?token=[SECRET]&page=two"',
+        "ring me on: FLOWERS.": "ring me on: [PHONE].",
+        **{f"ring me on +1 555 010 01{n:02d}": "ring me on [PHONE]" for n in range(8)},
+    }
+    unchanged = ['the password is long, colour = "red"', 'token = ""', *(run * 30_000 for run in ("a=", ":.", ' \\"'))]
+    changes |= {text: text for text in unchanged}
+    masked = mask_personal_data(documents(spark, enumerate(changes)))
+    assert_same_rows(masked.collect(), list(enumerate(changes.values())))
+
+
+def test_a_secret_that_holds_a_seed_is_masked_whole(spark):
+    # The token is made up for the test; its digits pass for a card number.
+    secret = "abcdef4111111111111111fedcba"
+    docs = documents(spark, [(1, f"token {secret} end"), (2, f"again {secret}"), (3, "token 4111111111111111")])
+    expected = [(1, "token [SECRET] end"), (2, "again [SECRET]"), (3, "token [CARD]")]
+    assert_same_rows(mask_personal_data(docs).collect(), expected)
+
+
 def test_an_empty_table(spark):
     assert find_personal_data(documents(spark, [])).collect() == []
