@@ -20,6 +20,7 @@ from loanlab.functions.literals import array_literal
 from loanlab.llm.documents import text_or_empty, unused_name
 from loanlab.llm.expressions import let
 from loanlab.operators.joins import lookup_join
+from loanlab.workspace import stored
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
@@ -106,13 +107,13 @@ class QualityModel:
 def fit_quality_model(
     raw: DataFrame, trusted: DataFrame, settings: QualitySettings = QualitySettings()
 ) -> QualityModel:
-    """Count the hashed n-grams of every ``text`` in both tables; repeated rows count again.
+    """Count the hashed n-grams of each distinct ``text`` in both tables, so that no text is outweighed by its copies.
 
-    Only bucket counts are shuffled. Without any trusted or raw text all ratios are 0, and the base rules decide.
+    Without any trusted or raw text all ratios are 0, and the base rules decide.
     """
 
     def buckets_of(docs: DataFrame, is_trusted: bool) -> DataFrame:
-        words = require_columns(docs, ["text"]).select(_words().alias("words"))
+        words = _distinct_texts(docs).select(_words().alias("words"))
         # For an inner explode, Spark would split every text once more, to filter out the empty ones beforehand.
         placed = words.select("words", F.posexplode_outer("words").alias("place", "word")).dropna(subset="word")
         buckets = _buckets(F.col("word"), F.get("words", F.col("place") + 1), settings.buckets)
@@ -135,6 +136,14 @@ def labelled_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return lookup_join(docs, worst.where(F.col("quality") == 1).select("doc_id"), ["doc_id"], "left_semi")
 
 
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each ``text`` once. Only those whose hash occurs again have to meet to be compared."""
+    texts = require_columns(docs, ["text"]).select(text_or_empty().alias("text")).withColumn("hash", F.xxhash64("text"))
+    repeated = stored(texts.groupBy("hash").count().where("count > 1").select("hash"))
+    single, copied = (lookup_join(texts, repeated, ["hash"], how).select("text") for how in ("left_anti", "left_semi"))
+    return single.union(copied.distinct())
+
+
 def _words() -> Column:
     return F.array_remove(F.split(text_or_empty(), f"[{_SPACE}]+"), "")
 

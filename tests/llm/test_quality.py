@@ -64,6 +64,15 @@ def test_held_out_prose_is_kept_and_junk_is_not(spark):
     assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(600) if n % 30 > 2]
 
 
+def test_copies_in_either_table_do_not_change_the_model(spark):
+    draw, vocabulary = random.Random(0), prose("vocabulary", 300).split()
+    rows = [(n, " ".join(draw.choices(vocabulary, k=120))) for n in range(200)]
+    raw = documents(spark, [*rows, *((n, rows[-1][1]) for n in range(200, 1200))])
+    model = fit_quality_model(raw, documents(spark, rows[:100] + rows[:1] * 5))
+    assert model.keep(raw).count() == 1200
+    assert model == fit_quality_model(documents(spark, rows), documents(spark, rows[:100]))
+
+
 def test_only_undisputed_labels_make_a_document_trusted(spark):
     labels = [(1, 1), (1, 1), (1, None), (2, 1), (2, 0), (3, None), (None, 1)]
     docs = documents(spark, [(doc_id, "") for doc_id in (1, 2, 3, 4, None)])
