@@ -4,24 +4,28 @@ from __future__ import annotations
 
 import math
 import re
+import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import groupby
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanlab.frames import require_columns, union_all
 from loanlab.llm.documents import KEY, KEY_SCHEMA, join_findings, keyed_texts, map_slices
-from loanlab.llm.edit_matching import ItemMatcher
+from loanlab.llm.edit_matching import ItemMatcher, Occurrence
 from loanlab.workspace import stored
 
 # A benchmark is broadcast in blocks of about this many characters, and the corpus is read once for each.
 BLOCK_CHARS = 1_000_000
 
 _LEAK = "struct<item_id: long, distance: int, start: int, end: int>"
+# Scripts that put no spaces between words, from Thai to Chinese and Japanese: a word may end at any character.
+_UNSPACED = re.compile(r"[\u0e00-\u109f\u1780-\u17ff\u2e80-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = 10, min_item_chars: int = 20) -> DataFrame:
@@ -32,7 +36,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_percent: int = 10, m
     ``leaks`` lists, by ``item_id``, the least ``distance`` of each such item and its ``start`` and ``end`` in code
     points of the text as given.
 
-    Items that are null or shorter than ``min_item_chars`` prove nothing and match nothing. Repeated items count once,
+    An item shorter than ``min_item_chars`` would be near many texts by chance, so it must stand there without any edit
+    and neither start nor end inside a word. Null and blank items match nothing. Repeated items count once,
     and items with one text and different ids are each reported. Null and empty documents are clean; a missing or
     repeated ``doc_id`` makes no difference. Either table may be empty.
     """
@@ -53,26 +58,54 @@ def normalise(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+class _WordMatcher:
+    """An index of non-empty items that must stand in a text unchanged and as whole words."""
+
+    def __init__(self, items: Sequence[str]) -> None:
+        self.items = items
+        self._index = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        for number, item in enumerate(items):
+            self._index.add_word(item, number)
+        self._index.make_automaton()
+
+    def search(self, texts: Sequence[str]) -> Iterator[Occurrence]:
+        """The first occurrence of each item in each text that has one."""
+        for row, text in enumerate(texts):
+            seen = set()
+            for last, item in self._index.iter(text):
+                start, end = last + 1 - len(self.items[item]), last + 1
+                if item not in seen and not _splits_word(text, start) and not _splits_word(text, end):
+                    seen.add(item)
+                    yield Occurrence(row, item, 0, start, end)
+
+
 @dataclass(frozen=True)
 class _Block:
     """Some items of a benchmark. Each worker builds their index once."""
 
     ids_by_text: dict[str, set[int | None]]
     error_percent: int
+    min_item_chars: int
 
     @cached_property
     def matcher(self) -> ItemMatcher:
-        return ItemMatcher(list(self.ids_by_text), self.error_percent)
+        return ItemMatcher([item for item in self.ids_by_text if len(item) >= self.min_item_chars], self.error_percent)
+
+    @cached_property
+    def short_matcher(self) -> _WordMatcher:
+        return _WordMatcher([item for item in self.ids_by_text if len(item) < self.min_item_chars])
 
     def leaks(self, batch: pa.RecordBatch) -> Sequence:
         rows, leaks = [], []
-        found = self.matcher.search([normalise(text.as_py()) for text in batch["text"]]) if self.ids_by_text else []
-        for row, occurrences in groupby(found, key=lambda occurrence: occurrence.text):
-            origin = _origins(batch["text"][row].as_py())
-            for _, item, distance, start, end in occurrences:
-                for item_id in self.ids_by_text[self.matcher.items[item]]:
-                    rows.append(row)
-                    leaks.append((item_id, distance, origin[start], origin[end - 1] + 1))
+        texts = [normalise(text.as_py()) for text in batch["text"]]
+        for matcher in (self.matcher, self.short_matcher):
+            found = matcher.search(texts) if matcher.items else []
+            for row, occurrences in groupby(found, key=lambda occurrence: occurrence.text):
+                origin = _origins(batch["text"][row].as_py())
+                for _, item, distance, start, end in occurrences:
+                    for item_id in self.ids_by_text[matcher.items[item]]:
+                        rows.append(row)
+                        leaks.append((item_id, distance, origin[start], origin[end - 1] + 1))
         return *batch.select(KEY).take(pa.array(rows, pa.int64())).columns, leaks
 
 
@@ -84,7 +117,7 @@ def _leaks_by_document(docs: DataFrame, benchmark: DataFrame, error_percent: int
         shared = docs.sparkSession.sparkContext.broadcast(block)
         return map_slices(keyed_texts(docs), lambda batch: shared.value.leaks(batch), f"{KEY_SCHEMA}, leak {_LEAK}")
 
-    leaks = union_all(map(search, _blocks(benchmark, error_percent, max(1, min_item_chars))))
+    leaks = union_all(map(search, _blocks(benchmark, error_percent, min_item_chars)))
     return stored(leaks.groupBy(*KEY).agg(F.sort_array(F.collect_set("leak")).alias("leaks")))
 
 
@@ -95,9 +128,14 @@ def _blocks(benchmark: DataFrame, error_percent: int, min_item_chars: int) -> It
     for number in range(count):
         ids_by_text: dict[str, set[int | None]] = {}
         for item_id, text in items.where(F.pmod(F.xxhash64("item_id", "text"), count) == number).collect():
-            if len(normal := normalise(text)) >= min_item_chars:
+            if normal := normalise(text):
                 ids_by_text.setdefault(normal, set()).add(item_id)
-        yield _Block(ids_by_text, error_percent)
+        yield _Block(ids_by_text, error_percent, min_item_chars)
+
+
+def _splits_word(text: str, offset: int) -> bool:
+    pair = text[max(0, offset - 1) : offset + 1]
+    return len(pair) == 2 and all(unicodedata.category(one)[0] in "LMN" for one in pair) and not _UNSPACED.search(pair)
 
 
 def _origins(text: str) -> list[int]:

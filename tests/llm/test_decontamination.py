@@ -65,10 +65,12 @@ def test_planted_items_are_found_where_they_stand(spark, monkeypatch, block_char
     shouted, changed = first.upper().replace(" ", " \n"), f"{second[:40]}###{second[43:]}"
     items = [(1, first), (1, first), (None, first), (2, second), (3, None), (4, ""), (5, "One")]
     planted = [(1, f"İ😀  {shouted} end"), (2, changed), (2, changed), (None, f"{prose(0)} {second}")]
-    clean = [*odd_rows(), (3, first[: len(first) * 3 // 4])]
+    planted.insert(0, (-4, "One"))
+    clean = [*(row for row in odd_rows() if row not in planted), (3, first[: len(first) * 3 // 4])]
     docs, benchmark = documents(spark, planted + clean, clashing=True), literal_table(spark, items, ITEMS)
 
     expected = [
+        (-4, True, [(5, 0, 0, 3)]),
         (1, True, [(item_id, 0, 4, 4 + len(shouted)) for item_id in (None, 1)]),
         *[(2, True, [(2, 3, 0, len(changed))])] * 2,
         (None, True, [(2, 0, len(prose(0)) + 1, len(planted[-1][1]))]),
@@ -78,6 +80,20 @@ def test_planted_items_are_found_where_they_stand(spark, monkeypatch, block_char
     assert_same_rows(drop_contaminated(docs, benchmark).collect(), documents(spark, clean, clashing=True).collect())
 
 
+def test_short_items_are_found_unchanged_and_as_whole_words(spark):
+    items = [(1, "Who wrote Emma?"), (2, "cat"), (3, "首都"), (4, " ")]
+    cases = {
+        "Quiz: WHO  wrote\nEmma?Austen": [(1, 0, 6, 22)],
+        "Who wrote Elma?": [],
+        "bobcat cats cat\u0301": [],
+        "bobcat (cat) cat": [(2, 0, 8, 11)],
+        "cat": [(2, 0, 0, 3)],
+        "法国的首都是": [(3, 0, 3, 5)],
+    }
+    found = find_leaks(documents(spark, enumerate(cases)), literal_table(spark, items, ITEMS))
+    assert {row.text: row.leaks for row in found.collect()} == cases
+
+
 def test_either_table_may_be_empty(spark):
     assert find_leaks(documents(spark, []), literal_table(spark, [(1, prose(1))], ITEMS)).collect() == []
     assert drop_contaminated(documents(spark, [(1, "a")]), literal_table(spark, [], ITEMS)).collect() == [(1, "a")]
