@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,6 +18,27 @@ MAX_THREADS = 8
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
+class RowAllowance:
+    """Bounds the rows that concurrent actions keep cached, so that they do not push each other's out of memory."""
+
+    def __init__(self):
+        self._held = 0
+        self._released = threading.Condition()
+
+    @contextmanager
+    def holding(self, rows: int, limit: int) -> Iterator[None]:
+        """Wait until ``rows`` more stay within ``limit``. An action that exceeds it by itself runs alone."""
+        with self._released:
+            self._released.wait_for(lambda: self._held == 0 or self._held + rows <= limit)
+            self._held += rows
+        try:
+            yield
+        finally:
+            with self._released:
+                self._held -= rows
+                self._released.notify_all()
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``action`` of every item, in order.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +12,17 @@ _COPIES_PER_PART = 256
 _PARTS_PER_PARTITION = 8
 
 
-def deal_counted(rows: DataFrame, partitions: int) -> DataFrame:
+def deal_counted(rows: DataFrame, partitions: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """The distinct rows, each with a ``weight`` of copies and a pseudo-random ``place`` by which they are arranged.
 
     A row with many copies comes in several parts whose weights add up. Partition and order follow from the rows
     alone, not from how they were laid out, and are the same when a lost partition is computed again.
+
+    If all columns hold whole numbers from 0 to below their ``sizes``, naming those makes the counting cheaper.
     """
     count, parts, part = F.col("count"), F.col("_parts"), F.col("_part")
     return (
-        rows.groupBy(*rows.columns)
-        .count()
+        _counted(rows, sizes)
         .withColumn("_parts", F.least(F.ceil(count / _COPIES_PER_PART), F.lit(_PARTS_PER_PARTITION * partitions)))
         .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
         .select(
@@ -35,3 +39,15 @@ def deal_counted(rows: DataFrame, partitions: int) -> DataFrame:
 def single_copies(dealt: DataFrame) -> DataFrame:
     """A result of :func:`deal_counted` with a row of ``weight`` 1 for each ``copy``, numbered within its part."""
     return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight"))).withColumn("weight", F.lit(1))
+
+
+def _counted(rows: DataFrame, sizes: Mapping[str, int] | None) -> DataFrame:
+    """The ``count`` of each distinct row. Columns that fit into one number are hashed and shuffled as that number."""
+    if sizes is None or math.prod(sizes.values()) >= 2**63:
+        return rows.groupBy(*rows.columns).count()
+    digits, columns, unit = [], [], 1
+    for name, kind in rows.dtypes:
+        digits.append(f"bigint(`{name}`) * {unit}L")
+        columns.append(f"CAST(_key div {unit}L % {sizes[name]} AS {kind}) AS `{name}`")
+        unit *= sizes[name]
+    return rows.groupBy(F.expr(" + ".join(digits)).alias("_key")).count().selectExpr(*columns, "count")

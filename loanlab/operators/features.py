@@ -108,6 +108,11 @@ class Encoding(NamedTuple):
         bounds = pairwise(accumulate(sizes, initial=0))
         return {feature: range(*own) for feature, own in zip(self.features, bounds, strict=True)}
 
+    @property
+    def bin_counts(self) -> dict[str, int]:
+        """How many values each prepared column takes if there are ``edges``. A category's last is for unknown ones."""
+        return {PREPARED + name: len(self.edges.get(name, own)) + 1 for name, own in self.places.items()}
+
     @property
     def width(self) -> int:
         """The length of the vector."""

@@ -2,7 +2,8 @@
 
 A fit passes over its input up to hundreds of times, so rows that a model cannot tell apart are counted and fitted
 once, with their count as weight. A tree sees only which of a few bins a number lies in, which bounds its input however
-many applications there are. The forest alone gets a row per application, because its bootstrap draws whole rows.
+many applications there are. MLlib's forest needs a row per application, because its bootstrap draws whole rows, so
+the tree models of a large table are grown by :mod:`loanlab.operators.ensembles`.
 """
 
 from __future__ import annotations
@@ -22,11 +23,12 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.concurrency import map_concurrently
+from loanlab.concurrency import RowAllowance, costly_tasks, map_concurrently
 from loanlab.errors import MixedModelsError, TrainingError
 from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
+from loanlab.operators import ensembles
 from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.settings import Settings
@@ -57,6 +59,19 @@ _ROWS_WORTH_A_TASK = {
 }
 _MAX_TASK_SLOTS = 20_000_000
 
+# Up to this many decided rows MLlib fits the tree models itself, which needs no Python workers.
+MLLIB_TREE_ROWS = 500_000
+# What grows each of them beyond that, and the distinct rows in one of its tasks.
+_GROWERS = {
+    "decision_tree": (ensembles.grow_tree, 500_000),
+    "random_forest": (ensembles.grow_forest, 100_000),
+    "boosted_trees": (ensembles.grow_boosted, 1_000_000),
+}
+
+# MLlib caches a fit's rows, about 150 bytes each for a linear model. Fits beyond this many per core wait their turn.
+CACHED_ROWS_PER_CORE = 3_500_000
+_cached_rows = RowAllowance()
+
 # Declaring two classes saves each fit a scan, and keeps its output two wide when only one class occurs.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -103,15 +118,26 @@ class TrainedModels:
 
         The score is the probability of approval, or the signed margin for the support vector machine.
         """
+        return union_all(_score(encoder.prepare(rows), encoder, models, keep) for encoder, models in self._families())
+
+    def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
+        decided = rows.where(is_labelled()).withColumn("label", label())
+
+        def family_cases(encoder: FeatureEncoder, models: Mapping[str, Model]) -> DataFrame:
+            if keep or encoder.encoding.edges is None:
+                return _score(encoder.prepare(decided), encoder, models, [*keep, "label"])
+            scored = _score(counted_cases(rows, encoder), encoder, models, ["label", "weight"])
+            return single_copies(scored).drop("weight", "copy")
+
+        return union_all(family_cases(*family) for family in self._families())
+
+    def _families(self) -> list[tuple[FeatureEncoder, dict[str, Model]]]:
         # Models with the same encoder share a pass. One pass for all would be more code than the JVM will compile.
         by_encoder = defaultdict(dict)
         for name, (encoder, model) in self.fits.items():
             by_encoder[encoder][name] = model
-        return union_all(_score(rows, encoder, models, keep) for encoder, models in by_encoder.items())
-
-    def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
-        return self.score(rows.where(is_labelled()).withColumn("label", label()), [*keep, "label"])
+        return list(by_encoder.items())
 
 
 class TrainingSet:
@@ -127,11 +153,18 @@ class TrainingSet:
         encoding = encoder.encoding
         family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
         prepared = encoder.prepare(decided).select(label().cast("double").alias("label"), *encoding.prepared)
-        self.rows = materialize(deal_counted(prepared, max(self._tasks(name, encoding.n_rows) for name in family)))
+        partitions = max(self._tasks(name, encoding.n_rows) for name in family)
+        self.rows = materialize(deal_counted(prepared, partitions, _column_sizes(encoding)))
         self.size = self.rows.count()
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
+        encoding = self.encoder.encoding
+        is_large = encoding.n_rows > MLLIB_TREE_ROWS
+        if is_large and name in _GROWERS and ensembles.trees_per_job(encoding, settings.tree_depth):
+            grow, task_rows = _GROWERS[name]
+            grown = grow(self.rows, encoding, classifier(name, settings), math.ceil(self.size / task_rows))
+            return Fit(self.encoder, grown)
         if name == "random_forest":
             rows = single_copies(self.rows)
         else:
@@ -140,7 +173,9 @@ class TrainingSet:
         # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
         if name != "logistic_regression":
             vectors = vectors.withMetadata("label", _TWO_CLASSES)
-        model = classifier(name, settings).fit(vectors)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        with _cached_rows.holding(self.size, limit=CACHED_ROWS_PER_CORE * cores):
+            model = classifier(name, settings).fit(vectors)
         if getattr(model, "hasSummary", False):
             # The summary would travel to every scoring task with its session, which Spark 4.1 cannot serialize
             # once anything in it has observed metrics.
@@ -206,6 +241,16 @@ def tree_training_set(applications: DataFrame, settings: Settings) -> TrainingSe
     return TrainingSet(decided, plain.with_bins(decided, settings.tree_bins))
 
 
+def counted_cases(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+    """The distinct bins and ``label`` of the decided rows with their ``weight``, so that trees score each only once."""
+    prepared = encoder.prepare(rows.where(is_labelled())).select(label().alias("label"), *encoder.encoding.prepared)
+    return deal_counted(prepared, costly_tasks(rows.sparkSession), _column_sizes(encoder.encoding))
+
+
+def _column_sizes(encoding: Encoding) -> dict[str, int] | None:
+    return None if encoding.edges is None else {"label": 2, **encoding.bin_counts}
+
+
 def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureEncoder]:
     """The decided rows, and an encoder with their fills and categories that neither scales nor bins yet."""
     decided = require_columns(applications, ["loan_status"]).where(is_labelled())
@@ -216,7 +261,7 @@ def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataF
 
 
 def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
-    rows = encoder.prepare(rows).select(*keep, *encoder.encoding.prepared)
+    rows = rows.select(*keep, *encoder.encoding.prepared)
     if any(name in TREE_MODELS for name in models):
         rows = rows.withColumn("features", encoder.vector())
     for name, model in models.items():
