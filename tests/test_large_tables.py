@@ -65,6 +65,18 @@ def test_counted_rows_are_drawn_as_often_as_single_ones(spark, treat_as_large):
     assert (np.mean(drawn), np.std(drawn)) == pytest.approx((10_000, 100), abs=15)
 
 
+def test_cases_are_scored_once_per_distinct_row_and_still_all_count(loans, monkeypatch):
+    trained, scored = train(loans, replace(SMALL, models=("decision_tree",))), []
+    labelled = loans.selectExpr("*", "int(loan_status = 'Y') AS label")
+    expected = trained.score(labelled, ["label"]).collect()
+    model = trained.fits["decision_tree"].classifier
+    transform = model.transform
+    monkeypatch.setattr(model, "transform", lambda rows: scored.append(rows.count()) or transform(rows))
+
+    assert sorted(trained.cases(loans).collect()) == sorted(expected)
+    assert scored[0] <= 32 * 2 * 5 * 2
+
+
 def test_counting_by_one_number_deals_the_same_rows(spark):
     rows = spark.range(30_000).selectExpr("double(id % 2) AS label", "int(id % 7) AS a", "double(id % 3) AS b")
     assert deal_counted(rows, 4, {"label": 2, "a": 7, "b": 3}).collect() == deal_counted(rows, 4).collect()
