@@ -98,3 +98,11 @@ def test_folds_take_turns_when_their_rows_do_not_fit_in_memory_together(loans, m
     settings = replace(SMALL, models=("linear_svm",), svm_iterations=1, folds=2)
     assert tuning.cross_validate(loans.selectExpr("*", "loan_id % 2 AS fold"), settings).count() == 2
     assert most == [1, 1]
+
+
+def test_a_grown_forest_depends_on_neither_layout_nor_how_many_trees_grow_together(loans, treat_as_large, monkeypatch):
+    treat_as_large()
+    few = replace(FOREST, forest_trees=5)
+    expected = scores(loans, few)
+    monkeypatch.setattr(ensembles, "MAX_CELLS", 500)
+    np.testing.assert_array_equal(scores(loans.repartition(3), few), expected)
