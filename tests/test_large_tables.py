@@ -106,3 +106,10 @@ def test_a_grown_forest_depends_on_neither_layout_nor_how_many_trees_grow_togeth
     expected = scores(loans, few)
     monkeypatch.setattr(ensembles, "MAX_CELLS", 500)
     np.testing.assert_array_equal(scores(loans.repartition(3), few), expected)
+
+
+def test_the_roc_curve_of_a_grown_tree_counts_every_case(loans, treat_as_large):
+    treat_as_large()
+    curve = roc.curve(train(loans, replace(SMALL, models=("decision_tree",))).cases(loans), ["model"])
+    approved = loans.where("loan_status = 'Y'").count()
+    assert curve.selectExpr("max(tp)", "max(fp)").first() == (approved, loans.count() - approved)
