@@ -100,6 +100,15 @@ def test_folds_take_turns_when_their_rows_do_not_fit_in_memory_together(loans, m
     assert most == [1, 1]
 
 
+def test_grown_models_score_the_same_after_saving(spark, loans, treat_as_large, tmp_path):
+    treat_as_large()
+    trained, results = train(loans, replace(SMALL, forest_trees=5)), Results(spark, str(tmp_path))
+    for name in TREE_MODELS:
+        results.save_model(name, trained.pipeline(name))
+    loaded, rows = TrainedModels.from_pipelines(*map(results.load_model, TREE_MODELS)), loans.where("loan_id < 200")
+    assert sorted(loaded.score(rows, ["loan_id"]).collect()) == sorted(trained.score(rows, ["loan_id"]).collect())
+
+
 def test_a_grown_forest_depends_on_neither_layout_nor_how_many_trees_grow_together(loans, treat_as_large, monkeypatch):
     treat_as_large()
     few = replace(FOREST, forest_trees=5)
