@@ -122,3 +122,11 @@ def test_the_roc_curve_of_a_grown_tree_counts_every_case(loans, treat_as_large):
     curve = roc.curve(train(loans, replace(SMALL, models=("decision_tree",))).cases(loans), ["model"])
     approved = loans.where("loan_status = 'Y'").count()
     assert curve.selectExpr("max(tp)", "max(fp)").first() == (approved, loans.count() - approved)
+
+
+@pytest.mark.parametrize(("status", "cell"), [("Y", "tp"), ("N", "tn")])
+def test_grown_models_that_saw_one_class_predict_it(loans, treat_as_large, status, cell):
+    treat_as_large()
+    rows = loans.drop("loan_status").selectExpr("*", f"'{status}' AS loan_status")
+    counts = metrics.confusion_counts(train(rows, replace(SMALL, forest_trees=2, tree_depth=1)).cases(rows), ["model"])
+    assert [row[cell] for row in counts.collect()] == [loans.count()] * len(TREE_MODELS)
