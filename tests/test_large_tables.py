@@ -109,6 +109,14 @@ def test_grown_models_score_the_same_after_saving(spark, loans, treat_as_large,
     assert sorted(loaded.score(rows, ["loan_id"]).collect()) == sorted(trained.score(rows, ["loan_id"]).collect())
 
 
+def test_shapley_values_of_a_grown_forest_add_up_even_if_some_trees_drew_no_row(loans, treat_as_large):
+    treat_as_large()
+    rows = loans.where("loan_id < 3").drop("loan_status").selectExpr("*", "if(loan_id = 0, 'Y', 'N') AS loan_status")
+    trained = train(rows, FOREST)
+    outputs = shapley.shapley_values(trained, rows).select("loan_id", "output").distinct()
+    assert_same_rows(outputs.collect(), trained.score(rows, ["loan_id"]).select("loan_id", "score").collect())
+
+
 def test_a_grown_forest_depends_on_neither_layout_nor_how_many_trees_grow_together(loans, treat_as_large, monkeypatch):
     treat_as_large()
     few = replace(FOREST, forest_trees=5)
