@@ -138,3 +138,10 @@ def test_grown_models_that_saw_one_class_predict_it(loans, treat_as_large, statu
     rows = loans.drop("loan_status").selectExpr("*", f"'{status}' AS loan_status")
     counts = metrics.confusion_counts(train(rows, replace(SMALL, forest_trees=2, tree_depth=1)).cases(rows), ["model"])
     assert [row[cell] for row in counts.collect()] == [loans.count()] * len(TREE_MODELS)
+
+
+def test_grown_boosted_trees_have_the_same_shapley_importance(loans, treat_as_large):
+    settings = replace(SMALL, models=("boosted_trees",), boosting_rounds=2)
+    expected = shapley.importance(train(loans, settings), loans).collect()
+    treat_as_large()
+    assert_same_rows(shapley.importance(train(loans, settings), loans).collect(), expected)
