@@ -18,6 +18,7 @@ from loanlab.concurrency import map_concurrently
 from loanlab.frames import literal_table
 from loanlab.functions.literals import array_literal
 from loanlab.functions.loans import is_labelled, label
+from loanlab.operators.copies import single_copies
 from loanlab.operators.features import BINNED_OFFSET
 from loanlab.operators.training import TREE_MODELS, Fit, TrainedModels
 from loanlab.workspace import new_folder
@@ -147,20 +148,21 @@ def loss_curve(fit: Fit, training: DataFrame, test: DataFrame) -> DataFrame:
     return literal_table(spark, rows, schema)
 
 
-def staged_log_odds(fit: Fit, rows: DataFrame, stages: Sequence[int]) -> DataFrame:
-    """Per decided row and number of ``rounds`` in ``stages``: its ``label`` and the boosted ``log_odds`` so far.
+def staged_log_odds(fit: Fit, counted: DataFrame, stages: Sequence[int]) -> DataFrame:
+    """Per row behind ``counted_cases`` and number of ``rounds`` in ``stages``: its ``label`` and ``log_odds`` so far.
 
     Boosting only ever adds trees, so the first k trees are the model that a run of k rounds would have fitted.
     """
     encoder, model = fit
-    trees = roots(rows.sparkSession, model)
+    trees = roots(counted.sparkSession, model)
     outputs = array_literal(([leaf.output for leaf in root.leaves()] for root in trees), "array<double>")
-    vectors = encoder.transform(rows.where(is_labelled())).select(label().alias("label"), "features")
+    vectors = counted.select("label", "weight", encoder.vector().alias("features"))
     steps = F.zip_with(outputs, vector_to_array(F.col("leaves")), lambda tree, leaf: F.get(tree, leaf.cast("int")))
     so_far = F.aggregate(F.slice("steps", 1, "rounds"), F.lit(0.0), lambda total, step: total + step)
-    return (
+    staged = (
         model.transform(vectors, {model.leafCol: "leaves"})
-        .select("label", steps.alias("steps"))
+        .select("label", "weight", steps.alias("steps"))
         .withColumn("rounds", F.explode(array_literal(stages, "int")))
-        .select("label", "rounds", so_far.alias("log_odds"))
+        .select("label", "weight", "rounds", so_far.alias("log_odds"))
     )
+    return single_copies(staged).drop("weight", "copy")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.concurrency import map_concurrently
 from loanlab.frames import literal_table, union_all
 from loanlab.operators import metrics
-from loanlab.operators.training import train, tree_training_set
+from loanlab.operators.training import counted_cases, train, tree_training_set
 from loanlab.operators.trees import staged_log_odds
 from loanlab.settings import Settings
 from loanlab.workspace import materialize
@@ -57,10 +57,11 @@ def search_boosting_grid(applications: DataFrame, settings: Settings) -> DataFra
 
     def held_out_counts(held: int) -> DataFrame:
         rows = tree_training_set(applications.where(fold != held), settings)
+        held_out = materialize(counted_cases(applications.where(fold == held), rows.encoder))
 
         def at_depth(depth: int) -> DataFrame:
             fit = rows.fit("boosted_trees", replace(settings, boosting_rounds=lengths[-1], tree_depth=depth))
-            staged = staged_log_odds(fit, applications.where(fold == held), lengths)
+            staged = staged_log_odds(fit, held_out, lengths)
             cases = staged.withColumn("prediction", (F.col("log_odds") > 0).cast("int"))
             return materialize(metrics.confusion_counts(cases, ["rounds"])).withColumn("max_depth", F.lit(depth))
 

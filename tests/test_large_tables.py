@@ -117,6 +117,19 @@ def test_shapley_values_of_a_grown_forest_add_up_even_if_some_trees_drew_no_row(
     assert_same_rows(outputs.collect(), trained.score(rows, ["loan_id"]).select("loan_id", "score").collect())
 
 
+def test_the_grid_scores_each_distinct_held_out_row_once(loans, monkeypatch):
+    transform, scored = ml.GBTClassificationModel._transform, []
+
+    def watched(model, rows):
+        scored.append(rows.count())
+        return transform(model, rows)
+
+    monkeypatch.setattr(ml.GBTClassificationModel, "_transform", watched)
+    settings = replace(SMALL, folds=2, grid_rounds=(1, 2), grid_depths=(1,))
+    assert tuning.search_boosting_grid(loans.selectExpr("*", "loan_id % 2 AS fold"), settings).count() == 2
+    assert len(scored) == 2 and max(scored) <= 32 * 2 * 5 * 2
+
+
 def test_a_grown_forest_depends_on_neither_layout_nor_how_many_trees_grow_together(loans, treat_as_large, monkeypatch):
     treat_as_large()
     few = replace(FOREST, forest_trees=5)
