@@ -57,6 +57,18 @@ def scores(rows: DataFrame, settings: Settings) -> np.ndarray:
     return train(rows, settings).score(rows, ["loan_id"]).orderBy("model", "loan_id").toPandas().score.to_numpy()
 
 
+@pytest.mark.parametrize("model", ["decision_tree", "boosted_trees"])
+def test_grown_trees_equal_those_of_mllib_node_by_node(spark, loans, treat_as_large, monkeypatch, model):
+    rows = training.tree_training_set(loans, SMALL)
+    expected = rows.fit(model, SMALL).classifier
+    treat_as_large()
+    monkeypatch.setattr(ensembles, "_ROUNDS_PER_CHECKPOINT", 2)
+    grown = rows.fit(model, SMALL).classifier
+
+    assert_same_rows(trees.roots(spark, grown), trees.roots(spark, expected))
+    np.testing.assert_allclose(trees.importances(grown), trees.importances(expected), rtol=1e-9)
+
+
 def test_counted_rows_are_drawn_as_often_as_single_ones(spark, treat_as_large):
     treat_as_large()
     rows = spark.range(10_000).selectExpr("1D AS loan_amount", "'Y' AS loan_status")
