@@ -69,6 +69,13 @@ def test_grown_trees_equal_those_of_mllib_node_by_node(spark, loans, treat_as_la
     np.testing.assert_allclose(trees.importances(grown), trees.importances(expected), rtol=1e-9)
 
 
+def test_the_grown_forest_differs_from_that_of_mllib_by_chance_alone(loans, treat_as_large):
+    many = replace(FOREST, forest_trees=400)
+    expected = scores(loans, many)
+    treat_as_large()
+    np.testing.assert_allclose(scores(loans, many), expected, atol=0.03)
+
+
 def test_counted_rows_are_drawn_as_often_as_single_ones(spark, treat_as_large):
     treat_as_large()
     rows = spark.range(10_000).selectExpr("1D AS loan_amount", "'Y' AS loan_status")
