@@ -121,7 +121,7 @@ def grow_tree(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tasks:
         blocks.unpersist()
     spark, kind = dealt.sparkSession, ml.DecisionTreeClassificationModel
     nodes = literal_table(spark, _node_rows(_pruned(tree.root), 0, classifies=True), _NODE_SCHEMA)
-    return _load(spark, kind, estimator, {"numFeatures": encoding.width}, {"data": nodes})
+    return as_model(spark, kind, estimator, {"numFeatures": encoding.width}, {"data": nodes})
 
 
 def grow_forest(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
@@ -242,13 +242,13 @@ def _as_ensemble(
         "treesMetadata": literal_table(spark, trees, "treeID int, metadata string, weights double"),
         "data": literal_table(spark, nodes, f"treeID int, nodeData struct<{_NODE_SCHEMA}>"),
     }
-    return _load(spark, kind, estimator, {"numFeatures": encoding.width, "numTrees": len(roots)}, tables)
+    return as_model(spark, kind, estimator, {"numFeatures": encoding.width, "numTrees": len(roots)}, tables)
 
 
-def _load(
+def as_model(
     spark: SparkSession, kind: type[Model], estimator: Estimator, sizes: dict[str, int], tables: dict[str, DataFrame]
 ) -> Model:
-    """PySpark takes nodes only in a model's saved form, so that is written and read back."""
+    """PySpark takes nodes and weights only in a model's saved form, so that is written and read back."""
     folder = new_folder(spark, "model")
     metadata = {"class": f"org.apache.spark.ml.classification.{kind.__name__}", "numClasses": 2, **sizes}
     DefaultParamsWriter.saveMetadata(estimator, folder, spark, metadata)

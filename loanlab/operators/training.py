@@ -3,7 +3,8 @@
 A fit passes over its input up to hundreds of times, so rows that a model cannot tell apart are counted and fitted
 once, with their count as weight. A tree sees only which of a few bins a number lies in, which bounds its input however
 many applications there are. MLlib's forest needs a row per application, because its bootstrap draws whole rows, so
-the tree models of a large table are grown by :mod:`loanlab.operators.ensembles`.
+the tree models of a large table are grown by :mod:`loanlab.operators.ensembles`. A linear model tells nearly all rows
+apart, so those of a large table are packed tightly and fitted by :mod:`loanlab.operators.margins`.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from loanlab.errors import MixedModelsError, TrainingError
 from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
-from loanlab.operators import ensembles
+from loanlab.operators import ensembles, margins
 from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.settings import Settings
@@ -68,6 +69,11 @@ _GROWERS = {
     "boosted_trees": (ensembles.grow_boosted, 1_000_000),
 }
 
+# The same for the linear models, which also stay with MLlib's sparse vectors if a category is wide.
+MLLIB_LINEAR_ROWS = 500_000
+_PACKED_FITS = {"logistic_regression": margins.fit_logistic, "linear_svm": margins.fit_svm}
+_PACKED_ROWS_PER_VECTOR = 4
+
 # MLlib caches a fit's rows, about 150 bytes each for a linear model. Fits beyond this many per core wait their turn.
 CACHED_ROWS_PER_CORE = 3_500_000
 _cached_rows = RowAllowance()
@@ -146,6 +152,7 @@ class TrainingSet:
     Bagging and boosting address rows by position. Here a row's partition and place follow from the rows alone, so a
     model depends on neither the file layout nor the size of the cluster. The set lies in the shared folder, with one
     column per feature however many slots there are, and a lost executor's part comes back from there as it was.
+    If it ``is_packed``, its ``rows`` are whole blocks of them.
     """
 
     def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
@@ -154,12 +161,18 @@ class TrainingSet:
         family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
         prepared = encoder.prepare(decided).select(label().cast("double").alias("label"), *encoding.prepared)
         partitions = max(self._tasks(name, encoding.n_rows) for name in family)
-        self.rows = materialize(deal_counted(prepared, partitions, _column_sizes(encoding)))
+        dealt = deal_counted(prepared, partitions, _column_sizes(encoding))
+        self.is_packed = encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_LINEAR_ROWS
+        self.rows = materialize(margins.pack(dealt, encoding) if self.is_packed else dealt)
         self.size = self.rows.count()
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
         encoding = self.encoder.encoding
+        cache_limit = CACHED_ROWS_PER_CORE * self.rows.sparkSession.sparkContext.defaultParallelism
+        if self.is_packed:
+            with _cached_rows.holding(encoding.n_rows // _PACKED_ROWS_PER_VECTOR, cache_limit):
+                return Fit(self.encoder, _PACKED_FITS[name](self.rows, encoding, classifier(name, settings)))
         is_large = encoding.n_rows > MLLIB_TREE_ROWS
         if is_large and name in _GROWERS and ensembles.trees_per_job(encoding, settings.tree_depth):
             grow, task_rows = _GROWERS[name]
@@ -173,8 +186,7 @@ class TrainingSet:
         # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
         if name != "logistic_regression":
             vectors = vectors.withMetadata("label", _TWO_CLASSES)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        with _cached_rows.holding(self.size, limit=CACHED_ROWS_PER_CORE * cores):
+        with _cached_rows.holding(self.size, cache_limit):
             model = classifier(name, settings).fit(vectors)
         if getattr(model, "hasSummary", False):
             # The summary would travel to every scoring task with its session, which Spark 4.1 cannot serialize
