@@ -176,7 +176,7 @@ def grow_boosted(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tas
         return histograms_of(block, sizes)(shape, block.weights, block.weights * targets, *squares)
 
     def advance(shape: Split | None, outputs: np.ndarray, block: Block) -> Block:
-        steps = outputs.take(leaves_of(block, shape))
+        steps = outputs.take(leaves_of(block.bins, shape))
         return block._replace(margins=steps if block.margins is None else block.margins + steps)
 
     blocks, held, roots = to_blocks(dealt, counts).coalesce(tasks), [], []

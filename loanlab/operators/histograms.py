@@ -71,15 +71,15 @@ def count_leaves(tree: Split | None) -> int:
     return 1 if tree is None else count_leaves(tree.left) + count_leaves(tree.right)
 
 
-def leaves_of(block: Block, tree: Split | None) -> np.ndarray:
-    """The leaf that each row reaches, counted from the left."""
-    leaves = np.zeros(block.bins.shape[1], np.min_scalar_type(count_leaves(tree)))
+def leaves_of(bins: np.ndarray, tree: Split | None) -> np.ndarray:
+    """The leaf that each row reaches, counted from the left. ``bins`` has a line per feature and a column per row."""
+    leaves = np.zeros(bins.shape[1], np.min_scalar_type(count_leaves(tree)))
     waiting = [(tree, np.ones(len(leaves), bool))]
     while waiting:
         split, here = waiting.pop()
         if split is not None:
-            bins = block.bins[split.feature]
-            right = here & (bins > split.value if split.ordered else bins == split.value)
+            own = bins[split.feature]
+            right = here & (own > split.value if split.ordered else own == split.value)
             leaves += right.view(np.uint8) * leaves.dtype.type(count_leaves(split.left))
             waiting += [(split.left, here ^ right), (split.right, right)]
     return leaves.astype(np.intp)
@@ -100,7 +100,7 @@ def histograms_of(block: Block, sizes: Sequence[int]) -> Callable[..., np.ndarra
         joint_bins.append(joint)
 
     def histogram(tree: Split | None, *measures: np.ndarray) -> np.ndarray:
-        n_leaves, starts, parts = count_leaves(tree), leaves_of(block, tree) * longest, {}
+        n_leaves, starts, parts = count_leaves(tree), leaves_of(block.bins, tree) * longest, {}
         for group, shape, joint in zip(groups, shapes, joint_bins, strict=True):
             cells = starts + joint
             sums = [np.bincount(cells, measure, n_leaves * longest).reshape(n_leaves, -1) for measure in measures]

@@ -32,6 +32,7 @@ from loanlab.functions.numbers import probability
 from loanlab.operators import ensembles, margins
 from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
+from loanlab.operators.votes import approval_probability
 from loanlab.settings import Settings
 from loanlab.workspace import materialize
 
@@ -274,12 +275,10 @@ def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataF
 
 def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
     rows = rows.select(*keep, *encoder.encoding.prepared)
-    if any(name in TREE_MODELS for name in models):
-        rows = rows.withColumn("features", encoder.vector())
+    if trees := {name: model for name, model in models.items() if name in TREE_MODELS}:
+        rows = _with_tree_scores(rows, encoder, trees)
     for name, model in models.items():
-        if name in TREE_MODELS:
-            rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
-        else:
+        if name not in trees:
             # A weighted sum needs no vector and stays in generated code.
             margin = sum(encoder.weighted_terms(model.coefficients).values(), F.lit(model.intercept))
             rows = rows.withColumn(name, margin if name == "linear_svm" else probability(margin))
@@ -288,6 +287,18 @@ def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model]
     return scored.select("model", *keep, "score", "prediction")
 
 
+def _with_tree_scores(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's score under its name. Those of a large table score in batches, except on a stream."""
+    spark, encoding = rows.sparkSession, encoder.encoding
+    if encoding.n_rows > MLLIB_TREE_ROWS and not rows.isStreaming:
+        scores = map_concurrently(spark, lambda model: approval_probability(spark, model, encoding), models.values())
+        return rows.withColumns(dict(zip(models, scores, strict=True)))
+    rows = rows.withColumn("features", encoder.vector())
+    for name, model in models.items():
+        rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+    return rows
+
+
 def _try_fit(rows: TrainingSet, name: str, settings: Settings) -> Fit | Exception:
     try:
         return rows.fit(name, settings)

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml import Model
-from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassificationModel
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.concurrency import map_concurrently
@@ -21,7 +20,7 @@ from loanlab.functions.loans import is_labelled, label
 from loanlab.operators.copies import single_copies
 from loanlab.operators.features import BINNED_OFFSET
 from loanlab.operators.training import TREE_MODELS, Fit, TrainedModels
-from loanlab.workspace import new_folder
+from loanlab.operators.votes import saved_nodes
 
 
 class Node(NamedTuple):
@@ -47,14 +46,8 @@ class Node(NamedTuple):
 
 
 def roots(spark: SparkSession, model: Model) -> list[Node]:
-    """The trees of a model. PySpark shows nodes only in a model's saved form, so that is written and read back."""
-    folder = new_folder(spark, "trees")
-    model.save(folder)
-    saved = spark.read.parquet(f"{folder}/data")
-    single = isinstance(model, DecisionTreeClassificationModel)
-    trees: dict[int, dict[int, Row]] = defaultdict(dict)
-    for row in (saved.withColumn("treeID", F.lit(0)) if single else saved.select("treeID", "nodeData.*")).collect():
-        trees[row.treeID][row.id] = row
+    """The trees of a model."""
+    trees = saved_nodes(spark, model)
     boosting_weights = model.treeWeights if isinstance(model, GBTClassificationModel) else None
     # A tree whose bootstrap drew no row has no vote.
     voters = sum(any(nodes[0].impurityStats) for nodes in trees.values())

@@ -177,3 +177,12 @@ def test_grown_boosted_trees_have_the_same_shapley_importance(loans, treat_as_la
     expected = shapley.importance(train(loans, settings), loans).collect()
     treat_as_large()
     assert_same_rows(shapley.importance(train(loans, settings), loans).collect(), expected)
+
+
+def test_tree_models_score_a_large_table_in_batches_as_mllib_does_row_by_row(loans, treat_as_large, monkeypatch):
+    trained = train(loans.where("loan_amount % 10 < 8 AND property_area != 'Island'"), replace(SMALL, forest_trees=9))
+    expected = trained.score(loans, ["loan_id"]).collect()
+    treat_as_large()
+    for _, model in trained.fits.values():
+        monkeypatch.setattr(model, "transform", lambda _: pytest.fail("rows were scored one by one"))
+    assert_same_rows(trained.score(loans, ["loan_id"]).collect(), expected)
