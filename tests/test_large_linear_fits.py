@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import classification as ml
 from pyspark.sql import DataFrame
 
-from loanlab.operators import training
+from loanlab.operators import roc, training
 from loanlab.operators.training import TrainedModels, train
 from loanlab.settings import Settings
 
@@ -62,3 +62,13 @@ def weights(trained: TrainedModels) -> np.ndarray:
 def test_packed_fits_find_the_weights_of_mllib(loans, train_as_large, settings):
     expected = weights(train(loans, settings))
     np.testing.assert_allclose(weights(train_as_large(loans, settings)), expected, atol=1e-8)
+
+
+def test_packed_fits_of_few_valued_features_have_the_roc_curves_of_mllib(loans, train_as_large):
+    def points(trained: TrainedModels) -> np.ndarray:
+        curves = roc.curve(trained.cases(loans), ["model"]).toPandas()
+        return curves.sort_values(["model", "tp", "fp"])[["threshold", "tp", "fp"]].to_numpy()
+
+    settings = replace(BRIEF, number_features=("credit_history",))
+    expected = points(train(loans, settings))
+    np.testing.assert_allclose(points(train_as_large(loans, settings)), expected, atol=1e-8)
