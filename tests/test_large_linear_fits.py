@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from loanlab.operators import roc, training
 from loanlab.operators.training import TrainedModels, train
 from loanlab.settings import Settings
+from loanlab.sources.results import Results
 
 LINEAR = Settings(
     models=("logistic_regression", "linear_svm"),
@@ -72,3 +73,14 @@ def test_packed_fits_of_few_valued_features_have_the_roc_curves_of_mllib(loans,
     settings = replace(BRIEF, number_features=("credit_history",))
     expected = points(train(loans, settings))
     np.testing.assert_allclose(points(train_as_large(loans, settings)), expected, atol=1e-8)
+
+
+def test_packed_fits_survive_saving_and_do_not_depend_on_layout(spark, loans, train_as_large, tmp_path):
+    trained, results = train_as_large(loans, BRIEF), Results(spark, str(tmp_path))
+    for name in BRIEF.models:
+        results.save_model(name, trained.pipeline(name))
+    loaded = TrainedModels.from_pipelines(*map(results.load_model, BRIEF.models))
+    moved = training.TrainingSet(loans.repartition(3), trained.fits["linear_svm"].encoder)
+    refitted = TrainedModels({name: moved.fit(name, BRIEF) for name in BRIEF.models})
+    np.testing.assert_array_equal(weights(loaded), weights(trained))
+    np.testing.assert_array_equal(weights(refitted), weights(trained))
