@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import classification as ml
 from pyspark.sql import DataFrame
 
-from loanlab.operators import roc, training
+from loanlab.operators import metrics, roc, training
 from loanlab.operators.training import TrainedModels, train
 from loanlab.settings import Settings
 from loanlab.sources.results import Results
@@ -84,3 +84,10 @@ def test_packed_fits_survive_saving_and_do_not_depend_on_layout(spark, loans, tr
     refitted = TrainedModels({name: moved.fit(name, BRIEF) for name in BRIEF.models})
     np.testing.assert_array_equal(weights(loaded), weights(trained))
     np.testing.assert_array_equal(weights(refitted), weights(trained))
+
+
+@pytest.mark.parametrize(("status", "cell"), [("Y", "tp"), ("N", "tn")])
+def test_packed_fits_that_saw_one_class_predict_it(loans, train_as_large, status, cell):
+    rows = loans.drop("loan_status").selectExpr("*", f"'{status}' AS loan_status")
+    counts = metrics.confusion_counts(train_as_large(rows, BRIEF).cases(rows), ["model"])
+    assert [row[cell] for row in counts.collect()] == [loans.count()] * len(BRIEF.models)
