@@ -27,6 +27,8 @@ from loanlab.workspace import new_folder
 # The most pairs of a leaf and a bin that one job sums.
 MAX_CELLS = 500_000
 _ROUNDS_PER_CHECKPOINT = 25
+# Cached in serialized form, the blocks would be compressed, and unpacked again for every level of the trees.
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
 _NODE_SCHEMA = """
     id int, prediction double, impurity double, impurityStats array<double>, rawCount bigint, gain double,
@@ -106,26 +108,26 @@ def trees_per_job(encoding: Encoding, depth: int) -> int:
     return MAX_CELLS // (2 ** (depth - 1) * sum(encoding.bin_counts.values())) if depth > 0 else 0
 
 
-def grow_tree(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
-    """The decision tree that ``estimator`` describes, from a result of ``deal_counted``."""
+def grow_tree(packed: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
+    """The decision tree that ``estimator`` describes, from a result of ``pack_blocks``."""
     sizes, tree = list(encoding.bin_counts.values()), _Tree(encoding)
 
     def summarize(shape: Split | None, block: Block) -> np.ndarray:
         return histograms_of(block, sizes)(shape, block.weights) * [[1], [block.label], [block.label]]
 
-    blocks = to_blocks(dealt, encoding.bin_counts).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    blocks = to_blocks(packed, encoding.bin_counts, tasks).persist(_CACHE)
     try:
         for _ in range(estimator.getMaxDepth()):
             tree.deepen(add_up(blocks, partial(summarize, tree.root.shape), stages=1))
     finally:
         blocks.unpersist()
-    spark, kind = dealt.sparkSession, ml.DecisionTreeClassificationModel
+    spark, kind = packed.sparkSession, ml.DecisionTreeClassificationModel
     nodes = literal_table(spark, _node_rows(_pruned(tree.root), 0, classifies=True), _NODE_SCHEMA)
     return as_model(spark, kind, estimator, {"numFeatures": encoding.width}, {"data": nodes})
 
 
-def grow_forest(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
-    """The random forest that ``estimator`` describes, from a result of ``deal_counted``.
+def grow_forest(packed: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
+    """The random forest that ``estimator`` describes, from a result of ``pack_blocks``.
 
     A tree's bootstrap draws each row a Poisson(1) number of times, and so n equal rows a Poisson(n) number of times.
     """
@@ -146,8 +148,8 @@ def grow_forest(dealt: DataFrame, encoding: Encoding, estimator: Estimator, task
 
     for first in range(0, n_trees, together):
         growing = trees[first : first + together]
-        blocks = to_blocks(dealt, counts).coalesce(tasks).map(partial(bootstrap, range(first, first + len(growing))))
-        blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks = to_blocks(packed, counts, tasks).map(partial(bootstrap, range(first, first + len(growing))))
+        blocks.persist(_CACHE)
         try:
             for _ in range(estimator.getMaxDepth()):
                 sums = add_up(blocks, partial(summarize, [tree.root.shape for tree in growing]), stages=2)
@@ -158,11 +160,11 @@ def grow_forest(dealt: DataFrame, encoding: Encoding, estimator: Estimator, task
         finally:
             blocks.unpersist()
     kind, roots = ml.RandomForestClassificationModel, [_pruned(tree.root) for tree in trees]
-    return _as_ensemble(dealt.sparkSession, kind, estimator, encoding, roots, [1.0] * n_trees)
+    return _as_ensemble(packed.sparkSession, kind, estimator, encoding, roots, [1.0] * n_trees)
 
 
-def grow_boosted(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
-    """The boosted trees that ``estimator`` describes, from a result of ``deal_counted``.
+def grow_boosted(packed: DataFrame, encoding: Encoding, estimator: Estimator, tasks: int) -> Model:
+    """The boosted trees that ``estimator`` describes, from a result of ``pack_blocks``.
 
     The first tree is fitted to the labels as -1 and 1, and each later one to the slope of the log loss so far.
     """
@@ -179,10 +181,10 @@ def grow_boosted(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tas
         steps = outputs.take(leaves_of(block.bins, shape))
         return block._replace(margins=steps if block.margins is None else block.margins + steps)
 
-    blocks, held, roots = to_blocks(dealt, counts).coalesce(tasks), [], []
+    blocks, held, roots = to_blocks(packed, counts, tasks), [], []
     try:
         for number, weight in enumerate(weights, 1):
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+            held.append(blocks.persist(_CACHE))
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 blocks.checkpoint()
             tree = _Tree(encoding)
@@ -196,7 +198,7 @@ def grow_boosted(dealt: DataFrame, encoding: Encoding, estimator: Estimator, tas
     finally:
         for cached in held:
             cached.unpersist()
-    return _as_ensemble(dealt.sparkSession, ml.GBTClassificationModel, estimator, encoding, roots, weights)
+    return _as_ensemble(packed.sparkSession, ml.GBTClassificationModel, estimator, encoding, roots, weights)
 
 
 def _pruned(node: _Node) -> _Node:

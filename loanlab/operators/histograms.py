@@ -43,8 +43,8 @@ class Split(NamedTuple):
     right: Split | None = None
 
 
-def to_blocks(dealt: DataFrame, sizes: dict[str, int]) -> RDD[Block]:
-    """The blocks of a result of ``deal_counted`` with a 0/1 ``label``, given how many bins each feature column has."""
+def pack_blocks(dealt: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """A row per block of a result of ``deal_counted`` with a 0/1 ``label``, given how many bins each feature has."""
     bin_type = np.min_scalar_type(max(sizes.values()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,12 +58,19 @@ def to_blocks(dealt: DataFrame, sizes: dict[str, int]) -> RDD[Block]:
             content = {"bins": bins[:, own].tobytes(), "weights": weights[own].astype(float).tobytes()}
             yield pa.RecordBatch.from_pylist([{"key": int(places[own][0]), "label": int(label), **content}])
 
+    ship_library(dealt.sparkSession)
+    return dealt.mapInArrow(pack, "key bigint, label bigint, bins binary, weights binary")
+
+
+def to_blocks(packed: DataFrame, sizes: dict[str, int], tasks: int) -> RDD[Block]:
+    """The blocks in a result of :func:`pack_blocks`, in at most so many ``tasks``."""
+    bin_type = np.min_scalar_type(max(sizes.values()))
+
     def unpack(row: Row) -> Block:
         bins = np.frombuffer(row.bins, bin_type).reshape(len(sizes), -1)
         return Block(row.key % 2**64, row.label, bins, np.frombuffer(row.weights))
 
-    ship_library(dealt.sparkSession)
-    return dealt.mapInArrow(pack, "key bigint, label bigint, bins binary, weights binary").rdd.map(unpack)
+    return packed.coalesce(tasks).rdd.map(unpack)
 
 
 def count_leaves(tree: Split | None) -> int:

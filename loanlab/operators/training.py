@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -32,6 +33,7 @@ from loanlab.functions.numbers import probability
 from loanlab.operators import ensembles, margins
 from loanlab.operators.copies import deal_counted, single_copies
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
+from loanlab.operators.histograms import pack_blocks
 from loanlab.operators.votes import approval_probability
 from loanlab.settings import Settings
 from loanlab.workspace import materialize
@@ -166,6 +168,7 @@ class TrainingSet:
         self.is_packed = encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_LINEAR_ROWS
         self.rows = materialize(margins.pack(dealt, encoding) if self.is_packed else dealt)
         self.size = self.rows.count()
+        self._blocks, self._packing = None, threading.Lock()
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
@@ -177,7 +180,7 @@ class TrainingSet:
         is_large = encoding.n_rows > MLLIB_TREE_ROWS
         if is_large and name in _GROWERS and ensembles.trees_per_job(encoding, settings.tree_depth):
             grow, task_rows = _GROWERS[name]
-            grown = grow(self.rows, encoding, classifier(name, settings), math.ceil(self.size / task_rows))
+            grown = grow(self._tree_blocks(), encoding, classifier(name, settings), math.ceil(self.size / task_rows))
             return Fit(self.encoder, grown)
         if name == "random_forest":
             rows = single_copies(self.rows)
@@ -195,6 +198,13 @@ class TrainingSet:
             model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         return Fit(self.encoder, model)
 
+    def _tree_blocks(self) -> DataFrame:
+        """The rows as the growers take them, packed once for all tree models."""
+        with self._packing:
+            if self._blocks is None:
+                self._blocks = materialize(pack_blocks(self.rows, self.encoder.encoding.bin_counts))
+            return self._blocks
+
     def _tasks(self, name: str, size: int) -> int:
         """A power of two, so that partitions merge evenly into tasks."""
         encoding = self.encoder.encoding

@@ -186,3 +186,12 @@ def test_tree_models_score_a_large_table_in_batches_as_mllib_does_row_by_row(loa
     for _, model in trained.fits.values():
         monkeypatch.setattr(model, "transform", lambda _: pytest.fail("rows were scored one by one"))
     assert_same_rows(trained.score(loans, ["loan_id"]).collect(), expected)
+
+
+def test_the_tree_models_share_one_packing_of_their_rows(spark, loans, treat_as_large, monkeypatch):
+    treat_as_large()
+    map_in_arrow, packings = type(loans).mapInArrow, []
+    monkeypatch.setattr(type(loans), "mapInArrow", lambda *given: packings.append(given) or map_in_arrow(*given))
+    trained = train(loans, replace(SMALL, forest_trees=2, tree_depth=1))
+    assert trees.top_importances(spark, trained, 1).count() == len(TREE_MODELS)
+    assert len(packings) == 1
