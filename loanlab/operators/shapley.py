@@ -4,11 +4,13 @@ The game is that of path-dependent TreeSHAP (Lundberg, Erion and Lee, 2018): a f
 row down both sides of a split, in proportion to the training rows. For one leaf that game is a product over the
 features, whose Shapley values are integrals of polynomials (Owen, 1972); a few Gauss points give them exactly.
 They depend only on the features in which a row strays from the leaf's path, so each leaf is a small lookup table.
+The tables of neighbouring leaves are added up first, so that a row takes a few lookups per tree and not one per leaf.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,10 @@ from loanlab.operators.trees import Node, roots
 
 _LOG_ODDS, _PROBABILITY = "log_odds", "probability"
 
+# Leaves share a table of up to 2 ** _TABLE_BITS entries, which is built anew for every _ROWS_PER_TABLE rows.
+_TABLE_BITS = 10
+_ROWS_PER_TABLE = 120_000
+
 
 def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
     """Per tree ``model``, ``loan_id`` and ``feature``: its ``contribution`` to the model's ``output`` for the loan.
@@ -109,14 +115,20 @@ def _explained(trained: TrainedModels, rows: DataFrame, keep: Sequence[str]) ->
 def _explainer(trees: Sequence[Node], encoding: Encoding) -> Callable[[Column], Column]:
     """A vectorized function from prepared features to contributions. It is self-contained: workers need only NumPy."""
     places, n_features, n_numbers = list(encoding.places.values()), len(encoding.features), len(encoding.numbers)
+    bin_type = np.min_scalar_type(max(encoding.bin_counts.values()))
+    mask_type = np.uint16 if n_features <= 16 else np.intp
 
     def as_tuples(node: Node) -> tuple:
-        """Rows go right if their number's bin exceeds ``limit``, or if their category's index equals it."""
+        """Cover, output, the distinct questions from this node down with its own first, and children.
+
+        A question is a feature and a limit. Rows go right if a number's bin exceeds it or a category's index equals it.
+        """
         if not node.children:
-            return node.cover, node.output, None, None, []
+            return node.cover, node.output, [], []
         feature = next(number for number, own in enumerate(places) if node.slot in own)
-        limit = node.threshold - BINNED_OFFSET if feature < n_numbers else places[feature].index(node.slot)
-        return node.cover, node.output, feature, limit, [as_tuples(child) for child in node.children]
+        limit = math.floor(node.threshold - BINNED_OFFSET) if feature < n_numbers else places[feature].index(node.slot)
+        left, right = map(as_tuples, node.children)
+        return node.cover, node.output, list(dict.fromkeys([(feature, limit), *left[2], *right[2]])), [left, right]
 
     forest = [as_tuples(root) for root in trees if root.children]
     points, weights = np.polynomial.legendre.leggauss((n_features + 1) // 2)
@@ -128,24 +140,58 @@ def _explainer(trees: Sequence[Node], encoding: Encoding) -> Callable[[Column],
         factors = shares[:, None] + (points[:, None, None] + 1) / 2 * gains
         return gains * np.tensordot(weights / 2, factors.prod(axis=1, keepdims=True) / factors, axes=1)
 
-    def explain(rows: pa.Array) -> pa.Array:
-        columns = rows.flatten().to_numpy().reshape(len(rows), n_features).T.copy()
-        parts = np.zeros_like(columns)
-
-        def descend(node: tuple, shares: dict[int, float], strays: np.ndarray) -> None:
-            """``shares`` has, per feature so far, the part of the training rows that its splits let through."""
-            cover, output, feature, limit, children = node
-            if not children:
-                for on_path, values in zip(shares, output * leaf_table(np.array([*shares.values()])), strict=True):
-                    parts[on_path] += values.take(strays)
-                return
-            bit = 1 << [*shares, feature].index(feature)
-            goes_right = (columns[feature] > limit if feature < n_numbers else columns[feature] == limit) * bit
-            for child, straying in zip(children, (goes_right, goes_right ^ bit), strict=True):
-                descend(child, shares | {feature: shares.get(feature, 1.0) * child[0] / cover}, strays | straying)
+    def descend(node: tuple, shares: dict[int, float], strays: np.ndarray, answer: Callable, bits: int) -> Iterator:
+        """The leaves, or the highest nodes whose table takes at most ``bits``, with their ``shares`` and ``strays``.
+
+        ``shares`` has, per feature so far, the part of the training rows that its splits let through.
+        """
+        cover, _, questions, children = node
+        if not children or len(shares) + len(questions) <= bits:
+            yield node, shares, strays
+            return
+        feature, limit = questions[0]
+        bit = mask_type(1 << [*shares, feature].index(feature))
+        goes_right = answer((feature, limit)) * bit
+        for child, straying in zip(children, (goes_right, goes_right ^ bit), strict=True):
+            narrowed = shares | {feature: shares.get(feature, 1.0) * child[0] / cover}
+            yield from descend(child, narrowed, strays | straying, answer, bits)
+
+    def branch_table(node: tuple, shares: dict[int, float]) -> dict[int, np.ndarray]:
+        """Per feature, the summed values of a node's leaves: by the strays above it, then the answers below it."""
+        questions, table = node[2], {}
+        cases = np.arange(2 ** (len(shares) + len(questions)))
+        answers = {question: cases >> bit & 1 for bit, question in enumerate(questions)}
+        for leaf, path, strays in descend(node, shares, cases >> len(questions), answers.get, 0):
+            for feature, values in zip(path, leaf[1] * leaf_table(np.array([*path.values()])), strict=True):
+                table[feature] = table.get(feature, 0.0) + values.take(strays)
+        return table
+
+    def explain_together(rows: pa.Array) -> pa.Array:
+        columns = rows.flatten().to_numpy().reshape(len(rows), n_features).T.astype(bin_type, order="C")
+        parts = np.zeros(columns.shape)
+
+        def answer(question: tuple[int, int]) -> np.ndarray:
+            feature, limit = question
+            return columns[feature] > limit if feature < n_numbers else columns[feature] == limit
 
         for root in forest:
-            descend(root, {}, np.zeros(len(rows), dtype=np.intp))
+            for node, shares, strays in descend(root, {}, np.zeros(len(rows), mask_type), answer, _TABLE_BITS):
+                cases = strays << len(node[2])
+                for bit, question in enumerate(node[2]):
+                    cases |= answer(question) * mask_type(1 << bit)
+                cases = cases.astype(np.intp)
+                for feature, values in branch_table(node, shares).items():
+                    parts[feature] += values.take(cases)
         return pa.ListArray.from_arrays(np.arange(0, parts.size + 1, n_features, dtype=np.int32), parts.T.ravel())
 
+    def explain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        waiting = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= _ROWS_PER_TABLE:
+                yield explain_together(pa.concat_arrays(waiting))
+                waiting = []
+        if waiting:
+            yield explain_together(pa.concat_arrays(waiting))
+
     return F.arrow_udf(explain, "array<double>")

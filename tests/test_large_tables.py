@@ -195,3 +195,12 @@ def test_the_tree_models_share_one_packing_of_their_rows(spark, loans, treat_as_
     trained = train(loans, replace(SMALL, forest_trees=2, tree_depth=1))
     assert trees.top_importances(spark, trained, 1).count() == len(TREE_MODELS)
     assert len(packings) == 1
+
+
+@pytest.mark.parametrize("depth", [3, 7])
+def test_leaves_that_share_a_table_give_the_shapley_values_of_single_leaves(loans, monkeypatch, depth):
+    trained, rows = train(loans, replace(FOREST, forest_trees=3, tree_depth=depth)), loans.where("loan_id < 1000")
+    shared = shapley.shapley_values(trained, rows).collect()
+    monkeypatch.setattr(shapley, "_TABLE_BITS", 0)
+    monkeypatch.setattr(shapley, "_ROWS_PER_TABLE", 1)
+    assert_same_rows(shared, shapley.shapley_values(trained, rows).collect())
