@@ -48,14 +48,18 @@ def shapley_values(trained: TrainedModels, loans: DataFrame) -> DataFrame:
 def importance(trained: TrainedModels, loans: DataFrame) -> DataFrame:
     """Per tree ``model``, its features by ``rank`` of their mean absolute contribution, with its two extremes."""
     ranking = Window.partitionBy("model").orderBy(F.desc("importance"), "feature")
+
+    def summary(place: int, feature: str) -> Column:
+        part = F.col("parts")[place]
+        extremes = F.min(part).alias("lowest"), F.max(part).alias("highest")
+        return F.struct(F.lit(feature).alias("feature"), F.avg(F.abs(part)).alias("importance"), *extremes)
+
+    summaries = F.array(*(summary(*numbered) for numbered in enumerate(trained.encoding.features)))
     return (
-        shapley_values(trained, loans)
-        .groupBy("model", "feature", "unit")
-        .agg(
-            F.avg(F.abs("contribution")).alias("importance"),
-            F.min("contribution").alias("lowest"),
-            F.max("contribution").alias("highest"),
-        )
+        _explained(trained, loans, ["loan_id"])
+        .groupBy("model", "unit")
+        .agg(summaries.alias("summaries"))
+        .select("model", "unit", F.inline("summaries"))
         .withColumn("rank", F.row_number().over(ranking))
         .select("model", "rank", "feature", "importance", "lowest", "highest", "unit")
     )

@@ -204,3 +204,13 @@ def test_leaves_that_share_a_table_give_the_shapley_values_of_single_leaves(loan
     monkeypatch.setattr(shapley, "_TABLE_BITS", 0)
     monkeypatch.setattr(shapley, "_ROWS_PER_TABLE", 1)
     assert_same_rows(shared, shapley.shapley_values(trained, rows).collect())
+
+
+def test_shapley_importance_summarizes_the_values_without_a_row_for_each(loans, capsys):
+    trained = train(loans, replace(FOREST, forest_trees=3))
+    values = shapley.shapley_values(trained, loans).toPandas().groupby("feature").contribution
+    ranked = shapley.importance(trained, loans)
+    expected = [(feature, own.abs().mean(), own.min(), own.max()) for feature, own in values]
+    assert_same_rows(ranked.select("feature", "importance", "lowest", "highest").collect(), expected)
+    ranked.explain()
+    assert "posexplode" not in capsys.readouterr().out
