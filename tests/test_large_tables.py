@@ -188,6 +188,15 @@ def test_tree_models_score_a_large_table_in_batches_as_mllib_does_row_by_row(loa
     assert_same_rows(trained.score(loans, ["loan_id"]).collect(), expected)
 
 
+def test_a_forest_scored_in_batches_gives_no_vote_to_trees_that_drew_no_row(loans, treat_as_large, monkeypatch):
+    rows = loans.where("loan_id < 3").drop("loan_status").selectExpr("*", "if(loan_id = 0, 'Y', 'N') AS loan_status")
+    trained = train(rows, FOREST)
+    expected = trained.score(loans, ["loan_id"]).collect()
+    treat_as_large()
+    monkeypatch.setattr(ml.RandomForestClassificationModel, "_transform", lambda *_: pytest.fail("scored one by one"))
+    assert sorted(trained.score(loans, ["loan_id"]).collect()) == sorted(expected)
+
+
 def test_the_tree_models_share_one_packing_of_their_rows(spark, loans, treat_as_large, monkeypatch):
     treat_as_large()
     map_in_arrow, packings = type(loans).mapInArrow, []
