@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,6 +28,14 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
 
 
+def unstacked(arrays: pa.Array) -> np.ndarray:
+    """A line per element of a batch's equally long arrays of numbers, with a column per row.
+
+    Spark hands Python one array per row several times faster than as many columns.
+    """
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1).T
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

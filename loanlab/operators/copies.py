@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.frames import unstacked
+from loanlab.workspace import ship_library
+
 _COPIES_PER_PART = 256
 _PARTS_PER_PARTITION = 8
+# The rows that a task counts at a time before it sends them on.
+_ROWS_AT_A_TIME = 250_000
 
 
 def deal_counted(rows: DataFrame, partitions: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
@@ -36,6 +44,37 @@ def deal_counted(rows: DataFrame, partitions: int, sizes: Mapping[str, int] | No
     )
 
 
+def map_counted(
+    rows: DataFrame, partitions: int, convert: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """``convert`` of each partition of the distinct rows, whose columns are finite doubles or ``smallint``s.
+
+    Rows and weights are those of :func:`deal_counted`, and they too are arranged by their content alone. Where few
+    rows are equal this is much cheaper: they are shuffled once instead of twice, and in slices instead of one by one.
+    """
+    kinds = {name: {"double": np.float64, "smallint": np.int16}[kind] for name, kind in rows.dtypes}
+
+    def to_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
+        columns = {name: line.astype(kinds[name]) for name, line in zip(kinds, unstacked(batch["row"]), strict=True)}
+        return pa.record_batch(columns | {"place": batch["place"], "weight": np.ones(len(batch), np.int64)})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in map(_merged, _gathered(map(to_columns, batches))):
+            targets = table["place"].to_numpy().view(np.uint64) // -(-(2**63) // partitions)
+            used, starts = np.unique(targets, return_index=True)
+            slices = [_to_bytes(table[start:end]) for start, end in pairwise([*starts, len(table)])]
+            yield pa.record_batch({"target": used.astype(np.int32), "rows": slices})
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if slices := [pa.ipc.open_stream(own.as_buffer()).read_all() for batch in batches for own in batch["rows"]]:
+            yield from convert(_in_parts(_merged(pa.concat_tables(slices)).drop_columns("place"), partitions))
+
+    ship_library(rows.sparkSession)
+    placed = rows.select(F.array(*kinds).alias("row"), F.shiftrightunsigned(F.xxhash64(*kinds), 1).alias("place"))
+    sent = placed.mapInArrow(send, "target int, rows binary")
+    return sent.repartitionById(partitions, "target").mapInArrow(receive, schema)
+
+
 def single_copies(dealt: DataFrame) -> DataFrame:
     """A result of :func:`deal_counted` with a row of ``weight`` 1 for each ``copy``, numbered within its part."""
     return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight"))).withColumn("weight", F.lit(1))
@@ -51,3 +90,43 @@ def _counted(rows: DataFrame, sizes: Mapping[str, int] | None) -> DataFrame:
         columns.append(f"CAST(_key div {unit}L % {sizes[name]} AS {kind}) AS `{name}`")
         unit *= sizes[name]
     return rows.groupBy(F.expr(" + ".join(digits)).alias("_key")).count().selectExpr(*columns, "count")
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting, size = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        size += len(batch)
+        if size >= _ROWS_AT_A_TIME:
+            yield pa.Table.from_batches(waiting)
+            waiting, size = [], 0
+    if size:
+        yield pa.Table.from_batches(waiting)
+
+
+def _merged(table: pa.Table) -> pa.Table:
+    """The rows in the order of their ``place``, with the weights of equal ones added up."""
+    order = np.argsort(table["place"].to_numpy())
+    columns = {name: table[name].to_numpy().take(order) for name in table.column_names}
+    weights = columns.pop("weight")
+    starts = np.flatnonzero(np.append(True, np.any([own[1:] != own[:-1] for own in columns.values()], axis=0)))
+    distinct = {name: own.take(starts) for name, own in columns.items()}
+    return pa.table(distinct | {"weight": np.add.reduceat(weights, starts)})
+
+
+def _in_parts(table: pa.Table, partitions: int) -> pa.Table:
+    """Counted rows, the frequent ones divided as :func:`deal_counted` divides them."""
+    counts = table["weight"].to_numpy()
+    parts = np.minimum(-(-counts // _COPIES_PER_PART), _PARTS_PER_PARTITION * partitions)
+    if parts.max() == 1:
+        return table
+    row = np.repeat(np.arange(len(table)), parts)
+    part = np.arange(len(row)) - (np.cumsum(parts) - parts)[row]
+    return table.drop_columns("weight").take(row).append_column("weight", pa.array((counts[row] + part) // parts[row]))
+
+
+def _to_bytes(table: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as writer:
+        writer.write_table(table)
+    return sink.getvalue().to_pybytes()

@@ -24,9 +24,9 @@ from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, Row
 
 from loanlab.operators import descent
+from loanlab.operators.copies import map_counted
 from loanlab.operators.ensembles import as_model
 from loanlab.operators.features import PREPARED, Encoding
-from loanlab.workspace import ship_library
 
 # A number with at most this many values in a block is held per run.
 _FEW_VALUES = 32
@@ -65,19 +65,17 @@ class Runs(NamedTuple):
 Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
 
 
-def pack(dealt: DataFrame, encoding: Encoding) -> DataFrame:
-    """The pickled ``runs`` of a result of ``deal_counted``, for a scaled encoding without wide categories."""
+def pack(prepared: DataFrame, encoding: Encoding, partitions: int) -> DataFrame:
+    """The pickled ``runs`` of prepared rows with a ``label``, for a scaled encoding without wide categories."""
 
-    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
-            return
-        table = pa.Table.from_batches(batches)
+    def pack_partition(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for label in table["label"].unique().to_pylist():
             for runs in _to_runs(table.filter(pc.equal(table["label"], label)), 1 if label else -1, encoding).cut():
                 yield pa.RecordBatch.from_pylist([{"runs": pickle.dumps(runs)}])
 
-    ship_library(dealt.sparkSession)
-    return dealt.drop("place").mapInArrow(pack_partition, "runs binary")
+    indexes = ["label", *(PREPARED + category for category in encoding.modes)]
+    narrow = prepared.withColumns({name: prepared[name].cast("smallint") for name in indexes})
+    return map_counted(narrow, partitions, pack_partition, "runs binary")
 
 
 def fit_logistic(packed: DataFrame, encoding: Encoding, estimator: Estimator) -> Model:

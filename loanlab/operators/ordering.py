@@ -29,6 +29,15 @@ def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
     return ordered.withColumn(POSITION, F.monotonically_increasing_id())
 
 
+def in_order_per_group(rows: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
+    """Like :func:`in_order` by group and ``order``, except that the groups which share a task are interleaved.
+
+    Spark sorts fast only as far as the first key tells rows apart, which the name of a large group does not.
+    """
+    ordered = rows.repartitionByRange(*by, order).sortWithinPartitions(order, *by)
+    return ordered.withColumn(POSITION, F.monotonically_increasing_id())
+
+
 def block() -> Column:
     """The block of a row from :func:`in_order`: a run of at most ``2 ** BLOCK_BITS`` neighbours."""
     return F.shiftright(POSITION, BLOCK_BITS)
@@ -37,7 +46,8 @@ def block() -> Column:
 def running_totals(ordered: DataFrame, by: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Add ``<count>_upto``, the group's sum up to and including the row, and ``<count>_total``, its whole sum.
 
-    ``ordered`` is a materialized result of :func:`in_order` whose order starts with the columns ``by``.
+    ``ordered`` is a materialized result of :func:`in_order` whose order starts with the columns ``by``, or of
+    :func:`in_order_per_group`.
     """
     # As one struct, the key matches null groups too, and the join can reuse the window's shuffle.
     rows = ordered.withColumn("_cell", F.struct(block().alias("_block"), *by))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanlab.functions.literals import array_literal
-from loanlab.operators.ordering import POSITION, block, in_order, running_totals
+from loanlab.operators.ordering import POSITION, block, in_order_per_group, running_totals
 from loanlab.operators.quantiles import SKETCH_ACCURACY
 from loanlab.workspace import materialize
 
@@ -89,7 +89,7 @@ def _label_counts() -> list[Column]:
 def _ranked_scores(cases: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
     """The counts of each group's distinct scores, in order from the highest."""
     further = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return in_order(cases.groupBy(*by, "score").agg(*_label_counts(), *further), *by, F.desc("score"))
+    return in_order_per_group(cases.groupBy(*by, "score").agg(*_label_counts(), *further), by, F.desc("score"))
 
 
 def _thresholds(ranked: DataFrame, by: Sequence[str]) -> DataFrame:

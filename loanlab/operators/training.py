@@ -166,7 +166,7 @@ class TrainingSet:
         partitions = max(self._tasks(name, encoding.n_rows) for name in family)
         dealt = deal_counted(prepared, partitions, _column_sizes(encoding))
         self.is_packed = encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_LINEAR_ROWS
-        self.rows = materialize(margins.pack(dealt, encoding) if self.is_packed else dealt)
+        self.rows = materialize(margins.pack(prepared, encoding, partitions) if self.is_packed else dealt)
         self.size = self.rows.count()
         self._blocks, self._packing = None, threading.Lock()
 
