@@ -5,8 +5,8 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import TypeVar
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from typing import Generic, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,27 @@ class RowAllowance:
                 self._released.notify_all()
 
 
+class SharedContext(Generic[Item]):
+    """A context that the first of several concurrent users opens and the last one closes."""
+
+    def __init__(self, open_context: Callable[[], AbstractContextManager[Item]]):
+        self._open, self._opened = open_context, ExitStack()
+        self._lock, self._users, self._value = threading.Lock(), 0, None
+
+    def __enter__(self) -> Item:
+        with self._lock:
+            if not self._users:
+                self._value = self._opened.enter_context(self._open())
+            self._users += 1
+            return self._value
+
+    def __exit__(self, *_) -> None:
+        with self._lock:
+            self._users -= 1
+            if not self._users:
+                self._opened.close()
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``action`` of every item, in order.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -21,48 +21,73 @@ from pyspark import RDD, StorageLevel
 from pyspark.ml import Estimator, Model
 from pyspark.ml import classification as ml
 from pyspark.ml.linalg import DenseMatrix, Vectors
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanlab.operators import descent
 from loanlab.operators.copies import map_counted
 from loanlab.operators.ensembles import as_model
 from loanlab.operators.features import PREPARED, Encoding
+from loanlab.operators.runs import Loss, Runs, divide_at_hinge, hinge_loss, hinge_sums_near, log_loss, loss_and_slopes
 
 # A number with at most this many values in a block is held per run.
 _FEW_VALUES = 32
-# Blocks of this size are summed within a processor's cache.
-_BLOCK_ROWS = 32_000
 # The rows that are worth a task of their own, and the most that one holds.
 _LEAST_TASK_ROWS, _MOST_TASK_ROWS = 1_000_000, 5_000_000
+# How far the centred weights may move before the rows near the hinge are picked again, and the step below which
+# picking them pays. Neither changes the loss.
+_REACH, _SHORT_STEP = 0.03, 0.01
+_CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
+# From the slots' weights and the intercept, to the loss of all rows and its slope by each of them.
+Sums = Callable[[np.ndarray], np.ndarray]
 
-class Runs(NamedTuple):
-    """Rows of one partition that have one label, as ``sign`` -1 or 1, in runs of ``lengths`` rows.
 
-    ``run_slots`` and ``run_values`` have a line per shared feature and a column per run. ``row_values`` has a line for
-    each of ``row_slots`` and a column per row.
-    """
+class Cached(NamedTuple):
+    """Packed rows in the executors' memory, with the weight of the ``approved`` and the sum of all squared weights."""
+
+    spark: SparkSession
+    blocks: RDD[Runs]
+    approved: float
+    squares: float
 
-    sign: int
-    lengths: np.ndarray
-    run_slots: np.ndarray
-    run_values: np.ndarray
-    row_slots: list[int]
-    row_values: np.ndarray
-    weights: np.ndarray
 
-    def cut(self) -> Iterator[Runs]:
-        """The same rows in blocks of at most ``_BLOCK_ROWS``."""
-        run_of_row = np.repeat(np.arange(len(self.lengths)), self.lengths)
-        for first in range(0, len(run_of_row), _BLOCK_ROWS):
-            rows = slice(first, first + _BLOCK_ROWS)
-            own, lengths = np.unique(run_of_row[rows], return_counts=True)
-            shared = self.run_slots.take(own, axis=1), self.run_values.take(own, axis=1)
-            yield Runs(self.sign, lengths, *shared, self.row_slots, self.row_values[:, rows].copy(), self.weights[rows])
+class _HingeSums:
+    """The exact hinge loss and slopes of all rows, which once the steps are short takes a pass over few of them.
 
+    While the weights stay within ``_REACH`` of an anchor, most rows cannot cross the hinge. Their loss is linear in
+    the weights there, so it is summed once, at the anchor. Weights out of reach get a pass over all rows.
+    """
 
-# From the rows' margins towards their own label and their weights, to the summed loss and each row's downward slope.
-Loss = Callable[[np.ndarray, np.ndarray], tuple[float, np.ndarray]]
+    def __init__(self, blocks: RDD[Runs], encoding: Encoding):
+        self.blocks, self.means, self.n_numbers = blocks, _means(encoding), len(encoding.numbers)
+        self.previous = self.anchor = None
+        self.held: list[RDD] = []
+
+    def __call__(self, line: np.ndarray) -> np.ndarray:
+        step, self.previous = self._distance(line, self.previous), line
+        if not self._distance(line, self.anchor) < _REACH:
+            if not step < _SHORT_STEP:
+                return _sums(self.blocks, hinge_loss, line)
+            self._anchor_at(line)
+        return _total(self.held[-1], partial(hinge_sums_near, self.anchor, line))
+
+    def close(self) -> None:
+        while self.held:
+            self.held.pop().unpersist()
+
+    def _anchor_at(self, line: np.ndarray) -> None:
+        self.close()
+        divided = self.blocks.map(partial(divide_at_hinge, line, _REACH, self.means, self.n_numbers))
+        self.anchor, self.held = line, [divided.persist(_CACHE)]
+        tasks = 1 + divided.map(lambda parts: len(parts[1].weights)).sum() // _LEAST_TASK_ROWS
+        if tasks <= divided.getNumPartitions() // 2:
+            self.held.append(divided.coalesce(tasks).persist(_CACHE))
+
+    def _distance(self, line: np.ndarray, other: np.ndarray | None) -> float:
+        if other is None:
+            return math.inf
+        move = line - other
+        return math.hypot(*move[:-1], move[-1] + move[:-1] @ self.means)
 
 
 def pack(prepared: DataFrame, encoding: Encoding, partitions: int) -> DataFrame:
@@ -78,15 +103,31 @@ def pack(prepared: DataFrame, encoding: Encoding, partitions: int) -> DataFrame:
     return map_counted(narrow, partitions, pack_partition, "runs binary")
 
 
-def fit_logistic(packed: DataFrame, encoding: Encoding, estimator: Estimator) -> Model:
-    """The logistic regression that ``estimator`` describes, from a result of :func:`pack`."""
-    with _cached(packed, encoding) as blocks:
-        approved = _total(blocks, lambda runs: float(runs.weights.sum()) * (runs.sign > 0))
-        if 0 < approved < encoding.n_rows:
-            log_odds = math.log(approved / (encoding.n_rows - approved))
-            weights, intercept = _fit(blocks, encoding, estimator, _log_loss, descent.smooth_step, log_odds)
-        else:
-            weights, intercept = np.zeros(encoding.width), math.inf if approved else -math.inf
+@contextmanager
+def cached(packed: DataFrame, encoding: Encoding) -> Iterator[Cached]:
+    """A result of :func:`pack`, as the fits take it."""
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    waves = math.ceil(encoding.n_rows / (cores * _MOST_TASK_ROWS))
+    tasks = min(waves * cores, math.ceil(encoding.n_rows / _LEAST_TASK_ROWS))
+    blocks = packed.coalesce(tasks).rdd.map(lambda row: pickle.loads(row.runs)).persist(_CACHE)
+
+    def weigh(runs: Runs) -> np.ndarray:
+        return np.array([float(runs.weights.sum()) * (runs.sign > 0), np.square(runs.weights, dtype=float).sum()])
+
+    try:
+        yield Cached(packed.sparkSession, blocks, *_total(blocks, weigh))
+    finally:
+        blocks.unpersist()
+
+
+def fit_logistic(rows: Cached, encoding: Encoding, estimator: Estimator) -> Model:
+    """The logistic regression that ``estimator`` describes."""
+    if 0 < rows.approved < encoding.n_rows:
+        log_odds = math.log(rows.approved / (encoding.n_rows - rows.approved))
+        sums = partial(_sums, rows.blocks, log_loss)
+        weights, intercept = _fit(rows, encoding, estimator, sums, descent.smooth_step, log_odds)
+    else:
+        weights, intercept = np.zeros(encoding.width), math.inf if rows.approved else -math.inf
     row = Row(
         numClasses=2,
         numFeatures=encoding.width,
@@ -94,58 +135,53 @@ def fit_logistic(packed: DataFrame, encoding: Encoding, estimator: Estimator) ->
         coefficientMatrix=DenseMatrix(1, encoding.width, weights, isTransposed=True),
         isMultinomial=False,
     )
-    spark = packed.sparkSession
+    spark = rows.spark
     data = spark.createDataFrame([row])
     data = data.withColumns({name: data[name].cast("int") for name in ("numClasses", "numFeatures")})
     return as_model(spark, ml.LogisticRegressionModel, estimator, {}, {"data": data})
 
 
-def fit_svm(packed: DataFrame, encoding: Encoding, estimator: Estimator) -> Model:
-    """The support vector machine that ``estimator`` describes, from a result of :func:`pack`."""
-    with _cached(packed, encoding) as blocks:
-        weights, intercept = _fit(blocks, encoding, estimator, _hinge_loss, descent.kinked_step, 0.0)
-    spark = packed.sparkSession
+def fit_svm(rows: Cached, encoding: Encoding, estimator: Estimator) -> Model:
+    """The support vector machine that ``estimator`` describes."""
+    with closing(_HingeSums(rows.blocks, encoding)) as sums:
+        weights, intercept = _fit(rows, encoding, estimator, sums, descent.kinked_step, 0.0)
+    spark = rows.spark
     data = spark.createDataFrame([Row(coefficients=Vectors.dense(weights), intercept=intercept)])
     return as_model(spark, ml.LinearSVCModel, estimator, {}, {"data": data})
 
 
 def _fit(
-    blocks: RDD[Runs], encoding: Encoding, estimator: Estimator, loss: Loss, step: descent.Step, intercept: float
+    rows: Cached, encoding: Encoding, estimator: Estimator, sums_at: Sums, step: descent.Step, intercept: float
 ) -> tuple[np.ndarray, float]:
     """The slots' weights and the intercept. As in MLlib, they are sought for centred slots of weighted deviation 1."""
-    n_rows, means = encoding.n_rows, np.array([slot.scale(slot.mean) for slot in encoding.slots])
-    squares = _total(blocks, lambda runs: np.square(runs.weights, dtype=float).sum())
-    stretch = math.sqrt((n_rows - squares / n_rows) / max(n_rows - 1, 1))
+    n_rows, means = encoding.n_rows, _means(encoding)
+    stretch = math.sqrt((n_rows - rows.squares / n_rows) / max(n_rows - 1, 1))
 
     def uncentred(centred: np.ndarray) -> tuple[np.ndarray, float]:
         weights = stretch * centred[:-1]
         return weights, float(centred[-1] - weights @ means)
 
     def measure(centred: np.ndarray) -> descent.Point:
-        sums = _total(blocks, partial(_loss_and_slopes, loss, *uncentred(centred))) / n_rows
+        sums = sums_at(np.append(*uncentred(centred))) / n_rows
         return descent.Point(centred, sums[0], np.append(stretch * (sums[1:-1] - means * sums[-1]), sums[-1]))
 
     start = np.append(np.zeros(encoding.width), intercept)
     return uncentred(descent.minimize(measure, start, step, estimator.getMaxIter(), estimator.getTol()))
 
 
-@contextmanager
-def _cached(packed: DataFrame, encoding: Encoding) -> Iterator[RDD[Runs]]:
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(encoding.n_rows / (cores * _MOST_TASK_ROWS))
-    tasks = min(waves * cores, math.ceil(encoding.n_rows / _LEAST_TASK_ROWS))
-    blocks = packed.coalesce(tasks).rdd.map(lambda row: pickle.loads(row.runs))
-    try:
-        yield blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    finally:
-        blocks.unpersist()
+def _means(encoding: Encoding) -> np.ndarray:
+    return np.array([slot.scale(slot.mean) for slot in encoding.slots])
 
 
-def _total(blocks: RDD[Runs], summarize: Callable[[Runs], np.ndarray | float]) -> np.ndarray:
+def _total(blocks: RDD[Runs], summarize: Callable[[Runs], np.ndarray]) -> np.ndarray:
     """The sum of the blocks' summaries, in an order that does not depend on which task holds which block."""
     return np.sort(blocks.map(summarize).collect(), axis=0).sum(axis=0)
 
 
+def _sums(blocks: RDD[Runs], loss: Loss, line: np.ndarray) -> np.ndarray:
+    return _total(blocks, partial(loss_and_slopes, loss, line))
+
+
 def _to_runs(table: pa.Table, sign: int, encoding: Encoding) -> Runs:
     columns = {feature: table[PREPARED + feature].combine_chunks() for feature in encoding.features}
     varied = [name for name in encoding.numbers if len(columns[name].unique()) > _FEW_VALUES]
@@ -171,28 +207,3 @@ def _to_runs(table: pa.Table, sign: int, encoding: Encoding) -> Runs:
     weights = table["weight"].to_numpy()[order]
     weights = weights.astype(np.min_scalar_type(weights.max()))
     return Runs(sign, np.diff(starts, append=len(table)), run_slots, run_values, row_slots, row_values, weights)
-
-
-def _loss_and_slopes(loss: Loss, weights: np.ndarray, intercept: float, runs: Runs) -> np.ndarray:
-    """The block's loss, then its slope by each slot's weight and by the intercept."""
-    signed = runs.sign * np.append(weights, intercept)
-    margins = np.repeat((signed[runs.run_slots] * runs.run_values).sum(axis=0) + signed[-1], runs.lengths)
-    margins += signed[runs.row_slots] @ runs.row_values
-    total, pulls = loss(margins, runs.weights)
-    run_pulls = np.add.reduceat(pulls, np.cumsum(runs.lengths) - runs.lengths)
-    sums = np.bincount(runs.run_slots.ravel(), (runs.run_values * run_pulls).ravel(), len(signed)).astype(float)
-    sums[runs.row_slots] = [values @ pulls for values in runs.row_values]
-    sums[-1] = run_pulls.sum()
-    return np.append(total, -runs.sign * sums)
-
-
-def _log_loss(margins: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    weights = weights.astype(float)
-    losses = np.log1p(np.exp(-np.abs(margins))) - np.minimum(margins, 0.0)
-    with np.errstate(over="ignore"):
-        return weights @ losses, weights / (1 + np.exp(margins))
-
-
-def _hinge_loss(margins: np.ndarray, weights: np.ndarray) -> tuple[float, np.ndarray]:
-    pulls = (weights * (margins < 1)).astype(float)
-    return pulls.sum() - pulls @ margins, pulls

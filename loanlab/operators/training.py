@@ -13,7 +13,8 @@ import logging
 import math
 import threading
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -25,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanlab.concurrency import RowAllowance, costly_tasks, map_concurrently
+from loanlab.concurrency import RowAllowance, SharedContext, costly_tasks, map_concurrently
 from loanlab.errors import MixedModelsError, TrainingError
 from loanlab.frames import require_columns, union_all
 from loanlab.functions.loans import is_labelled, label
@@ -169,14 +170,15 @@ class TrainingSet:
         self.rows = materialize(margins.pack(prepared, encoding, partitions) if self.is_packed else dealt)
         self.size = self.rows.count()
         self._blocks, self._packing = None, threading.Lock()
+        self._cache_limit = CACHED_ROWS_PER_CORE * decided.sparkSession.sparkContext.defaultParallelism
+        self._runs = SharedContext(self._cached_runs)
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
         encoding = self.encoder.encoding
-        cache_limit = CACHED_ROWS_PER_CORE * self.rows.sparkSession.sparkContext.defaultParallelism
         if self.is_packed:
-            with _cached_rows.holding(encoding.n_rows // _PACKED_ROWS_PER_VECTOR, cache_limit):
-                return Fit(self.encoder, _PACKED_FITS[name](self.rows, encoding, classifier(name, settings)))
+            with self._runs as runs:
+                return Fit(self.encoder, _PACKED_FITS[name](runs, encoding, classifier(name, settings)))
         is_large = encoding.n_rows > MLLIB_TREE_ROWS
         if is_large and name in _GROWERS and ensembles.trees_per_job(encoding, settings.tree_depth):
             grow, task_rows = _GROWERS[name]
@@ -190,7 +192,7 @@ class TrainingSet:
         # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
         if name != "logistic_regression":
             vectors = vectors.withMetadata("label", _TWO_CLASSES)
-        with _cached_rows.holding(self.size, cache_limit):
+        with _cached_rows.holding(self.size, self._cache_limit):
             model = classifier(name, settings).fit(vectors)
         if getattr(model, "hasSummary", False):
             # The summary would travel to every scoring task with its session, which Spark 4.1 cannot serialize
@@ -198,6 +200,14 @@ class TrainingSet:
             model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
         return Fit(self.encoder, model)
 
+    @contextmanager
+    def _cached_runs(self) -> Iterator[margins.Cached]:
+        """The packed rows in the executors' memory, once for both linear models."""
+        packed, encoding = self.rows, self.encoder.encoding
+        allowance = _cached_rows.holding(encoding.n_rows // _PACKED_ROWS_PER_VECTOR, self._cache_limit)
+        with allowance, margins.cached(packed, encoding) as runs:
+            yield runs
+
     def _tree_blocks(self) -> DataFrame:
         """The rows as the growers take them, packed once for all tree models."""
         with self._packing:

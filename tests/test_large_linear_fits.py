@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ import pytest
 from pyspark.ml import classification as ml
 from pyspark.sql import DataFrame
 
-from loanlab.operators import metrics, roc, training
+from loanlab.operators import margins, metrics, roc, runs, training
 from loanlab.operators.training import TrainedModels, train
 from loanlab.settings import Settings
 from loanlab.sources.results import Results
@@ -91,3 +92,45 @@ def test_packed_fits_that_saw_one_class_predict_it(loans, train_as_large, status
     rows = loans.drop("loan_status").selectExpr("*", f"'{status}' AS loan_status")
     counts = metrics.confusion_counts(train_as_large(rows, BRIEF).cases(rows), ["model"])
     assert [row[cell] for row in counts.collect()] == [loans.count()] * len(BRIEF.models)
+
+
+def test_the_rows_near_the_hinge_give_the_loss_and_slopes_of_all_rows(loans, train_as_large, monkeypatch):
+    monkeypatch.setattr(margins, "_LEAST_TASK_ROWS", 22_500)
+    encoder, model = train_as_large(loans, replace(BRIEF, models=("linear_svm",))).fits["linear_svm"]
+    line, encoding = np.array([*model.coefficients, model.intercept]), encoder.encoding
+    packed, anchors = training.TrainingSet(loans, encoder).rows.repartition(4), set()
+    with margins.cached(packed, encoding) as rows, closing(margins._HingeSums(rows.blocks, encoding)) as sums:
+        blocks = rows.blocks.collect()
+        for move in [*np.arange(12) * 0.001, 0.5, 0.0105]:
+            expected = sum(runs.loss_and_slopes(runs.hinge_loss, line + move, block) for block in blocks)
+            np.testing.assert_allclose(sums(line + move), expected, rtol=1e-12, atol=1e-8)
+            anchors.add(None if sums.anchor is None else sums.anchor[0])
+        assert 0 < sum(near.weights.sum() for _, near in sums.held[-1].collect()) < encoding.n_rows / 3
+    assert len(anchors) > 2
+
+
+def test_no_row_that_can_reach_the_hinge_is_set_aside():
+    # A number per row, and per run a category that is common, rare or unknown.
+    numbers, means, anchor = np.linspace(-4, 9, 600), np.array([2.0, 1.5, 0.1]), np.array([0.5, -0.2, 0.1, 0.3])
+    shared = np.array([200, 200, 200]), np.array([[1, 2, 0]]), np.array([[2.0, 9.0, 0.0]])
+    numbers = numbers.reshape(-1, 3).T.ravel()
+    block = runs.Runs(1, *shared, [0], numbers[None], np.ones(600, np.uint8))
+    vectors = np.column_stack([numbers, np.repeat([[2.0, 0], [0, 9.0], [0, 0]], 200, axis=0), np.ones(600)])
+    can_cross = np.abs(vectors @ anchor - 1) <= 0.1 * np.linalg.norm(vectors - [*means, 0], axis=1)
+
+    _, near = runs.divide_at_hinge(anchor, 0.1, means, 1, block)
+    assert set(numbers[can_cross]) <= set(near.row_values[0]) < set(numbers)
+
+    far_off = anchor - [0, 0, 0, 50]
+    divided = runs.divide_at_hinge(far_off, 0.1, means, 1, block)
+    assert len(divided[1].weights) == 0
+    expected = runs.loss_and_slopes(runs.hinge_loss, far_off + 0.01, block)
+    np.testing.assert_allclose(runs.hinge_sums_near(far_off, far_off + 0.01, divided), expected, rtol=1e-12)
+
+
+def test_both_linear_models_share_one_cache_and_release_it(spark, loans, train_as_large, monkeypatch):
+    cached, opened, before = margins.cached, [], set(spark._jsc.getPersistentRDDs())
+    monkeypatch.setattr(margins, "cached", lambda *given: opened.append(given) or cached(*given))
+    assert list(train_as_large(loans, LINEAR).fits) == list(LINEAR.models)
+    assert len(opened) == 1
+    assert set(spark._jsc.getPersistentRDDs()) <= before
