@@ -10,7 +10,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
+from loanlab.frames import unstacked
 from loanlab.workspace import ship_library
 
 # Features are summed together as long as their bins combine in no more ways than this.
@@ -48,18 +50,19 @@ def pack_blocks(dealt: DataFrame, sizes: dict[str, int]) -> DataFrame:
     bin_type = np.min_scalar_type(max(sizes.values()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (batches := list(batches)):
+        arrived = (unstacked(batch["row"]) for batch in batches)
+        if not (parts := [(lines[:3].copy(), lines[3:].astype(bin_type, order="C")) for lines in arrived]):
             return
-        table = pa.Table.from_batches(batches)
-        labels, places, weights = (table[name].to_numpy() for name in ("label", "place", "weight"))
-        bins = np.stack([table[name].to_numpy().astype(bin_type) for name in sizes])
+        (labels, places, weights), bins = (np.concatenate(own, axis=1) for own in zip(*parts, strict=True))
         for label in np.unique(labels):
             own = labels == label
             content = {"bins": bins[:, own].tobytes(), "weights": weights[own].astype(float).tobytes()}
-            yield pa.RecordBatch.from_pylist([{"key": int(places[own][0]), "label": int(label), **content}])
+            header = {"key": int(places[own][0]), "label": int(label), "size": int(own.sum())}
+            yield pa.RecordBatch.from_pylist([header | content])
 
     ship_library(dealt.sparkSession)
-    return dealt.mapInArrow(pack, "key bigint, label bigint, bins binary, weights binary")
+    row = F.array(*(dealt[name].cast("long") for name in ("label", "place", "weight", *sizes))).alias("row")
+    return dealt.select(row).mapInArrow(pack, "key bigint, label bigint, size bigint, bins binary, weights binary")
 
 
 def to_blocks(packed: DataFrame, sizes: dict[str, int], tasks: int) -> RDD[Block]:

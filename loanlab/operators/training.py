@@ -165,13 +165,35 @@ class TrainingSet:
         family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
         prepared = encoder.prepare(decided).select(label().cast("double").alias("label"), *encoding.prepared)
         partitions = max(self._tasks(name, encoding.n_rows) for name in family)
-        dealt = deal_counted(prepared, partitions, _column_sizes(encoding))
         self.is_packed = encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_LINEAR_ROWS
-        self.rows = materialize(margins.pack(prepared, encoding, partitions) if self.is_packed else dealt)
-        self.size = self.rows.count()
-        self._blocks, self._packing = None, threading.Lock()
+        if self.is_packed:
+            self._dealt = margins.pack(prepared, encoding, partitions)
+        else:
+            self._dealt = deal_counted(prepared, partitions, _column_sizes(encoding))
+        self._rows = self._size = self._blocks = None
+        self._writing = threading.RLock()
         self._cache_limit = CACHED_ROWS_PER_CORE * decided.sparkSession.sparkContext.defaultParallelism
         self._runs = SharedContext(self._cached_runs)
+        if not encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_TREE_ROWS:
+            self._tree_blocks()
+        else:
+            self._rows = self._dealt = materialize(self._dealt)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The set. The growers do without it, so for a large table's trees it is written only if asked for."""
+        with self._writing:
+            if self._rows is None:
+                self._rows = materialize(self._dealt)
+            return self._rows
+
+    @property
+    def size(self) -> int:
+        """How many ``rows`` there are."""
+        with self._writing:
+            if self._size is None:
+                self._size = self.rows.count()
+            return self._size
 
     def fit(self, name: str, settings: Settings) -> Fit:
         """The classifier ``name``, fitted on these rows."""
@@ -182,8 +204,8 @@ class TrainingSet:
         is_large = encoding.n_rows > MLLIB_TREE_ROWS
         if is_large and name in _GROWERS and ensembles.trees_per_job(encoding, settings.tree_depth):
             grow, task_rows = _GROWERS[name]
-            grown = grow(self._tree_blocks(), encoding, classifier(name, settings), math.ceil(self.size / task_rows))
-            return Fit(self.encoder, grown)
+            blocks, size = self._tree_blocks()
+            return Fit(self.encoder, grow(blocks, encoding, classifier(name, settings), math.ceil(size / task_rows)))
         if name == "random_forest":
             rows = single_copies(self.rows)
         else:
@@ -208,11 +230,12 @@ class TrainingSet:
         with allowance, margins.cached(packed, encoding) as runs:
             yield runs
 
-    def _tree_blocks(self) -> DataFrame:
-        """The rows as the growers take them, packed once for all tree models."""
-        with self._packing:
+    def _tree_blocks(self) -> tuple[DataFrame, int]:
+        """The rows as the growers take them, packed once for all tree models; and how many they are."""
+        with self._writing:
             if self._blocks is None:
-                self._blocks = materialize(pack_blocks(self.rows, self.encoder.encoding.bin_counts))
+                blocks = materialize(pack_blocks(self._dealt, self.encoder.encoding.bin_counts))
+                self._blocks = blocks, blocks.agg(F.sum("size")).first()[0]
             return self._blocks
 
     def _tasks(self, name: str, size: int) -> int:

@@ -223,3 +223,15 @@ def test_shapley_importance_summarizes_the_values_without_a_row_for_each(loans,
     assert_same_rows(ranked.select("feature", "importance", "lowest", "highest").collect(), expected)
     ranked.explain()
     assert "posexplode" not in capsys.readouterr().out
+
+
+def test_grown_models_count_the_same_cells_without_a_checkpoint_of_single_rows(loans, treat_as_large, monkeypatch):
+    def cells() -> list:
+        trained = train(loans, replace(SMALL, models=("decision_tree", "boosted_trees"), boosting_rounds=2))
+        return sorted(metrics.confusion_counts(trained.cases(loans), ["model"]).collect())
+
+    expected, materialize, written = cells(), training.materialize, []
+    treat_as_large()
+    monkeypatch.setattr(training, "materialize", lambda rows: written.append(rows.columns) or materialize(rows))
+    assert cells() == expected
+    assert ["bins" in columns for columns in written] == [True]
