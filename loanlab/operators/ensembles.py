@@ -21,12 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanlab.frames import literal_table
 from loanlab.operators.features import BINNED_OFFSET, Encoding
-from loanlab.operators.histograms import Block, Split, add_up, histograms_of, leaves_of, to_blocks
+from loanlab.operators.histograms import Block, Split, add_up, count_draws, histograms_of, leaves_of, to_blocks
 from loanlab.workspace import new_folder
 
 # The most pairs of a leaf and a bin that one job sums.
 MAX_CELLS = 500_000
 _ROUNDS_PER_CHECKPOINT = 25
+# Every task of a forest sends the sums of all its trees, so up to this many are merged once all cores are busy.
+_MERGED_TASKS = 8
 # Cached in serialized form, the blocks would be compressed, and unpacked again for every level of the trees.
 _CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
@@ -55,6 +57,14 @@ class _Node:
     def squares(self) -> float:
         return sum(child.squares for child in self.children) if self.children else self.sums[2]
 
+    @property
+    def lighter_side(self) -> list[bool]:
+        """A flag for each child, or for the node itself if it is a leaf."""
+        if not self.children:
+            return [False]
+        left, right = (child.sums[0] for child in self.children)
+        return [left <= right, left > right]
+
     @property
     def shape(self) -> Split | None:
         if not self.children:
@@ -103,6 +113,27 @@ class _Tree:
         self.leaves = [leaf for node in self.leaves for leaf in node.children or [node]]
 
 
+class _ForestTree(_Tree):
+    """A tree that needs only the lighter side of each new split counted: the other has the parent's other draws."""
+
+    def __init__(self, encoding: Encoding):
+        super().__init__(encoding)
+        self.wanted = np.array([True])
+        self.parents: list[tuple[_Node, np.ndarray]] = []
+
+    def deepen(self, sums: np.ndarray, open_slots: np.ndarray | None = None) -> None:
+        """Split each leaf that gains by it, given the histograms of the ``wanted`` leaves."""
+        if self.parents:
+            counted, every_leaf = iter(sums), []
+            for node, whole in self.parents:
+                lighter = next(counted) if node.children else 0
+                every_leaf += [lighter if is_lighter else whole - lighter for is_lighter in node.lighter_side]
+            sums = np.stack(every_leaf)
+        self.parents = list(zip(self.leaves, sums, strict=True))
+        super().deepen(sums, open_slots)
+        self.wanted = np.concatenate([node.lighter_side for node, _ in self.parents])
+
+
 def trees_per_job(encoding: Encoding, depth: int) -> int:
     """How many trees can grow together; none if a single one is too deep or too wide for that."""
     return MAX_CELLS // (2 ** (depth - 1) * sum(encoding.bin_counts.values())) if depth > 0 else 0
@@ -134,17 +165,16 @@ def grow_forest(packed: DataFrame, encoding: Encoding, estimator: Estimator, tas
     counts, seed, n_trees = encoding.bin_counts, estimator.getSeed() % 2**64, estimator.getNumTrees()
     sizes, together = list(counts.values()), trees_per_job(encoding, estimator.getMaxDepth())
     subset = np.arange(encoding.width) < (math.sqrt(encoding.width) if n_trees > 1 else encoding.width)
-    trees = [_Tree(encoding) for _ in range(n_trees)]
+    tasks = min(tasks, max(2 * packed.sparkSession.sparkContext.defaultParallelism, tasks // _MERGED_TASKS))
+    trees = [_ForestTree(encoding) for _ in range(n_trees)]
     choosers = dict(zip(trees, np.random.default_rng(seed).spawn(n_trees), strict=True))
 
     def bootstrap(numbers: range, block: Block) -> Block:
         draws = (np.random.default_rng([seed, number, block.key]).poisson(block.weights) for number in numbers)
         return block._replace(weights=np.stack([drawn.astype(np.min_scalar_type(drawn.max())) for drawn in draws]))
 
-    def summarize(shapes: Sequence[Split | None], block: Block) -> np.ndarray:
-        histogram = histograms_of(block, sizes)
-        parts = [histogram(shape, drawn.astype(float)) for shape, drawn in zip(shapes, block.weights, strict=True)]
-        return np.concatenate(parts) * [[1], [block.label]]
+    def summarize(wanted: Sequence[tuple[Split | None, np.ndarray]], block: Block) -> np.ndarray:
+        return count_draws(block, sizes, wanted) * [[1], [block.label]]
 
     for first in range(0, n_trees, together):
         growing = trees[first : first + together]
@@ -152,11 +182,13 @@ def grow_forest(packed: DataFrame, encoding: Encoding, estimator: Estimator, tas
         blocks.persist(_CACHE)
         try:
             for _ in range(estimator.getMaxDepth()):
-                sums = add_up(blocks, partial(summarize, [tree.root.shape for tree in growing]), stages=2)
+                wanted = [(tree.root.shape, tree.wanted) for tree in growing]
+                sums = add_up(blocks, partial(summarize, wanted), stages=2)
                 for tree in growing:
-                    own, sums = np.split(sums, [len(tree.leaves)])
+                    own, sums = np.split(sums, [tree.wanted.sum()])
+                    open_slots = choosers[tree].permuted(np.tile(subset, (len(tree.leaves), 1)), axis=1)
                     # A label is its own square.
-                    tree.deepen(own[:, [0, 1, 1]], choosers[tree].permuted(np.tile(subset, (len(own), 1)), axis=1))
+                    tree.deepen(own[:, [0, 1, 1]], open_slots)
         finally:
             blocks.unpersist()
     kind, roots = ml.RandomForestClassificationModel, [_pruned(tree.root) for tree in trees]

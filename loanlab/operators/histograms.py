@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -100,33 +101,68 @@ def histograms_of(block: Block, sizes: Sequence[int]) -> Callable[..., np.ndarra
 
     The bins of all features follow one another.
     """
-    groups = _joint_features(sizes)
-    shapes = [[sizes[feature] for feature in group] for group in groups]
-    longest, joint_bins = max(map(math.prod, shapes)), []
-    for first, *others in groups:
-        joint = block.bins[first].astype(np.min_scalar_type(longest))
-        for feature in others:
-            joint = joint * sizes[feature] + block.bins[feature]
-        joint_bins.append(joint)
+    longest, joint_bins = _joint_bins(block.bins, sizes)
 
     def histogram(tree: Split | None, *measures: np.ndarray) -> np.ndarray:
-        n_leaves, starts, parts = count_leaves(tree), leaves_of(block.bins, tree) * longest, {}
-        for group, shape, joint in zip(groups, shapes, joint_bins, strict=True):
+        n_leaves, starts, joint_sums = count_leaves(tree), leaves_of(block.bins, tree) * longest, []
+        for joint in joint_bins:
             cells = starts + joint
             sums = [np.bincount(cells, measure, n_leaves * longest).reshape(n_leaves, -1) for measure in measures]
-            sums = np.stack(sums, axis=1)[:, :, : math.prod(shape)].reshape(n_leaves, len(measures), *shape)
-            for axis, feature in enumerate(group, 2):
-                parts[feature] = np.einsum(sums, range(sums.ndim), [0, 1, axis])
-        return np.concatenate([parts[feature] for feature in range(len(sizes))], axis=2)
+            joint_sums.append(np.stack(sums, axis=1))
+        return _per_feature(joint_sums, sizes)
 
     return histogram
 
 
+def count_draws(block: Block, sizes: Sequence[int], trees: Sequence[tuple[Split | None, np.ndarray]]) -> np.ndarray:
+    """The draws per leaf and bin, for a block whose ``weights`` have a line of draws per tree.
+
+    Each tree comes with a flag per leaf, and only flagged leaves are counted. Those of all trees follow one another.
+    """
+    longest, joint_bins = _joint_bins(block.bins, sizes)
+    bounds = list(accumulate((int(wanted.sum()) * longest for _, wanted in trees), initial=0))
+    joint_sums = np.empty((len(joint_bins), bounds[-1]))
+    for (tree, wanted), drawn, (first, end) in zip(trees, block.weights, pairwise(bounds), strict=True):
+        if tree is None and wanted.all():
+            cells, drawn = joint_bins, drawn.astype(float)
+        else:
+            leaves = leaves_of(block.bins, tree)
+            rows = np.flatnonzero(wanted.take(leaves) & (drawn > 0))
+            starts = ((np.cumsum(wanted) - 1) * longest).take(leaves.take(rows))
+            cells, drawn = (starts + joint.take(rows) for joint in joint_bins), drawn.take(rows).astype(float)
+        for sums, own in zip(joint_sums, cells, strict=True):
+            sums[first:end] = np.bincount(own, drawn, end - first)
+    return _per_feature([sums.reshape(-1, 1, longest) for sums in joint_sums], sizes)
+
+
 def add_up(blocks: RDD[Block], summarize: Callable[[Block], np.ndarray], stages: int) -> np.ndarray:
     """The sum of all blocks' summaries. With two ``stages`` only a few partial sums reach the driver."""
     return blocks.map(summarize).treeReduce(np.add, stages)
 
 
+def _joint_bins(bins: np.ndarray, sizes: Sequence[int]) -> tuple[int, list[np.ndarray]]:
+    """The most ways in which the bins of a group of features combine, and per group each row's combination."""
+    groups = _joint_features(sizes)
+    longest, joint_bins = max(math.prod(sizes[feature] for feature in group) for group in groups), []
+    for first, *others in groups:
+        joint = bins[first].astype(np.min_scalar_type(longest))
+        for feature in others:
+            joint = joint * sizes[feature] + bins[feature]
+        joint_bins.append(joint)
+    return longest, joint_bins
+
+
+def _per_feature(joint_sums: Sequence[np.ndarray], sizes: Sequence[int]) -> np.ndarray:
+    """From each group's sums per leaf, measure and combination of bins to those per leaf, measure and bin."""
+    parts = {}
+    for group, sums in zip(_joint_features(sizes), joint_sums, strict=True):
+        shape = [sizes[feature] for feature in group]
+        sums = sums[:, :, : math.prod(shape)].reshape(*sums.shape[:2], *shape)
+        for axis, feature in enumerate(group, 2):
+            parts[feature] = np.einsum(sums, range(sums.ndim), [0, 1, axis])
+    return np.concatenate([parts[feature] for feature in range(len(sizes))], axis=2)
+
+
 def _joint_features(sizes: Sequence[int]) -> list[list[int]]:
     """Groups of features that take one pass over the rows each."""
     groups: list[list[int]] = []

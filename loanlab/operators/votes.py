@@ -13,6 +13,7 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, GBTClassi
 from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
+from loanlab.frames import unstacked
 from loanlab.operators.features import BINNED_OFFSET, Encoding
 from loanlab.operators.histograms import Split, leaves_of
 from loanlab.workspace import new_folder, ship_library
@@ -56,10 +57,10 @@ def approval_probability(spark: SparkSession, model: Model, encoding: Encoding)
 
     trees = [(shape(nodes, 0), leaf_votes(tree, nodes)) for tree, nodes in sorted(saved_nodes(spark, model).items())]
 
-    def score(*columns: pa.Array) -> pa.Array:
-        bins = np.stack([column.to_numpy().astype(bin_type) for column in columns])
+    def score(rows: pa.Array) -> pa.Array:
+        bins = unstacked(rows).astype(bin_type, order="C")
         totals = sum(votes.take(leaves_of(bins, splits), axis=1) for splits, votes in trees)
         return pa.array(1 / (1 + np.exp(-2 * totals[0])) if boosting_weights else totals[1] / totals.sum(axis=0))
 
     ship_library(spark)
-    return F.arrow_udf(score, "double")(*encoding.bin_counts)
+    return F.arrow_udf(score, "double")(F.array(*(F.col(name).cast("int") for name in encoding.bin_counts)))
