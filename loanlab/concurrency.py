@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Generic, TypeVar
 
@@ -60,6 +61,37 @@ class SharedContext(Generic[Item]):
                 self._opened.close()
 
 
+class SharedAction(Generic[Item, Result]):
+    """An action on several items that threads call with one item each.
+
+    Runs take turns. Each waits ``patience`` seconds before it starts, and serves all calls made until then.
+    """
+
+    def __init__(self, action: Callable[[Sequence[Item]], Sequence[Result]], patience: float):
+        self._action, self._patience = action, patience
+        self._joining, self._running = threading.Lock(), threading.Lock()
+        self._next: tuple[list[Item], Future] = [], Future()
+
+    def __call__(self, item: Item) -> Result:
+        with self._joining:
+            items, results = self._next
+            place = len(items)
+            items.append(item)
+        if place == 0:
+            try:
+                results.set_result(self._run(items))
+            except BaseException as error:
+                results.set_exception(error)
+        return results.result()[place]
+
+    def _run(self, items: Sequence[Item]) -> Sequence[Result]:
+        with self._running:
+            time.sleep(self._patience)
+            with self._joining:
+                self._next = [], Future()
+            return self._action(items)
+
+
 def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``action`` of every item, in order.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 import numpy as np
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from loanlab.errors import MissingColumnsError
 
+_BATCH_BYTES, _UNLIMITED = "spark.sql.execution.arrow.maxBytesPerBatch", str(2**31 - 1)
+
 
 def require_columns(rows: DataFrame, needed: Iterable[str]) -> DataFrame:
     """``rows``, after checking before any work starts that it has all ``needed`` columns."""
@@ -36,6 +39,22 @@ def unstacked(arrays: pa.Array) -> np.ndarray:
     return arrays.flatten().to_numpy().reshape(len(arrays), -1).T
 
 
+@contextmanager
+def narrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Let this thread's jobs cut their Arrow batches by row count alone, which is safe for rows of a few numbers.
+
+    Under a limit in bytes Spark measures the batch after every row, and that costs more than writing such a row.
+    Other threads keep the limit, and so does a session that sets one.
+    """
+    context = spark.sparkContext
+    before = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, _UNLIMITED)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, before)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

@@ -21,6 +21,8 @@ from loanlab.workspace import materialize, stored
 # Up to this many values, indexes and one-hot blocks are looked up in constants of the plan. A column with more is
 # *wide*: its values stay in a table and are looked up by a join.
 INLINE_VALUES = 256
+# Up to this many, comparing with each in turn is no more code than a search, and the JVM compiles it sooner.
+_COMPARED_VALUES = 8
 
 
 class Dictionary(NamedTuple):
@@ -129,10 +131,16 @@ def index_in(column: str, values: Sequence[str], if_null: str | None = None) ->
 
     Null stands for the value ``if_null``, by default for an unknown one.
     """
-    position = F.array_position(array_literal(values, "string"), F.expr(f"string(`{column}`)"))
+    text, null_index = F.expr(f"string(`{column}`)"), [*values, None].index(if_null)
+    if len(values) <= _COMPARED_VALUES:
+        index = F.when(text.isNull(), null_index)
+        for place, value in enumerate(values):
+            index = index.when(text == value, place)
+        return index.otherwise(len(values))
+    position = F.array_position(array_literal(values, "string"), text)
     # Positions count from 1, and "not found" is 0, which wraps around to the end.
     index = F.pmod(position - 1, len(values) + 1).cast("int")
-    return F.coalesce(index, F.lit([*values, None].index(if_null)))
+    return F.coalesce(index, F.lit(null_index))
 
 
 def one_hot(index: Column, size: int, height: Column | Sequence[float] | float = 1.0, unset: float = 0.0) -> Column:

@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from loanlab.frames import unstacked
+from loanlab.functions.digits import as_number, as_numbers, digit_columns, digit_lines, fit_one_number
 from loanlab.workspace import ship_library
 
+# A column that holds several others as the digits of one number.
+KEY = "_key"
+
 _COPIES_PER_PART = 256
 _PARTS_PER_PARTITION = 8
 # The rows that a task counts at a time before it sends them on.
 _ROWS_AT_A_TIME = 250_000
 
+_PLACES = 2**63
+# Multiplying by an odd number scatters keys over the places, and can be undone.
+_SCATTER = 0x4F1BBCDCBFA53E0B
+_UNSCATTER = pow(_SCATTER, -1, _PLACES)
+
 
 def deal_counted(rows: DataFrame, partitions: int, sizes: Mapping[str, int] | None = None) -> DataFrame:
     """The distinct rows, each with a ``weight`` of copies and a pseudo-random ``place`` by which they are arranged.
@@ -28,51 +36,74 @@ def deal_counted(rows: DataFrame, partitions: int, sizes: Mapping[str, int] | No
 
     If all columns hold whole numbers from 0 to below their ``sizes``, naming those makes the counting cheaper.
     """
-    count, parts, part = F.col("count"), F.col("_parts"), F.col("_part")
-    return (
-        _counted(rows, sizes)
-        .withColumn("_parts", F.least(F.ceil(count / _COPIES_PER_PART), F.lit(_PARTS_PER_PARTITION * partitions)))
-        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .select(
-            *rows.columns,
-            F.expr("(`count` + _part) div _parts").alias("weight"),
-            # A hash passes over nulls, so it is told where they are.
-            F.xxhash64(part, *rows.columns, *map(F.isnull, rows.columns)).alias("place"),
-        )
-        .repartition(partitions, "place")
-        .sortWithinPartitions("place")
-    )
+    if sizes is None or not fit_one_number(sizes):
+        return _dealt(rows.groupBy(*rows.columns).count(), rows.columns, rows.columns, partitions)
+    sizes = {name: sizes[name] for name in rows.columns}
+    return deal_keys(rows.groupBy(as_number(sizes).alias(KEY)).count(), partitions, sizes, dict(rows.dtypes))
+
+
+def deal_keys(counts: DataFrame, partitions: int, sizes: Mapping[str, int], kinds: Mapping[str, str]) -> DataFrame:
+    """:func:`deal_counted` from the ``count`` of each ``KEY``, whose digits are columns of these sizes and types."""
+    columns = digit_columns(KEY, sizes, kinds)
+    return _dealt(counts.select("*", *columns), list(sizes), [KEY], partitions).select(*columns, "weight", "place")
 
 
 def map_counted(
-    rows: DataFrame, partitions: int, convert: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+    rows: DataFrame,
+    partitions: int,
+    convert: Callable[[pa.Table], Iterator[pa.RecordBatch]],
+    schema: str,
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """``convert`` of each partition of the distinct rows, whose columns are finite doubles or ``smallint``s.
 
     Rows and weights are those of :func:`deal_counted`, and they too are arranged by their content alone. Where few
     rows are equal this is much cheaper: they are shuffled once instead of twice, and in slices instead of one by one.
-    """
-    kinds = {name: {"double": np.float64, "smallint": np.int16}[kind] for name, kind in rows.dtypes}
+    Columns whose ``sizes`` are named travel as one number.
 
-    def to_columns(batch: pa.RecordBatch) -> pa.RecordBatch:
-        columns = {name: line.astype(kinds[name]) for name, line in zip(kinds, unstacked(batch["row"]), strict=True)}
-        return pa.record_batch(columns | {"place": batch["place"], "weight": np.ones(len(batch), np.int64)})
+    A column ``KEY`` is no part of the row. Its values are counted on their own, in the same scan and shuffle, and
+    :func:`split_off_keys` takes the result apart.
+    """
+    sizes, has_keys = sizes or {}, KEY in rows.columns
+    kinds = {name: {"double": np.float64, "smallint": np.int16}[kind] for name, kind in rows.drop(KEY).dtypes}
+    singles = [name for name in kinds if name not in sizes]
+    numbers = [number.cast("double") for number in (*map(F.col, singles), *as_numbers(sizes))]
+    row_type, key_type = _record_type(len(numbers)), _record_type(0)
+    result = StructType.fromDDL(f"{schema}, _keys array<bigint>, _counts array<bigint>" if has_keys else schema)
+    fields = to_arrow_schema(result)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in map(_merged, _gathered(map(to_columns, batches))):
-            targets = table["place"].to_numpy().view(np.uint64) // -(-(2**63) // partitions)
-            used, starts = np.unique(targets, return_index=True)
-            slices = [_to_bytes(table[start:end]) for start, end in pairwise([*starts, len(table)])]
-            yield pa.record_batch({"target": used.astype(np.int32), "rows": slices})
+        for batch in _gathered(batches):
+            own = _records(batch["place"].to_numpy(), row_type)
+            own["row"] = batch["row"].flatten().to_numpy().reshape(len(batch), -1)
+            keys = _records(_times(batch[KEY].to_numpy(), _SCATTER) if has_keys else [], key_type)
+            yield _slices({"rows": _merged(own), "keys": _merged(keys)}, partitions)
+
+    def to_table(records: np.ndarray) -> pa.Table:
+        lines = records["row"].T
+        columns = dict(zip(singles, lines, strict=False)) | digit_lines(lines[len(singles) :], sizes)
+        typed = {name: columns[name].astype(kind) for name, kind in kinds.items()}
+        return pa.table(typed | {"weight": records["weight"].copy()})
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if slices := [pa.ipc.open_stream(own.as_buffer()).read_all() for batch in batches for own in batch["rows"]]:
-            yield from convert(_in_parts(_merged(pa.concat_tables(slices)).drop_columns("place"), partitions))
+        slices = list(batches)
+        if len(own := _merged(_joined(slices, "rows", row_type))):
+            yield from (_padded(batch, fields) for batch in convert(to_table(_in_parts(own, partitions))))
+        if len(keys := _merged(_joined(slices, "keys", key_type))):
+            counted = {"_keys": [_times(keys["place"], _UNSCATTER)], "_counts": [keys["weight"].copy()]}
+            yield _padded(pa.record_batch(counted), fields)
 
     ship_library(rows.sparkSession)
-    placed = rows.select(F.array(*kinds).alias("row"), F.shiftrightunsigned(F.xxhash64(*kinds), 1).alias("place"))
-    sent = placed.mapInArrow(send, "target int, rows binary")
-    return sent.repartitionById(partitions, "target").mapInArrow(receive, schema)
+    place = F.shiftrightunsigned(F.xxhash64(*kinds), 1)
+    placed = rows.select(F.array(*numbers).alias("row"), place.alias("place"), *([KEY] if has_keys else []))
+    sent = placed.mapInArrow(send, "target int, rows binary, keys binary")
+    return sent.repartitionById(partitions, "target").mapInArrow(receive, result)
+
+
+def split_off_keys(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From a stored result of :func:`map_counted`: the converted rows, and the ``count`` of each ``KEY``."""
+    counts = mapped.select(F.inline(F.arrays_zip("_keys", "_counts")).alias(KEY, "count"))
+    return mapped.where(F.isnull("_keys")).drop("_keys", "_counts"), counts
 
 
 def single_copies(dealt: DataFrame) -> DataFrame:
@@ -80,53 +111,96 @@ def single_copies(dealt: DataFrame) -> DataFrame:
     return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), "weight"))).withColumn("weight", F.lit(1))
 
 
-def _counted(rows: DataFrame, sizes: Mapping[str, int] | None) -> DataFrame:
-    """The ``count`` of each distinct row. Columns that fit into one number are hashed and shuffled as that number."""
-    if sizes is None or math.prod(sizes.values()) >= 2**63:
-        return rows.groupBy(*rows.columns).count()
-    digits, columns, unit = [], [], 1
-    for name, kind in rows.dtypes:
-        digits.append(f"bigint(`{name}`) * {unit}L")
-        columns.append(f"CAST(_key div {unit}L % {sizes[name]} AS {kind}) AS `{name}`")
-        unit *= sizes[name]
-    return rows.groupBy(F.expr(" + ".join(digits)).alias("_key")).count().selectExpr(*columns, "count")
+def _dealt(counts: DataFrame, columns: Sequence[str], kept: Sequence[str], partitions: int) -> DataFrame:
+    """The parts of rows with a ``count``, arranged by their ``columns``. Only those ``kept`` are shuffled."""
+    count, parts, part = F.col("count"), F.col("_parts"), F.col("_part")
+    return (
+        counts.withColumn("_parts", F.least(F.ceil(count / _COPIES_PER_PART), F.lit(_PARTS_PER_PARTITION * partitions)))
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), parts - 1)))
+        .select(
+            *kept,
+            F.expr("(`count` + _part) div _parts").alias("weight"),
+            # A hash passes over nulls, so it is told where they are.
+            F.xxhash64(part, *columns, *map(F.isnull, columns)).alias("place"),
+        )
+        .repartition(partitions, "place")
+        .sortWithinPartitions("place")
+    )
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting, size = [], 0
     for batch in batches:
         waiting.append(batch)
         size += len(batch)
         if size >= _ROWS_AT_A_TIME:
-            yield pa.Table.from_batches(waiting)
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
             waiting, size = [], 0
     if size:
-        yield pa.Table.from_batches(waiting)
+        yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
+
+
+def _record_type(width: int) -> np.dtype:
+    """A counted row in one piece, so that sorting moves it once and a slice of such rows is a slice of bytes."""
+    return np.dtype([("place", np.int64), ("weight", np.int64), ("row", np.float64, (width,))])
+
+
+def _records(places: Sequence[int], kind: np.dtype) -> np.ndarray:
+    records = np.empty(len(places), kind)
+    records["place"], records["weight"] = places, 1
+    return records
 
 
-def _merged(table: pa.Table) -> pa.Table:
-    """The rows in the order of their ``place``, with the weights of equal ones added up."""
-    order = np.argsort(table["place"].to_numpy())
-    columns = {name: table[name].to_numpy().take(order) for name in table.column_names}
-    weights = columns.pop("weight")
-    starts = np.flatnonzero(np.append(True, np.any([own[1:] != own[:-1] for own in columns.values()], axis=0)))
-    distinct = {name: own.take(starts) for name, own in columns.items()}
-    return pa.table(distinct | {"weight": np.add.reduceat(weights, starts)})
+def _times(values: np.ndarray, factor: int) -> np.ndarray:
+    return ((values.view(np.uint64) * factor) & (_PLACES - 1)).view(np.int64)
 
 
-def _in_parts(table: pa.Table, partitions: int) -> pa.Table:
+def _merged(records: np.ndarray) -> np.ndarray:
+    """The records in the order of their ``place``, with the weights of equal ones added up."""
+    if not len(records):
+        return records
+    places = records["place"].copy()
+    order = np.argsort(places)
+    is_new = np.diff(places.take(order), prepend=-1) != 0
+    tied = np.flatnonzero(~is_new)
+    is_new[tied] = (records.take(order[tied])["row"] != records.take(order[tied - 1])["row"]).any(axis=1)
+    starts = np.flatnonzero(is_new)
+    distinct = records.take(order.take(starts))
+    distinct["weight"] = np.add.reduceat(records["weight"].take(order), starts)
+    return distinct
+
+
+def _slices(ordered: Mapping[str, np.ndarray], partitions: int) -> pa.RecordBatch:
+    """A row per ``target`` partition that gets any records, with the bytes of those of each kind."""
+    firsts = np.array([target * -(-_PLACES // partitions) for target in range(partitions)])
+    columns, is_used = {"target": np.arange(partitions, dtype=np.int32)}, np.zeros(partitions, bool)
+    for name, records in ordered.items():
+        bounds = np.append(np.searchsorted(records["place"], firsts), len(records))
+        buffers = [None, pa.py_buffer(bounds * records.itemsize), pa.py_buffer(records.view(np.uint8))]
+        columns[name] = pa.Array.from_buffers(pa.large_binary(), partitions, buffers).cast(pa.binary())
+        is_used |= np.diff(bounds) > 0
+    batch = pa.record_batch(columns)
+    return batch if is_used.all() else batch.filter(is_used)
+
+
+def _joined(slices: Sequence[pa.RecordBatch], name: str, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(own.as_buffer() for batch in slices for own in batch[name]), kind)
+
+
+def _padded(batch: pa.RecordBatch, fields: pa.Schema) -> pa.RecordBatch:
+    """The batch with nulls in those ``fields`` that it lacks."""
+    nulls = {field.name: pa.nulls(len(batch), field.type) for field in fields}
+    return pa.record_batch(nulls | dict(zip(batch.schema.names, batch.columns, strict=True)))
+
+
+def _in_parts(records: np.ndarray, partitions: int) -> np.ndarray:
     """Counted rows, the frequent ones divided as :func:`deal_counted` divides them."""
-    counts = table["weight"].to_numpy()
+    counts = records["weight"].copy()
     parts = np.minimum(-(-counts // _COPIES_PER_PART), _PARTS_PER_PARTITION * partitions)
     if parts.max() == 1:
-        return table
-    row = np.repeat(np.arange(len(table)), parts)
+        return records
+    row = np.repeat(np.arange(len(records)), parts)
     part = np.arange(len(row)) - (np.cumsum(parts) - parts)[row]
-    return table.drop_columns("weight").take(row).append_column("weight", pa.array((counts[row] + part) // parts[row]))
-
-
-def _to_bytes(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
+    divided = records.take(row)
+    divided["weight"] = (counts[row] + part) // parts[row]
+    return divided

@@ -35,6 +35,7 @@ from loanlab.settings import DEFAULTS, Settings
 
 # Prefix of the columns that FeatureEncoder.prepare adds.
 PREPARED = "_prepared_"
+_BIN = "_bin_"
 _HEIGHT = "_height_"
 _FILLED = "_filled_"
 
@@ -113,6 +114,12 @@ class Encoding(NamedTuple):
         """How many values each prepared column takes if there are ``edges``. A category's last is for unknown ones."""
         return {PREPARED + name: len(self.edges.get(name, own)) + 1 for name, own in self.places.items()}
 
+    @property
+    def added_bin_counts(self) -> dict[str, int]:
+        """``bin_counts`` under the names that the columns have if another encoder prepared them with these edges."""
+        names = [*(_BIN + name for name in self.numbers), *(PREPARED + category for category in self.modes)]
+        return dict(zip(names, self.bin_counts.values(), strict=True))
+
     @property
     def width(self) -> int:
         """The length of the vector."""
@@ -186,8 +193,11 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
         edges = bin_edges(self._plain_numbers(rows), self.encoding.numbers, bins)
         return self.of(self.encoding._replace(scaled=False, edges=edges), self.wide_values)
 
-    def prepare(self, rows: DataFrame) -> DataFrame:
-        """Add a ``PREPARED`` column per feature: the content of a number's slot, or a category's index."""
+    def prepare(self, rows: DataFrame, edges: Mapping[str, Sequence[float]] | None = None) -> DataFrame:
+        """Add a ``PREPARED`` column per feature: the content of a number's slot, or a category's index.
+
+        Given the ``edges`` of an encoding with the same fills and categories, its bins are added as well.
+        """
         encoding = self.encoding
         require_columns(rows, encoding.inputs)
         indexes = {}
@@ -200,7 +210,7 @@ class FeatureEncoder(Model, DefaultParamsReadable, DefaultParamsWritable):
             else:
                 values = [slot.value for slot in encoding.slots_of(category)]
                 indexes[PREPARED + category] = index_in(category, values, if_null=mode)
-        return _with_prepared_numbers(rows, encoding).withColumns(indexes)
+        return _with_prepared_numbers(rows, encoding, edges).withColumns(indexes)
 
     def slot_array(self) -> Column:
         """The vector of a prepared row, as an ``array<double>``."""
@@ -351,17 +361,21 @@ def checked_features() -> Column:
     return F.when(extremes_finite & no_nulls, F.col("features")).otherwise(failure)
 
 
-def _with_prepared_numbers(rows: DataFrame, encoding: Encoding) -> DataFrame:
+def _with_prepared_numbers(
+    rows: DataFrame, encoding: Encoding, added_edges: Mapping[str, Sequence[float]] | None = None
+) -> DataFrame:
     filled = {_FILLED + name: finite(name, mean) for name, mean in encoding.means.items()}
     derived = {_FILLED + name: value for name, value in income_features(_FILLED).items() if name in encoding.numbers}
-    prepared = {}
+    prepared, edges = {}, {PREPARED + name: cuts for name, cuts in (encoding.edges or {}).items()}
     for slot in encoding.slots[: len(encoding.numbers)]:
         source = _FILLED + slot.feature
         # Filled inputs are finite, but their sum or ratio can still overflow.
         value = finite(source, 0.0) if source in derived else F.col(source)
         prepared[PREPARED + slot.feature] = F.lit(slot.scale(value)) if encoding.scaled else value
+        if added_edges:
+            prepared[_BIN + slot.feature], edges[_BIN + slot.feature] = value, added_edges[slot.feature]
     rows = rows.withColumns(filled).withColumns(derived).withColumns(prepared).drop(*filled, *derived)
-    return to_bins(rows, {PREPARED + name: cuts for name, cuts in encoding.edges.items()}) if encoding.edges else rows
+    return to_bins(rows, edges) if edges else rows
 
 
 def _number_slots(rows: DataFrame, numbers: Sequence[str]) -> list[Slot]:

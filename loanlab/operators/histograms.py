@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanlab.frames import unstacked
+from loanlab.functions.digits import as_numbers, digit_lines
 from loanlab.workspace import ship_library
 
 # Features are summed together as long as their bins combine in no more ways than this.
@@ -48,21 +49,20 @@ class Split(NamedTuple):
 
 def pack_blocks(dealt: DataFrame, sizes: dict[str, int]) -> DataFrame:
     """A row per block of a result of ``deal_counted`` with a 0/1 ``label``, given how many bins each feature has."""
-    bin_type = np.min_scalar_type(max(sizes.values()))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrived = (unstacked(batch["row"]) for batch in batches)
-        if not (parts := [(lines[:3].copy(), lines[3:].astype(bin_type, order="C")) for lines in arrived]):
+        if not (arrived := [unstacked(batch["row"]) for batch in batches]):
             return
-        (labels, places, weights), bins = (np.concatenate(own, axis=1) for own in zip(*parts, strict=True))
+        labels, places, weights, *numbers = np.concatenate(arrived, axis=1)
+        bins = np.stack(list(digit_lines(numbers, sizes).values()))
         for label in np.unique(labels):
             own = labels == label
-            content = {"bins": bins[:, own].tobytes(), "weights": weights[own].astype(float).tobytes()}
+            content = {"bins": bins.compress(own, axis=1).tobytes(), "weights": weights[own].astype(float).tobytes()}
             header = {"key": int(places[own][0]), "label": int(label), "size": int(own.sum())}
             yield pa.RecordBatch.from_pylist([header | content])
 
     ship_library(dealt.sparkSession)
-    row = F.array(*(dealt[name].cast("long") for name in ("label", "place", "weight", *sizes))).alias("row")
+    row = F.array(*(dealt[name].cast("long") for name in ("label", "place", "weight")), *as_numbers(sizes)).alias("row")
     return dealt.select(row).mapInArrow(pack, "key bigint, label bigint, size bigint, bins binary, weights binary")
 
 

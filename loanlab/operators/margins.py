@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from functools import partial
 from typing import NamedTuple
@@ -23,6 +23,7 @@ from pyspark.ml import classification as ml
 from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from loanlab.concurrency import SharedAction
 from loanlab.operators import descent
 from loanlab.operators.copies import map_counted
 from loanlab.operators.ensembles import as_model
@@ -36,6 +37,8 @@ _LEAST_TASK_ROWS, _MOST_TASK_ROWS = 1_000_000, 5_000_000
 # How far the centred weights may move before the rows near the hinge are picked again, and the step below which
 # picking them pays. Neither changes the loss.
 _REACH, _SHORT_STEP = 0.03, 0.01
+# The seconds that a pass over all rows waits for another fit to choose its next weights and join it.
+_PATIENCE = 0.01
 _CACHE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # From the slots' weights and the intercept, to the loss of all rows and its slope by each of them.
@@ -43,13 +46,21 @@ Sums = Callable[[np.ndarray], np.ndarray]
 
 
 class Cached(NamedTuple):
-    """Packed rows in the executors' memory, with the weight of the ``approved`` and the sum of all squared weights."""
+    """Packed rows in the executors' memory, with the weight of the ``approved`` and the sum of all squared weights.
+
+    Handing the rows to Python costs more than a loss does, so fits that ask for their ``sums`` together share a pass.
+    """
 
     spark: SparkSession
     blocks: RDD[Runs]
+    sums: SharedAction[tuple[Loss, np.ndarray], np.ndarray]
     approved: float
     squares: float
 
+    def sums_of(self, loss: Loss) -> Sums:
+        """One fit's passes over all rows."""
+        return lambda line: self.sums((loss, line))
+
 
 class _HingeSums:
     """The exact hinge loss and slopes of all rows, which once the steps are short takes a pass over few of them.
@@ -58,7 +69,8 @@ class _HingeSums:
     the weights there, so it is summed once, at the anchor. Weights out of reach get a pass over all rows.
     """
 
-    def __init__(self, blocks: RDD[Runs], encoding: Encoding):
+    def __init__(self, blocks: RDD[Runs], encoding: Encoding, full_pass: Sums | None = None):
+        self.full_pass = full_pass or (lambda line: _sums(blocks, [(hinge_loss, line)])[0])
         self.blocks, self.means, self.n_numbers = blocks, _means(encoding), len(encoding.numbers)
         self.previous = self.anchor = None
         self.held: list[RDD] = []
@@ -67,7 +79,7 @@ class _HingeSums:
         step, self.previous = self._distance(line, self.previous), line
         if not self._distance(line, self.anchor) < _REACH:
             if not step < _SHORT_STEP:
-                return _sums(self.blocks, hinge_loss, line)
+                return self.full_pass(line)
             self._anchor_at(line)
         return _total(self.held[-1], partial(hinge_sums_near, self.anchor, line))
 
@@ -79,7 +91,7 @@ class _HingeSums:
         self.close()
         divided = self.blocks.map(partial(divide_at_hinge, line, _REACH, self.means, self.n_numbers))
         self.anchor, self.held = line, [divided.persist(_CACHE)]
-        tasks = 1 + divided.map(lambda parts: len(parts[1].weights)).sum() // _LEAST_TASK_ROWS
+        tasks = _tasks(divided.map(lambda parts: len(parts[1].weights)).sum(), divided.context.defaultParallelism)
         if tasks <= divided.getNumPartitions() // 2:
             self.held.append(divided.coalesce(tasks).persist(_CACHE))
 
@@ -91,31 +103,33 @@ class _HingeSums:
 
 
 def pack(prepared: DataFrame, encoding: Encoding, partitions: int) -> DataFrame:
-    """The pickled ``runs`` of prepared rows with a ``label``, for a scaled encoding without wide categories."""
+    """The pickled ``runs`` of prepared rows with a ``label``, for a scaled encoding without wide categories.
+
+    A key column is counted along, as by :func:`map_counted`.
+    """
 
     def pack_partition(table: pa.Table) -> Iterator[pa.RecordBatch]:
         for label in table["label"].unique().to_pylist():
             for runs in _to_runs(table.filter(pc.equal(table["label"], label)), 1 if label else -1, encoding).cut():
                 yield pa.RecordBatch.from_pylist([{"runs": pickle.dumps(runs)}])
 
-    indexes = ["label", *(PREPARED + category for category in encoding.modes)]
-    narrow = prepared.withColumns({name: prepared[name].cast("smallint") for name in indexes})
-    return map_counted(narrow, partitions, pack_partition, "runs binary")
+    sizes = {"label": 2} | {PREPARED + category: len(encoding.slots_of(category)) + 1 for category in encoding.modes}
+    narrow = prepared.withColumns({name: prepared[name].cast("smallint") for name in sizes})
+    return map_counted(narrow, partitions, pack_partition, "runs binary", sizes)
 
 
 @contextmanager
 def cached(packed: DataFrame, encoding: Encoding) -> Iterator[Cached]:
     """A result of :func:`pack`, as the fits take it."""
-    cores = packed.sparkSession.sparkContext.defaultParallelism
-    waves = math.ceil(encoding.n_rows / (cores * _MOST_TASK_ROWS))
-    tasks = min(waves * cores, math.ceil(encoding.n_rows / _LEAST_TASK_ROWS))
+    tasks = _tasks(encoding.n_rows, packed.sparkSession.sparkContext.defaultParallelism)
     blocks = packed.coalesce(tasks).rdd.map(lambda row: pickle.loads(row.runs)).persist(_CACHE)
 
     def weigh(runs: Runs) -> np.ndarray:
         return np.array([float(runs.weights.sum()) * (runs.sign > 0), np.square(runs.weights, dtype=float).sum()])
 
     try:
-        yield Cached(packed.sparkSession, blocks, *_total(blocks, weigh))
+        sums = SharedAction(partial(_sums, blocks), _PATIENCE)
+        yield Cached(packed.sparkSession, blocks, sums, *_total(blocks, weigh))
     finally:
         blocks.unpersist()
 
@@ -124,8 +138,7 @@ def fit_logistic(rows: Cached, encoding: Encoding, estimator: Estimator) -> Mode
     """The logistic regression that ``estimator`` describes."""
     if 0 < rows.approved < encoding.n_rows:
         log_odds = math.log(rows.approved / (encoding.n_rows - rows.approved))
-        sums = partial(_sums, rows.blocks, log_loss)
-        weights, intercept = _fit(rows, encoding, estimator, sums, descent.smooth_step, log_odds)
+        weights, intercept = _fit(rows, encoding, estimator, rows.sums_of(log_loss), descent.smooth_step, log_odds)
     else:
         weights, intercept = np.zeros(encoding.width), math.inf if rows.approved else -math.inf
     row = Row(
@@ -143,7 +156,7 @@ def fit_logistic(rows: Cached, encoding: Encoding, estimator: Estimator) -> Mode
 
 def fit_svm(rows: Cached, encoding: Encoding, estimator: Estimator) -> Model:
     """The support vector machine that ``estimator`` describes."""
-    with closing(_HingeSums(rows.blocks, encoding)) as sums:
+    with closing(_HingeSums(rows.blocks, encoding, rows.sums_of(hinge_loss))) as sums:
         weights, intercept = _fit(rows, encoding, estimator, sums, descent.kinked_step, 0.0)
     spark = rows.spark
     data = spark.createDataFrame([Row(coefficients=Vectors.dense(weights), intercept=intercept)])
@@ -169,6 +182,12 @@ def _fit(
     return uncentred(descent.minimize(measure, start, step, estimator.getMaxIter(), estimator.getTol()))
 
 
+def _tasks(n_rows: int, cores: int) -> int:
+    """Whole waves of tasks, and as few as hold the rows; less than one wave if the rows are not worth it."""
+    waves = math.ceil(n_rows / (cores * _MOST_TASK_ROWS))
+    return max(min(waves * cores, math.ceil(n_rows / _LEAST_TASK_ROWS)), 1)
+
+
 def _means(encoding: Encoding) -> np.ndarray:
     return np.array([slot.scale(slot.mean) for slot in encoding.slots])
 
@@ -178,13 +197,18 @@ def _total(blocks: RDD[Runs], summarize: Callable[[Runs], np.ndarray]) -> np.nda
     return np.sort(blocks.map(summarize).collect(), axis=0).sum(axis=0)
 
 
-def _sums(blocks: RDD[Runs], loss: Loss, line: np.ndarray) -> np.ndarray:
-    return _total(blocks, partial(loss_and_slopes, loss, line))
+def _sums(blocks: RDD[Runs], wanted: Sequence[tuple[Loss, np.ndarray]]) -> np.ndarray:
+    return _total(blocks, lambda runs: np.array([loss_and_slopes(loss, line, runs) for loss, line in wanted]))
+
+
+def _is_varied(values: pa.Array) -> bool:
+    """Whether there are more than ``_FEW_VALUES`` different ones, which the first rows mostly show."""
+    return any(len(own.unique()) > _FEW_VALUES for own in (values[: 8 * _FEW_VALUES], values))
 
 
 def _to_runs(table: pa.Table, sign: int, encoding: Encoding) -> Runs:
     columns = {feature: table[PREPARED + feature].combine_chunks() for feature in encoding.features}
-    varied = [name for name in encoding.numbers if len(columns[name].unique()) > _FEW_VALUES]
+    varied = [name for name in encoding.numbers if _is_varied(columns[name])]
     shared = [feature for feature in columns if feature not in varied]
     codes = np.zeros((len(shared) or 1, len(table)), np.uint16)
     for line, feature in enumerate(shared):

@@ -5,6 +5,8 @@ once, with their count as weight. A tree sees only which of a few bins a number
 many applications there are. MLlib's forest needs a row per application, because its bootstrap draws whole rows, so
 the tree models of a large table are grown by :mod:`loanlab.operators.ensembles`. A linear model tells nearly all rows
 apart, so those of a large table are packed tightly and fitted by :mod:`loanlab.operators.margins`.
+
+Both kinds of model share one scan of a large table to count its training rows, and one to score its cases.
 """
 
 from __future__ import annotations
@@ -28,11 +30,12 @@ from pyspark.sql import functions as F
 
 from loanlab.concurrency import RowAllowance, SharedContext, costly_tasks, map_concurrently
 from loanlab.errors import MixedModelsError, TrainingError
-from loanlab.frames import require_columns, union_all
+from loanlab.frames import narrow_batches, require_columns, union_all
+from loanlab.functions.digits import as_number, fit_one_number
 from loanlab.functions.loans import is_labelled, label
 from loanlab.functions.numbers import probability
 from loanlab.operators import ensembles, margins
-from loanlab.operators.copies import deal_counted, single_copies
+from loanlab.operators.copies import KEY, deal_counted, deal_keys, single_copies, split_off_keys
 from loanlab.operators.features import Encoding, FeatureEncoder, FeaturePreparation
 from loanlab.operators.histograms import pack_blocks
 from loanlab.operators.votes import approval_probability
@@ -133,6 +136,12 @@ class TrainedModels:
     def cases(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """:meth:`score` of the decided rows with their ``label``, as the metrics take them."""
         decided = rows.where(is_labelled()).withColumn("label", label())
+        if not rows.isStreaming and (pair := _sharing_a_scan([encoder for encoder, _ in self._families()])):
+            scaling, binning = pair
+            models = {name: fit.classifier for name, fit in self.fits.items()}
+            prepared = scaling.prepare(decided, binning.encoding.edges)
+            scored = _with_batch_scores(prepared, binning.encoding, models, binning.encoding.added_bin_counts)
+            return _verdicts(scored, scaling, models, [*keep, "label"])
 
         def family_cases(encoder: FeatureEncoder, models: Mapping[str, Model]) -> DataFrame:
             if keep or encoder.encoding.edges is None:
@@ -143,7 +152,7 @@ class TrainedModels:
         return union_all(family_cases(*family) for family in self._families())
 
     def _families(self) -> list[tuple[FeatureEncoder, dict[str, Model]]]:
-        # Models with the same encoder share a pass. One pass for all would be more code than the JVM will compile.
+        # Models with the same encoder share a pass. Row by row, one for all would be more code than the JVM compiles.
         by_encoder = defaultdict(dict)
         for name, (encoder, model) in self.fits.items():
             by_encoder[encoder][name] = model
@@ -157,24 +166,29 @@ class TrainingSet:
     model depends on neither the file layout nor the size of the cluster. The set lies in the shared folder, with one
     column per feature however many slots there are, and a lost executor's part comes back from there as it was.
     If it ``is_packed``, its ``rows`` are whole blocks of them.
+
+    Given its part of :func:`_count_together` as ``counted``, the set does not read the decided rows itself.
     """
 
-    def __init__(self, decided: DataFrame, encoder: FeatureEncoder):
+    def __init__(self, decided: DataFrame, encoder: FeatureEncoder, counted: DataFrame | None = None):
         self.encoder = encoder
         encoding = encoder.encoding
-        family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
         prepared = encoder.prepare(decided).select(label().cast("double").alias("label"), *encoding.prepared)
-        partitions = max(self._tasks(name, encoding.n_rows) for name in family)
-        self.is_packed = encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_LINEAR_ROWS
+        partitions, sizes = _partitions(encoding), _column_sizes(encoding)
+        self.is_packed = encoding.scaled and _is_packable(encoding)
         if self.is_packed:
-            self._dealt = margins.pack(prepared, encoding, partitions)
+            self._dealt = _packed(prepared, encoding) if counted is None else counted
+        elif counted is None:
+            self._dealt = deal_counted(prepared, partitions, sizes)
         else:
-            self._dealt = deal_counted(prepared, partitions, _column_sizes(encoding))
+            self._dealt = deal_keys(counted, partitions, sizes, dict(prepared.dtypes))
         self._rows = self._size = self._blocks = None
         self._writing = threading.RLock()
         self._cache_limit = CACHED_ROWS_PER_CORE * decided.sparkSession.sparkContext.defaultParallelism
         self._runs = SharedContext(self._cached_runs)
-        if not encoding.scaled and not encoding.wide and encoding.n_rows > MLLIB_TREE_ROWS:
+        if self.is_packed:
+            self._rows = self._dealt
+        elif _is_packable(encoding):
             self._tree_blocks()
         else:
             self._rows = self._dealt = materialize(self._dealt)
@@ -209,7 +223,7 @@ class TrainingSet:
         if name == "random_forest":
             rows = single_copies(self.rows)
         else:
-            rows = self.rows.coalesce(self._tasks(name, self.size))
+            rows = self.rows.coalesce(_tasks(name, self.size, encoding))
         vectors = rows.select(self.encoder.vector().alias("features"), "label", F.col("weight").cast("double"))
         # Told of two classes and shown only one, a logistic regression approves everyone, even after all rejections.
         if name != "logistic_regression":
@@ -234,17 +248,11 @@ class TrainingSet:
         """The rows as the growers take them, packed once for all tree models; and how many they are."""
         with self._writing:
             if self._blocks is None:
-                blocks = materialize(pack_blocks(self._dealt, self.encoder.encoding.bin_counts))
+                with narrow_batches(self._dealt.sparkSession):
+                    blocks = materialize(pack_blocks(self._dealt, self.encoder.encoding.bin_counts))
                 self._blocks = blocks, blocks.agg(F.sum("size")).first()[0]
             return self._blocks
 
-    def _tasks(self, name: str, size: int) -> int:
-        """A power of two, so that partitions merge evenly into tasks."""
-        encoding = self.encoder.encoding
-        worthwhile = math.sqrt(size / _ROWS_WORTH_A_TASK[name])
-        needed = size * (len(encoding.features) if encoding.is_sparse else encoding.width) / _MAX_TASK_SLOTS
-        return 2 ** int(math.log2(max(worthwhile, 2 * needed, 1)))
-
 
 def classifier(name: str, settings: Settings) -> Estimator:
     """The unfitted classifier of that name, for the rows of a :class:`TrainingSet`."""
@@ -275,14 +283,20 @@ def train(applications: DataFrame, settings: Settings, report_failures: bool = F
     decided, plain = _fit_preparation(applications, settings)
     spark = applications.sparkSession
 
-    def fit_family(are_trees: bool) -> dict[str, Fit | Exception]:
-        names = [name for name in settings.models if (name in TREE_MODELS) == are_trees]
-        encoder = plain.with_bins(decided, settings.tree_bins) if are_trees else plain.with_scales(decided)
-        rows = TrainingSet(decided, encoder)
+    def fit_encoder(for_trees: bool) -> FeatureEncoder:
+        return plain.with_bins(decided, settings.tree_bins) if for_trees else plain.with_scales(decided)
+
+    encoders = map_concurrently(spark, fit_encoder, {name in TREE_MODELS for name in settings.models})
+    pair = _sharing_a_scan(encoders)
+    counted = dict(zip(pair, _count_together(decided, *pair), strict=True)) if pair else {}
+
+    def fit_family(encoder: FeatureEncoder) -> dict[str, Fit | Exception]:
+        names = [name for name in settings.models if (name in TREE_MODELS) != encoder.encoding.scaled]
+        rows = TrainingSet(decided, encoder, counted.get(encoder))
         fits = map_concurrently(spark, lambda name: _try_fit(rows, name, settings), names)
         return dict(zip(names, fits, strict=True))
 
-    families = map_concurrently(spark, fit_family, {name in TREE_MODELS for name in settings.models})
+    families = map_concurrently(spark, fit_family, encoders)
     outcomes = {name: outcome for family in families for name, outcome in family.items()}
     errors = {name: outcome for name, outcome in outcomes.items() if isinstance(outcome, Exception)}
     if errors and (not report_failures or len(errors) == len(outcomes)):
@@ -307,6 +321,48 @@ def _column_sizes(encoding: Encoding) -> dict[str, int] | None:
     return None if encoding.edges is None else {"label": 2, **encoding.bin_counts}
 
 
+def _tasks(name: str, size: int, encoding: Encoding) -> int:
+    """A power of two, so that partitions merge evenly into tasks."""
+    worthwhile = math.sqrt(size / _ROWS_WORTH_A_TASK[name])
+    needed = size * (len(encoding.features) if encoding.is_sparse else encoding.width) / _MAX_TASK_SLOTS
+    return 2 ** int(math.log2(max(worthwhile, 2 * needed, 1)))
+
+
+def _partitions(encoding: Encoding) -> int:
+    """As many as any model with this encoding has tasks."""
+    family = (name for name in MODEL_TYPES if (name in TREE_MODELS) != encoding.scaled)
+    return max(_tasks(name, encoding.n_rows, encoding) for name in family)
+
+
+def _is_packable(encoding: Encoding) -> bool:
+    return not encoding.wide and encoding.n_rows > (MLLIB_LINEAR_ROWS if encoding.scaled else MLLIB_TREE_ROWS)
+
+
+def _packed(prepared: DataFrame, encoding: Encoding) -> DataFrame:
+    with narrow_batches(prepared.sparkSession):
+        return materialize(margins.pack(prepared, encoding, _partitions(encoding)))
+
+
+def _sharing_a_scan(encoders: Sequence[FeatureEncoder]) -> tuple[FeatureEncoder, FeatureEncoder] | None:
+    """The scaling and the binning encoder, if these are the two of one large table."""
+    if sorted(encoder.encoding.scaled for encoder in encoders) != [False, True]:
+        return None
+    binning, scaling = sorted(encoders, key=lambda encoder: encoder.encoding.scaled)
+    bins, scales = binning.encoding, scaling.encoding
+    are_alike = bins.plain() == scales.plain() and _is_packable(bins) and _is_packable(scales)
+    return (scaling, binning) if are_alike and fit_one_number(_column_sizes(bins)) else None
+
+
+def _count_together(
+    decided: DataFrame, scaling: FeatureEncoder, binning: FeatureEncoder
+) -> tuple[DataFrame, DataFrame]:
+    """From one scan and one shuffle: the linear models' packed rows, and the counted keys of the trees' rows."""
+    scales, bins = scaling.encoding, binning.encoding
+    key = as_number({"label": 2, **bins.added_bin_counts}).alias(KEY)
+    prepared = scaling.prepare(decided, bins.edges).withColumn("label", label()).select("label", *scales.prepared, key)
+    return split_off_keys(_packed(prepared, scales))
+
+
 def _fit_preparation(applications: DataFrame, settings: Settings) -> tuple[DataFrame, FeatureEncoder]:
     """The decided rows, and an encoder with their fills and categories that neither scales nor bins yet."""
     decided = require_columns(applications, ["loan_status"]).where(is_labelled())
@@ -320,8 +376,13 @@ def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model]
     rows = rows.select(*keep, *encoder.encoding.prepared)
     if trees := {name: model for name, model in models.items() if name in TREE_MODELS}:
         rows = _with_tree_scores(rows, encoder, trees)
+    return _verdicts(rows, encoder, models, keep)
+
+
+def _verdicts(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
+    """A row per model and prepared row. The tree models' scores are among its columns already."""
     for name, model in models.items():
-        if name not in trees:
+        if name not in TREE_MODELS:
             # A weighted sum needs no vector and stays in generated code.
             margin = sum(encoder.weighted_terms(model.coefficients).values(), F.lit(model.intercept))
             rows = rows.withColumn(name, margin if name == "linear_svm" else probability(margin))
@@ -332,16 +393,24 @@ def _score(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model]
 
 def _with_tree_scores(rows: DataFrame, encoder: FeatureEncoder, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's score under its name. Those of a large table score in batches, except on a stream."""
-    spark, encoding = rows.sparkSession, encoder.encoding
+    encoding = encoder.encoding
     if encoding.n_rows > MLLIB_TREE_ROWS and not rows.isStreaming:
-        scores = map_concurrently(spark, lambda model: approval_probability(spark, model, encoding), models.values())
-        return rows.withColumns(dict(zip(models, scores, strict=True)))
+        return _with_batch_scores(rows, encoding, models, encoding.bin_counts)
     rows = rows.withColumn("features", encoder.vector())
     for name, model in models.items():
         rows = model.transform(rows).select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
     return rows
 
 
+def _with_batch_scores(
+    rows: DataFrame, encoding: Encoding, models: Mapping[str, Model], sizes: Mapping[str, int]
+) -> DataFrame:
+    """Add the score of each tree model among ``models``, from the columns of bins named in ``sizes``."""
+    spark, trees = rows.sparkSession, [name for name in models if name in TREE_MODELS]
+    scores = map_concurrently(spark, lambda name: approval_probability(spark, models[name], encoding, sizes), trees)
+    return rows.withColumns(dict(zip(trees, scores, strict=True)))
+
+
 def _try_fit(rows: TrainingSet, name: str, settings: Settings) -> Fit | Exception:
     try:
         return rows.fit(name, settings)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, Row, SparkSession
 from pyspark.sql import functions as F
 
 from loanlab.frames import unstacked
+from loanlab.functions.digits import as_numbers, digit_lines
 from loanlab.operators.features import BINNED_OFFSET, Encoding
 from loanlab.operators.histograms import Split, leaves_of
 from loanlab.workspace import new_folder, ship_library
@@ -31,12 +32,11 @@ def saved_nodes(spark: SparkSession, model: Model) -> dict[int, dict[int, Row]]:
     return trees
 
 
-def approval_probability(spark: SparkSession, model: Model, encoding: Encoding) -> Column:
-    """The probability that the model's ``transform`` gives to approval, as an expression over prepared rows."""
+def approval_probability(spark: SparkSession, model: Model, encoding: Encoding, sizes: Mapping[str, int]) -> Column:
+    """The probability that the model's ``transform`` gives to approval, from the columns of bins named in ``sizes``."""
     single = isinstance(model, DecisionTreeClassificationModel)
     boosting_weights = list(model.treeWeights) if isinstance(model, GBTClassificationModel) else None
     places, n_numbers = list(encoding.places.values()), len(encoding.numbers)
-    bin_type = np.min_scalar_type(max(encoding.bin_counts.values()))
 
     def shape(nodes: Mapping[int, Row], node_id: int) -> Split | None:
         node = nodes[node_id]
@@ -58,9 +58,9 @@ def approval_probability(spark: SparkSession, model: Model, encoding: Encoding)
     trees = [(shape(nodes, 0), leaf_votes(tree, nodes)) for tree, nodes in sorted(saved_nodes(spark, model).items())]
 
     def score(rows: pa.Array) -> pa.Array:
-        bins = unstacked(rows).astype(bin_type, order="C")
+        bins = np.stack(list(digit_lines(unstacked(rows), sizes).values()))
         totals = sum(votes.take(leaves_of(bins, splits), axis=1) for splits, votes in trees)
         return pa.array(1 / (1 + np.exp(-2 * totals[0])) if boosting_weights else totals[1] / totals.sum(axis=0))
 
     ship_library(spark)
-    return F.arrow_udf(score, "double")(F.array(*(F.col(name).cast("int") for name in encoding.bin_counts)))
+    return F.arrow_udf(score, "double")(F.array(*as_numbers(sizes)))
