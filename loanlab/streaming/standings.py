stream_live_confusion: do less pandas work per state key

Symptom: The stream used 2942 CPU seconds per input GB, 2608 of them in Python.
Evidence: The stateful stage took 52 task seconds, only 3 of them JVM CPU, because six columns were converted to pandas and put together anew for every state key.
Fix: Each key gets its messages and decisions in one column of short arrays and answers with one block of numbers. Keys and stored state are unchanged, so existing checkpoints resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 891 -> 586 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 36 -> 34 MB; at 6 GB of input CPU 4330 -> 1698 s, shuffle 1.00 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 42 -> 36 MB; with hot keys, at 1 GB of input CPU 816 -> 646 s, shuffle 0.17 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 36 -> 34 MB.

@@ -16,10 +16,14 @@ from loanlab.workspace import ship_library
 
 # Up to 2 ** 8 loans with neighbouring ids share a state entry, which saves most of the calls into Python.
 _LOANS_PER_KEY_BITS = 8
+# A key with more news gets further rows, so that a batch of rows stays small on its way into Python.
+_NEWS_PER_ROW = 16
 _MESSAGE, _DECISION = 0, 1
 _OLDEST, _NO_ANSWER = -(2**63), -1
 # Sorted by these columns, the last row of a loan and kind is the one that counts.
 _NEWS = ["loan_id", "kind", "time", "id", "answer"]
+_MOVES = pd.Index(["label", "prediction", "n"])
+_CELLS = np.array([(0, 0), (0, 1), (1, 0), (1, 1)])
 
 
 def cell_moves(scored_messages: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -32,8 +36,7 @@ def cell_moves(scored_messages: DataFrame, decisions: DataFrame) -> DataFrame:
     messages = _news(scored_messages, _MESSAGE, MESSAGE_ORDER, F.col("prediction"))
     news = messages.union(_news(decisions, _DECISION, DECISION_ORDER, label()))
     return (
-        news.mapInPandas(_latest_of_each_batch, news.schema)
-        .withColumn("key", F.shiftright("loan_id", _LOANS_PER_KEY_BITS))
+        news.mapInPandas(_latest_of_each_batch, "key bigint, news array<bigint>")
         .groupBy("key")
         .applyInPandasWithState(
             _update, "label int, prediction int, n bigint", "standings binary", "update", GroupStateTimeout.NoTimeout
@@ -50,16 +53,25 @@ def _news(rows: DataFrame, kind: int, order: Sequence[str], answer: Column) -> D
 
 
 def _latest_of_each_batch(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The latest news of each loan, strung together in rows that each belong to one state ``key``.
+
+    Spark converts every column to pandas anew for each key, and that costs more than updating the key's state.
+    """
     for batch in batches:
-        yield pd.DataFrame(_latest(batch.to_numpy()), columns=_NEWS)
+        latest = _latest(batch.to_numpy())
+        keys = latest[:, 0] >> _LOANS_PER_KEY_BITS
+        _, new_key = np.unique(keys, return_index=True)
+        starts = np.union1d(new_key, np.arange(0, len(latest), _NEWS_PER_ROW))
+        yield pd.DataFrame({"key": keys[starts], "news": [rows.ravel() for rows in np.split(latest, starts)[1:]]})
 
 
 def _update(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     before = after = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, len(_NEWS))
     for batch in batches:
-        after = _latest(np.concatenate([after, batch[_NEWS].to_numpy()]))
+        arrived = np.concatenate(batch["news"].to_numpy()).reshape(-1, len(_NEWS))
+        after = _latest(np.concatenate([after, arrived]))
     state.update((after.tobytes(),))
-    yield pd.DataFrame({"label": [0, 0, 1, 1], "prediction": [0, 1, 0, 1], "n": _cells(after) - _cells(before)})
+    yield pd.DataFrame(np.column_stack([_CELLS, _cells(after) - _cells(before)]), columns=_MOVES)
 
 
 def _latest(news: np.ndarray) -> np.ndarray:

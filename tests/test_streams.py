@@ -147,6 +147,31 @@ def test_a_later_batch_of_the_live_confusion_touches_only_its_own_loans(spark, t
     assert state.numRowsUpdated == 1 and state.numRowsTotal > 50
 
 
+def test_the_state_of_the_live_confusion_gets_its_news_in_a_single_column(spark, awkward_dir):
+    moves = cell_moves(scored_feed(spark, awkward_dir, Settings()), stream_table(spark, awkward_dir, DECISIONS))
+    stateful = moves._jdf.queryExecution().analyzed()
+    assert stateful.nodeName() == "FlatMapGroupsInPandasWithState"
+    assert list(stateful.child().schema().fieldNames()) == ["key", "news"]
+
+
+def test_live_confusion_keeps_apart_neighbouring_extreme_and_missing_ids(spark, tmp_path):
+    loans = [*range(-300, 300), 2**63 - 2, 2**63 - 1, -(2**63), None]
+    inbox, output = str(tmp_path / "input"), str(tmp_path / "output")
+
+    def matrix():
+        cells = monitoring.stream_live_confusion(spark, inbox, output_dir=output).collect()
+        return {(label, prediction): n for label, prediction, n in cells}
+
+    deliver(inbox, FEED, [{"loan_id": loan} for loan in loans] * 2)
+    deliver(inbox, DECISIONS, [{"loan_id": loan, "loan_status": "N"} for loan in loans] * 2)
+    assert matrix() == {(0, 0): 603, (0, 1): 0, (1, 0): 0, (1, 1): 0}
+
+    deliver(inbox, FEED, [{"event_id": loan, "loan_id": loan, "credit_history": 1.0} for loan in loans[::2]])
+    reversals = {0: "Y", 1: "Y", 2: None, 2**63 - 1: "Y", None: "Y"}
+    deliver(inbox, DECISIONS, [{"decision_id": i, "loan_id": i, "loan_status": to} for i, to in reversals.items()])
+    assert matrix() == {(0, 0): 299, (0, 1): 300, (1, 0): 2, (1, 1): 1}
+
+
 def test_csv_files_are_picked_up_as_they_are_dropped_into_a_folder(spark, tmp_path):
     inbox, output = tmp_path / "input", str(tmp_path / "output")
     inbox.mkdir()
