metrics_by_category: send narrow rows through the join by loan

Symptom: The job wrote and read 110 MB of shuffle for 0.04 GB of input.
Evidence: 87 MB came from the applications, each carrying six category texts into the join with the scores. Each score also carried its value and cutoff, though only the prediction is used.
Fix: The 4,096 commonest short combinations of categories and label cross the join as one number and all others as text, so the broadcast codebook is small at any size. Scores become predictions before the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 320 s, shuffle 1.11 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.36 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 470 -> 370 MB; at 6 GB of input CPU 1309 -> 872 s, shuffle 6.66 -> 2.58 GB, spill 4.92 -> 0.00 GB, read 1.88 -> 2.16 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 705 -> 605 MB; with hot keys, at 1 GB of input CPU 393 -> 328 s, shuffle 1.08 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.58 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -15,6 +15,7 @@ from loanlab.functions.numbers import is_finite
 from loanlab.functions.reshaping import long_form
 from loanlab.operators import roc
 from loanlab.operators.categories import sum_by_value
+from loanlab.operators.codebook import Codebook
 from loanlab.operators.joins import lookup_join, skew_safe_join
 from loanlab.workspace import materialize
 
@@ -35,9 +36,9 @@ def scorer_cases(
     """
     outcomes = applications.where(is_labelled()).select("loan_id", label().alias("label"), *attributes)
     known = lookup_join(scores.where(is_finite("score")), scorers.select("scorer_id", "cutoff"), ["scorer_id"])
-    return skew_safe_join(known, outcomes.dropDuplicates(["loan_id"]), ["loan_id"]).select(
-        "scorer_id", *attributes, "label", "score", (F.col("score") > F.col("cutoff")).cast("int").alias("prediction")
-    )
+    # Predicting before the join keeps the cutoff out of its shuffle, and the score too unless the caller uses it.
+    predicted = known.withColumn("prediction", (F.col("score") > F.col("cutoff")).cast("int"))
+    return _with_outcomes(predicted, outcomes).select("scorer_id", *attributes, "label", "score", "prediction")
 
 
 def confusion_counts(cases: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -169,6 +170,19 @@ def report_tables(measured: DataFrame, curves: DataFrame, key: str, details: Seq
     }
 
 
+def _with_outcomes(scores: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Join each score to its loan's outcome. Texts would be most of the shuffle, so they cross it as a number."""
+
+    def joined(loans: DataFrame) -> DataFrame:
+        return skew_safe_join(scores, loans.dropDuplicates(["loan_id"]), ["loan_id"])
+
+    texts = [name for name, kind in outcomes.drop("loan_id").dtypes if kind == "string"]
+    if not texts:
+        return joined(outcomes)
+    codebook = Codebook.of(outcomes, ["label", *texts])
+    return codebook.decode(joined(codebook.encode(outcomes)))
+
+
 def _cell_conditions() -> dict[str, Column]:
     return {cell: F.expr(f"label = {truth} AND prediction = {answer}") for cell, (truth, answer) in CELLS.items()}
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loanlab.columns import CATEGORY_COLUMNS
 from loanlab.concurrency import spread
 from loanlab.operators import history, joins, ordering
 from loanlab.plans import cleaning, encoding, evaluation, explanation, exploration, intake
@@ -111,6 +112,14 @@ def test_calibration_drops_other_scorers_before_the_shuffle(spark, small_dir):
     assert steps.index("BroadcastHashJoin") < steps.index("Exchange")
 
 
+def test_category_metrics_shuffle_neither_texts_nor_scores_by_loan(spark, small_dir, plan_of):
+    plan = plan_of(evaluation.metrics_by_category(spark, small_dir))
+    by_loan = re.findall(r"\) Exchange\nInput .*\bloan_id#.*", plan)
+    assert len(by_loan) == 2
+    assert not re.search(r"\b(score|cutoff)#", " ".join(by_loan))
+    assert all(columns.count("#") < len(CATEGORY_COLUMNS) for columns in by_loan)
+
+
 def test_only_rejected_messages_reach_the_python_explainer(spark, data_dir, saved, plan_of):
     plan = plan_of(explanation.rejection_reasons(spark, data_dir, settings=saved))
     # Operators are listed in the order in which rows pass through them.
