@@ -17,6 +17,7 @@ from loanlab.operators import roc
 from loanlab.operators.categories import sum_by_value
 from loanlab.operators.codebook import Codebook
 from loanlab.operators.joins import lookup_join, skew_safe_join
+from loanlab.operators.score_bands import ScoreBands
 from loanlab.workspace import materialize
 
 # The cells of a confusion matrix, with their true label and their prediction.
@@ -46,9 +47,12 @@ def confusion_counts(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     return cases.groupBy(*by).agg(*(F.count_if(is_in).alias(cell) for cell, is_in in _cell_conditions().items()))
 
 
-def evaluate(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Confusion counts, ``n`` and all five metrics of each group, from one pass over the cases."""
-    return with_class_metrics(roc.area(cases, by, also_count=_cell_conditions()))
+def evaluate(cases: DataFrame, by: Sequence[str], bands: ScoreBands | None = None) -> DataFrame:
+    """Confusion counts, ``n`` and all five metrics of each group, from one pass over the cases.
+
+    ``bands`` of the scores save shuffles and leave the result as it is.
+    """
+    return with_class_metrics(roc.area(cases, by, also_count=_cell_conditions(), bands=bands))
 
 
 def evaluate_with_curves(cases: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:

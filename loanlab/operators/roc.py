@@ -1,7 +1,7 @@
 """ROC curves and their areas, for *cases*: rows with a ``label`` (1 approved, 0 rejected) and a finite ``score``.
 
-The exact forms count equal scores before anything is shuffled and then sort the counts across the cluster. The
-sketched forms need one aggregation and no sort.
+The exact forms count equal scores before anything is shuffled and then sort the counts across the cluster. Where few
+scores are equal, the area can count whole bands of them instead. The sketched forms need one aggregation and no sort.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loanlab.functions.literals import array_literal
 from loanlab.operators.ordering import POSITION, block, in_order_per_group, running_totals
 from loanlab.operators.quantiles import SKETCH_ACCURACY
+from loanlab.operators.score_bands import ScoreBands
 from loanlab.workspace import materialize
 
 # Each label's scores are stood in for by this many evenly spaced quantiles. Their distribution is within
@@ -35,13 +36,18 @@ def thresholds(cases: DataFrame, by: Sequence[str]) -> DataFrame:
     return _thresholds(materialize(_ranked_scores(cases, by, {})), by)
 
 
-def area(cases: DataFrame, by: Sequence[str], also_count: Mapping[str, Column] | None = None) -> DataFrame:
+def area(
+    cases: DataFrame, by: Sequence[str], also_count: Mapping[str, Column] | None = None, bands: ScoreBands | None = None
+) -> DataFrame:
     """Per group: ``n_approved``, ``n_rejected`` and the exact ``roc_auc``, which is null without both labels.
 
     The area is the share of (approved, rejected) pairs that the approved case wins, a tie counting half.
-    ``also_count`` names further conditions whose cases are counted in the same pass.
+    ``also_count`` names further conditions whose cases are counted in the same pass. With ``bands`` the result is the
+    same, but the cases are shuffled once and only a row per group and band goes on from there.
     """
-    return _area(_ranked_scores(cases, by, also_count or {}), by)
+    if bands is None:
+        return _area(_ranked_scores(cases, by, also_count or {}), by)
+    return _area(_ranked_scores(bands.coarsen(cases, by), by, also_count or {}, F.sum("_lead").alias("_lead")), by)
 
 
 def area_and_curve(
@@ -86,10 +92,10 @@ def _label_counts() -> list[Column]:
     return [F.expr("count_if(label = 1) AS n_approved"), F.expr("count_if(label = 0) AS n_rejected")]
 
 
-def _ranked_scores(cases: DataFrame, by: Sequence[str], conditions: Mapping[str, Column]) -> DataFrame:
-    """The counts of each group's distinct scores, in order from the highest."""
+def _ranked_scores(cases: DataFrame, by: Sequence[str], conditions: Mapping[str, Column], *sums: Column) -> DataFrame:
+    """The counts and ``sums`` of each group's distinct scores, in order from the highest."""
     further = (F.count_if(condition).alias(name) for name, condition in conditions.items())
-    return in_order_per_group(cases.groupBy(*by, "score").agg(*_label_counts(), *further), by, F.desc("score"))
+    return in_order_per_group(cases.groupBy(*by, "score").agg(*_label_counts(), *further, *sums), by, F.desc("score"))
 
 
 def _thresholds(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -112,7 +118,9 @@ def _points(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _area(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    scores = ranked.drop("score").withColumns({"_block": block(), "_wins": _tied_wins()})
+    """A row's own pairs count as ties, apart from the ``_lead`` that its approved cases have if it is a band."""
+    wins = _tied_wins() + F.col("_lead") / 2 if "_lead" in ranked.columns else _tied_wins()
+    scores = ranked.drop("score").withColumns({"_block": block(), "_wins": wins}).drop("_lead")
     blocks = _join_runs(scores, ["_block", *by], POSITION)
     return _with_area(_join_runs(blocks, by, "_block"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanlab.columns import CATEGORY_COLUMNS
 from loanlab.functions.loans import is_labelled, label, scorecard
 from loanlab.operators import metrics, roc
+from loanlab.operators.score_bands import ScoreBands
 from loanlab.sources.results import Results
 from loanlab.sources.tables import APPLICATIONS, SCORERS, SCORES, read_table
 
@@ -73,7 +74,9 @@ def metrics_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each scorer's accuracy and ROC area within every branch, to find where it fits the decisions badly."""
     _, cases = _read(spark, data_dir, ["branch_id"])
     by = [*_SCORER, "branch_id"]
-    return metrics.evaluate(cases, by).select(*by, "n", "accuracy", "roc_auc")
+    # Taking the bands from the cases would run their join twice.
+    scores, _, _ = _tables(spark, data_dir)
+    return metrics.evaluate(cases, by, ScoreBands.of(scores)).select(*by, "n", "accuracy", "roc_auc")
 
 
 def metrics_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from loanlab.columns import FORM_COLUMNS, NUMBER_COLUMNS
 from loanlab.jobs import Job
-from loanlab.operators import categories, joins, ordering
+from loanlab.operators import categories, joins, ordering, score_bands
 from loanlab.settings import Settings
 
 QUICK = Settings(forest_trees=4, boosting_rounds=3, tree_depth=3, logistic_iterations=10, svm_iterations=5)
@@ -52,6 +52,7 @@ def large_table_routes(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "HOT_KEY_ROWS", 20)
         patch.setattr(joins, "_PROBE_FRACTION", 1.0)
         patch.setattr(ordering, "BLOCK_BITS", 2)
+        patch.setattr(score_bands, "MIN_BAND_SCORES", 1)
         patch.setattr(categories, "INLINE_VALUES", 0)
         for key, value in options.items():
             spark.conf.set(key, value)

@@ -120,6 +120,11 @@ def test_category_metrics_shuffle_neither_texts_nor_scores_by_loan(spark, small_
     assert all(columns.count("#") < len(CATEGORY_COLUMNS) for columns in by_loan)
 
 
+def test_branch_metrics_shuffle_their_cases_once_to_rank_them(spark, small_dir):
+    (steps,) = steps_from_scan(evaluation.metrics_by_branch(spark, small_dir), "score")
+    assert steps[steps.index("SortMergeJoin") : steps.index("Window")].count("Exchange") == 1
+
+
 def test_only_rejected_messages_reach_the_python_explainer(spark, data_dir, saved, plan_of):
     plan = plan_of(explanation.rejection_reasons(spark, data_dir, settings=saved))
     # Operators are listed in the order in which rows pass through them.
